@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions.quality import is_finite
-
 # Spark's cast also takes "NaN", "1d" and hexadecimal. On these characters it takes decimal numbers only.
 DECIMAL_CHARACTERS = "0123456789+-.eE"
 
@@ -19,8 +19,23 @@ def parse_decimal(text: Column, padding: str = " ") -> Column:
     """The value of a finite decimal number surrounded by ``padding`` characters; null for anything else."""
     digits = DECIMAL_CHARACTERS.replace("-", r"\-")
     well_formed = text.rlike(rf"\A[{padding}]*+[{digits}]++[{padding}]*+\z")
-    value = text.try_cast("double")
-    return F.when(is_finite(value) & well_formed, value)
+    # Modulo infinity, a finite number is itself and an overflow is NaN. Testing the value would parse it again.
+    return F.nanvl(F.when(well_formed, text.try_cast("double")) % math.inf, F.lit(None))
+
+
+def parsed_once(**columns: Column) -> Column:
+    """Columns to select that are computed once per row, however often later filters test them.
+
+    Spark copies an expression into every filter that it pushes below it, but pushes none through a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def plain_decimals(ascending: Column, separator: str) -> Column:
+    """The ``plain_decimal`` of each of some ascending doubles, joined by ``separator``."""
+    all_plain = (F.get(ascending, 0) >= SMALLEST_PLAIN) & (F.try_element_at(ascending, F.lit(-1)) < LARGEST_PLAIN)
+    texts = F.when(all_plain, ascending.cast("array<string>")).otherwise(F.transform(ascending, plain_decimal))
+    return F.array_join(texts, separator)
 
 
 def plain_decimal(value: Column) -> Column:

@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.energy import COLOURS, DEFAULT_BINS, EQUAL_BANDS, SOFT_AND_HARD_BANDS, Bands, EnergyBins
+from skytally.functions.energy import (
+    COLOURS,
+    DEFAULT_BINS,
+    EQUAL_BANDS,
+    PICTURE_BIN_COUNT,
+    SOFT_AND_HARD_BANDS,
+    Bands,
+    EnergyBins,
+)
 from skytally.functions.grid import CELL, SKY_ORDER
 from skytally.operators.joins import join_lookup
 from skytally.settings import DEFAULT_SETTINGS, Settings
@@ -32,26 +40,26 @@ def count_bands(
 def sum_bands(
     wide: DataFrame, bands: Bands = EQUAL_BANDS, bins: EnergyBins = DEFAULT_BINS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Band counts of every cell of wide counts. Only the columns that the bands name are read."""
-    return wide.groupBy(*by, *CELL).agg(*(_sum_of(numbers, bins).alias(colour) for colour, numbers in bands.items()))
+    """The band counts of each row of wide counts. Only the columns that the bands name are read."""
+    return wide.select(*by, *CELL, *(_sum_of(numbers, bins).alias(colour) for colour, numbers in bands.items()))
 
 
 def band_summary(wide: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
-    """Per cell of wide counts: its total, its equal bands, its soft and hard photons, and their contrast."""
-    soft, hard = F.col("n_soft"), F.col("n_hard")
-    sums = wide.groupBy(*CELL).agg(
+    """Per row of wide counts: its total, its equal bands, its soft and hard photons, and their contrast."""
+    soft, hard = _sum_of(SOFT_AND_HARD_BANDS.red, bins), _sum_of(SOFT_AND_HARD_BANDS.green, bins)
+    return wide.select(
+        *CELL,
         _sum_of(range(bins.count), bins).alias("n_all"),
+        _sum_of(range(PICTURE_BIN_COUNT), bins).alias(f"n_first{PICTURE_BIN_COUNT}"),
         *(_sum_of(numbers, bins).alias(colour) for colour, numbers in EQUAL_BANDS.items()),
-        _sum_of(SOFT_AND_HARD_BANDS.red, bins).alias("n_soft"),
-        _sum_of(SOFT_AND_HARD_BANDS.green, bins).alias("n_hard"),
+        soft.alias("n_soft"),
+        hard.alias("n_hard"),
+        F.try_divide(hard - soft, hard + soft).alias("hardness"),
     )
-    pictured = F.expr(" + ".join(COLOURS)).alias("n_first18")
-    hardness = F.try_divide(hard - soft, hard + soft).alias("hardness")
-    return sums.select(*CELL, "n_all", pictured, *COLOURS, soft, hard, hardness)
 
 
 def _sum_of(numbers: range, bins: EnergyBins) -> Column:
-    return F.expr(f"sum({' + '.join(bins.columns[numbers.start : numbers.stop]) or 0})")
+    return F.expr(" + ".join(bins.columns[numbers.start : numbers.stop]) or "0L")
 
 
 def by_band(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

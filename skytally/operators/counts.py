@@ -52,7 +52,7 @@ def count_by_bin(
 
 def wide_counts(photons: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: Sequence[str] = ()) -> DataFrame:
     """Wide counts in sky order. A cell whose photons all lie outside the bins appears with zeros."""
-    return widen(count_by_bin(photons, settings, by, keep_unbinned=True), "n_photons", 0, settings.bins, by)
+    return widen(count_by_bin(photons, settings, by, keep_unbinned=True), settings.bins, by)
 
 
 def add_up(*tables: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,12 +95,12 @@ def count_at_precisions(photons: DataFrame, precisions: Sequence[int], bins: Ene
 
 def coverage(photons: DataFrame, precisions: Sequence[int]) -> DataFrame:
     """Per precision and week: the exact number of cells with photons, of new ones, and of all so far."""
-    weeks_seen = _place_at_precisions(photons, precisions).groupBy("grid_precision", *CELL)
-    visits = weeks_seen.agg(F.collect_set("week_no").alias("weeks")).select(
-        "grid_precision", F.posexplode(F.sort_array("weeks")).alias("earlier_visits", "week_no")
-    )
-    weekly = visits.groupBy("grid_precision", "week_no").agg(
-        F.count("*").alias("n_cells"), F.count_if(F.col("earlier_visits") == 0).alias("n_new")
+    visits = _place_at_precisions(photons, precisions).select("grid_precision", *CELL, "week_no").distinct()
+    first_week = F.min("week_no").over(Window.partitionBy("grid_precision", *CELL))
+    weekly = (
+        visits.withColumn("is_new", F.col("week_no") == first_week)
+        .groupBy("grid_precision", "week_no")
+        .agg(F.count("*").alias("n_cells"), F.count_if("is_new").alias("n_new"))
     )
     so_far = F.sum("n_new").over(Window.partitionBy("grid_precision").orderBy("week_no"))
     nominal = F.pow(100.0, "grid_precision").cast("long") * SQUARE_DEGREE_CELLS

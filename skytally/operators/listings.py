@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.grid import CELL
+from skytally.functions.energy import EnergyBins
+from skytally.functions.grid import CELL, SKY_ORDER
 from skytally.functions.quality import is_on_sky
-from skytally.functions.text import parse_decimal, plain_decimal
+from skytally.functions.text import parse_decimal, parsed_once, plain_decimals
 from skytally.operators.ordering import with_total_before
-from skytally.operators.wide import lengthen, widen
+from skytally.operators.wide import lengthen
 from skytally.settings import Settings
 
 SEPARATOR = ";"
@@ -37,15 +38,13 @@ def listed_energies(listings: DataFrame, settings: Settings, by: Sequence[str] =
     placed = listings.where(is_on_sky()).withColumns(settings.grid.cell())
     lists = lengthen(placed, "entries", settings.bins, keys).where(F.col("entries") != "")
     entries = lists.select(*keys, "bin_no", F.explode(F.split("entries", SEPARATOR)).alias("entry"))
-    energies = entries.select(*keys, "bin_no", parse_decimal(F.col("entry")).alias("energy_mev"))
+    energies = entries.select(*keys, "bin_no", parsed_once(energy_mev=parse_decimal(F.col("entry"))))
     return energies.where(F.isnotnull("energy_mev"))
 
 
 def energy_lists(energies: DataFrame, keys: Sequence[str] = (*CELL, "bin_no")) -> DataFrame:
     """Per key: the ascending ``energies``, their number ``n_photons``, and the ``n_weeks`` they come from."""
-    slices = energies.groupBy(*keys, _slice_number()).agg(
-        _ascending_energies().alias("energies"), F.collect_set("week_no").alias("weeks")
-    )
+    slices = energies.groupBy(*keys, _slice_number()).agg(_ascending_energies(), F.collect_set("week_no").alias("weeks"))
     return slices.groupBy(*keys).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("weeks")))).alias("n_weeks"),
         F.sum(F.size("energies")).alias("n_photons"),
@@ -74,20 +73,38 @@ def energy_pages(
 def wide_listing(
     photons: DataFrame, settings: Settings, by: Sequence[str] = (), page_size: int | None = None
 ) -> DataFrame:
-    """The text listing in sky order, with one row per cell or, given ``page_size``, per cell and ``page_no``."""
+    """The text listing in sky order, with one row per cell.
+
+    Given ``page_size``, a bin with more energies than that continues in further rows of its cell.
+    """
     keys = [*by, *CELL, "bin_no"]
     # Photons outside all bins only mark their cell as present.
     in_a_bin = F.when(F.isnotnull("bin_no"), F.col("energy_mev"))
     energies = binned_energies(photons, settings, keep_unbinned=True).withColumn("energy_mev", in_a_bin)
-    if page_size is not None:
-        pages = energy_pages(energies.where(F.isnotnull("bin_no")), page_size, keys)
-        marks = energies.where(F.isnull("bin_no")).select(*keys, F.lit(0).alias("page_no")).distinct()
-        lists = pages.select(*keys, "page_no", _as_text(F.col("energies")))
-        return widen(lists.unionByName(marks, allowMissingColumns=True), "text", "", settings.bins, by, ["page_no"])
-    slices = energies.groupBy(*keys, _slice_number().alias("slice_no")).agg(_as_text(_ascending_energies()))
-    in_order = F.sort_array(F.collect_list(F.struct("slice_no", "text")))["text"]
-    lists = slices.groupBy(*keys).agg(F.array_join(in_order, SEPARATOR).alias("text"))
-    return widen(lists, "text", "", settings.bins, by)
+    listed = energies.where(F.isnotnull("bin_no"))
+    if page_size is None or listed.groupBy(keys).count().where(F.col("count") > page_size).isEmpty():
+        slices = energies.groupBy(*keys, _slice_number().alias("slice_no")).agg(_ascending_energies())
+        return _as_wide_text(slices, settings.bins, by)
+    marks = energies.where(F.isnull("bin_no")).select(*keys, F.lit(0).alias("page_no")).distinct()
+    pages = energy_pages(listed, page_size, keys).unionByName(marks, allowMissingColumns=True)
+    return _as_wide_text(pages.withColumn("slice_no", F.lit(0)), settings.bins, by, then=["page_no"])
+
+
+def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
+    """Put each cell's slices end to end as one line of fields, which takes a step per slice and not per bin."""
+    order = [*by, *SKY_ORDER, *then]
+    texts = slices.select(*order, "bin_no", "slice_no", plain_decimals(F.col("energies"), SEPARATOR).alias("text"))
+    piece = F.when(F.isnotnull("bin_no"), F.struct("bin_no", "slice_no", "text"))
+    cells = texts.repartitionByRange(*order).groupBy(order).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+
+    def with_leading_separator(piece: Column, place: Column) -> Column:
+        previous = F.get("pieces", place - 1)["bin_no"]
+        to_next_bin = F.repeat(F.lit(","), piece["bin_no"] - F.zeroifnull(previous))
+        return F.concat(F.when(piece["bin_no"] == previous, SEPARATOR).otherwise(to_next_bin), piece["text"])
+
+    line = F.concat(F.array_join(F.transform("pieces", with_leading_separator), ""), F.lit("," * bins.count))
+    fields = cells.sortWithinPartitions(order).withColumn("fields", F.split(line, ","))
+    return fields.selectExpr(*by, *CELL, *(f"get(fields, {k}) AS {name}" for k, name in enumerate(bins.columns)))
 
 
 def _slice_number() -> Column:
@@ -96,8 +113,4 @@ def _slice_number() -> Column:
 
 
 def _ascending_energies() -> Column:
-    return F.sort_array(F.collect_list("energy_mev"))
-
-
-def _as_text(energies: Column) -> Column:
-    return F.array_join(F.transform(energies, plain_decimal), SEPARATOR).alias("text")
+    return F.sort_array(F.collect_list("energy_mev")).alias("energies")

@@ -1,8 +1,9 @@
 """Attributing each photon to its nearest marker, however far away that is.
 
 The sky is cut into ever smaller patches, and a patch keeps only the markers that could be nearest to some
-point in it: by the triangle inequality, those no more than the patch's diameter farther from its centre
-than the closest one. A photon then chooses among the few candidates of its own patch. The result is exact.
+point in it: a marker is ruled out when the whole patch lies on the far side of the line halfway between it
+and the marker closest to the patch. A photon then chooses among the few candidates of its own patch. The
+result is exact.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ FIRST_PATCH_DEG = 60
 SPLITS_PER_SIDE = 4
 PATCHES_PER_MARKER = 100
 
+# Lists up to this long are searched by generated code, and longer ones by Spark's slower array functions.
+SHORT_LIST = 4
+
+# Added to the test that rules a marker out. It is far more than ties and rounding can amount to.
+_SLACK = 1e-9
+
 
 def with_nearest_marker(photons: DataFrame, markers: DataFrame) -> DataFrame:
     """Usable photons with the ``marker_id`` nearest to them and whether they are ``inside`` its circle.
@@ -41,8 +48,8 @@ def with_nearest_marker(photons: DataFrame, markers: DataFrame) -> DataFrame:
 
     across = F.least(F.floor(F.col("ra_deg") / side), F.lit(n_across - 1))
     up = F.least(F.floor((F.col("dec_deg") + 90) / side), F.lit(n_across // 2 - 1))
-    located = photons.where(is_usable()).withColumns({"patch": up * n_across + across, **Vector.toward().columns("photon")})
-    chosen = join_lookup(located, lists, "patch", n_candidates).withColumn("nearest", _nearest_candidate())
+    place = {"patch": up * n_across + across, **Vector.toward().columns("photon")}
+    chosen = _with_choice(join_lookup(photons.where(is_usable()).withColumns(place), lists, "patch", n_candidates))
     inside = _squared_chord_to(F.col("nearest")) <= F.col("nearest.rim")
     return chosen.select(*photons.columns, "nearest.marker_id", inside.alias("inside"))
 
@@ -81,11 +88,15 @@ def _split(candidates: DataFrame, n_across: int, n_up: int) -> DataFrame:
 
 def _pruned(candidates: DataFrame, side: float) -> DataFrame:
     middle = Vector.toward((F.col("across") + 0.5) * side, (F.col("up") + 0.5) * side - 90)
-    measured = candidates.withColumn("distance", degrees_of(middle.squared_chord(Vector.named("centre"))))
-    compared = measured.withColumn("least", F.min("distance").over(Window.partitionBy("across", "up")))
-    # Distances on the sphere never exceed those on the flat chart. The slack covers ties and rounding.
-    diameter = math.hypot(side, side) + 1e-5
-    return compared.where(F.col("distance") <= F.col("least") + diameter).drop("distance", "least")
+    centre = Vector.named("centre")
+    measured = candidates.withColumn("cosine", middle.dot(centre))
+    closest = F.max(F.struct("cosine", *centre)).over(Window.partitionBy("across", "up"))
+    rival = Vector(*(F.col(f"closest.centre_{axis}") for axis in Vector._fields))
+    # No point of the patch is farther from its middle than on the flat chart. Moving there changes the
+    # closest marker's lead by no more than that distance times the distance between the two markers.
+    most_gained = math.radians(math.hypot(side, side) / 2) * F.sqrt(centre.squared_chord(rival))
+    could_win = F.col("closest.cosine") - F.col("cosine") <= most_gained + _SLACK
+    return measured.withColumn("closest", closest).where(could_win).drop("cosine", "closest")
 
 
 def _squared_chord_to(candidate: Column) -> Column:
@@ -93,8 +104,18 @@ def _squared_chord_to(candidate: Column) -> Column:
     return Vector.named("photon").squared_chord(centre)
 
 
-def _nearest_candidate() -> Column:
-    candidates = F.col("candidates")
-    tied_within = F.array(within(degrees_of(F.array_min(F.transform(candidates, _squared_chord_to)))))
-    tied = F.transform(tied_within, lambda limit: F.filter(candidates, lambda c: _squared_chord_to(c) <= limit))
-    return F.when(F.size(candidates) == 1, candidates[0]).otherwise(tied[0][0])
+def _with_choice(photons: DataFrame) -> DataFrame:
+    """Add ``nearest``: the first of a photon's ``candidates`` that is within the tolerance of the least distance."""
+    short = [F.get("candidates", place) for place in range(SHORT_LIST)]
+    is_short = F.size("candidates") <= SHORT_LIST
+    least = F.when(is_short, F.least(*map(_squared_chord_to, short))).otherwise(
+        F.array_min(F.transform("candidates", _squared_chord_to))
+    )
+
+    def is_tied(candidate: Column) -> Column:
+        return _squared_chord_to(candidate) <= F.col("tied_within")
+
+    first_tied = F.when(is_short, F.coalesce(*(F.when(is_tied(c), c) for c in short))).otherwise(
+        F.get(F.filter("candidates", is_tied), 0)
+    )
+    return photons.withColumn("tied_within", within(degrees_of(least))).withColumn("nearest", first_tied)

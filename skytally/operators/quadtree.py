@@ -1,12 +1,15 @@
 """A sky grid whose cells keep splitting in four where photons are dense.
 
 Counts only shrink on the way down the tree, so a cell is final exactly when its parent is too full and it
-is not. That can be decided for many depths at once. The first scan settles the upper eight depths; the
-second counts finer cells only for photons in the few cells that are still too full.
+is not. That can be decided for several depths at once. The first scan settles the upper eight depths, and
+each further one settles four more for the photons of the few cells that are still too full. A scan so
+counts into a bounded number of cells, and its shuffle does not grow with the photons that a task reads.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from skytally.operators.counts import add_up
 from skytally.operators.joins import join_lookup
 from skytally.storage.workspace import checkpointed
 
-COARSE_DEPTH = 8
+FIRST_SCAN_DEPTH = 8
+DEPTHS_PER_SCAN = 4
 
 
 def adaptive_cells(photons: DataFrame, min_split: int = 20, sky_parts: int = 10_000, max_depth: int = 16) -> DataFrame:
@@ -25,17 +29,20 @@ def adaptive_cells(photons: DataFrame, min_split: int = 20, sky_parts: int = 10_
     in ``sky_parts`` of them all.
     """
     usable = photons.where(is_usable())
-    coarse_depth = min(COARSE_DEPTH, max_depth)
-    coarse = checkpointed(_count_at(usable, coarse_depth))
-    capacity = max(min_split, (coarse.agg(F.sum("n_photons")).first()[0] or 0) // sky_parts)
-    cells = _final_cells(coarse, range(coarse_depth + 1), capacity, max_depth)
-    if max_depth > coarse_depth:
-        ix, iy = _position_at(coarse_depth)
-        side = 2**coarse_depth
-        too_full = coarse.where(F.col("n_photons") > capacity).selectExpr(f"iy * {side} + ix AS coarse_cell")
-        located = usable.withColumn("coarse_cell", iy * side + ix)
-        fine = _count_at(join_lookup(located, too_full, "coarse_cell", side * side, "left_semi"), max_depth)
-        cells = cells.unionByName(_final_cells(fine, range(coarse_depth + 1, max_depth + 1), capacity, max_depth))
+    depth = min(FIRST_SCAN_DEPTH, max_depth)
+    counts = checkpointed(_count_at(usable, depth))
+    capacity = max(min_split, (counts.agg(F.sum("n_photons")).first()[0] or 0) // sky_parts)
+    settled = [_final_cells(counts, range(depth + 1), capacity, max_depth)]
+    while depth < max_depth:
+        ix, iy = _position_at(depth)
+        too_full = counts.where(F.col("n_photons") > capacity).select(_key(F.col("ix"), F.col("iy")))
+        # No more than sky_parts cells can each hold over that fraction of the photons.
+        unsettled = join_lookup(usable.select("*", _key(ix, iy)), too_full, "cell", sky_parts, "left_semi")
+        depths = range(depth + 1, min(depth + DEPTHS_PER_SCAN, max_depth) + 1)
+        depth = depths[-1]
+        counts = _count_at(unsettled, depth) if depth == max_depth else checkpointed(_count_at(unsettled, depth))
+        settled.append(_final_cells(counts, depths, capacity, max_depth))
+    cells = reduce(DataFrame.unionByName, settled)
     return cells.selectExpr("depth", "ix", "iy", "n_photons", "energy_sum / n_photons AS average_energy")
 
 
@@ -45,6 +52,10 @@ def _position_at(depth: int) -> list[Column]:
     return [F.least(F.floor(fraction), F.lit(side - 1)).try_cast("int") for fraction in fractions]
 
 
+def _key(ix: Column, iy: Column) -> Column:
+    return (F.shiftleft(iy.cast("long"), 32) + ix).alias("cell")
+
+
 def _count_at(photons: DataFrame, depth: int) -> DataFrame:
     ix, iy = _position_at(depth)
     cells = photons.groupBy(ix.alias("ix"), iy.alias("iy"))

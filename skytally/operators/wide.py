@@ -4,7 +4,9 @@
 * bin maps: one row per cell, with ``by_bin`` mapping bin numbers to values.
 * wide: one row per cell, with a column per bin.
 
-Most cells fill few bins, so rows are shuffled and sorted in the first two shapes and widened last.
+Most cells fill few bins, so rows are shuffled long and widened last. Work on all bins of a row is put inside
+aggregates: Spark generates a small method for each, whereas a projection of forty such columns becomes one
+method too long for the JVM to compile, and runs several times slower.
 """
 
 from __future__ import annotations
@@ -39,21 +41,17 @@ def merge_bin_maps(left: DataFrame, right: DataFrame, combine: Callable[[Column,
     return pairs.select(*CELL, F.coalesce(both, "left", "right").alias("by_bin"))
 
 
-def widen(
-    long: DataFrame, value: str, empty: int | str, bins: EnergyBins, by: Sequence[str] = (), then: Sequence[str] = ()
-) -> DataFrame:
-    """The wide table, ordered by ``by``, the sky and ``then``, with ``empty`` in the bins that a cell lacks."""
-    keys, order = [*by, *CELL, *then], [*by, *SKY_ORDER, *then]
+def widen(counts: DataFrame, bins: EnergyBins, by: Sequence[str] = (), then: Sequence[str] = ()) -> DataFrame:
+    """Long counts as a wide table with zeros in empty bins, ordered by ``by``, the sky and ``then``."""
+    order = [*by, *SKY_ORDER, *then]
+    columns = [F.expr(f"sum({_in_bin(k)}) AS {name}") for k, name in enumerate(bins.columns)]
     # One range shuffle serves both the grouping and the order.
-    maps = bin_maps(long.repartitionByRange(*order), value, keys).sortWithinPartitions(order)
-    columns = [f"coalesce(by_bin[{k}], {empty!r}) AS {name}" for k, name in enumerate(bins.columns)]
-    return maps.selectExpr(*keys, *columns)
+    return counts.repartitionByRange(*order).groupBy(*by, *CELL, *then).agg(*columns).sortWithinPartitions(order)
 
 
 def as_wide_rows(counts: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
     """Each long count as a wide row of its own, ready for ``add_counts``."""
-    columns = [f"if(bin_no = {k}, n_photons, 0) AS {name}" for k, name in enumerate(bins.columns)]
-    return counts.selectExpr(*CELL, *columns)
+    return counts.selectExpr(*CELL, *(f"{_in_bin(k)} AS {name}" for k, name in enumerate(bins.columns)))
 
 
 def add_counts(*tables: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
@@ -68,19 +66,19 @@ def exact_counts(
     by: Sequence[str] = (),
     largest: float = LARGEST_CREDIBLE_COUNT,
 ) -> DataFrame:
-    """Wide float rows as cells with whole counts, row for row.
+    """Wide float rows added up to one row of whole counts per cell. Only the bins that are used later are read.
 
     Rows off the sky are left out. A count that is missing, fractional, negative or above ``largest`` becomes 0.
     """
     placed = float_counts.where(is_on_sky()).withColumns(settings.grid.cell())
-    counts = [f"{_exact_count(name, largest)} AS {name}" for name in settings.bins.columns]
-    return placed.selectExpr(*by, *CELL, *counts)
+    sums = [F.expr(f"sum({_exact_count(name, largest)}) AS {name}") for name in settings.bins.columns]
+    return placed.groupBy(*by, *CELL).agg(*sums)
 
 
 def exact_long_counts(
     float_counts: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The positive counts of ``exact_counts`` as long rows, not yet added up."""
+    """The positive whole counts of wide float rows as long rows, not yet added up."""
     placed = float_counts.where(is_on_sky()).withColumns(settings.grid.cell())
     values = lengthen(placed, "value", settings.bins, [*by, *CELL]).where(F.col("value") > 0)
     return values.selectExpr(*by, *CELL, "bin_no", f"{_exact_count('value')} AS n_photons").where("n_photons > 0")
@@ -91,5 +89,9 @@ def lengthen(wide: DataFrame, value: str, bins: EnergyBins = DEFAULT_BINS, keys:
     return wide.selectExpr(*keys, f"posexplode(array({', '.join(bins.columns)})) AS (bin_no, {value})")
 
 
+def _in_bin(number: int) -> str:
+    return f"if(bin_no = {number}, n_photons, 0)"
+
+
 def _exact_count(name: str, largest: float = LARGEST_CREDIBLE_COUNT) -> str:
-    return f"if({name} >= 0 AND {name} <= {largest}D AND {name} = rint({name}), bigint({name}), 0)"
+    return f"if({name} > 0 AND {name} <= {largest}D AND {name} = rint({name}), bigint({name}), 0)"

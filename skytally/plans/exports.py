@@ -35,8 +35,8 @@ def export_weekly_counts(photons: DataFrame, root: str, settings: Settings = DEF
 def export_weekly_position_counts(photons: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each week's counts per exact position, shown under the position's cell, so that cells repeat."""
     counts = count_by_bin(photons, replace(settings, grid=EXACT_POSITIONS), BY_WEEK, keep_unbinned=True)
-    positions = counts.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"}).withColumns(settings.grid.cell())
-    wide = widen(positions, "n_photons", 0, settings.bins, BY_WEEK, then=["dec_deg", "ra_deg"])
+    positions = counts.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"})
+    wide = widen(positions.withColumns(settings.grid.cell()), settings.bins, BY_WEEK, then=["dec_deg", "ra_deg"])
     return read_export(photons.sparkSession, export_weeks(wide, root, settings), settings, by=BY_WEEK)
 
 

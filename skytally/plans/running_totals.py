@@ -46,7 +46,7 @@ class RunningTotals:
     def adopt(self, float_counts: DataFrame) -> None:
         """Start from totals that another tool left behind. A store that has been started ignores them."""
         if self.store.version == 0:
-            self._replace_by_sum({}, exact_counts(float_counts, self.settings))
+            self._replace({}, in_sky_order(exact_counts(float_counts, self.settings)))
 
     def add_new_weeks(self, photons: DataFrame) -> list[int]:
         """Add the weeks of ``photons`` that the totals do not hold yet, and return them."""
@@ -60,8 +60,9 @@ class RunningTotals:
         if self.store.version == 0:
             self.overwrite(photons, weeks)
             return
-        counts = count_by_bin(photons, self.settings, keep_unbinned=True)
-        self._replace_by_sum({**self.weeks, **weeks}, self.read(), as_wide_rows(counts, self.settings.bins))
+        counts, bins = count_by_bin(photons, self.settings, keep_unbinned=True), self.settings.bins
+        merged = add_counts(self.read(), as_wide_rows(counts, bins), bins=bins)
+        self._replace({**self.weeks, **weeks}, in_sky_order(merged))
 
     def overwrite(self, photons: DataFrame, weeks: Mapping[int, int]) -> None:
         """Like ``add``, but nothing that the totals held before survives."""
@@ -73,9 +74,6 @@ class RunningTotals:
         export(in_sky_order(self.read()), target, self.settings)
         return target
 
-    def _replace_by_sum(self, weeks: Mapping[int, int], *tables: DataFrame) -> None:
-        self._replace(weeks, in_sky_order(add_counts(*tables, bins=self.settings.bins)))
-
     def _replace(self, weeks: Mapping[int, int], totals: DataFrame) -> None:
         with self.store.commit(weeks=sorted(weeks.items())):
             self.store.replace(self.table, self.settings.grid.in_degrees(totals))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from skytally.functions.grid import TRUNCATED_DEGREE_GRID
 from skytally.operators.counts import average_energy, wide_counts
-from skytally.operators.listings import wide_listing
+from skytally.operators.listings import DEFAULT_PAGE_SIZE, wide_listing
 from skytally.operators.ordering import in_sky_order
 from skytally.plans.exports import BY_WEEK
 from skytally.plans.ingest import EventArchive
@@ -49,12 +49,13 @@ def run_weeks(
     overwrite: bool = False,
     listing: bool = True,
     average: bool = False,
-    listing_page_size: int | None = None,
+    listing_page_size: int | None = DEFAULT_PAGE_SIZE,
 ) -> RunResult:
     """Process the given weeks, or all that were delivered.
 
     ``overwrite`` replaces the running totals by these weeks instead of adding to them. At precision 0,
-    listings and averages use truncated cells, while counts use rounded ones.
+    listings and averages use truncated cells, while counts use rounded ones. A list of more than
+    ``listing_page_size`` energies continues in further rows of its cell, so that no cell is too bright to export.
     """
     spark = deliveries.log.sparkSession
     archive = EventArchive(spark, f"{output_folder}/events")

@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and fits repeat their plans. With room for all of their stages, each is compiled once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

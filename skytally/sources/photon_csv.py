@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.quality import is_on_sky
-from skytally.functions.text import parse_decimal
+from skytally.functions.text import parse_decimal, parsed_once
 from skytally.sources.tables import MEASURE_HEADINGS, MEASURES
 
 PADDING = " \t\r"
@@ -25,11 +25,14 @@ def write_photon_csv(photons: DataFrame, folder: str) -> None:
     headed.write.partitionBy("week_no").csv(folder, header=True)
 
 
-def read_photon_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read well-formed photon CSV, such as ``write_photon_csv`` makes. A malformed line fails the job."""
-    schema = ", ".join([*(f"{heading} double" for heading in MEASURE_HEADINGS), "week_no int"])
-    headed = spark.read.csv(folder, schema, header=True, mode="FAILFAST")
-    return headed.select("week_no", *MEASURE_HEADINGS).toDF("week_no", *MEASURES)
+def read_photon_csv(spark: SparkSession, path: str, week: int | None = None) -> DataFrame:
+    """Read well-formed photon CSV: a folder that ``write_photon_csv`` made, or the files of one ``week``.
+
+    A malformed line fails the job. ``read_lines`` and ``parse_lines`` take files that may hold such lines.
+    """
+    fields = [f"{heading} double" for heading in MEASURE_HEADINGS] + (["week_no int"] if week is None else [])
+    headed = spark.read.csv(path, ", ".join(fields), header=True, mode="FAILFAST")
+    return headed.select("week_no" if week is None else F.lit(week), *MEASURE_HEADINGS).toDF("week_no", *MEASURES)
 
 
 def restore_lines(lines: DataFrame, folder: str) -> None:
@@ -73,17 +76,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The reason is ``field_count``, ``not_a_number`` or ``off_sky``, or null for a photon. An unreadable time
     is null and rejects nothing.
     """
-    fields = F.split("line_text", ",")
-    measures = [parse_decimal(F.get(fields, place), PADDING).alias(name) for place, name in enumerate(MEASURES)]
-    # Filters are not pushed through a generator, so each field is parsed once however often it is tested.
-    parsed = F.inline(F.array(F.struct(F.size(fields).alias("n_fields"), *measures)))
+    measures = {name: parse_decimal(F.get("fields", place), PADDING) for place, name in enumerate(MEASURES)}
     reason = (
         F.when(F.col("n_fields") != len(MEASURES), "field_count")
         .when(F.isnull("ra_deg") | F.isnull("dec_deg") | F.isnull("energy_mev"), "not_a_number")
         .when(~is_on_sky(), "off_sky")
     )
     meaningful = lines.where(~F.btrim("line_text", F.lit(PADDING)).isin(*IGNORED_LINES))
-    return meaningful.select("*", parsed).withColumn("reason", reason).drop("n_fields")
+    split = meaningful.withColumn("fields", F.split("line_text", ","))
+    parsed = split.select(*lines.columns, parsed_once(n_fields=F.size("fields"), **measures))
+    return parsed.withColumn("reason", reason).drop("n_fields")
 
 
 def photons_in(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run much generated code briefly, so the JVM's optimising compiler would only slow them down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", config)
@@ -36,7 +38,7 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
 
 
-@pytest.fixture(scope="session", params=["mission", "awkward"])
+@pytest.fixture(params=["mission", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
