@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.storage.workspace import checkpointed
@@ -16,6 +16,11 @@ DEFAULT_TASK_ROWS = 5_000_000
 MAX_HOT_KEYS = 100_000
 
 
+def fits_broadcast(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a narrow table of so many rows may be sent to every executor."""
+    return n_rows <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, max_rows: int, how: str = "inner", where: Column | None = None
 ) -> DataFrame:
@@ -25,9 +30,8 @@ def join_lookup(
     shuffle in which each hot key is spread over as many tasks as its rows need. ``how`` is ``inner``,
     ``left``, ``left_semi`` or ``left_anti``.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     matches = F.col(key) == F.col("lookup_key")
-    if max_rows <= limit:
+    if fits_broadcast(facts.sparkSession, max_rows):
         lookup = F.broadcast(lookup)
     else:
         facts, lookup = _salted(facts, lookup, key)

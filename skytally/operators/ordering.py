@@ -22,6 +22,12 @@ def calendar_values(table: DataFrame, column: str = "week_no") -> list[int]:
     return sorted(table.agg(F.collect_set(column)).first()[0])
 
 
+def size_and_weeks(table: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows and the ``calendar_values`` of a table, from one job."""
+    n_rows, weeks = table.agg(F.count("*"), F.collect_set("week_no")).first()
+    return n_rows, sorted(weeks)
+
+
 def with_total_before(
     rows: DataFrame, weight: Column, block: Column, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

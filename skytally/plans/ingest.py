@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.deliveries import decode_chosen, earliest_per_name, with_status
+from skytally.operators.ordering import size_and_weeks
 from skytally.sources.event_files import DECODED_SCHEMA, LOG_SCHEMA, Deliveries
 from skytally.sources.fits import OK
 from skytally.sources.photon_csv import write_photon_csv
@@ -41,8 +42,9 @@ class EventArchive:
         """Decode the earliest delivery of each name not yet taken. Even a broken one takes its name."""
         first = earliest_per_name(deliveries.log).join(self.store.read(TAKEN), "file_name", "left_anti")
         first = checkpointed(first if weeks is None else first.where(F.col("week_no").isin(list(weeks))))
-        if n_first := first.count():
-            decoded = decode_chosen(deliveries.contents, first, n_first)
+        n_first, their_weeks = size_and_weeks(first)
+        if n_first:
+            decoded = decode_chosen(deliveries.contents_of(their_weeks), first, n_first)
             with self.store.commit():
                 stored = self.store.append(DECODED, decoded.withColumn("batch_no", F.lit(self.store.version + 1)))
                 self.store.append(TAKEN, with_status(first, stored))

@@ -14,7 +14,7 @@ from skytally.functions.quality import is_on_sky
 from skytally.operators.counts import add_up
 from skytally.operators.deliveries import decode_chosen, latest_per_name, takeovers, with_status
 from skytally.operators.joins import join_lookup
-from skytally.operators.ordering import calendar_values
+from skytally.operators.ordering import calendar_values, size_and_weeks
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import LOG_SCHEMA, Deliveries
 from skytally.sources.fits import OK
@@ -42,11 +42,11 @@ class CurrentCounts:
         """Apply the deliveries not seen before, in whatever order they came. Returns the weeks that changed."""
         seen = self.store.read(SEEN)
         new = checkpointed(deliveries.log.join(seen, "delivery_id", "left_anti"))
-        n_new = new.count()
+        n_new, their_weeks = size_and_weeks(new)
         if n_new == 0:
             return []
         with self.store.commit():
-            file_counts = self._count_each_file(decode_chosen(deliveries.contents, new, n_new))
+            file_counts = self._count_each_file(decode_chosen(deliveries.contents_of(their_weeks), new, n_new))
             arrived = self.store.append(SEEN, with_status(new, self.store.append(FILE_COUNTS, file_counts)))
             sound = F.col("status") == OK
             changes = checkpointed(takeovers(seen.where(sound), arrived.where(sound), latest_per_name))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skytally.functions.grid import CELL, MAX_PRECISION, round_exactly
 from skytally.functions.quality import is_usable
 from skytally.operators.joins import join_lookup
+from skytally.operators.ordering import size_and_weeks
 from skytally.settings import SETTING_COLUMNS
 from skytally.sources.tables import SCHEMAS
 from skytally.storage.store import Store, Table
@@ -51,7 +52,7 @@ def requested_counts(accepted: DataFrame, photons: DataFrame) -> DataFrame:
     width, energy = F.col("bin_width_mev"), F.col("energy_mev")
     derived = {"scale": F.pow(10.0, "grid_precision"), "end_mev": F.ceil(F.col("max_energy_mev") / width) * width}
     wanted = checkpointed(weeks_wanted(accepted).withColumns(derived))
-    n_wanted, weeks = wanted.agg(F.count("*"), F.collect_set("week_no")).first()
+    n_wanted, weeks = size_and_weeks(wanted)
     usable = photons.where(is_usable() & F.col("week_no").isin(weeks))
     binned = join_lookup(usable, wanted, "week_no", n_wanted, where=(energy + 0.0 >= 0) & (energy < F.col("end_mev")))
     cells = [

@@ -12,7 +12,7 @@ from skytally.operators.validation import quality_report
 from skytally.plans.ingest import EventArchive
 from skytally.plans.redelivery import CurrentCounts
 from skytally.plans.screening import quarantine_lines, screen_lines, screen_photons
-from skytally.sources.event_files import WEEK_IN_FILE_NAME, read_deliveries
+from skytally.sources.event_files import read_deliveries, week_in
 from skytally.sources.fits_source import read_fits_events
 from skytally.sources.photon_store import fetch_week, store_by_week
 from skytally.sources.tables import read_photons, read_table
@@ -36,7 +36,7 @@ def delivered_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per week in all readable files, redeliveries included. Large files are split over tasks."""
     folder = fresh_folder(spark, "landing")
     read_deliveries(spark, data_dir).restored_to(folder)
-    week = F.regexp_extract(F.substring_index("path", "/", -1), WEEK_IN_FILE_NAME, 1).cast("int")
+    week = week_in(F.substring_index("path", "/", -1))
     files = read_fits_events(spark, folder).groupBy("path").agg(F.count("*"), F.count_if(is_usable()))
     return files.toDF("path", "n_events", "n_usable").groupBy(week.alias("week_no")).agg(
         F.count("*").alias("n_files"), F.sum("n_events").alias("n_events"), F.sum("n_usable").alias("n_usable")

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.sources.fits import OK, ROWS_PER_BATCH, UnusableFile, find_event_table
 from skytally.sources.tables import MEASURES, MEASURES_SCHEMA, read_table
-from skytally.sources.task_files import open_file_system
-from skytally.storage.folders import FileSystem
+from skytally.sources.task_files import open_file_system, write_files
 
 LOG_COLUMNS = ("delivery_id", "week_no", "file_name", "received_at")
 LOG_SCHEMA = "delivery_id bigint, week_no int, file_name string, received_at timestamp"
 DECODED_SCHEMA = f"delivery_id bigint, week_no int, status string, row_no bigint, {MEASURES_SCHEMA}"
-WEEK_IN_FILE_NAME = r"_w([0-9]{1,9})[_.]"
+WEEK_IN_FILE_NAME = r"_w(-?[0-9]{1,10})[_.]"
+
+# A file larger than this is not read whole but in pieces of this size, each by its own task.
+DEFAULT_PIECE_BYTES = 256 * 2**20
 
 
 class Deliveries(NamedTuple):
@@ -28,106 +29,109 @@ class Deliveries(NamedTuple):
     """``delivery_id``, ``week_no``, ``file_name``, ``received_at``"""
 
     contents: DataFrame
-    """``delivery_id``, ``week_no``, ``file_bytes``. A delivery without bytes may be absent."""
+    """``delivery_id``, ``week_no``, and ``file_bytes`` or, for each ``piece`` of a large file, where it lies.
+    A delivery without bytes may be absent."""
 
     @classmethod
     def from_table(cls, event_files: DataFrame) -> Deliveries:
         return cls(event_files.select(*LOG_COLUMNS), event_files.select("delivery_id", "week_no", "file_bytes"))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, pattern: str = "*.fits") -> Deliveries:
+    def from_folder(
+        cls, spark: SparkSession, folder: str, pattern: str = "*.fits", piece_bytes: int = DEFAULT_PIECE_BYTES
+    ) -> Deliveries:
         """Downloaded files. A name like ``photons_w865_v1.fits`` gives the week, and the file's time the rest."""
-        name = F.substring_index("path", "/", -1)
-        week = F.regexp_extract(name, WEEK_IN_FILE_NAME, 1).try_cast("int")
-        event_files = _binary_files(spark, folder, pattern).select(
-            F.xxhash64("path", "modificationTime").alias("delivery_id"),
-            F.coalesce(week, F.raise_error(F.concat(F.lit("no week in the name of "), "path"))).alias("week_no"),
-            name.alias("file_name"),
-            F.col("modificationTime").alias("received_at"),
-            F.col("content").alias("file_bytes"),
-        )
-        return cls.from_table(event_files)
+        files = _list_files(spark, folder, pattern, delivery_id=F.xxhash64("path", "modificationTime"))
+        named = {"file_name": F.substring_index("path", "/", -1), "received_at": F.col("modificationTime")}
+        return cls(files.withColumns(named).select(*LOG_COLUMNS), _contents(files, piece_bytes))
 
     def restored_to(self, folder: str) -> Deliveries:
         """Write archived deliveries back to files ``<delivery_id>_w<week_no>.fits`` and read them from there."""
-        spark = self.contents.sparkSession
-        files = FileSystem(spark, folder)
-        files.make_folder(folder)
-        location = files.qualified(folder)
-        saved = self.contents.where(F.col("file_bytes").isNotNull())
-        saved.mapInArrow(lambda batches: _save_files(batches, location), "delivery_id bigint").count()
-        numbers = [F.regexp_extract("path", r"/(-?[0-9]+)_w(-?[0-9]+)\.fits$", group) for group in (1, 2)]
-        contents = _binary_files(spark, folder, "*.fits").select(
-            numbers[0].cast("long").alias("delivery_id"),
-            numbers[1].cast("int").alias("week_no"),
-            F.col("content").alias("file_bytes"),
-        )
-        return Deliveries(self.log, contents)
+        name = F.format_string("%d_w%d.fits", "delivery_id", "week_no").alias("name")
+        archived = self.contents.where(F.isnotnull("file_bytes"))
+        write_files(archived.select(name, F.col("file_bytes").alias("content")), folder)
+        delivery_id = F.substring_index("_metadata.file_name", "_", 1).cast("long")
+        files = _list_files(self.contents.sparkSession, folder, "*.fits", delivery_id)
+        return Deliveries(self.log, _contents(files, DEFAULT_PIECE_BYTES))
+
+    def contents_of(self, weeks: Collection[int]) -> DataFrame:
+        """The contents of some weeks. The files or row groups of the others are not opened."""
+        return self.contents.where(F.col("week_no").isin(list(weeks)))
 
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries.from_table(read_table(spark, data_dir, "event_files"))
 
 
+def week_in(file_name: Column) -> Column:
+    """The mission week that a file's name gives. A name without one fails the job."""
+    week = F.regexp_extract(file_name, WEEK_IN_FILE_NAME, 1).try_cast("int")
+    return F.coalesce(week, F.raise_error(F.concat(F.lit("no week in the file name "), file_name)))
+
+
 def decode(contents: DataFrame) -> DataFrame:
     """Decode event files where they are read. No bad file stops the job.
 
     Each file gives one row with its ``status`` and no ``row_no``, and one row without a status for each event.
     """
-    return contents.select("delivery_id", "week_no", "file_bytes").mapInArrow(_decode_files, DECODED_SCHEMA)
+    return contents.mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
-def _binary_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+def _list_files(spark: SparkSession, folder: str, pattern: str, delivery_id: Column) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    # Spark applies a filter on file metadata while it lists the files, before it opens any.
+    return files.withColumns({"delivery_id": delivery_id, "week_no": week_in(F.col("_metadata.file_name"))})
 
 
-def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Scalar, pa.Buffer]]:
-    for batch in batches:
-        for delivery_id, week_no, data in zip(batch["delivery_id"], batch["week_no"], batch["file_bytes"]):
-            yield delivery_id, week_no, data.as_buffer() if data.is_valid else pa.py_buffer(b"")
-
-
-def _save_files(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
-    files, folder = open_file_system(location)
-    saved = []
-    for delivery_id, week_no, data in _each_file(batches):
-        target = f"{folder}/{delivery_id}_w{week_no}.fits"
-        if not files.get_file_info(target).is_file:
-            # A task that is lost halfway must not leave a short file under the real name.
-            partial = f"{folder}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(partial) as stream:
-                stream.write(data)
-            files.move(partial, target)
-        saved.append(delivery_id)
-    yield pa.record_batch({"delivery_id": pa.array(saved, pa.int64())})
+def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:
+    is_large = F.col("length") > piece_bytes
+    whole = files.where(~is_large).select("delivery_id", "week_no", F.col("content").alias("file_bytes"))
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes).cast("long")))
+    piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")
+    pieces = files.where(is_large).withColumn("first_byte", starts).select("delivery_id", "week_no", piece)
+    n_pieces = pieces.count()
+    return whole.unionByName(pieces.repartition(n_pieces, "piece"), allowMissingColumns=True) if n_pieces else whole
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small files are gathered into full batches, since Spark pays for each batch."""
     pending, n_pending = [], 0
-    for file in _each_file(batches):
-        for rows in _decode_file(*file):
-            pending.append(rows)
-            n_pending += len(rows)
-            if n_pending >= ROWS_PER_BATCH:
-                yield pa.concat_batches(pending)
-                pending, n_pending = [], 0
+    for batch in batches:
+        for place in range(len(batch)):
+            for rows in _decode_content({name: batch[name][place] for name in batch.column_names}):
+                pending.append(rows)
+                n_pending += len(rows)
+                if n_pending >= ROWS_PER_BATCH:
+                    yield pa.concat_batches(pending)
+                    pending, n_pending = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _decode_file(delivery_id: pa.Scalar, week_no: pa.Scalar, data: pa.Buffer) -> Iterator[pa.RecordBatch]:
+def _decode_content(content: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
     def labelled(status: str | None, events: dict) -> pa.RecordBatch:
-        labels = {"delivery_id": delivery_id, "week_no": week_no, "status": pa.scalar(status, pa.string())}
-        size = len(events["row_no"])
-        return pa.record_batch({**{name: pa.repeat(value, size) for name, value in labels.items()}, **events})
-
-    no_event = {"row_no": pa.nulls(1, pa.int64()), **dict.fromkeys(MEASURES, pa.nulls(1, pa.float64()))}
-    file = pa.BufferReader(data)
-    try:
-        table = find_event_table(file)
-    except UnusableFile as problem:
-        yield labelled(problem.status, no_event)
-        return
-    yield labelled(OK, no_event)
-    for events in table.batches(file, range(table.n_rows)):
-        yield labelled(None, events)
+        labels = (content["delivery_id"], content["week_no"], pa.scalar(status, pa.string()))
+        repeated = [pa.repeat(label, len(events["row_no"])) for label in labels]
+        return pa.record_batch({**dict(zip(("delivery_id", "week_no", "status"), repeated)), **events})
+
+    file, first_byte, end_byte = _open(content)
+    with file:
+        try:
+            table, status = find_event_table(file), OK
+        except UnusableFile as problem:
+            table, status = None, problem.status
+        if first_byte == 0:
+            no_event = {"row_no": pa.nulls(1, pa.int64()), **dict.fromkeys(MEASURES, pa.nulls(1, pa.float64()))}
+            yield labelled(status, no_event)
+        if table is not None:
+            for events in table.batches(file, table.rows_starting_in(first_byte, end_byte)):
+                yield labelled(None, events)
+
+
+def _open(content: dict[str, pa.Scalar]) -> tuple[pa.NativeFile, int, int]:
+    """The file of a row of contents, and the range of its bytes that the row stands for."""
+    if "piece" in content and (piece := content["piece"].as_py()):
+        files, path = open_file_system(piece["path"])
+        return files.open_input_file(path), piece["first_byte"], piece["end_byte"]
+    data = content["file_bytes"].as_buffer() if content["file_bytes"].is_valid else pa.py_buffer(b"")
+    return pa.BufferReader(data), 0, data.size

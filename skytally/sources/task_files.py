@@ -1,10 +1,16 @@
-"""File access from inside Python tasks, where Spark's own file systems are out of reach."""
+"""File access from inside Python tasks, for what Spark's readers and writers cannot do."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from skytally.storage.folders import FileSystem
 
 
 def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
@@ -12,3 +18,25 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:") or "://" not in location:
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", location)
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as the file ``name`` in ``folder``. Files that exist stay as they are."""
+    file_system = FileSystem(files.sparkSession, folder)
+    file_system.make_folder(folder)
+    location = file_system.qualified(folder)
+    saved = files.select("name", "content").mapInArrow(lambda batches: _save(batches, location), "name string")
+    saved.write.format("noop").mode("append").save()
+
+
+def _save(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.RecordBatch]:
+    files, folder = open_file_system(location)
+    for batch in batches:
+        for name, content in zip(batch["name"], batch["content"]):
+            if not files.get_file_info(f"{folder}/{name}").is_file:
+                # A task that is lost halfway must not leave a short file under the real name.
+                partial = f"{folder}/.{uuid.uuid4().hex}"
+                with files.open_output_stream(partial) as stream:
+                    stream.write(content.as_buffer())
+                files.move(partial, f"{folder}/{name}")
+        yield batch.select(["name"])

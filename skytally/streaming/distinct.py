@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.mission_time import WEEK, period_number
 from skytally.functions.quality import is_usable_and_timed
-from skytally.operators.ordering import calendar_values
+from skytally.operators.joins import fits_broadcast
 from skytally.sources.tables import MEASURES, MEASURES_SCHEMA
 from skytally.storage.store import Table
 from skytally.streaming.job import StreamJob
@@ -18,6 +18,7 @@ class DistinctPhotonStream(StreamJob):
 
     Copies share their time of detection, whenever they arrive. A batch is therefore compared only with the
     stored weeks that its own times fall in, and the table itself is the memory of what has passed.
+    When few of its photons do, their times are broadcast, so those weeks are scanned but not shuffled.
     """
 
     PHOTONS = Table("photons", f"{MEASURES_SCHEMA}, detection_week int", ("detection_week",))
@@ -26,7 +27,12 @@ class DistinctPhotonStream(StreamJob):
         # Adding zero turns -0.0 into 0.0.
         photons = batch.where(is_usable_and_timed()).select([(F.col(name) + 0.0).alias(name) for name in MEASURES])
         week = period_number(WEEK).alias("detection_week")
-        stored = self.store.read(self.PHOTONS, calendar_values(photons.select(week), "detection_week"))
+        per_week = dict(photons.groupBy(week).count().collect())
+        revisited = sorted(self.store.partitions(self.PHOTONS).intersection(per_week))
+        stored = self.store.read(self.PHOTONS, revisited)
+        if revisited and fits_broadcast(self.store.spark, sum(map(per_week.get, revisited))):
+            times = photons.where(week.isin(revisited)).select("time_met")
+            stored = stored.join(F.broadcast(times), "time_met", "left_semi")
         both = photons.withColumn("is_new", F.lit(True)).union(stored.select(*MEASURES, F.lit(False)))
         new = both.groupBy(*MEASURES).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         self.store.append(self.PHOTONS, new.select(*MEASURES, week))
