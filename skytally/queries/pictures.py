@@ -10,9 +10,10 @@ from skytally.operators import colours, raster
 from skytally.operators.counts import count_by_cell
 from skytally.operators.ordering import every_nth, in_sky_order
 from skytally.operators.variability import cumulative_by_week
-from skytally.operators.wide import add_counts, exact_counts
+from skytally.operators.wide import exact_counts
 from skytally.plans.picture import draw_export
 from skytally.settings import DEFAULT_SETTINGS, Settings
+from skytally.sources.png import png_tiles
 from skytally.sources.tables import read_photons, read_table, write_table
 from skytally.sources.wide_csv import export
 from skytally.storage.workspace import fresh_folder
@@ -24,7 +25,7 @@ FINE_CANVAS = raster.Canvas(TENTH_DEGREE_GRID)
 def sky_image_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 360 by 180 RGBA pixels, drawn from the cumulative CSV export of the stored totals."""
     folder = fresh_folder(spark, "sky-image")
-    totals = add_counts(exact_counts(read_table(spark, data_dir, "stored_totals")))
+    totals = exact_counts(read_table(spark, data_dir, "stored_totals"))
     export(in_sky_order(totals), f"{folder}/cumulative_counts", DEFAULT_SETTINGS)
     return draw_export(spark, f"{folder}/cumulative_counts", f"{folder}/pixels")
 
@@ -36,9 +37,12 @@ def sky_image_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sky_image_fine_grid(spark: SparkSession, data_dir: str, magnify: int = 100) -> DataFrame:
     """The painted pixels of the magnified 3600 by 1800 image, written as a table."""
-    cells = colours.count_bands(read_photons(spark, data_dir), settings=FINE_SETTINGS)
-    pixels = raster.paint(colours.magnified(cells, magnify), FINE_CANVAS)
-    return write_table(pixels, FINE_SETTINGS.folder(fresh_folder(spark, "sky-image")))
+    return write_table(_fine_pixels(spark, data_dir, magnify), FINE_SETTINGS.folder(fresh_folder(spark, "sky-image")))
+
+
+def sky_image_tiles(spark: SparkSession, data_dir: str, magnify: int = 100) -> DataFrame:
+    """The magnified 3600 by 1800 image as PNG tiles, ready for a viewer."""
+    return png_tiles(_fine_pixels(spark, data_dir, magnify), FINE_CANVAS.width, FINE_CANVAS.height)
 
 
 def sky_image_curved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +90,8 @@ def every_nth_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = colours.magnified(colours.count_bands(read_photons(spark, data_dir), SOFT_AND_HARD_BANDS, FINE_SETTINGS))
     picked = every_nth(cells, TENTH_DEGREE_GRID).withColumns(FINE_CANVAS.landing_pixel())
     return picked.select("row_no", *CELL, "px", "py", "red", "green").withColumnsRenamed(TENTH_DEGREE_NAMES)
+
+
+def _fine_pixels(spark: SparkSession, data_dir: str, magnify: int) -> DataFrame:
+    cells = colours.count_bands(read_photons(spark, data_dir), settings=FINE_SETTINGS)
+    return raster.paint(colours.magnified(cells, magnify), FINE_CANVAS)
