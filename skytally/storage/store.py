@@ -92,7 +92,8 @@ class Store:
         if not folders:
             return empty_table(self.spark, table.schema)
         base = f"{self.root}/{table.name}"
-        rows = self.spark.read.load([f"{base}/{folder}" for folder in folders], table.format, table.schema, basePath=base)
+        paths = [f"{base}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, table.format, table.schema, basePath=base, mode="FAILFAST")
         return rows.selectExpr(_column_names(table))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

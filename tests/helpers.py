@@ -1,6 +1,8 @@
 """Reading tables without Spark, and comparing results."""
 
 import math
+import struct
+import zlib
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,21 @@ def csv_rows(folder, header=None):
     return rows
 
 
+def read_png(data):
+    """The rows, columns and RGBA channels of a PNG file without filtering. Checks every chunk's checksum."""
+    assert data[:8] == b"\x89PNG\r\n\x1a\n"
+    position, chunks = 8, {}
+    while position < len(data):
+        end = position + 8 + int.from_bytes(data[position : position + 4])
+        assert zlib.crc32(data[position + 4 : end]) == int.from_bytes(data[end : end + 4])
+        chunks[data[position + 4 : position + 8]] = data[position + 8 : end]
+        position = end + 4
+    width, height, *form = struct.unpack(">II5B", chunks[b"IHDR"])
+    rows = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, 1 + 4 * width)
+    assert form == [8, 6, 0, 0, 0] and list(chunks)[-1] == b"IEND" and not rows[:, 0].any()
+    return rows[:, 1:].reshape(height, width, 4)
+
+
 def files_below(folder):
     """Every file with its time of change, to tell whether anything was touched."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
