@@ -23,3 +23,8 @@ def day_number(time: str = "time_met") -> Column:
 def week_start(week: str = "week_no") -> Column:
     """The mission time at which a mission week begins."""
     return F.col(week).cast("long") * WEEK + START_OF_WEEK_ZERO
+
+
+def week_number(time: str = "time_met") -> Column:
+    """The mission week that a mission time falls in. A late photon's file may belong to a later one."""
+    return F.floor((F.col(time) - START_OF_WEEK_ZERO) / WEEK).try_cast("int")

@@ -1,93 +1,63 @@
-"""A source catalogue from one joint fit of all sources and the diffuse background.
-
-The model is a Poisson intensity in each of a few energy ranges. A source adds a round Gaussian with one
-position, and its own brightness and width per range. The background is flat within small tiles, with its
-own level per tile and range. Expectation-maximisation shares every photon among the sources near it and the
-background, so blended sources split their photons instead of each counting them.
-
-Photons are read once, into pixels of a twentieth of a degree that keep the sum of their photons' directions.
-The iterations run on those pixels, whose number the sky bounds.
-"""
+"""A source catalogue: where to look for sources, and what to report on those that ``sky_model`` confirms."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.grid import CELL, TILE, WRAPPED_DEGREE_GRID, tile
 from skytally.functions.sphere import Vector
+from skytally.models import sky_model
 from skytally.models.power_law import DEFAULT_POWER_LAW
 from skytally.operators.circles import photons_in_circles, usable_markers
 from skytally.operators.counts import add_up
-from skytally.operators.exposure import MIN_EXPOSURE_S, pointed_intervals, tile_exposure, with_good_time
-from skytally.operators.joins import join_lookup
+from skytally.operators.exposure import per_exposure, pointed_intervals, tile_exposure, with_good_time
 from skytally.operators.sky_maps import significant_peaks
 from skytally.storage.workspace import checkpointed, written
 
-RANGE_EDGES_MEV = (300.0, 1000.0, 10_000.0)
-N_RANGES = len(RANGE_EDGES_MEV) + 1
-PIXELS_PER_DEGREE = 20
-BACKGROUND_TILE_DEG = 3
-
-# A source takes photons from this far around its seed, and seeds closer than the separation are one source.
-SOURCE_REACH_DEG = 1.5
+# Seeds closer than this stand for one source.
 SEED_SEPARATION_DEG = 0.6
 
-# Gaussian widths: the least that the pixels resolve, the first guess, and the most that fits the reach.
-MIN_WIDTH_DEG = 0.02
-START_WIDTH_DEG = 0.2
-MAX_WIDTH_DEG = 0.5
-
-_PIXEL_SUMS = ("n_photons", "n_good", "n_fitted", "log_energy", "sum_x", "sum_y", "sum_z")
-_MAX_COMPONENTS = WRAPPED_DEGREE_GRID.n_cells * N_RANGES
-_MAX_ZONES = (360 // BACKGROUND_TILE_DEG) * (180 // BACKGROUND_TILE_DEG) * N_RANGES
-
 
 def fit_catalogue(
-    photons: DataFrame, pointing: DataFrame, markers: DataFrame, n_iterations: int = 8, min_significance: float = 3.0
+    photons: DataFrame, pointing: DataFrame, markers: DataFrame, max_iterations: int = 12, min_significance: float = 3.0
 ) -> DataFrame:
-    """One row per significant source.
-
-    Columns: ``source_id``, ``ra_deg``, ``dec_deg``, ``width_deg``, the fitted ``n_photons``, ``significance``
-    (brightness over its standard error), ``spectral_index``, ``rate_hz`` (photons in good time per second of
-    exposure), ``background_per_sq_deg``, and the ``marker_id`` of the nearest circle that holds it, if any.
+    """One row per significant source, from one joint fit of all sources and the diffuse background.
+
+    * ``source_id``, ``ra_deg``, ``dec_deg``, and the ``position_error_deg`` along either axis
+    * ``width_deg``: the Gaussian width of its photons, the detector's blur included
+    * ``n_photons``: its fitted brightness, and ``significance``: that brightness over its standard error
+    * ``spectral_index`` of the power law that fits its share of the photons
+    * ``rate_hz``: its photons in good time per second of exposure
+    * ``background_per_sq_deg`` under it, and the ``marker_id`` of the nearest circle that holds it, if any
     """
     intervals = checkpointed(pointed_intervals(pointing))
-    pixels = written(_pixels(with_good_time(photons, intervals)))
+    pixels = written(sky_model.to_pixels(with_good_time(photons, intervals)))
     seeds = checkpointed(_seeds(pixels, usable_markers(markers)))
-    pairs = _pairs(pixels, seeds).persist()
-    try:
-        shares = _share_out(_with_first_guess(pairs))
-        for _ in range(n_iterations - 1):
-            shares = _share_out(_with_model(pairs, shares))
-    finally:
-        pairs.unpersist()
-    sources = checkpointed(_sources(shares).where(F.col("significance") >= min_significance))
-    return _with_rates(sources, intervals).join(_holding_marker(sources, markers), "source_id", "left")
-
-
-def _pixels(photons: DataFrame) -> DataFrame:
-    """Sums per pixel and energy range. A pixel's ``ra_deg`` and ``dec_deg`` are its middle."""
-    law = DEFAULT_POWER_LAW
-    across = F.floor(F.col("ra_deg") * PIXELS_PER_DEGREE) % (360 * PIXELS_PER_DEGREE)
-    up = F.least(F.floor(F.col("dec_deg") * PIXELS_PER_DEGREE), F.lit(90 * PIXELS_PER_DEGREE - 1))
-    singles = photons.select(
-        ((across + 0.5) / PIXELS_PER_DEGREE).alias("ra_deg"),
-        ((up + 0.5) / PIXELS_PER_DEGREE).alias("dec_deg"),
-        sum((F.col("energy_mev") >= edge).cast("int") for edge in RANGE_EDGES_MEV).alias("range_no"),
-        F.lit(1).alias("n_photons"),
-        F.col("is_good").cast("int").alias("n_good"),
-        law.covers().cast("int").alias("n_fitted"),
-        F.zeroifnull(law.log_energy()).alias("log_energy"),
-        *(part.alias(name) for name, part in Vector.toward().columns("sum").items()),
+    fitted = sky_model.fit(pixels, seeds, max_iterations).withColumn("significance", F.sqrt("information"))
+    direction = Vector.named("sum")
+    placed = fitted.withColumns({"ra_deg": direction.longitude(), "dec_deg": direction.latitude()})
+    sources = checkpointed(placed.where(F.col("significance") >= min_significance))
+    exposed = sources.withColumns(tile()).join(tile_exposure(intervals), list(TILE))
+    return exposed.join(_holding_marker(sources, markers), "source_id", "left").select(
+        "source_id",
+        "ra_deg",
+        "dec_deg",
+        (F.col("width_deg") / F.col("significance")).alias("position_error_deg"),
+        "width_deg",
+        "n_photons",
+        "significance",
+        DEFAULT_POWER_LAW.best_index(F.try_divide("log_energy", "n_fitted")).alias("spectral_index"),
+        per_exposure("n_good").alias("rate_hz"),
+        (F.col("background") * math.radians(1) ** 2).alias("background_per_sq_deg"),
+        "marker_id",
     )
-    return add_up(singles, keys=["ra_deg", "dec_deg", "range_no"])
 
 
 def _seeds(pixels: DataFrame, markers: DataFrame) -> DataFrame:
-    """Circles to start from: the peaks of the count map, and markers away from those. One per degree cell at most."""
+    """Places to start from: the peaks of the count map, and markers away from those. One per degree cell at most."""
     grid, direction = WRAPPED_DEGREE_GRID, Vector.named("sum")
     cells = add_up(pixels.withColumns(grid.cell()).select(*CELL, "n_photons", *direction), keys=CELL)
     peaks = cells.join(significant_peaks(cells.select(*CELL, "n_photons"), grid), list(CELL), "left_semi")
@@ -101,125 +71,7 @@ def _seeds(pixels: DataFrame, markers: DataFrame) -> DataFrame:
     candidates = checkpointed(candidates)
     rivals = candidates.selectExpr("ra_deg", "dec_deg", "rank AS rival_rank", f"{SEED_SEPARATION_DEG}D AS radius_deg")
     outshone = photons_in_circles(candidates, rivals).where(F.col("rival_rank") > F.col("rank")).select("source_id")
-    seeds = candidates.join(outshone, "source_id", "left_anti")
-    return seeds.selectExpr("source_id", "ra_deg", "dec_deg", f"{SOURCE_REACH_DEG}D AS radius_deg")
-
-
-def _pairs(pixels: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Pixels beside each source that reaches them, partitioned so that no iteration has to shuffle them.
-
-    A ``zone`` is a background tile in one energy range, and a ``component`` is a source in one energy range.
-    """
-    tile_ra, tile_dec = tile(BACKGROUND_TILE_DEG).values()
-    side = math.radians(BACKGROUND_TILE_DEG)
-    zoned = pixels.withColumns(
-        {
-            "zone": (tile_dec * (360 // BACKGROUND_TILE_DEG) + tile_ra) * N_RANGES + F.col("range_no"),
-            "zone_area": side * (F.sin((tile_dec + 1) * side) - F.sin(tile_dec * side)),
-        }
-    )
-    zoned = zoned.withColumn("zone_photons", F.sum("n_photons").over(Window.partitionBy("zone")))
-    return photons_in_circles(zoned, seeds).select(
-        "zone",
-        "zone_area",
-        "zone_photons",
-        "ra_deg",
-        "dec_deg",
-        (F.col("source_id") * N_RANGES + F.col("range_no")).alias("component"),
-        *_PIXEL_SUMS,
-        *(part.alias(name) for name, part in Vector.named("centre").columns("seed").items()),
-    )
-
-
-def _with_first_guess(pairs: DataFrame) -> DataFrame:
-    """Every source starts on its seed, as bright as the whole background tile under it."""
-    return pairs.withColumns(
-        {
-            **Vector.named("seed").columns("centre"),
-            "variance": F.lit(math.radians(START_WIDTH_DEG) ** 2),
-            "brightness": F.col("zone_photons"),
-            "background": F.col("zone_photons") / F.col("zone_area"),
-        }
-    )
-
-
-def _with_model(pairs: DataFrame, shares: DataFrame) -> DataFrame:
-    """The maximisation step: the sources and background levels that explain the shares best."""
-    claimed = shares.groupBy("zone").agg(F.sum("n_photons").alias("claimed"))
-    modelled = join_lookup(pairs, _components(shares), "component", _MAX_COMPONENTS)
-    # Half a photon keeps the background from vanishing for good where a source first takes everything.
-    background = (F.col("zone_photons") - F.col("claimed") + 0.5) / F.col("zone_area")
-    return join_lookup(modelled, claimed, "zone", _MAX_ZONES).withColumn("background", background)
-
-
-def _share_out(modelled: DataFrame) -> DataFrame:
-    """The expectation step: each component's share of the pixel sums, per zone."""
-    variance = F.col("variance")
-    falloff = F.exp(-_scatter() / (2 * variance * F.col("n_photons")))
-    lit = modelled.withColumn("intensity", F.col("brightness") * falloff / (2 * math.pi * variance))
-    all_sources = F.sum("intensity").over(Window.partitionBy("zone", "ra_deg", "dec_deg"))
-    share = F.col("share")
-    shares = (
-        lit.withColumn("share", F.col("intensity") / (all_sources + F.col("background")))
-        .groupBy("zone", "component")
-        .agg(
-            *(F.sum(share * F.col(name)).alias(name) for name in _PIXEL_SUMS),
-            F.sum(share * share * F.col("n_photons")).alias("information"),
-            F.max("background").alias("background"),
-        )
-    )
-    return checkpointed(shares)
-
-
-def _scatter() -> Column:
-    """The summed squared chords from a centre to some photons, which follows from their summed directions."""
-    return 2 * (F.col("n_photons") - Vector.named("sum").dot(Vector.named("centre")))
-
-
-def _source_id() -> Column:
-    return F.expr(f"component div {N_RANGES}")
-
-
-def _variance(scatter: Column, n_photons: Column) -> Column:
-    lowest, highest = (F.lit(math.radians(width) ** 2) for width in (MIN_WIDTH_DEG, MAX_WIDTH_DEG))
-    return F.least(F.greatest(F.try_divide(scatter, 2 * n_photons), lowest), highest)
-
-
-def _components(shares: DataFrame) -> DataFrame:
-    source = Window.partitionBy(_source_id())
-    sums = add_up(shares.select("component", "n_photons", *Vector.named("sum")), keys=["component"])
-    pulled = sums.withColumns(Vector(*(F.sum(part).over(source) for part in Vector.named("sum"))).columns("pull"))
-    centred = pulled.withColumns(Vector.named("pull").normalised().columns("centre")).where("centre_x IS NOT NULL")
-    # A range with few photons leans on the width of its whole source, as if it had five more like those.
-    typical = F.try_divide(F.sum(_scatter()).over(source), F.sum("n_photons").over(source))
-    variance = _variance(_scatter() + 5 * typical, F.col("n_photons") + 5)
-    brightness = F.col("n_photons").alias("brightness")
-    return centred.select("component", *Vector.named("centre"), variance.alias("variance"), brightness)
-
-
-def _sources(shares: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in (*_PIXEL_SUMS, "information")]
-    components = shares.groupBy("component").agg(*sums, F.max_by("background", "n_photons").alias("background"))
-    sources = components.groupBy(_source_id().alias("source_id")).agg(*sums, F.sum("background").alias("background"))
-    direction = Vector.named("sum")
-    return sources.withColumns(direction.normalised().columns("centre")).select(
-        "source_id",
-        direction.longitude().alias("ra_deg"),
-        direction.latitude().alias("dec_deg"),
-        F.degrees(F.sqrt(_variance(_scatter(), F.col("n_photons")))).alias("width_deg"),
-        "n_photons",
-        F.sqrt("information").alias("significance"),
-        DEFAULT_POWER_LAW.best_index(F.try_divide("log_energy", "n_fitted")).alias("spectral_index"),
-        "n_good",
-        (F.col("background") * math.radians(1) ** 2).alias("background_per_sq_deg"),
-    )
-
-
-def _with_rates(sources: DataFrame, intervals: DataFrame) -> DataFrame:
-    exposure = F.col("exposure_s")
-    exposed = sources.withColumns(tile()).join(tile_exposure(intervals), list(TILE))
-    rate = F.when(exposure >= MIN_EXPOSURE_S, F.col("n_good") / exposure).alias("rate_hz")
-    return exposed.select([rate if name == "n_good" else name for name in sources.columns])
+    return candidates.join(outshone, "source_id", "left_anti").select("source_id", "ra_deg", "dec_deg")
 
 
 def _holding_marker(sources: DataFrame, markers: DataFrame) -> DataFrame:

@@ -6,17 +6,19 @@ joins on its own hour and matches one span at most, so it is never repeated and
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.grid import TILE, TILE_DEGREES, TILES_AROUND, TILES_UP, all_tiles, tile
-from skytally.functions.mission_time import HOUR, day_number, period_number
+from skytally.functions.mission_time import HOUR, day_number, period_number, week_number
 from skytally.functions.quality import is_finite, is_mission_time, is_on_sky, is_usable_and_timed
 from skytally.functions.sphere import Vector
+from skytally.operators.circles import photons_in_circles, usable_markers
 from skytally.operators.counts import add_up
 from skytally.operators.joins import join_lookup
 from skytally.storage.workspace import checkpointed
@@ -84,27 +86,23 @@ def daily_rates(photons: DataFrame, pointing: DataFrame) -> DataFrame:
 
 def tile_exposure(intervals: DataFrame) -> DataFrame:
     """``exposure_s`` of every ten-degree tile: live time weighted by the cosine of the angle off the axis."""
-    axis = Vector.toward("axis_ra_deg", "axis_dec_deg")
-    weighted_axes = intervals.select([(part * F.col("livetime_s")).alias(name) for name, part in axis._asdict().items()])
-    partial = weighted_axes.mapInArrow(_sum_exposure, "tile_ra int, tile_dec int, exposure_s double")
-    return add_up(partial, all_tiles(intervals.sparkSession).withColumn("exposure_s", F.lit(0.0)), keys=TILE)
+    unexposed = all_tiles(intervals.sparkSession).withColumn("exposure_s", F.lit(0.0))
+    return add_up(_partial_exposure(intervals, F.lit(0)).drop("period"), unexposed, keys=TILE)
 
 
-def _sum_exposure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's exposure for all tiles. Every interval sees half the sky, so this is a matrix product."""
-    tile_dec, tile_ra = np.mgrid[-TILES_UP // 2 : TILES_UP // 2, :TILES_AROUND].reshape(2, -1).astype(np.int32)
-    ra, dec = np.radians((tile_ra + 0.5) * TILE_DEGREES), np.radians((tile_dec + 0.5) * TILE_DEGREES)
-    centres = np.array([np.cos(dec) * np.cos(ra), np.cos(dec) * np.sin(ra), np.sin(dec)])
-    exposure = np.zeros(len(ra))
-    for batch in batches:
-        axes = np.column_stack([column.to_numpy() for column in batch.columns])
-        for first in range(0, len(axes), _INTERVALS_PER_PRODUCT):
-            exposure += np.maximum(axes[first : first + _INTERVALS_PER_PRODUCT] @ centres, 0).sum(axis=0)
-    yield pa.record_batch({"tile_ra": tile_ra, "tile_dec": tile_dec, "exposure_s": exposure})
+def weekly_tile_exposure(intervals: DataFrame) -> DataFrame:
+    """The ``tile_exposure`` of each ``week_no`` in which an interval starts."""
+    partial = _partial_exposure(intervals, week_number("start_met"))
+    return add_up(partial.withColumnRenamed("period", "week_no"), keys=["week_no", *TILE])
+
+
+def per_exposure(count: str) -> Column:
+    """A count per second of ``exposure_s``; null where there is no exposure to speak of."""
+    return F.when(F.col("exposure_s") >= MIN_EXPOSURE_S, F.col(count) / F.col("exposure_s"))
 
 
 def tile_rates(photons: DataFrame, pointing: DataFrame) -> DataFrame:
-    """Per ten-degree tile: photons in good time, exposure, and their quotient where there is exposure to speak of."""
+    """Per ten-degree tile: ``n_good`` photons in good time, ``exposure_s``, and their quotient ``rate_hz``."""
     intervals = pointed_intervals(pointing)
     good = with_good_time(photons, intervals).where("is_good").withColumns(tile())
     tiles = add_up(
@@ -112,5 +110,44 @@ def tile_rates(photons: DataFrame, pointing: DataFrame) -> DataFrame:
         tile_exposure(intervals).selectExpr(*TILE, "0L AS n_good", "exposure_s"),
         keys=TILE,
     )
-    exposure = F.col("exposure_s")
-    return tiles.withColumn("rate_hz", F.when(exposure >= MIN_EXPOSURE_S, F.col("n_good") / exposure))
+    return tiles.withColumn("rate_hz", per_exposure("n_good"))
+
+
+def weekly_marker_rates(photons: DataFrame, markers: DataFrame, pointing: DataFrame) -> DataFrame:
+    """Per marker and week of detection: ``n_good``, ``exposure_s`` and ``rate_hz``, as in ``tile_rates``.
+
+    Exposure changes slowly across the sky, so a marker takes that of the tile which holds its centre.
+    """
+    intervals, circles = checkpointed(pointed_intervals(pointing)), usable_markers(markers)
+    good = with_good_time(photons, intervals).where("is_good").withColumn("week_no", week_number())
+    exposed = circles.withColumns(tile()).join(weekly_tile_exposure(intervals), list(TILE))
+    weeks = add_up(
+        photons_in_circles(good, circles).selectExpr("marker_id", "week_no", "1L AS n_good", "0D AS exposure_s"),
+        exposed.selectExpr("marker_id", "week_no", "0L AS n_good", "exposure_s"),
+        keys=["marker_id", "week_no"],
+    )
+    return weeks.withColumn("rate_hz", per_exposure("n_good"))
+
+
+def _partial_exposure(intervals: DataFrame, period: Column) -> DataFrame:
+    axis = Vector.toward("axis_ra_deg", "axis_dec_deg")
+    weighted = [(part * F.col("livetime_s")).alias(name) for name, part in zip(Vector._fields, axis)]
+    axes = intervals.select(period.alias("period"), *weighted)
+    return axes.mapInArrow(_sum_exposure, "period int, tile_ra int, tile_dec int, exposure_s double")
+
+
+def _sum_exposure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's exposure per period and tile. Every interval sees half the sky, so this is a matrix product."""
+    tile_dec, tile_ra = np.mgrid[-TILES_UP // 2 : TILES_UP // 2, :TILES_AROUND].reshape(2, -1).astype(np.int32)
+    ra, dec = np.radians((tile_ra + 0.5) * TILE_DEGREES), np.radians((tile_dec + 0.5) * TILE_DEGREES)
+    centres = np.array([np.cos(dec) * np.cos(ra), np.cos(dec) * np.sin(ra), np.sin(dec)])
+    exposures: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(len(ra)))
+    for batch in batches:
+        periods, *parts = (column.to_numpy() for column in batch.columns)
+        for period in np.unique(periods):
+            axes = np.column_stack([part[periods == period] for part in parts])
+            for first in range(0, len(axes), _INTERVALS_PER_PRODUCT):
+                exposures[period] += np.maximum(axes[first : first + _INTERVALS_PER_PRODUCT] @ centres, 0).sum(axis=0)
+    for period, exposure in exposures.items():
+        periods = np.full(len(ra), period, np.int32)
+        yield pa.record_batch({"period": periods, "tile_ra": tile_ra, "tile_dec": tile_dec, "exposure_s": exposure})
