@@ -36,7 +36,8 @@ def steady_blocks(daily: DataFrame, penalty: float = 6.0) -> DataFrame:
         )
 
     # Few bytes but much work per marker, so the tasks are not left to be sized by their input.
-    curves = daily.where(F.isnotnull("marker_id")).repartition(daily.sparkSession.sparkContext.defaultParallelism, "marker_id")
+    n_tasks = daily.sparkSession.sparkContext.defaultParallelism
+    curves = daily.where(F.isnotnull("marker_id")).repartition(n_tasks, "marker_id")
     return curves.groupBy("marker_id").applyInArrow(cut, BLOCKS_SCHEMA)
 
 

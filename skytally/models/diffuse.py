@@ -47,8 +47,8 @@ def predict_counts(counts: DataFrame, grid: Grid = WRAPPED_DEGREE_GRID) -> DataF
     _, latitude = to_galactic(ra, dec)
     places = {f"band_{k}": F.exp(-0.5 * (latitude / width) ** 2) for k, width in enumerate(GALACTIC_BAND_WIDTHS_DEG)}
     places["area"] = F.cos(F.radians(dec))
-    examples = checkpointed(surroundings.withColumns({**places, "held_out": is_held_out(), "label": F.log1p("n_photons")}))
-    examples = VectorAssembler(inputCols=[*rings, *places], outputCol="features").transform(examples)
+    labelled = surroundings.withColumns({**places, "held_out": is_held_out(), "label": F.log1p("n_photons")})
+    examples = VectorAssembler(inputCols=[*rings, *places], outputCol="features").transform(checkpointed(labelled))
     model = LinearRegression(solver="normal", regParam=1e-6).fit(examples.where("NOT held_out"))
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return model.transform(examples).select(*CELL, "n_photons", "held_out", predicted.alias("predicted"))

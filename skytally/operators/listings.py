@@ -20,6 +20,7 @@ from skytally.functions.text import parse_decimal, parsed_once, plain_decimals
 from skytally.operators.ordering import with_total_before
 from skytally.operators.wide import lengthen
 from skytally.settings import Settings
+from skytally.storage.workspace import written
 
 SEPARATOR = ";"
 SLICES_PER_OCTAVE = 16
@@ -44,7 +45,8 @@ def listed_energies(listings: DataFrame, settings: Settings, by: Sequence[str] =
 
 def energy_lists(energies: DataFrame, keys: Sequence[str] = (*CELL, "bin_no")) -> DataFrame:
     """Per key: the ascending ``energies``, their number ``n_photons``, and the ``n_weeks`` they come from."""
-    slices = energies.groupBy(*keys, _slice_number()).agg(_ascending_energies(), F.collect_set("week_no").alias("weeks"))
+    weeks = F.collect_set("week_no").alias("weeks")
+    slices = energies.groupBy(*keys, _slice_number()).agg(_ascending_energies(), weeks)
     return slices.groupBy(*keys).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("weeks")))).alias("n_weeks"),
         F.sum(F.size("energies")).alias("n_photons"),
@@ -56,7 +58,7 @@ def energy_pages(
     energies: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, keys: Sequence[str] = (*CELL, "bin_no")
 ) -> DataFrame:
     """Each key's ascending ``energies`` in rows of ``page_size``, numbered ``page_no`` from 0."""
-    tallies = energies.groupBy(*keys, "energy_mev").agg(F.count("*").alias("n_copies"))
+    tallies = written(energies.groupBy(*keys, "energy_mev").agg(F.count("*").alias("n_copies")))
     placed = with_total_before(tallies, F.col("n_copies"), _slice_number(), ["energy_mev"], keys)
     first, end = F.col("total_before"), F.col("total_before") + F.col("n_copies")
     pages_touched = F.sequence(F.floor(first / page_size), F.floor((end - 1) / page_size))

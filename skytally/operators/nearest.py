@@ -15,17 +15,14 @@ from pyspark.sql import functions as F
 
 from skytally.functions.quality import is_usable
 from skytally.functions.sphere import Vector, degrees_of
-from skytally.operators.circles import TOLERANCE_DEG, usable_markers, within
-from skytally.operators.joins import join_lookup, with_zeros
+from skytally.operators.circles import usable_markers, within
+from skytally.operators.joins import join_lookup
 from skytally.storage.workspace import checkpointed
 
-FIRST_PATCH_DEG = 60
-SPLITS_PER_SIDE = 4
+FIRST_PATCH_DEG = 36
+SPLITS_PER_SIDE = 6
 PATCHES_PER_MARKER = 100
 
-# Lists up to this long are searched by generated code, and longer ones by Spark's slower array functions.
-SHORT_LIST = 4
-
 # Added to the test that rules a marker out. It is far more than ties and rounding can amount to.
 _SLACK = 1e-9
 
@@ -56,16 +53,14 @@ def with_nearest_marker(photons: DataFrame, markers: DataFrame) -> DataFrame:
 
 def nearest_counts(photons: DataFrame, markers: DataFrame) -> DataFrame:
     """Per marker: the photons nearest to it, those of them inside its circle, and the latter's greatest energy."""
-    counts = (
-        with_nearest_marker(photons, markers)
-        .groupBy("marker_id")
-        .agg(
-            F.count("*").alias("n_nearest"),
-            F.count_if("inside").alias("n_inside"),
-            F.max(F.when(F.col("inside"), F.col("energy_mev"))).alias("top_energy_mev"),
-        )
+    # A join to add the markers without photons would make Spark repeat the whole search in a pushed-down null test.
+    every_marker = usable_markers(markers).select("marker_id")
+    attributed = with_nearest_marker(photons, markers).unionByName(every_marker, allowMissingColumns=True)
+    return attributed.groupBy("marker_id").agg(
+        F.count("energy_mev").alias("n_nearest"),
+        F.count_if("inside").alias("n_inside"),
+        F.max(F.when(F.col("inside"), F.col("energy_mev"))).alias("top_energy_mev"),
     )
-    return with_zeros(counts, usable_markers(markers).select("marker_id"), ["n_nearest", "n_inside"])
 
 
 def _candidates(places: DataFrame, min_patches: int) -> tuple[DataFrame, float]:
@@ -106,16 +101,12 @@ def _squared_chord_to(candidate: Column) -> Column:
 
 def _with_choice(photons: DataFrame) -> DataFrame:
     """Add ``nearest``: the first of a photon's ``candidates`` that is within the tolerance of the least distance."""
-    short = [F.get("candidates", place) for place in range(SHORT_LIST)]
-    is_short = F.size("candidates") <= SHORT_LIST
-    least = F.when(is_short, F.least(*map(_squared_chord_to, short))).otherwise(
-        F.array_min(F.transform("candidates", _squared_chord_to))
-    )
-
-    def is_tied(candidate: Column) -> Column:
-        return _squared_chord_to(candidate) <= F.col("tied_within")
-
-    first_tied = F.when(is_short, F.coalesce(*(F.when(is_tied(c), c) for c in short))).otherwise(
-        F.get(F.filter("candidates", is_tied), 0)
+    # Most patches have a single candidate, and their photons skip the array functions.
+    contested = F.size("candidates") > 1
+    least = F.array_min(F.transform("candidates", _squared_chord_to))
+    tied = F.filter("candidates", lambda candidate: _squared_chord_to(candidate) <= F.col("tied_within"))
+    return (
+        photons.withColumn("least_deg", F.when(contested, degrees_of(least)))
+        .withColumn("tied_within", within(F.col("least_deg")))
+        .withColumn("nearest", F.get(F.when(F.isnull("least_deg"), F.col("candidates")).otherwise(tied), 0))
     )
-    return photons.withColumn("tied_within", within(degrees_of(least))).withColumn("nearest", first_tied)

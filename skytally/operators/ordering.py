@@ -29,27 +29,35 @@ def size_and_weeks(table: DataFrame) -> tuple[int, list[int]]:
 
 
 def with_total_before(
-    rows: DataFrame, weight: Column, block: Column, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, weight: Column, block: Column, order: Sequence[str], by: Sequence[str] = (), sort: bool = False
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``weight`` over the earlier rows of each ``by`` group.
 
     ``block`` cuts a group into stretches and must never decrease along ``order``. Each stretch is summed by
-    its own task and shifted by the totals of the stretches before it. ``rows`` is read twice.
+    its own task and shifted by the totals of the stretches before it. ``rows`` is read twice. With ``sort``,
+    the shuffle that gathers the stretches also puts the whole result in order.
     """
-    blocked = rows.withColumn("block", block)
+    stretch = [*by, "block"]
     earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy(*by).orderBy("block").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*by, "block").orderBy(*order).rowsBetween(*earlier)
-    starts = blocked.groupBy(*by, "block").agg(F.sum(F.sum(weight)).over(earlier_blocks).alias("block_start"))
-    within = blocked.withColumn("total_before", F.sum(weight).over(earlier_rows))
-    total = F.zeroifnull("block_start") + F.zeroifnull("total_before")
-    return within.join(starts, [*by, "block"]).select(*rows.columns, total.alias("total_before"))
+    earlier_stretches = Window.partitionBy(*by).orderBy("block").rowsBetween(*earlier)
+    earlier_rows = Window.partitionBy(stretch).orderBy(*order).rowsBetween(*earlier)
+    total = F.zeroifnull("block_start") + F.zeroifnull(F.sum(weight).over(earlier_rows))
+
+    blocked = rows.withColumn("block", block)
+    starts = blocked.groupBy(stretch).agg(F.sum(F.sum(weight)).over(earlier_stretches).alias("block_start"))
+    started = blocked.join(starts, stretch)
+    if sort:
+        totalled = started.repartitionByRange(*stretch).withColumn("total_before", total)
+        totalled = totalled.sortWithinPartitions(*stretch, *order)
+    else:
+        totalled = started.withColumn("total_before", total)
+    return totalled.select(*rows.columns, "total_before")
 
 
 def numbered_in_sky_order(cells: DataFrame, grid: Grid) -> DataFrame:
-    """Put ``row_no``, from 0, before distinct cells. No task sees more than the square root of the grid's cells."""
+    """Distinct cells in sky order, with ``row_no`` from 0. No window holds more than the square root of the grid."""
     block = F.floor(grid.cell_id() / math.isqrt(grid.n_cells))
-    numbered = with_total_before(cells, F.lit(1), block, SKY_ORDER)
+    numbered = with_total_before(cells, F.lit(1), block, SKY_ORDER, sort=True)
     return numbered.select(F.col("total_before").alias("row_no"), *cells.columns)
 
 

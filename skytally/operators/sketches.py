@@ -19,6 +19,7 @@ from skytally.storage.workspace import checkpointed
 # 2**14 HyperLogLog registers: 8 kB per summary and a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 
+_BINS_SCHEMA = "bin_no int, bin_start_mev double, bin_end_mev double, n_photons bigint"
 _ALL_CELLS = -1
 _PHOTONS_PER_MERGE = 2**20
 
@@ -119,7 +120,7 @@ def equal_count_bins(
     energies = photons.where(is_on_sky() & span.covers()).select("energy_mev")
     lowest, *cuts = energies.approxQuantile("energy_mev", [k / n_bins for k in range(n_bins)], rank_error) or [None]
     if lowest is None:
-        return empty_table(photons.sparkSession, "bin_no int, bin_start_mev double, bin_end_mev double, n_photons bigint")
+        return empty_table(photons.sparkSession, _BINS_SCHEMA)
     edges = F.lit([0.0, *cuts, float(span.count * span.width)])
     counts = add_up(
         energies.selectExpr(f"{_place_among(cuts)} AS bin_no", "1L AS n_photons"),

@@ -68,5 +68,6 @@ def flares(weekly: DataFrame, min_photons: int = 5, min_score: float = 5.0) -> D
     count = F.col("n_photons")
     # One extra photon keeps a cell that is dark in all other weeks from scoring infinitely.
     expected = F.try_divide(F.sum(count).over(Window.partitionBy(*CELL)) - count + 1, F.lit(n_other_weeks))
-    scored = weekly.withColumn("expected", expected).withColumn("score", F.expr("(n_photons - expected) / sqrt(expected)"))
+    score = (count - F.col("expected")) / F.sqrt("expected")
+    scored = weekly.withColumn("expected", expected).withColumn("score", score)
     return scored.where((count >= min_photons) & (F.col("score") >= min_score))

@@ -13,6 +13,7 @@ from skytally.operators.listings import wide_listing
 from skytally.operators.ordering import numbered_in_sky_order
 from skytally.operators.wide import widen
 from skytally.settings import DEFAULT_SETTINGS, Settings
+from skytally.sources.tables import write_csv
 from skytally.sources.wide_csv import export, export_weeks, read_export
 from skytally.storage.folders import publish_if_absent
 from skytally.storage.workspace import written
@@ -50,6 +51,6 @@ def export_numbered_cells(photons: DataFrame, root: str, settings: Settings) ->
     """Every cell with its ``row_no`` in sky order and its ``n_photons`` in any bin, as files in that order."""
     grid, folder = settings.grid, settings.folder(root)
     cells = written(grid.place(photons).groupBy(*CELL).agg(F.count_if(settings.bins.covers()).alias("n_photons")))
-    ordered = grid.in_degrees(numbered_in_sky_order(cells, grid).orderBy("row_no"))
-    publish_if_absent(photons.sparkSession, folder, lambda path: ordered.write.csv(path, header=True))
+    ordered = grid.in_degrees(numbered_in_sky_order(cells, grid))
+    publish_if_absent(photons.sparkSession, folder, lambda path: write_csv(ordered, path))
     return photons.sparkSession.read.csv(folder, ordered.schema, header=True, mode="FAILFAST")

@@ -18,7 +18,10 @@ from skytally.storage.store import Store, Table
 from skytally.storage.workspace import checkpointed
 
 TAKEN = Table("taken", f"{LOG_SCHEMA}, status string")
-DECODED = Table("decoded", f"{DECODED_SCHEMA}, batch_no int", partition_by=("week_no", "batch_no"))
+DECODED = Table("decoded", f"{DECODED_SCHEMA}, batch_no int", partition_by=("week_no", "batch_no"), rebalance=False)
+
+# A week, and the number of the run that took some of its files in.
+Batch = tuple[int, int]
 
 
 class EventArchive:
@@ -34,7 +37,7 @@ class EventArchive:
         self.csv_folder = f"{folder}/photon_csv"
 
     @property
-    def batches(self) -> set[tuple[int, int]]:
+    def batches(self) -> set[Batch]:
         """The (week, batch) pairs taken in."""
         return self.store.partitions(DECODED)
 
@@ -50,7 +53,7 @@ class EventArchive:
                 self.store.append(TAKEN, with_status(first, stored))
         self._publish_csv()
 
-    def events(self, batches: Collection[tuple[int, int]] | None = None) -> DataFrame:
+    def events(self, batches: Collection[Batch] | None = None) -> DataFrame:
         """Every event as its file held it, from all (week, batch) pairs or from the given ones."""
         decoded = self.store.read(DECODED, batches)
         return decoded.where(F.isnotnull("row_no")).select("delivery_id", "row_no", "week_no", *MEASURES)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,8 +26,9 @@ from skytally.operators.counts import average_energy, wide_counts
 from skytally.operators.listings import DEFAULT_PAGE_SIZE, wide_listing
 from skytally.operators.ordering import in_sky_order
 from skytally.plans.exports import BY_WEEK
-from skytally.plans.ingest import EventArchive
+from skytally.plans.ingest import Batch, EventArchive
 from skytally.plans.running_totals import RunningTotals
+from skytally.session import run_together
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import Deliveries
 from skytally.sources.wide_csv import with_headings, write_weeks
@@ -60,40 +62,52 @@ def run_weeks(
     spark = deliveries.log.sparkSession
     archive = EventArchive(spark, f"{output_folder}/events")
     archive.take_in(deliveries, weeks)
-    batches = sorted(pair for pair in archive.batches if weeks is None or pair[0] in weeks)
-    last_batch = dict(batches)
+    batches = sorted((week, batch) for week, batch in archive.batches if weeks is None or week in weeks)
 
-    def revision_folder(week: int) -> str:
-        return f"{week_folder(week)}/revision={last_batch[week]}"
+    listed = settings if settings.grid.precision else replace(settings, grid=TRUNCATED_DEGREE_GRID)
+    tables = {"weekly_counts": partial(_counts, settings=settings)}
+    if listing:
+        tables["energy_listings"] = partial(_listings, settings=listed, page_size=listing_page_size)
+    if average:
+        tables["average_energy"] = partial(_averages, settings=listed)
+    exports = [
+        partial(_export_missing_weeks, archive, batches, settings.folder(f"{output_folder}/{name}"), table_of)
+        for name, table_of in tables.items()
+    ]
 
-    def export_missing_weeks(name: str, table_of: Callable[[DataFrame], DataFrame]) -> None:
-        target = settings.folder(f"{output_folder}/{name}")
-        files = FileSystem(spark, target)
-        missing = [pair for pair in batches if not files.exists(f"{target}/{revision_folder(pair[0])}")]
-        if missing:
-            write_weeks(table_of(archive.events(missing)), target, revision_folder)
+    totals = RunningTotals(spark, totals_folder, settings)
+    run_together(spark, [*exports, partial(_update_totals, totals, archive, batches, overwrite)])
+    return RunResult(totals.read(), archive.skipped(), totals.export(f"{output_folder}/cumulative_counts"))
 
-    listed = settings if settings.grid.precision else replace(settings, grid=TRUNCATED_DEGREE_GRID)
 
-    def listings(photons: DataFrame) -> DataFrame:
-        return with_headings(wide_listing(photons, listed, BY_WEEK, listing_page_size), listed, BY_WEEK)
+def _counts(photons: DataFrame, settings: Settings) -> DataFrame:
+    return with_headings(wide_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
 
-    def averages(photons: DataFrame) -> DataFrame:
-        return listed.grid.in_degrees(in_sky_order(average_energy(photons, listed.grid, BY_WEEK), BY_WEEK))
 
-    def counts(photons: DataFrame) -> DataFrame:
-        return with_headings(wide_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
+def _listings(photons: DataFrame, settings: Settings, page_size: int | None) -> DataFrame:
+    return with_headings(wide_listing(photons, settings, BY_WEEK, page_size), settings, BY_WEEK)
 
-    if listing:
-        export_missing_weeks("energy_listings", listings)
-    if average:
-        export_missing_weeks("average_energy", averages)
-    export_missing_weeks("weekly_counts", counts)
 
-    totals = RunningTotals(spark, totals_folder, settings)
-    added = totals.weeks
+def _averages(photons: DataFrame, settings: Settings) -> DataFrame:
+    return settings.grid.in_degrees(in_sky_order(average_energy(photons, settings.grid, BY_WEEK), BY_WEEK))
+
+
+def _export_missing_weeks(
+    archive: EventArchive, batches: list[Batch], target: str, table_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Export, in one job, the weeks that have no revision for their last batch yet."""
+    files, last_batch = FileSystem(archive.store.spark, target), dict(batches)
+
+    def revision_folder(week: int) -> str:
+        return f"{week_folder(week)}/revision={last_batch[week]}"
+
+    if missing := [(week, batch) for week, batch in batches if not files.exists(f"{target}/{revision_folder(week)}")]:
+        write_weeks(table_of(archive.events(missing)), target, revision_folder)
+
+
+def _update_totals(totals: RunningTotals, archive: EventArchive, batches: list[Batch], overwrite: bool) -> None:
+    last_added = totals.weeks
     if overwrite:
-        totals.overwrite(archive.events(batches), last_batch)
-    elif pending := [(week, batch) for week, batch in batches if batch > added.get(week, 0)]:
+        totals.overwrite(archive.events(batches), dict(batches))
+    elif pending := [(week, batch) for week, batch in batches if batch > last_added.get(week, 0)]:
         totals.add(archive.events(pending), dict(pending))
-    return RunResult(totals.read(), archive.skipped(), totals.export(f"{output_folder}/cumulative_counts"))

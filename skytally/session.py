@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -14,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and fits repeat their plans. With room for all of their stages, each is compiled once.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Lets Spark remove its own checkpoints once nothing uses them, so that a long stream does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -21,3 +25,14 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("skytally").config(map={**SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Submit independent steps at once, so that the last tasks of one leave no executor idle.
+
+    Every step runs to its end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for future in futures:
+        future.result()

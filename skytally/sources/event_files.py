@@ -84,7 +84,7 @@ def _list_files(spark: SparkSession, folder: str, pattern: str, delivery_id: Col
 
 
 def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:
-    is_large = F.col("length") > piece_bytes
+    is_large = F.col("_metadata.file_size") > piece_bytes
     whole = files.where(~is_large).select("delivery_id", "week_no", F.col("content").alias("file_bytes"))
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes).cast("long")))
     piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.quality import is_on_sky
 from skytally.functions.text import parse_decimal, parsed_once
-from skytally.sources.tables import MEASURE_HEADINGS, MEASURES
+from skytally.sources.tables import MEASURE_HEADINGS, MEASURES, write_csv
 
 PADDING = " \t\r"
 
@@ -22,7 +22,7 @@ IGNORED_LINES = ("", ",".join(MEASURE_HEADINGS), "No EVENTS found.")
 def write_photon_csv(photons: DataFrame, folder: str) -> None:
     """Write headed CSV by week. It reads back to the same doubles, NaN and infinities included."""
     headed = photons.select("week_no", *MEASURES).toDF("week_no", *MEASURE_HEADINGS)
-    headed.write.partitionBy("week_no").csv(folder, header=True)
+    write_csv(headed, folder, by=["week_no"])
 
 
 def read_photon_csv(spark: SparkSession, path: str, week: int | None = None) -> DataFrame:

@@ -16,6 +16,13 @@ MEASURES_SCHEMA = ", ".join(f"{name} double" for name in MEASURES)
 # What event files and photon CSV files call the four measures.
 MEASURE_HEADINGS = ("TIME", "RA", "DEC", "ENERGY")
 
+# An empty list is an empty field. Numbers need no trimming, which would double the cost of writing them.
+CSV_WRITE_OPTIONS = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Min and max statistics skip row groups well enough. Testing a range against a dictionary of measured values
+# never skips one, and takes longer than reading it.
+PARQUET_READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
+
 
 def bin_schema(value_type: str, bins: EnergyBins = DEFAULT_BINS) -> str:
     return ", ".join(f"{name} {value_type}" for name in bins.columns)
@@ -42,9 +49,13 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**PARQUET_READ_OPTIONS).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table kept as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
 def read_photons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +65,12 @@ def read_photons(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(table: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table with one folder per value of ``by``, and return it as stored."""
     table.write.partitionBy(*by).parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder).selectExpr(table.columns)
+    return read_parquet(table.sparkSession, folder, table.schema).selectExpr(table.columns)
+
+
+def write_csv(table: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    """Write a new folder of headed CSV files, with one subfolder per value of ``by``."""
+    table.write.partitionBy(*by).options(**CSV_WRITE_OPTIONS).csv(folder, header=True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

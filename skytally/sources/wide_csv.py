@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.energy import DEFAULT_BINS, EnergyBins
 from skytally.functions.grid import CELL
 from skytally.settings import Settings
-from skytally.sources.tables import bin_schema, read_or_empty
+from skytally.sources.tables import bin_schema, read_or_empty, write_csv
 from skytally.storage.folders import publish_if_absent, publish_weeks, week_folder
 
 POSITION_HEADINGS = ("RA", "DEC")
@@ -27,14 +27,12 @@ def with_headings(wide: DataFrame, settings: Settings, by: Sequence[str] = ()) -
 
 def write_weeks(table: DataFrame, target: str, folder_of: Callable[[int], str] = week_folder) -> None:
     """Publish one headed CSV per week. Weeks that ``target`` already has stay as they are."""
-    writer = table.write.partitionBy("week_no")
-    publish_weeks(table.sparkSession, target, lambda path: writer.csv(path, header=True, emptyValue=""), folder_of)
+    publish_weeks(table.sparkSession, target, lambda path: write_csv(table, path, by=["week_no"]), folder_of)
 
 
 def export(wide: DataFrame, target: str, settings: Settings) -> None:
     """Publish a wide table as headed CSV, unless ``target`` exists."""
-    writer = with_headings(wide, settings).write
-    publish_if_absent(wide.sparkSession, target, lambda path: writer.csv(path, header=True, emptyValue=""))
+    publish_if_absent(wide.sparkSession, target, lambda path: write_csv(with_headings(wide, settings), path))
 
 
 def export_weeks(wide: DataFrame, root: str, settings: Settings) -> str:

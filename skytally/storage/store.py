@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.sources.tables import empty_table
+from skytally.sources.tables import CSV_WRITE_OPTIONS, empty_table
 from skytally.storage.folders import FileSystem, publish_if_absent
 
 # The value of a table's partition column, or a tuple of values if it has several.
@@ -26,12 +26,17 @@ Partition = int | tuple[int, ...]
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Its partition columns hold whole numbers."""
+    """A table of a store. Its partition columns hold whole numbers.
+
+    ``rebalance`` gives small partitions one file each and still splits a large one over many tasks. It costs a
+    shuffle, so tables with a row per photon go without.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    rebalance: bool = True
 
 
 class Store:
@@ -102,10 +107,10 @@ class Store:
         base = f"{self.root}/{table.name}"
         folders = [f"version={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"]
         rows = rows.selectExpr(_column_names(table))
-        if table.partition_by:
-            # Gives small partitions one file each and still splits a large one over many tasks.
+        if table.partition_by and table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.format(table.format).partitionBy(*table.partition_by).save(f"{base}/{folders[0]}")
+        options = CSV_WRITE_OPTIONS if table.format == "csv" else {}
+        rows.write.partitionBy(*table.partition_by).save(f"{base}/{folders[0]}", table.format, **options)
         for _ in table.partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in self._files.names_in(f"{base}/{folder}")]
         return folders

@@ -21,7 +21,9 @@ from skytally.storage.workspace import checkpointed
 from skytally.streaming.job import StreamJob
 
 PERIOD = 4 * WEEK
-RUN_SCHEMA = "cell_ra int, cell_dec int, first_second bigint, last_second bigint, n_photons bigint, top_energy_mev double"
+RUN_SCHEMA = (
+    "cell_ra int, cell_dec int, first_second bigint, last_second bigint, n_photons bigint, top_energy_mev double"
+)
 
 # The partition of the bursts that may cross from one period into another.
 ACROSS_PERIODS = -1
@@ -77,7 +79,12 @@ class BurstStream(StreamJob):
         """Photons in a slot no longer than the gap share a run, so they are combined before the shuffle."""
         second = F.floor("time_met")
         singles = self.grid.place(batch.where(is_mission_time())).withColumns(
-            {"first_second": second, "last_second": second, "n_photons": F.lit(1), "top_energy_mev": F.col("energy_mev")}
+            {
+                "first_second": second,
+                "last_second": second,
+                "n_photons": F.lit(1),
+                "top_energy_mev": F.col("energy_mev"),
+            }
         )
         slot = F.floor(second / (self.max_gap + 1)).alias("slot")
         return singles.groupBy(period_number(PERIOD).alias("period"), *CELL, slot).agg(*_run_totals()).drop("slot")

@@ -21,7 +21,7 @@ class DistinctPhotonStream(StreamJob):
     When few of its photons do, their times are broadcast, so those weeks are scanned but not shuffled.
     """
 
-    PHOTONS = Table("photons", f"{MEASURES_SCHEMA}, detection_week int", ("detection_week",))
+    PHOTONS = Table("photons", f"{MEASURES_SCHEMA}, detection_week int", ("detection_week",), rebalance=False)
 
     def update(self, batch: DataFrame) -> None:
         # Adding zero turns -0.0 into 0.0.

@@ -39,7 +39,7 @@ class StreamJob(ABC):
         """Commit a batch, unless it has been committed before."""
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if self.store.notes.get("stream_id", stream_id) != stream_id:
-            raise RuntimeError(f"the stream checkpoint of {self.store.root} was lost, so its batch numbers mean nothing")
+            raise RuntimeError(f"the stream checkpoint of {self.store.root} was lost, so input would count twice")
         if batch_id > self.store.notes.get("batch_id", -1):
             with self.store.commit(stream_id=stream_id, batch_id=batch_id):
                 self.update(batch)
@@ -49,8 +49,8 @@ class StreamJob(ABC):
         self.store = Store(self.store.spark, self.store.root)
         limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
         arrivals = self.store.spark.readStream.schema(self.input_schema).options(**limit).parquet(landing)
-        writer = arrivals.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.store.root}/stream")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = arrivals.writeStream.foreachBatch(self.process)
+        return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.store.root}/stream")
 
     def catch_up(self, landing: str, max_files_per_batch: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
