@@ -6,22 +6,27 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally import queries
 from skytally.functions.energy import DEFAULT_BINS, EQUAL_BANDS, PICTURE_BIN_COUNT, SOFT_AND_HARD_BANDS, EnergyBins
 from skytally.functions.grid import Grid
 from skytally.operators.ordering import calendar_values
 from skytally.operators.raster import Canvas, MarkedCircle
+from skytally.operators.validation import quality_report
 from skytally.plans.backfill import Backfill
 from skytally.plans.picture import draw_export
+from skytally.plans.redelivery import CurrentCounts
+from skytally.plans.run_requests import RequestedTotals
 from skytally.plans.running_totals import RunningTotals
+from skytally.plans.screening import screen_lines, screen_photons
 from skytally.plans.weekly_run import run_weeks
 from skytally.session import build_session
 from skytally.settings import Settings
 from skytally.sources.event_files import Deliveries
+from skytally.sources.photon_csv import read_numbered_lines
 from skytally.sources.png import png_tiles, write_tiles
-from skytally.sources.tables import SCHEMAS
+from skytally.sources.tables import SCHEMAS, read_parquet
 from skytally.sources.wide_csv import read_float_counts
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
@@ -47,9 +52,7 @@ def weekly_run(spark: SparkSession, args: argparse.Namespace) -> None:
     switches = {"overwrite": args.overwrite, "listing": args.listing, "average": args.average}
     deliveries = Deliveries.from_folder(spark, args.landing)
     result = run_weeks(deliveries, args.output, args.totals, args.weeks, _settings(args), **switches)
-    if n_skipped := result.skipped_files.count():
-        print(f"{n_skipped} files gave no events:")
-        result.skipped_files.show(truncate=False)
+    _report(result.skipped_files, "files gave no events")
     print(result.cumulative_export)
 
 
@@ -78,12 +81,40 @@ def picture(spark: SparkSession, args: argparse.Namespace) -> None:
     print(folder)
 
 
+def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load photon CSV files into a Parquet table kept by week, and set the bad lines aside."""
+    _report(screen_lines(read_numbered_lines(spark, args.csv), args.output).rejected, "lines were rejected")
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store usable and unusable photons apart, and show each week's quality."""
+    photons = read_parquet(spark, args.photons, SCHEMAS["photons"])
+    screen_photons(photons, args.output, args.strict)
+    quality_report(photons).orderBy("week_no").show(len(calendar_values(photons)))
+
+
+def redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring weekly counts in line with event files that are new, or were downloaded again since the last run."""
+    counts = CurrentCounts(spark, args.state, _settings(args))
+    print("changed weeks:", counts.apply(Deliveries.from_folder(spark, args.landing)))
+    _copy_out(counts.read(), args)
+
+
+def run_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry out the new entries of a log of requested runs, with separate totals for each of their settings."""
+    totals = RequestedTotals(spark, args.state)
+    requests = read_parquet(spark, args.requests, SCHEMAS["run_requests"])
+    totals.carry_out(requests, read_parquet(spark, args.photons, SCHEMAS["photons"]))
+    _report(totals.refused(), "requests were refused")
+    _copy_out(totals.totals(), args)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count every week of a Parquet photon table that is not done yet, and publish the totals."""
-    photons = spark.read.schema(SCHEMAS["photons"]).parquet(args.photons)
+    photons = read_parquet(spark, args.photons, SCHEMAS["photons"])
     job = Backfill(spark, args.state, _settings(args))
     print("counted weeks:", job.resume(photons, calendar_values(photons)))
-    job.publish_totals()
+    _copy_out(job.publish_totals(), args)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,6 +122,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     job = STREAMS[args.table](spark, args)
     trigger = {"availableNow": True} if args.once else {}
     job.start(args.landing, args.max_files, **trigger).awaitTermination()
+    _copy_out(job.result(), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +142,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(build_session(), args)
 
 
+def _report(faults: DataFrame, what_happened: str) -> None:
+    if n_faults := faults.count():
+        print(f"{n_faults} {what_happened}:")
+        faults.show(truncate=80)
+
+
+def _copy_out(table: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        table.write.parquet(args.output)
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(Grid(args.precision), EnergyBins(args.bin_width, args.max_energy))
 
@@ -119,6 +162,8 @@ def _parser() -> argparse.ArgumentParser:
     settings.add_argument("--precision", type=int, default=0, help="decimals of a sky cell")
     settings.add_argument("--bin-width", type=int, default=DEFAULT_BINS.width, help="in MeV")
     settings.add_argument("--max-energy", type=int, default=DEFAULT_BINS.maximum, help="in MeV")
+    copy_out = argparse.ArgumentParser(add_help=False)
+    copy_out.add_argument("--output", help="new folder for a plain Parquet copy of the table, made at the end")
     parser = argparse.ArgumentParser(prog="skytally", description="Gamma-ray photon analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -152,11 +197,29 @@ def _parser() -> argparse.ArgumentParser:
     option("--curved", action="store_true", help="narrow right ascension toward the poles")
     option("--mark", type=float, nargs=3, metavar=("RA", "DEC", "RADIUS"), help="draw a white circle, in degrees")
 
-    option = add(backfill, settings)
-    option("--photons", required=True)
+    option = add(load_csv)
+    option("--csv", required=True, help="folder with the files of each week in a subfolder week_no=<week>")
+    option("--output", required=True, help="new folder for outcome=accepted and outcome=rejected")
+
+    option = add(validate)
+    option("--photons", required=True, help="Parquet table of photons")
+    option("--output", required=True, help="new folder for outcome=accepted and outcome=rejected")
+    option("--strict", action="store_true", help="fail on an unusable photon")
+
+    option = add(redeliver, settings, copy_out)
+    option("--landing", required=True, help="folder of *.fits files with names like photons_w865_v1.fits")
+    option("--state", required=True, help="folder for the counts and what each file added to them")
+
+    option = add(run_requests, copy_out)
+    option("--requests", required=True, help="Parquet table of requested runs")
+    option("--photons", required=True, help="Parquet table of photons")
+    option("--state", required=True, help="folder for the requests seen and their totals")
+
+    option = add(backfill, settings, copy_out)
+    option("--photons", required=True, help="Parquet table of photons")
     option("--state", required=True, help="folder for weekly counts and totals")
 
-    option = add(follow, settings)
+    option = add(follow, settings, copy_out)
     option("table", choices=STREAMS)
     option("--landing", required=True)
     option("--state", required=True, help="folder for the table and the stream's progress")
@@ -164,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-files", type=int, help="per batch")
     option("--once", action="store_true", help="stop after the files that have landed")
 
-    analyses = "\n".join(f"  {name:28}{inspect.getdoc(run)}" for name, run in queries.by_name().items())
+    analyses = "\n".join(f"  {name:28}{inspect.getdoc(run).splitlines()[0]}" for name, run in queries.by_name().items())
     option = add(query, epilog=f"analyses:\n{analyses}", formatter_class=argparse.RawDescriptionHelpFormatter)
     option("name", choices=queries.by_name(), metavar="analysis")
     option("--tables", required=True, help="folder holding photons.parquet and the other mission tables")

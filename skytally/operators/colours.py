@@ -16,7 +16,10 @@ from skytally.functions.energy import (
     Bands,
     EnergyBins,
 )
+from skytally.functions.equal_area import hammer_pixel
 from skytally.functions.grid import CELL, SKY_ORDER
+from skytally.functions.quality import is_usable
+from skytally.functions.sphere import to_galactic
 from skytally.operators.joins import join_lookup
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.storage.workspace import checkpointed
@@ -37,6 +40,14 @@ def count_bands(
     return settings.grid.place(photons).groupBy(*by, *CELL).agg(*photons_per_band(bands, settings.bins))
 
 
+def count_bands_in_galactic_image(photons: DataFrame, width: int, bands: Bands = EQUAL_BANDS) -> DataFrame:
+    """Band counts per pixel (``x``, ``y``) of an equal-area image half as high as wide, with the galaxy lying flat."""
+    longitude, latitude = to_galactic(F.col("ra_deg"), F.col("dec_deg"))
+    turned = photons.where(is_usable()).withColumns({"longitude": longitude, "latitude": latitude})
+    pixel = hammer_pixel(F.col("longitude"), F.col("latitude"), width, width // 2)
+    return turned.withColumns(pixel).groupBy(*pixel).agg(*photons_per_band(bands))
+
+
 def sum_bands(
     wide: DataFrame, bands: Bands = EQUAL_BANDS, bins: EnergyBins = DEFAULT_BINS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -103,7 +114,8 @@ def equalised(cells: DataFrame) -> DataFrame:
     than sqrt(2N) different counts, so the histogram stays small.
     """
     cells = checkpointed(cells)
-    histogram = by_band(cells).where(F.col("n_photons") > 0).groupBy("band", "n_photons").count()
+    counts = cells.unpivot([], list(COLOURS), "band", "n_photons")
+    histogram = counts.where(F.col("n_photons") > 0).groupBy("band", "n_photons").count()
     band = Window.partitionBy("band")
     ranked = histogram.withColumns(
         {"n_at_most": F.sum("count").over(band.orderBy("n_photons")), "n_lit": F.sum("count").over(band)}

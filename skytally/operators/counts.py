@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.energy import DEFAULT_BINS, EnergyBins
+from skytally.functions.equal_area import healpix_pixel
 from skytally.functions.grid import CELL, DEGREE_GRID, Grid
 from skytally.functions.quality import is_on_sky, is_usable
 from skytally.functions.sphere import to_galactic
@@ -118,6 +119,12 @@ def galactic_counts(photons: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> Data
     return cells.groupBy(cells.columns).agg(F.count("*").alias("n_photons"))
 
 
+def equal_area_counts(photons: DataFrame, n_side: int = 64, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
+    """Long counts per HEALPix ``pixel_no``. The default pixels are a little under one degree across."""
+    keys = healpix_pixel(n_side).alias("pixel_no"), bins.number().alias("bin_no")
+    return photons.where(is_on_sky() & bins.covers()).groupBy(*keys).agg(F.count("*").alias("n_photons"))
+
+
 def _place_at_precisions(photons: DataFrame, precisions: Sequence[int]) -> DataFrame:
     levels = [
         F.struct(F.lit(p).alias("grid_precision"), *(step.alias(name) for name, step in Grid(p).cell().items()))

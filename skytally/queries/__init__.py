@@ -3,6 +3,14 @@
 Each is a function of a session and the folder that holds the tables, and returns a DataFrame. Those that
 write do so in a new folder below ``spark.checkpoint.dir``; to choose the folders, call the plan or stream
 that they use. Each ``<topic>_sql`` module states the same results in DuckDB SQL, which the tests compare.
+
+Unless a query says otherwise:
+
+* only usable photons count: those with a position on the sky and a finite energy. Repeated rows count again;
+* a cell is the position rounded half to even, and ra 360 is a cell apart from 0 except on maps with neighbours;
+* there are forty energy bins of 10 GeV, each with its lower edge and without its upper one;
+* a week is that of the file a row came in, and a day is that of detection;
+* a stored count that is missing, negative, fractional or absurdly large is 0.
 """
 
 from __future__ import annotations

@@ -18,67 +18,119 @@ ZOOM_PRECISIONS = (0, 1, 2)
 
 
 def counts_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts cube: photons per one-degree cell and energy bin."""
+    """The counts cube: photons per one-degree cell and energy bin.
+
+    Totals, exports and pictures all derive from it. It is long, with no row for an empty bin, because most cells
+    fill only a few of the forty.
+    """
     return counts.count_by_bin(read_photons(spark, data_dir))
 
 
 def photon_cells_and_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every photon row with its truncated, rounded and tenth-degree cell, and its energy bin."""
+    """Every photon row with its truncated, rounded and tenth-degree cell, and its energy bin.
+
+    Listings truncate positions while counts round them, and this shows where a photon goes in each. No row is
+    dropped: one off the sky has null cells, and one outside the bins a null bin.
+    """
     grids = {"trunc": TRUNCATED_DEGREE_GRID, "round": DEGREE_GRID, "fine": Grid(1)}
     return counts.tag_photons(read_photons(spark, data_dir), grids)
 
 
 def weekly_average_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's mean energy per truncated one-degree cell, in sky order."""
+    """Each week's mean energy per truncated one-degree cell, in sky order.
+
+    It is a first look at where the sky is hard or soft. Energies outside the bins count as well.
+    """
     averages = counts.average_energy(read_photons(spark, data_dir), TRUNCATED_DEGREE_GRID, by=["week_no"])
     return in_sky_order(averages, by=["week_no"])
 
 
 def average_energy_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean energy per tenth-degree cell over all weeks."""
+    """The mean energy per tenth-degree cell over all weeks.
+
+    At this size a source stands apart from its surroundings. Every photon weighs the same, whatever its week.
+    """
     grid = Grid(1)
     return grid.in_degrees(counts.average_energy(read_photons(spark, data_dir), grid))
 
 
 def energy_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's photons per labelled energy bin, empty bins included."""
+    """Each week's photons per labelled energy bin, empty bins included.
+
+    ``n_at_or_above`` is the integral spectrum, which is steadier than single bins at high energy, where photons
+    are few.
+    """
     return counts.spectrum(read_photons(spark, data_dir))
 
 
 def galactic_counts_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts cube in galactic coordinates, where the bright band lies flat."""
+    """The counts cube in galactic coordinates, where the bright band lies flat.
+
+    Each photon is rotated before it is given a cell. Rotating finished cells would leave stripes.
+    """
     return counts.galactic_counts(read_photons(spark, data_dir))
 
 
+def equal_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts cube on the 49,152 HEALPix pixels of side 64, numbered in ring order.
+
+    All pixels have the same area, so counts compare across the sky as they are, and common sky-map tools read the
+    numbering.
+    """
+    return counts.equal_area_counts(read_photons(spark, data_dir))
+
+
 def sky_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many cells hold photons, each week and so far, at three precisions."""
+    """How many cells hold photons, each week and so far, at three precisions.
+
+    This shows how fine a grid the photons so far can fill. The counts are exact. ``coverage`` is measured against
+    360 by 180 degrees and can pass 1, since both ends of either axis have cells.
+    """
     return counts.coverage(read_photons(spark, data_dir), ZOOM_PRECISIONS)
 
 
 def multi_resolution_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts cube at three precisions, each written to the folder of its settings."""
+    """The counts cube at three precisions for zooming in, each written to the folder of its settings.
+
+    One scan feeds all levels. Each rounds the measured position, since rounding twice would move photons.
+    """
     bins = {"bin_width_mev": F.lit(DEFAULT_BINS.width), "max_energy_mev": F.lit(DEFAULT_BINS.maximum)}
     levels = counts.count_at_precisions(read_photons(spark, data_dir), ZOOM_PRECISIONS).withColumns(bins)
     return write_table(levels, fresh_folder(spark, "zoom-levels"), by=SETTING_COLUMNS).drop(*bins)
 
 
 def weekly_counts_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's counts per cell with a column per bin, exported as CSV."""
+    """Each week's counts per cell with a column per bin, exported as CSV in sky order.
+
+    This is the form that spreadsheets and plotting tools take. A late photon stays in the week of its file, and a
+    cell whose photons all lie outside the bins appears with zeros.
+    """
     return exports.export_weekly_counts(read_photons(spark, data_dir), fresh_folder(spark, "weekly-counts"))
 
 
 def weekly_counts_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly counts export with one row per exact position, shown with rounded coordinates."""
+    """The weekly counts export with one row per exact position, shown with rounded coordinates.
+
+    The archived exports have this layout, and tools written for them expect it. A cell has as many rows as
+    positions; added up, they give ``weekly_counts_export``.
+    """
     return exports.export_weekly_position_counts(read_photons(spark, data_dir), fresh_folder(spark, "weekly-counts"))
 
 
 def uneven_bin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts export for 30 GeV bins, the last of which reaches past the maximum energy."""
+    """The counts export for 30 GeV bins, the last of which reaches past the maximum energy.
+
+    Columns and headings follow the settings. The last bin is kept whole so that all have the same width.
+    """
     settings = Settings(bins=EnergyBins(width=30_000))
     return exports.export_counts(read_photons(spark, data_dir), fresh_folder(spark, "counts"), settings)
 
 
 def sky_ordered_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts per hundredth-degree cell, numbered and exported in sky order."""
+    """Counts per hundredth-degree cell, numbered and exported in sky order.
+
+    The grid has 648 million cells, too many for one file. The part files, taken in name order, hold the rows by
+    ``row_no``, which has no gaps.
+    """
     folder = fresh_folder(spark, "numbered-cells")
     return exports.export_numbered_cells(read_photons(spark, data_dir), folder, Settings(Grid(2)))

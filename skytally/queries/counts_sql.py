@@ -3,6 +3,7 @@
 from skytally.queries.shared_sql import (
     BIN_LABEL,
     BIN_NO,
+    GALACTIC,
     ON_SKY,
     PLACED,
     TRUNCATED,
@@ -15,7 +16,8 @@ from skytally.queries.shared_sql import (
 _BIN_COUNTS = per_bin(count_where("bin_no = {k}"))
 
 _AT_THREE_PRECISIONS = f"""(
-    SELECT *, {to_decimals("ra_deg", "grid_precision")} AS cell_ra, {to_decimals("dec_deg", "grid_precision")} AS cell_dec
+    SELECT *, {to_decimals("ra_deg", "grid_precision")} AS cell_ra,
+        {to_decimals("dec_deg", "grid_precision")} AS cell_dec
     FROM (SELECT *, unnest([0, 1, 2]) AS grid_precision FROM {USABLE})
 )"""
 
@@ -49,13 +51,9 @@ ENERGY_SPECTRUM = f"""
 """
 
 GALACTIC_COUNTS_MAP = f"""
-    SELECT (floor(122.93192 - degrees(atan2(cos(d) * sin(a), sin(d) * cos(p) - cos(d) * sin(p) * cos(a))))::INT + 360)
-            % 360 AS cell_lon,
-        least(89, floor(degrees(asin(greatest(-1, least(1, sin(d) * sin(p) + cos(d) * cos(p) * cos(a)))))))::INT
-            AS cell_lat,
-        bin_no, count(*) AS n_photons
-    FROM (SELECT *, radians(ra_deg - 192.85948) AS a, radians(dec_deg) AS d, radians(27.12825) AS p FROM {USABLE})
-    WHERE bin_no >= 0 GROUP BY ALL
+    SELECT (floor(longitude)::INT + 360) % 360 AS cell_lon, least(89, floor(latitude))::INT AS cell_lat, bin_no,
+        count(*) AS n_photons
+    FROM {GALACTIC} WHERE bin_no >= 0 GROUP BY ALL
 """
 
 SKY_COVERAGE = f"""
@@ -89,7 +87,8 @@ UNEVEN_BIN_COUNTS = f"""
 SKY_ORDERED_CELLS = f"""
     SELECT row_number() OVER (ORDER BY cell_dec, cell_ra) - 1 AS row_no, *
     FROM (
-        SELECT {to_decimals("ra_deg", 2)} AS cell_ra, {to_decimals("dec_deg", 2)} AS cell_dec, count(bin_no) AS n_photons
+        SELECT {to_decimals("ra_deg", 2)} AS cell_ra, {to_decimals("dec_deg", 2)} AS cell_dec,
+            count(bin_no) AS n_photons
         FROM {USABLE} GROUP BY ALL
     )
 """

@@ -19,58 +19,94 @@ logger = logging.getLogger(__name__)
 
 
 def approx_energy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail energies of every one-degree cell."""
+    """The median and tail energies of every one-degree cell.
+
+    They come from mergeable summaries, so the full list of a bright cell is never held.
+    """
     return sketches.energy_quantiles(read_photons(spark, data_dir))
 
 
 def approx_sky_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many hundredth-degree cells hold photons, each week and so far, from stored weekly sketches."""
+    """About how many hundredth-degree cells hold photons, each week and so far, from stored weekly sketches.
+
+    Unlike with ``sky_coverage``, a new week needs no photons of earlier ones. The standard error is under 1%.
+    """
     summaries = CoverageSummaries(spark, fresh_folder(spark, "coverage"))
     summaries.add_new_weeks(read_photons(spark, data_dir))
     return summaries.estimates()
 
 
 def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenth-degree cells that hold more than a thousandth of all photons."""
+    """The tenth-degree cells that hold more than a thousandth of all photons.
+
+    These are the keys that would skew a join. Finding them takes a few thousand counters per task instead of one
+    per cell. Cells a little below the threshold may appear too.
+    """
     return sketches.hot_cells(read_photons(spark, data_dir)).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
 def sampled_quick_look(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ten-degree map from a repeatable 5% sample."""
+    """A ten-degree map from a repeatable 5% sample.
+
+    It shows at a glance whether the sky looks as it should. ``n_estimate`` scales the sample up again.
+    """
     return sketches.quick_look(read_photons(spark, data_dir))
 
 
 def equal_count_energy_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forty energy bins of nearly equal population."""
+    """Forty energy bins of nearly equal population.
+
+    With bins of equal width, nine photons in ten fall in the first. The edges are approximate quantiles; the
+    counts between them are exact.
+    """
     return sketches.equal_count_bins(read_photons(spark, data_dir))
 
 
 def cell_spectral_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most likely power law of every well-filled cell."""
+    """The most likely power law of every cell with at least five photons from 200 MeV to 400 GeV.
+
+    One number then sums up a spectrum: the smaller the index, the harder the source.
+    """
     return power_law.fit_cells(read_photons(spark, data_dir))
 
 
 def cluster_cell_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-filled cells in five classes of similar spectra."""
+    """Well-filled cells in five classes of similar spectra.
+
+    The classes can colour the sky in place of fixed bands. They are learned from the shares of four energy
+    ranges, so brightness plays no part.
+    """
     return spectral_classes.with_cluster(spectral_classes.energy_shares(read_photons(spark, data_dir)))
 
 
 def classify_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned kind of source in every watched circle. Reports the accuracy on held-out markers."""
+    """The learned kind of source in every watched circle. Reports the accuracy on held-out markers.
+
+    Only some markers have a hand-made label. A random forest learns those from the energies, spread and
+    variability of their photons, and labels them all.
+    """
     classified = marker_kinds.classify(read_photons(spark, data_dir), read_table(spark, data_dir, "sky_markers"))
     _report(marker_kinds.accuracy(classified), "marker-accuracy")
     return classified.drop("source_kind")
 
 
 def diffuse_background_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every one-degree cell with the count that a smooth model predicts. Reports the error on held-out cells."""
+    """Every one-degree cell with the count that a smooth model predicts. Reports the error on held-out cells.
+
+    The prediction is what a cell would hold without a source of its own. A fifth of the cells is hidden from the
+    model, to measure it by.
+    """
     predictions = diffuse.predict_counts(count_by_cell(read_photons(spark, data_dir), WRAPPED_DEGREE_GRID))
     _report(diffuse.held_out_error(predictions), "background-error")
     return predictions
 
 
 def all_sky_source_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue of sources, fitted jointly with each other and the diffuse background."""
+    """A catalogue of sources, fitted jointly with each other and the diffuse background.
+
+    The search starts from the peaks of the map and from the watch list. Sources without a ``marker_id`` are
+    candidates for that list. ``models.catalogue`` describes the columns.
+    """
     pointing, markers = read_table(spark, data_dir, "pointing_history"), read_table(spark, data_dir, "sky_markers")
     return fit_catalogue(read_photons(spark, data_dir), pointing, markers)
 

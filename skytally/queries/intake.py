@@ -20,7 +20,11 @@ from skytally.storage.workspace import fresh_folder
 
 
 def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event of each file name's earliest delivery, read from a folder and published as weekly CSV."""
+    """Every event of each file name's earliest delivery, read from a folder and published as weekly CSV.
+
+    Downloads get repeated, so a name is taken once, even by a broken file. Broken files are recorded with their
+    status and skipped. Events are not filtered: the CSV is a faithful copy for tools that cannot read FITS.
+    """
     folder = fresh_folder(spark, "ingest")
     archive = EventArchive(spark, f"{folder}/events")
     archive.take_in(read_deliveries(spark, data_dir).restored_to(f"{folder}/landing"))
@@ -28,23 +32,36 @@ def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every delivery: whether it can be read, what it holds and how often its name came before."""
+    """For every delivery: whether it can be read, what it holds and how often its name came before.
+
+    This tells which downloads to ask for again. ``status`` is ``unreadable``, ``no_events``, ``missing_column``
+    or ``ok``, and only a file that is ok has event counts and a span of time.
+    """
     return delivery_report(read_deliveries(spark, data_dir))
 
 
 def delivered_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per week in all readable files, redeliveries included. Large files are split over tasks."""
+    """Events per week in all readable files, redeliveries included.
+
+    This sizes the landing folder before anything is taken in. It reads through the ``fits_events`` data source,
+    which splits large files over tasks.
+    """
     folder = fresh_folder(spark, "landing")
     read_deliveries(spark, data_dir).restored_to(folder)
     week = week_in(F.substring_index("path", "/", -1))
-    files = read_fits_events(spark, folder).groupBy("path").agg(F.count("*"), F.count_if(is_usable()))
-    return files.toDF("path", "n_events", "n_usable").groupBy(week.alias("week_no")).agg(
+    events = read_fits_events(spark, folder)
+    files = events.groupBy("path").agg(F.count("*").alias("n_events"), F.count_if(is_usable()).alias("n_usable"))
+    return files.groupBy(week.alias("week_no")).agg(
         F.count("*").alias("n_files"), F.sum("n_events").alias("n_events"), F.sum("n_usable").alias("n_usable")
     )
 
 
 def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly counts after one run with each name's first delivery and a later run with all the others."""
+    """Weekly counts after one run with each name's first delivery and a later run with all the others.
+
+    A repaired or recalibrated file takes the place of the one before it under that name, while a broken one
+    replaces nothing. Only the weeks that change are written again.
+    """
     folder = fresh_folder(spark, "current-counts")
     deliveries = read_deliveries(spark, data_dir)
     CurrentCounts(spark, folder).apply(deliveries._replace(log=earliest_per_name(deliveries.log)))
@@ -54,29 +71,48 @@ def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_photon_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The photons of the CSV lines as a typed table kept by week; lines that hold none are quarantined."""
+    """The photons of the CSV lines as a typed table kept by week; lines that hold none are quarantined.
+
+    A photon needs a position on the sky and a finite energy, but may lack its time. Each row keeps ``file_id``
+    and ``line_no``, so it can be traced back to its line.
+    """
     return screen_lines(read_table(spark, data_dir, "photon_lines"), fresh_folder(spark, "loaded-lines")).accepted
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV lines that cannot be loaded, each with its reason."""
+    """The CSV lines that cannot be loaded, each with its reason and its text as it came, for repair.
+
+    ``reason`` is ``field_count``, ``not_a_number`` or ``off_sky``. Headers, blank lines and the note left in a
+    file without events are no faults.
+    """
     return quarantine_lines(read_table(spark, data_dir, "photon_lines"), fresh_folder(spark, "quarantine"))
 
 
 def validate_photons(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each week's quality figures, after storing usable and unusable photons apart."""
+    """Each week's quality figures, after storing usable and unusable photons apart.
+
+    ``n_missing``, ``n_off_sky`` and ``n_usable`` add up to ``n_rows``. Photons outside all bins, late ones and
+    copies are counted as warning signs but stay usable. With ``strict``, an unusable row fails the job.
+    """
     photons = read_photons(spark, data_dir)
     screen_photons(photons, fresh_folder(spark, "screened-photons"), strict)
     return quality_report(photons)
 
 
 def photons_for_week(spark: SparkSession, data_dir: str, week: int = 865) -> DataFrame:
-    """One week's photons, fetched from a store of all weeks."""
+    """One week's photons, fetched from a store of all weeks.
+
+    A weekly run should not pay for the rest of the mission, so only that week's folder is opened. Rows come back
+    unfiltered.
+    """
     folder = fresh_folder(spark, "photons-by-week")
     store_by_week(read_photons(spark, data_dir), folder)
     return fetch_week(spark, folder, week)
 
 
 def preview_photons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten photon rows and the size of the table."""
+    """The first ten photon rows and the size of the table, for a look before a run.
+
+    Rows are ordered by all columns, with NaN after the numbers and null last, so the look is repeatable.
+    """
     return preview(read_photons(spark, data_dir))

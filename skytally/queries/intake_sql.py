@@ -21,7 +21,9 @@ LOAD_PHOTON_CSV = f"""
     SELECT file_id, line_no, week_no, time_met, ra_deg, dec_deg, energy_mev FROM {PARSED_LINES} WHERE reason IS NULL
 """
 
-QUARANTINE_CSV_LINES = f"SELECT file_id, line_no, week_no, reason, line_text FROM {PARSED_LINES} WHERE reason IS NOT NULL"
+QUARANTINE_CSV_LINES = f"""
+    SELECT file_id, line_no, week_no, reason, line_text FROM {PARSED_LINES} WHERE reason IS NOT NULL
+"""
 
 VALIDATE_PHOTONS = f"""
     SELECT week_no, count(*) AS n_rows,

@@ -16,45 +16,69 @@ from skytally.sources.tables import read_photons, read_table
 from skytally.storage.workspace import fresh_folder
 
 LISTING_SETTINGS = Settings(TRUNCATED_DEGREE_GRID)
+ONE_GEV_BINS = EnergyBins(width=1000)
 
 
 def weekly_energy_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's energies per cell as text, with a column per bin, exported as CSV."""
+    """Each week's energies per truncated cell as text, with a column per bin, exported as CSV in sky order.
+
+    Unlike counts, a listing can be binned anew later. Energies are ascending, joined by semicolons, and read back
+    to the same doubles.
+    """
     return export_weekly_listing(read_photons(spark, data_dir), fresh_folder(spark, "listings"), LISTING_SETTINGS)
 
 
 def weekly_listing_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly energy listing with one row per exact position."""
+    """The weekly energy listing with one row per exact position.
+
+    Most archived listings have this layout. It keeps the full precision of positions as well as of energies.
+    """
     folder = fresh_folder(spark, "listings")
     listing = export_weekly_listing(read_photons(spark, data_dir), folder, Settings(EXACT_POSITIONS))
     return listing.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"})
 
 
 def energies_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All energies of each cell and bin as one ascending list."""
+    """All energies of each truncated cell and bin as one ascending list, for analyses that do not bin.
+
+    No list is shortened, so the fullest must fit one row. ``paged_energies_by_bin`` has no such limit.
+    """
     return energy_lists(binned_energies(read_photons(spark, data_dir), LISTING_SETTINGS)).drop("n_weeks")
 
 
 def paged_energies_by_bin(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
-    """The lists of ``energies_by_bin`` in pages, for cells too full to fit one row."""
+    """The lists of ``energies_by_bin`` in pages, for cells too full to fit one row.
+
+    Put end to end by ``page_no``, a cell's pages give its whole list. No task ever holds all of it.
+    """
     return energy_pages(binned_energies(read_photons(spark, data_dir), LISTING_SETTINGS), page_size)
 
 
 def merge_energy_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old weekly listings merged into one ascending list per cell and bin."""
+    """The old weekly listings merged into one ascending list per cell and bin.
+
+    For those weeks the listings are all that is left. Entries that are no finite numbers are dropped, and an
+    energy stays in the bin whose column held it.
+    """
     listings = read_table(spark, data_dir, "archived_listings")
     return energy_lists(listed_energies(listings, LISTING_SETTINGS, by=["week_no"]))
 
 
-def rebin_energy_listings(spark: SparkSession, data_dir: str, bins: EnergyBins = EnergyBins(width=1000)) -> DataFrame:
-    """Counts in finer bins, recovered from the old listings."""
+def rebin_energy_listings(spark: SparkSession, data_dir: str, bins: EnergyBins = ONE_GEV_BINS) -> DataFrame:
+    """Counts in finer bins, recovered from the old listings without their photons.
+
+    Each energy goes by its value, whichever column held it.
+    """
     energies = listed_energies(read_table(spark, data_dir, "archived_listings"), LISTING_SETTINGS)
     rebinned = energies.where(bins.covers()).groupBy(*CELL, bins.number().alias("bin_no"))
     return rebinned.agg(F.count("*").alias("n_photons"))
 
 
 def sparse_cell_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cell, over old listings and new photons: the ``bin_nos`` that hold photons, and their ``counts``."""
+    """Per cell, over old listings and new photons: the ``bin_nos`` that hold photons, and their ``counts``.
+
+    One short row per cell suits a viewer that shows the spectrum under the pointer.
+    """
     listed = listed_energies(read_table(spark, data_dir, "archived_listings"), LISTING_SETTINGS)
     old = bin_maps(listed.groupBy(*CELL, "bin_no").count(), "count")
     new = bin_maps(count_by_bin(read_photons(spark, data_dir), LISTING_SETTINGS), "n_photons")

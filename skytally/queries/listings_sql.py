@@ -35,7 +35,9 @@ ENERGIES_BY_BIN = f"""
 
 PAGED_ENERGIES_BY_BIN = f"""
     SELECT cell_ra, cell_dec, bin_no, (place - 1) // 1000 AS page_no, list_sort(list(energy_mev)) AS energies
-    FROM (SELECT *, row_number() OVER (PARTITION BY cell_ra, cell_dec, bin_no ORDER BY energy_mev) AS place FROM {_BINNED})
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY cell_ra, cell_dec, bin_no ORDER BY energy_mev) AS place FROM {_BINNED}
+    )
     GROUP BY ALL
 """
 

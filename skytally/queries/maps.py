@@ -14,62 +14,105 @@ from skytally.sources.tables import read_photons, read_table
 
 
 def rolling_four_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's map of the last four weeks, with every cell's change from the week before."""
+    """Each week's map of the last four weeks, with every cell's change from the week before.
+
+    One week is noisy and the totals hardly move; four weeks show what is bright now. A week without photons
+    counts as zero and is not skipped.
+    """
     return variability.rolling_counts(count_by_cell(read_photons(spark, data_dir), by=["week_no"]))
 
 
 def brightest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's twenty brightest cells in each colour band."""
+    """Each week's twenty brightest cells in each colour band, with their share of the band.
+
+    This is the short list to read after a run. Ties go to the first cell in sky order.
+    """
     return variability.brightest(count_bands(read_photons(spark, data_dir), by=["week_no"]))
 
 
 def flaring_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that are far brighter in one week than in the others."""
+    """Cells that are far brighter in one week than in the others.
+
+    A flare has at least five photons and lies five Poisson deviations above the cell's mean of the other weeks,
+    so steady sources are left out however bright they are.
+    """
     return variability.flares(count_by_cell(read_photons(spark, data_dir), by=["week_no"]))
 
 
 def smoothed_sky_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blurred one-degree map, also in photons per square degree."""
+    """The blurred one-degree map, also in photons per square degree.
+
+    The five-by-five binomial blur evens out counting noise, and dividing by area lets the small cells near the
+    poles compare with the others. Empty cells are included.
+    """
     return sky_maps.smoothed(count_by_cell(read_photons(spark, data_dir), WRAPPED_DEGREE_GRID))
 
 
 def source_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-degree cells that are local peaks and stand out from their surroundings."""
+    """One-degree cells that are local peaks and stand out from their surroundings.
+
+    The background comes from the cells two and three steps away, so that a source must be brighter to count in
+    the galactic band than on dark sky.
+    """
     return sky_maps.significant_peaks(count_by_cell(read_photons(spark, data_dir), WRAPPED_DEGREE_GRID))
 
 
 def clipped_background(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The diffuse background of each ten-degree tile, with the cells of sources clipped away."""
+    """The diffuse background of each ten-degree tile, with the cells of sources clipped away.
+
+    One source would dominate a plain mean. Cells more than three deviations above the mean are discarded until
+    none is left to discard.
+    """
     return sky_maps.tile_backgrounds(read_photons(spark, data_dir))
 
 
 def bright_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions of touching bright tenth-degree cells."""
+    """Regions of touching tenth-degree cells that hold at least twice the mean count.
+
+    Each is named after its fullest cell. ``n_cells`` tells point-like sources from extended ones.
+    """
     return regions.regions(regions.bright_cells(_fine_map(spark, data_dir))).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
 def peak_basins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tenth-degree cell with the local peak that it climbs to."""
+    """Every tenth-degree cell with the local peak that it climbs to.
+
+    Close sources melt into one bright region, but each keeps its own peak and the cells that lead up to it.
+    """
     return regions.basins(_fine_map(spark, data_dir)).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
 def deconvolved_sky_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tenth-degree map with the detector's blur undone."""
+    """The tenth-degree map with the detector's blur undone.
+
+    Five Richardson-Lucy iterations move counts toward the peaks and keep their total.
+    """
     return deconvolved(_fine_map(spark, data_dir)).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
 def adaptive_sky_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that are small where photons are dense and large where they are sparse."""
+    """Cells that are small where photons are dense and large where they are sparse.
+
+    No single precision suits both bright sources and dark sky. A cell splits in four until it holds few enough
+    photons, and every photon ends in exactly one row.
+    """
     return adaptive_cells(read_photons(spark, data_dir))
 
 
 def good_time_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily photons in good spacecraft time, per second of live time."""
+    """Daily photons in good spacecraft time, per second of live time.
+
+    A day of pauses has fewer photons without the sky being darker. Where logged intervals overlap, a photon still
+    counts once.
+    """
     return exposure.daily_rates(read_photons(spark, data_dir), read_table(spark, data_dir, "pointing_history"))
 
 
 def exposure_corrected_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ten-degree tile's photons in good time, per second that the detector faced it."""
+    """Each ten-degree tile's photons in good time, per second that the detector faced it.
+
+    Raw counts show where the detector looked as much as where the sky is bright.
+    """
     return exposure.tile_rates(read_photons(spark, data_dir), read_table(spark, data_dir, "pointing_history"))
 
 

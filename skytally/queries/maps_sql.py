@@ -1,6 +1,18 @@
 """What the queries of ``maps`` return, in DuckDB SQL."""
 
-from skytally.queries.shared_sql import ALL_TILES, PLACED, TENTHS, TILED, TIMED, USABLE, count_where, distance
+from skytally.queries.shared_sql import (
+    ALL_TILES,
+    GOOD_INTERVALS,
+    IS_GOOD,
+    PLACED,
+    POINTED_INTERVALS,
+    TENTHS,
+    TILED,
+    TIMED,
+    USABLE,
+    count_where,
+    distance,
+)
 
 _WEEKLY = f"(SELECT week_no, cell_ra, cell_dec, count(*) AS n FROM {PLACED} GROUP BY ALL)"
 
@@ -17,14 +29,6 @@ _FINE_MAP = f"""(
 
 _BLUR_WEIGHT = "[1, 4, 6, 4, 1][i + 3] * [1, 4, 6, 4, 1][j + 3] / 256"
 
-_GOOD_INTERVALS = """(
-    SELECT DISTINCT * FROM pointing_history
-    WHERE data_quality = 1 AND isfinite(livetime_s) AND livetime_s > 0
-        AND 0 <= start_met AND start_met < stop_met AND stop_met <= 1e10
-)"""
-
-_IS_GOOD = "EXISTS (FROM good WHERE start_met <= time_met AND time_met < stop_met)"
-
 
 def _neighbours(cells: str, reach: int, around: int) -> str:
     """Each cell ``c`` beside every cell ``o`` at the offsets ``i`` and ``j`` within reach."""
@@ -67,7 +71,8 @@ BRIGHTEST_CELLS = f"""
 
 FLARING_CELLS = f"""
     SELECT week_no, cell_ra, cell_dec, n AS n_photons,
-        (sum(n) OVER (PARTITION BY cell_ra, cell_dec) - n + 1) / nullif(count(DISTINCT week_no) OVER () - 1, 0) AS expected,
+        (sum(n) OVER (PARTITION BY cell_ra, cell_dec) - n + 1)
+            / nullif(count(DISTINCT week_no) OVER () - 1, 0) AS expected,
         (n - expected) / sqrt(expected) AS score
     FROM {_WEEKLY} QUALIFY n >= 5 AND score >= 5
 """
@@ -83,11 +88,13 @@ SMOOTHED_SKY_MAP = f"""
 SOURCE_CANDIDATES = f"""
     WITH cells AS {_FULL_MAP}
     SELECT c.cell_ra, c.cell_dec, c.n AS n_photons,
-        (sum(o.n) FILTER (greatest(abs(i), abs(j)) > 1) + 1) / {count_where("greatest(abs(i), abs(j)) > 1")} AS background,
+        (sum(o.n) FILTER (greatest(abs(i), abs(j)) > 1) + 1)
+            / {count_where("greatest(abs(i), abs(j)) > 1")} AS background,
         (c.n - background) / sqrt(background) AS score
     FROM {_neighbours("cells", 3, 360)} WHERE c.n >= 5 GROUP BY c.cell_ra, c.cell_dec, c.n
     HAVING score >= 5
-        AND bool_and((-o.n, o.cell_dec, o.cell_ra) > (-c.n, c.cell_dec, c.cell_ra)) FILTER (greatest(abs(i), abs(j)) = 1)
+        AND bool_and((-o.n, o.cell_dec, o.cell_ra) > (-c.n, c.cell_dec, c.cell_ra))
+            FILTER (greatest(abs(i), abs(j)) = 1)
 """
 
 CLIPPED_BACKGROUND = f"""
@@ -113,7 +120,8 @@ PEAK_BASINS = f"""
         QUALIFY row_number() OVER (PARTITION BY c.cell_ra, c.cell_dec ORDER BY o.n DESC, o.cell_dec, o.cell_ra) = 1
             AND (i != 0 OR j != 0)
     ), walks AS (
-        SELECT cell_ra AS ra10, cell_dec AS dec10, n AS n_photons, cell_ra AS peak_ra10, cell_dec AS peak_dec10, 0 AS n_steps
+        SELECT cell_ra AS ra10, cell_dec AS dec10, n AS n_photons,
+            cell_ra AS peak_ra10, cell_dec AS peak_dec10, 0 AS n_steps
         FROM cells
         UNION ALL
         SELECT ra10, dec10, n_photons, next_ra, next_dec, n_steps + 1
@@ -141,19 +149,16 @@ ADAPTIVE_SKY_GRID = f"""
 """
 
 GOOD_TIME_RATES = f"""
-    WITH good AS {_GOOD_INTERVALS}
+    WITH good AS {GOOD_INTERVALS}
     SELECT day_no, coalesce(n, 0) AS n_photons, coalesce(n_in, 0) AS n_good, coalesce(live, 0) AS livetime_s,
         n_good / live AS rate_hz
-    FROM (SELECT day_no, count(*) AS n, {count_where(_IS_GOOD)} AS n_in FROM {TIMED} GROUP BY day_no)
+    FROM (SELECT day_no, count(*) AS n, {count_where(IS_GOOD)} AS n_in FROM {TIMED} GROUP BY day_no)
     FULL JOIN (SELECT floor(start_met / 86400)::INT AS day_no, sum(livetime_s) AS live FROM good GROUP BY ALL)
     USING (day_no)
 """
 
 EXPOSURE_CORRECTED_MAP = f"""
-    WITH good AS (
-        SELECT *, axis_ra_deg AS ra_deg, axis_dec_deg AS dec_deg FROM {_GOOD_INTERVALS}
-        WHERE axis_ra_deg BETWEEN 0 AND 360 AND axis_dec_deg BETWEEN -90 AND 90
-    ), exposed AS (
+    WITH good AS {POINTED_INTERVALS}, exposed AS (
         SELECT tile_ra, tile_dec, (
             SELECT coalesce(sum(livetime_s * greatest(0, cos(radians({distance("good", "t")})))), 0) FROM good
         ) AS exposure_s
@@ -162,5 +167,5 @@ EXPOSURE_CORRECTED_MAP = f"""
     SELECT tile_ra, tile_dec, coalesce(n, 0) AS n_good, exposure_s,
         CASE WHEN exposure_s >= 1 THEN n_good / exposure_s END AS rate_hz
     FROM exposed
-    LEFT JOIN (SELECT {TILED}, count(*) AS n FROM {TIMED} WHERE {_IS_GOOD} GROUP BY ALL) USING (tile_ra, tile_dec)
+    LEFT JOIN (SELECT {TILED}, count(*) AS n FROM {TIMED} WHERE {IS_GOOD} GROUP BY ALL) USING (tile_ra, tile_dec)
 """

@@ -7,37 +7,67 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.models.change_points import steady_blocks
 from skytally.models.mixture import fit_central_sources
 from skytally.operators import circles
+from skytally.operators.exposure import weekly_marker_rates
 from skytally.operators.nearest import nearest_counts
 from skytally.sources.tables import read_photons, read_table
 
 
 def marker_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily photon counts inside every circle."""
+    """Daily photon counts inside every circle, by time of detection.
+
+    Every observed day has a row, so that a quiet source differs from a day without data. A photon counts in each
+    circle that holds it.
+    """
     return circles.light_curves(*_photons_and_markers(spark, data_dir))
 
 
+def marker_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly photons in good time inside every circle, per second that the detector faced it.
+
+    Unlike raw light curves, these do not rise and fall with the spacecraft's pointing.
+    """
+    return weekly_marker_rates(*_photons_and_markers(spark, data_dir), read_table(spark, data_dir, "pointing_history"))
+
+
 def marker_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spectrum inside every circle, with the background expected from the ring around it."""
+    """The spectrum inside every circle, with the background expected from the ring around it.
+
+    The ring reaches to twice the radius and is scaled to the circle's area. What ``n_inside`` has beyond
+    ``background`` comes from the source.
+    """
     return circles.spectra_with_background(*_photons_and_markers(spark, data_dir))
 
 
 def nearest_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Photons per marker when each goes only to the marker nearest to it."""
+    """Photons per marker when each goes only to the marker nearest to it, however far that is.
+
+    Overlapping circles count a photon twice, whereas ``n_nearest`` adds up to all usable photons.
+    """
     return nearest_counts(*_photons_and_markers(spark, data_dir))
 
 
 def refine_marker_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every circle moved onto the centre of the photons around it."""
+    """Every circle moved onto the centre of the photons around it.
+
+    Markers are placed by eye. Five moves to the mean direction of the photons inside bring one onto its source,
+    and a circle on empty sky stays where it is.
+    """
     return circles.recentred(*_photons_and_markers(spark, data_dir))
 
 
 def light_curve_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every circle's daily counts cut into periods of steady brightness."""
+    """Every circle's daily counts cut into periods of steady brightness, to date its flares.
+
+    The cutting is the best possible one. Each block costs a penalty, so that noise does not start one.
+    """
     return steady_blocks(circles.daily_counts(*_photons_and_markers(spark, data_dir)))
 
 
 def marker_mixture_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share and width of the central source in every circle."""
+    """The share and width of the central source in every circle with at least ten photons.
+
+    A small ``source_share`` suggests a marker on empty sky, and a large ``width_deg`` an extended source.
+    """
     return fit_central_sources(*_photons_and_markers(spark, data_dir))
 
 

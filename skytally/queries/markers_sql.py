@@ -1,6 +1,16 @@
 """What the queries of ``markers`` return, in DuckDB SQL."""
 
-from skytally.queries.shared_sql import MARKERS, TIMED, USABLE, count_where, near
+from skytally.queries.shared_sql import (
+    IS_GOOD,
+    MARKERS,
+    POINTED_INTERVALS,
+    TILED,
+    TIMED,
+    USABLE,
+    count_where,
+    distance,
+    near,
+)
 
 _X = "cos(radians(p.dec_deg)) * cos(radians(p.ra_deg))"
 _Y = "cos(radians(p.dec_deg)) * sin(radians(p.ra_deg))"
@@ -37,6 +47,23 @@ MARKER_LIGHT_CURVES = f"""
     LEFT JOIN {near(TIMED)} USING (marker_id, day_no) GROUP BY ALL
 """
 
+MARKER_WEEKLY_RATES = f"""
+    WITH good AS {POINTED_INTERVALS}, detected AS (
+        SELECT marker_id, floor((time_met - 233712000) / 604800)::INT AS week_no, count(*) AS n
+        FROM {near(TIMED)} WHERE {IS_GOOD} GROUP BY 1, 2
+    ), exposed AS (
+        SELECT marker_id, weekly.week_no, seconds
+        FROM (SELECT marker_id, {TILED} FROM {MARKERS}), LATERAL (
+            SELECT floor((start_met - 233712000) / 604800)::INT AS week_no,
+                sum(livetime_s * greatest(0, cos(radians({distance("good", "middle")})))) AS seconds
+            FROM good, (SELECT 10 * tile_ra + 5 AS ra_deg, 10 * tile_dec + 5 AS dec_deg) middle GROUP BY 1
+        ) weekly
+    )
+    SELECT marker_id, week_no, coalesce(n, 0) AS n_good, coalesce(seconds, 0) AS exposure_s,
+        CASE WHEN exposure_s >= 1 THEN n_good / exposure_s END AS rate_hz
+    FROM detected FULL JOIN exposed USING (marker_id, week_no)
+"""
+
 MARKER_SPECTRA = f"""
     SELECT marker_id, bin_no, {count_where("d <= radius_deg + 1e-9")} AS n_inside, count(d) - n_inside AS n_ring,
         n_ring * (1 - cos(r)) / (cos(r) - cos(2 * r)) AS background

@@ -23,7 +23,11 @@ FINE_CANVAS = raster.Canvas(TENTH_DEGREE_GRID)
 
 
 def sky_image_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 360 by 180 RGBA pixels, drawn from the cumulative CSV export of the stored totals."""
+    """All 360 by 180 RGBA pixels, drawn from the cumulative CSV export of the stored totals.
+
+    Red is the lowest bin and green the next six, both cut off at 255. Each cell paints two by two pixels, three
+    pixels in from its position, and later cells in sky order paint over earlier ones.
+    """
     folder = fresh_folder(spark, "sky-image")
     totals = exact_counts(read_table(spark, data_dir, "stored_totals"))
     export(in_sky_order(totals), f"{folder}/cumulative_counts", DEFAULT_SETTINGS)
@@ -31,28 +35,54 @@ def sky_image_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sky_image_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The painted pixels for three equal energy bands, each scaled to its brightest cell."""
+    """The painted pixels for three equal energy bands, each scaled to its brightest cell.
+
+    Hard photons are rare, so without a scale of their own green and blue would not show.
+    """
     return raster.paint(colours.normalised(colours.count_bands(read_photons(spark, data_dir))))
 
 
 def sky_image_fine_grid(spark: SparkSession, data_dir: str, magnify: int = 100) -> DataFrame:
-    """The painted pixels of the magnified 3600 by 1800 image, written as a table."""
+    """The painted pixels of the magnified 3600 by 1800 image, written as a table.
+
+    Tenth-degree cells hold few photons each, so counts are multiplied by ``magnify`` to be seen.
+    """
     return write_table(_fine_pixels(spark, data_dir, magnify), FINE_SETTINGS.folder(fresh_folder(spark, "sky-image")))
 
 
 def sky_image_tiles(spark: SparkSession, data_dir: str, magnify: int = 100) -> DataFrame:
-    """The magnified 3600 by 1800 image as PNG tiles, ready for a viewer."""
+    """The magnified 3600 by 1800 image as PNG tiles, ready for a viewer.
+
+    Each tile is encoded by its own task, so the image need not fit one machine.
+    """
     return png_tiles(_fine_pixels(spark, data_dir, magnify), FINE_CANVAS.width, FINE_CANVAS.height)
 
 
 def sky_image_curved(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The painted pixels in the projection that narrows toward the poles."""
+    """The painted pixels in the projection that narrows toward the poles.
+
+    Right ascension shrinks by the cosine of the declination, which undoes the stretching of the flat chart. Cells
+    that land together paint over each other; they are not added.
+    """
     cells = colours.count_bands(read_photons(spark, data_dir))
     return raster.paint(colours.magnified(cells), raster.Canvas(curved=True))
 
 
+def sky_image_galactic(spark: SparkSession, data_dir: str, width: int = 720) -> DataFrame:
+    """The lit pixels of an equal-area image in galactic coordinates, coloured by brightness rank.
+
+    This is the usual view of the gamma-ray sky. Photons are counted straight into its pixels, so none is painted
+    over or pushed off the edge.
+    """
+    pixels = colours.count_bands_in_galactic_image(read_photons(spark, data_dir), width)
+    return colours.equalised(pixels).select("x", "y", *COLOURS)
+
+
 def weekly_image_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A time-lapse: the painted pixels of the cumulative counts after each archived week, a table per week."""
+    """A time-lapse: the painted pixels of the cumulative counts after each archived week, a table per week.
+
+    It shows sources coming out of the noise as weeks add up. Colours are those of ``sky_image_from_totals``.
+    """
     wide = exact_counts(read_table(spark, data_dir, "archived_counts"), by=["week_no"])
     so_far = cumulative_by_week(colours.sum_bands(wide, SOFT_AND_HARD_BANDS, by=["week_no"]), COLOURS)
     frames = raster.paint(colours.magnified(so_far), by=["week_no"])
@@ -60,33 +90,54 @@ def weekly_image_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def equalised_cell_colours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tenth-degree cells coloured by brightness rank, so that one bright source does not darken the rest."""
+    """Tenth-degree cells coloured by brightness rank, so that one bright source does not darken the rest.
+
+    A channel is 255 times the share of that colour's lit cells that are no brighter. Unlit cells stay 0.
+    """
     cells = colours.equalised(colours.count_bands(read_photons(spark, data_dir), settings=FINE_SETTINGS))
     return cells.select(*CELL, *COLOURS).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
 def band_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cell of the old count exports: its colour bands and the hardness of its spectrum."""
+    """Per cell of the old count exports: its colour bands and the hardness of its spectrum.
+
+    ``hardness`` runs from -1, for photons only below 10 GeV, to 1, for photons only from 10 to 70 GeV. It is null
+    for a cell with neither.
+    """
     return colours.band_summary(exact_counts(read_table(spark, data_dir, "archived_counts")))
 
 
 def band_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each colour band's brightest cell, and how many cells would saturate."""
+    """Each colour band's brightest cell, and how many cells would saturate.
+
+    These figures tell which magnification or scaling a picture needs.
+    """
     return colours.brightest_per_band(colours.count_bands(read_photons(spark, data_dir)))
 
 
 def clipped_image_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that the image's offset pushes partly or wholly off the picture."""
+    """The cells that the image's offset pushes partly or wholly off the picture.
+
+    Paint beyond the edge is lost without notice. This shows which photons that hides, and how many of a cell's
+    four pixels remain.
+    """
     return raster.clipped_cells(count_by_cell(read_photons(spark, data_dir)))
 
 
 def marker_circle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's counts inside the circle that the picture marks."""
+    """Each week's counts inside the circle that the picture marks.
+
+    The circle is flat, nine pixels around (128, -45). Its ``sky_share`` shows a flare of that source however long
+    the detector was on.
+    """
     return raster.circle_totals(colours.count_bands(read_photons(spark, data_dir), by=["week_no"]), by=["week_no"])
 
 
 def every_nth_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About ten tenth-degree cells, evenly spaced in sky order, with their pixels and colours."""
+    """About ten tenth-degree cells, evenly spaced in sky order, with their pixels and colours.
+
+    They are a spot check of a table too long to read.
+    """
     cells = colours.magnified(colours.count_bands(read_photons(spark, data_dir), SOFT_AND_HARD_BANDS, FINE_SETTINGS))
     picked = every_nth(cells, TENTH_DEGREE_GRID).withColumns(FINE_CANVAS.landing_pixel())
     return picked.select("row_no", *CELL, "px", "py", "red", "green").withColumnsRenamed(TENTH_DEGREE_NAMES)

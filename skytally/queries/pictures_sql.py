@@ -2,6 +2,7 @@
 
 from skytally.queries.shared_sql import (
     EQUAL_BANDS,
+    GALACTIC,
     PLACED,
     SOFT_AND_HARD_BANDS,
     TENTHS,
@@ -49,11 +50,20 @@ WEEKLY_IMAGE_FRAMES = painted(
     frame="week_no,",
 )
 
-EQUALISED_CELL_COLOURS = f"""
-    SELECT ra10, dec10, {_per_colour(
-        "(255 * count(nullif({c}, 0)) OVER (ORDER BY {c}) // greatest(1, count(nullif({c}, 0)) OVER ()))::INT"
-    )}
-    FROM ({_FINE_BANDS}) cells
+_BY_RANK = _per_colour(
+    "(255 * count(nullif({c}, 0)) OVER (ORDER BY {c}) // greatest(1, count(nullif({c}, 0)) OVER ()))::INT"
+)
+
+EQUALISED_CELL_COLOURS = f"SELECT ra10, dec10, {_BY_RANK} FROM ({_FINE_BANDS}) cells"
+
+SKY_IMAGE_GALACTIC = f"""
+    SELECT x, y, {_BY_RANK}
+    FROM (
+        SELECT least(719, floor(360 - 360 * cos(b) * sin(l / 2) / sqrt(1 + cos(b) * cos(l / 2))))::INT AS x,
+            least(359, floor(180 + 180 * sin(b) / sqrt(1 + cos(b) * cos(l / 2))))::INT AS y, {EQUAL_BANDS}
+        FROM (SELECT *, radians(longitude - 360 * round(longitude / 360)) AS l, radians(latitude) AS b FROM {GALACTIC})
+        GROUP BY ALL
+    ) cells
 """
 
 BAND_SUMS = f"""
@@ -82,7 +92,8 @@ MARKER_CIRCLE_COUNTS = f"""
     SELECT week_no, sum(inside)::BIGINT AS n_cells, sum(inside * n)::BIGINT AS n_photons,
         {_per_colour("sum(inside * {c})::BIGINT")}, n_photons / sum(n) AS sky_share
     FROM (
-        SELECT week_no, (pow(cell_ra - 128, 2) + pow(cell_dec + 45, 2) <= 81)::INT AS inside, count(*) AS n, {EQUAL_BANDS}
+        SELECT week_no, (pow(cell_ra - 128, 2) + pow(cell_dec + 45, 2) <= 81)::INT AS inside,
+            count(*) AS n, {EQUAL_BANDS}
         FROM {PLACED} GROUP BY week_no, cell_ra, cell_dec
     ) cells
     GROUP BY week_no

@@ -17,8 +17,24 @@ USABLE = f"(SELECT *, {BIN_NO} AS bin_no FROM photons WHERE {ON_SKY} AND isfinit
 TIMED = f"(SELECT *, floor(time_met / 86400)::INT AS day_no FROM {USABLE} WHERE {IN_MISSION})"
 PLACED = f"(SELECT *, {ROUNDED} FROM {USABLE})"
 MARKERS = f"(SELECT * FROM sky_markers WHERE {ON_SKY} AND radius_deg > 0 AND radius_deg <= 90)"
+GALACTIC = f"""(
+    SELECT *, 122.93192 - degrees(atan2(cos(d) * sin(a), sin(d) * cos(p) - cos(d) * sin(p) * cos(a))) AS longitude,
+        degrees(asin(greatest(-1, least(1, sin(d) * sin(p) + cos(d) * cos(p) * cos(a))))) AS latitude
+    FROM (SELECT *, radians(ra_deg - 192.85948) AS a, radians(dec_deg) AS d, radians(27.12825) AS p FROM {USABLE})
+)"""
 ALL_TILES = "(SELECT (range % 36)::INT AS tile_ra, (range // 36 - 9)::INT AS tile_dec FROM range(648))"
 
+GOOD_INTERVALS = """(
+    SELECT DISTINCT * FROM pointing_history
+    WHERE data_quality = 1 AND isfinite(livetime_s) AND livetime_s > 0
+        AND 0 <= start_met AND start_met < stop_met AND stop_met <= 1e10
+)"""
+POINTED_INTERVALS = f"""(
+    SELECT *, axis_ra_deg AS ra_deg, axis_dec_deg AS dec_deg FROM {GOOD_INTERVALS}
+    WHERE axis_ra_deg BETWEEN 0 AND 360 AND axis_dec_deg BETWEEN -90 AND 90
+)"""
+IS_GOOD = "EXISTS (FROM good WHERE start_met <= time_met AND time_met < stop_met)"
+
 BIN_LABEL = "printf('%d.0-%d.0 GeV', 10 * bin_no, 10 * bin_no + 10)"
 
 
@@ -60,7 +76,8 @@ def whole_counts(table: str) -> str:
 
 
 def long_counts(table: str) -> str:
-    return f"(SELECT *, name[5:]::INT AS bin_no FROM (UNPIVOT {whole_counts(table)} ON COLUMNS('^bin_') INTO NAME name VALUE n))"
+    unpivoted = f"UNPIVOT {whole_counts(table)} ON COLUMNS('^bin_') INTO NAME name VALUE n"
+    return f"(SELECT *, name[5:]::INT AS bin_no FROM ({unpivoted}))"
 
 
 def distance(a: str, b: str) -> str:

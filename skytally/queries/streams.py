@@ -14,40 +14,62 @@ from skytally.streaming.spectra import SpectrumStream
 
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals plus all streamed photons, per cell and bin."""
+    """The stored totals plus all streamed photons, per cell and bin.
+
+    The totals are current after every batch, with no run to start for each week.
+    """
     job = TotalsStream(spark, fresh_folder(spark, "streamed-totals"))
     job.adopt(read_table(spark, data_dir, "stored_totals"))
     return _replay(job, data_dir)
 
 
 def stream_event_file_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's spectrum from streamed event files, taking each file name once."""
+    """Each week's spectrum from streamed event files, taking each file name once.
+
+    The earliest delivery of a name counts, even if it lands after a later one. Broken files are recorded and do
+    not stop the stream.
+    """
     return _replay(SpectrumStream(spark, fresh_folder(spark, "streamed-spectra")), data_dir, "event_files")
 
 
 def stream_daily_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Colour-band counts per day of detection and ten-degree tile, late photons included."""
+    """Colour-band counts per day of detection and ten-degree tile, late photons included.
+
+    Photons can come weeks late. Each corrects the day on which it was detected, so no day is ever closed.
+    """
     return _replay(DailyBandsStream(spark, fresh_folder(spark, "daily-bands")), data_dir)
 
 
 def stream_distinct_photons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed photon once, however long after it its copies come."""
+    """Each streamed photon once, however long after it its copies come.
+
+    Files overlap within and across weeks. Photons have no id, so rows equal in all four measures are one.
+    """
     return _replay(DistinctPhotonStream(spark, fresh_folder(spark, "distinct-photons")), data_dir)
 
 
 def stream_marker_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a watched circle reaches three times its average of the week before."""
+    """The days on which a watched circle reaches three times its average of the week before.
+
+    An alert also needs five photons. Late photons can raise, change or withdraw one.
+    """
     markers = read_table(spark, data_dir, "sky_markers")
     return _replay(AlertStream(spark, fresh_folder(spark, "alerts"), markers), data_dir)
 
 
 def stream_cell_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more photons from one cell, each within ten minutes of the one before."""
+    """Runs of three or more photons from one cell, each within ten minutes of the one before.
+
+    Bursts are too short to show in daily counts. A late photon can extend a run or join two.
+    """
     return _replay(BurstStream(spark, fresh_folder(spark, "bursts")), data_dir)
 
 
 def stream_sky_image(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The painted pixels of the sky image after all streamed photons."""
+    """The painted pixels of the sky image after all streamed photons.
+
+    The stored pixel table is current after every batch. Colours are those of ``sky_image_from_totals``.
+    """
     return _replay(SkyImageStream(spark, fresh_folder(spark, "streamed-image")), data_dir)
 
 

@@ -22,7 +22,11 @@ from skytally.storage.workspace import fresh_folder
 
 
 def weekly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals after the whole weekly run over all delivered event files."""
+    """The stored totals after the whole weekly run over all delivered event files.
+
+    The run decodes each file name once, publishes photon CSV, exports every week's listing and counts, adds the
+    counts to the totals and exports those. See ``plans.weekly_run`` for its folders and switches.
+    """
     folder = fresh_folder(spark, "weekly-run")
     _stored_totals(spark, data_dir, folder)
     deliveries = read_deliveries(spark, data_dir).restored_to(f"{folder}/landing")
@@ -30,7 +34,11 @@ def weekly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_into_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals after adding all weeks of photons, with the cumulative export."""
+    """The stored totals after adding all weeks of photons, with the cumulative export.
+
+    Inherited totals are 32-bit floats, which stop counting at 2**24. They become whole numbers here, so that a
+    bright cell keeps growing exactly.
+    """
     folder = fresh_folder(spark, "merged-totals")
     totals = _stored_totals(spark, data_dir, folder)
     totals.add_new_weeks(read_photons(spark, data_dir))
@@ -39,7 +47,10 @@ def merge_into_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overwrite_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored totals after replacing them by the newest week, with the weekly and the cumulative export."""
+    """The stored totals after replacing them by the newest week, with the weekly and the cumulative export.
+
+    This starts the totals afresh, as after a change of calibration. No earlier cell or count is left in them.
+    """
     folder = fresh_folder(spark, "overwritten-totals")
     totals = _stored_totals(spark, data_dir, folder)
     photons = read_photons(spark, data_dir)
@@ -52,7 +63,11 @@ def overwrite_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_totals_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals that a first run makes from a folder of photon CSV files, with the cumulative export."""
+    """The totals that a first run makes from a folder of photon CSV files, with the cumulative export.
+
+    Totals that do not exist yet count as empty. Totals that exist but cannot be read stop the job, as going on
+    would lose them.
+    """
     folder = fresh_folder(spark, "first-totals")
     lines = read_table(spark, data_dir, "photon_lines")
     restore_lines(lines, f"{folder}/photon_csv")
@@ -63,7 +78,11 @@ def first_totals_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_weeks_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of all weeks from a backfill that stops halfway, is restarted, and then gets the last week again."""
+    """Totals of all weeks from a backfill that stops halfway, is restarted, and then gets the last week again.
+
+    A backfill over years will be interrupted. The restart knows only what is stored, skips the finished weeks,
+    and ends with the totals of an unbroken run.
+    """
     folder = fresh_folder(spark, "backfill")
     photons = read_photons(spark, data_dir)
     weeks = calendar_values(photons)
@@ -75,21 +94,31 @@ def backfill_weeks_with_restart(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def replay_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of each combination of settings after carrying out the log of requested runs."""
+    """The totals of each combination of settings after carrying out the log of requested runs.
+
+    Requests with senseless settings are refused and recorded. ``n_photons`` counts a week once and ``n_added``
+    once per request, so their difference is what blindly repeated runs would have added.
+    """
     totals = RequestedTotals(spark, fresh_folder(spark, "requested-totals"))
     totals.carry_out(read_table(spark, data_dir, "run_requests"), read_photons(spark, data_dir))
     return totals.totals()
 
 
 def sum_archived_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals rebuilt from the old weekly count exports."""
+    """Running totals rebuilt from the old weekly count exports, for when the store is lost.
+
+    Equal rows stand for different photons, so all of them count.
+    """
     totals = RunningTotals(spark, fresh_folder(spark, "rebuilt-totals"))
     totals.adopt(read_table(spark, data_dir, "archived_counts"))
     return totals.read()
 
 
 def unpivot_archived_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old wide float exports as a long table of exact counts, kept by week."""
+    """The old wide float exports as a long table of exact counts, kept by week.
+
+    Nearly all of their fields are zero. Without those, the table is small and can be joined to new counts.
+    """
     keys = ["week_no", *CELL, "bin_no"]
     counts = add_up(exact_long_counts(read_table(spark, data_dir, "archived_counts"), by=["week_no"]), keys=keys)
     labelled = counts.hint("rebalance", "week_no").select(*keys, DEFAULT_BINS.label().alias("bin_label"), "n_photons")
@@ -97,7 +126,10 @@ def unpivot_archived_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mission_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One counts cube from stored totals, old exports and new photons, showing what each adds."""
+    """One counts cube from stored totals, old exports and new photons, showing what each adds.
+
+    The three cover different weeks, so ``n_total`` is the deepest map there is.
+    """
     return counts_by_origin(
         {
             "n_stored": exact_long_counts(read_table(spark, data_dir, "stored_totals")),

@@ -27,7 +27,8 @@ MERGE_INTO_RUNNING_TOTALS = f"""
 """
 
 OVERWRITE_RUNNING_TOTALS = f"""
-    SELECT cell_ra, cell_dec, {_BIN_COUNTS} FROM {PLACED} WHERE week_no = (SELECT max(week_no) FROM photons) GROUP BY ALL
+    SELECT cell_ra, cell_dec, {_BIN_COUNTS} FROM {PLACED}
+    WHERE week_no = (SELECT max(week_no) FROM photons) GROUP BY ALL
 """
 
 FIRST_TOTALS_FROM_CSV = f"""
