@@ -59,8 +59,8 @@ def photons():
         rows += [tuple(row)] * 2
     # Runs with gaps of exactly 600 and 601 seconds, one across a period edge and one joined by a late photon.
     edge = 312 * 4 * 604_800.0
-    times = {858: (edge - 1200, edge - 600), 865: (edge + 0.9,), 863: (edge + 600, edge + 1201, edge + 1202, edge + 1203)}
-    rows += [(week, time, 300.0, -20.0, 500.0) for week, some in times.items() for time in some]
+    seconds = {858: (-1200, -600), 865: (0.9,), 863: (600, 1201, 1202, 1203)}
+    rows += [(week, edge + second, 300.0, -20.0, 500.0) for week, some in seconds.items() for second in some]
     rows += [(865, *row[1:]) for row in rows[:40]]
     rows += [(860, week_start(860), zero, zero, 150.0) for zero in (0.0, -0.0)]
     rows += [(864, week_start(864) + 5, 128.25, -45.25, 215.25)] * (len(rows) // 2)
@@ -76,7 +76,8 @@ def event_files():
 
     good, primary, table = fits_files.event_file, fits_files.primary, fits_files.table
     odd_values = [(NAN, 1.0, 1.0, 5.0), (INF, NAN, 0.0, 5.0), (1.0, 360.0, -0.0, -INF), (2.0, -999.0, 0.0, 5.0)] * 2
-    mixed_case = (("station", "8A"), ("time", "1D"), ("ok", "L"), ("Dec", "D"), ("Ra", "1E"), ("id", "K"), ("Energy", "D"))
+    mixed_case = (("station", "8A"), ("time", "1D"), ("ok", "L"), ("Dec", "D"))
+    mixed_case += (("Ra", "1E"), ("id", "K"), ("Energy", "D"))
     long_header = {f"NOTE{n}": n for n in range(60)}
     deliveries = [
         (858, "a.fits", 5, good(events(40))),
@@ -103,10 +104,12 @@ def event_files():
 
 
 def photon_lines():
-    fields = ("", " ", "nan", "NaN", "Infinity", "1e999", "1d", "5 MeV", "0x10", "١٢", ".", "e5", "1e", "--1", "1_0", '"5"')
+    fields = ("", " ", "nan", "NaN", "Infinity", "1e999", "1d", "5 MeV", "0x10", "١٢")
+    fields += (".", "e5", "1e", "--1", "1_0", '"5"')
     fields += ("\x0b5", "5 ", "1 2", "+.5", "5.", "1E+1", "\t-0.0 ", "007", "360", "360.25", "-90.25", "1e-400")
     texts = ["TIME,RA,DEC,ENERGY", " TIME,RA,DEC,ENERGY\r", "time,ra,dec,energy", "", "\r", "No EVENTS found.", ",,,"]
-    texts += ["1,2,3", "1,2,3,4,", "1;2;3;4", '"1,2",3,4', "1,2,3,4\r", "1,2\r,3,4", "1,2,3,4", "1,2,3,4" * 400, "1,2,3,4\n"]
+    texts += ["1,2,3", "1,2,3,4,", "1;2;3;4", '"1,2",3,4', "1,2,3,4\r", "1,2\r,3,4"]
+    texts += ["1,2,3,4", "1,2,3,4" * 400, "1,2,3,4\n"]
     for place, field in itertools.product(range(4), fields):
         texts.append(",".join(field if k == place else "12.5" for k in range(4)))
     rows = [(k % 3, WEEKS[k % 3], k // 3 + 1, text) for k, text in enumerate(texts)]
@@ -139,8 +142,10 @@ def pointing_history():
         live = rng.choice((270.5,) * 8 + (0.0, -1.0, None, NAN, INF))
         axis = rng.choice([(rng.uniform(0, 360), rng.uniform(-90, 90))] * 8 + [(None, 0.0), (10.0, 90.25)])
         rows.append((week, start, stop, live, *axis, rng.choice((1,) * 8 + (0, None))))
-    rows += [(859, week_start(859) + 50, week_start(859) + 4 * 86_400, 9.0, 0.0, 90.0, 1), (859, -5.0, INF, 9.0, 0.0, 0.0, 1)]
-    rows += [(864, week_start(864), week_start(864) + 5, 4.0, 1.0, 1.0, 1), (880, week_start(880), 1e9, 4.0, 1.0, 1.0, 1)]
+    rows += [(859, week_start(859) + 50, week_start(859) + 4 * 86_400, 9.0, 0.0, 90.0, 1)]
+    rows += [(859, -5.0, INF, 9.0, 0.0, 0.0, 1)]
+    rows += [(864, week_start(864), week_start(864) + 5, 4.0, 1.0, 1.0, 1)]
+    rows += [(880, week_start(880), 1e9, 4.0, 1.0, 1.0, 1)]
     return rows + rows[:30]
 
 
@@ -190,10 +195,13 @@ def run_requests():
     return [(k, moment(hour), *rest) for k, (hour, *rest) in enumerate(requests)]
 
 
-def write_table(folder, name, rows):
+def as_table(name, rows):
     schema = pa.schema([(field.split()[0], ARROW_TYPES[field.split()[1]]) for field in SCHEMAS[name].split(", ")])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, f"{folder}/{name}.parquet", row_group_size=500)
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def write_table(folder, name, rows):
+    pq.write_table(as_table(name, rows), f"{folder}/{name}.parquet", row_group_size=500)
 
 
 def write(folder, empty=False):

@@ -28,6 +28,12 @@ def mission_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The mission tables with enough photons to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
@@ -67,4 +73,6 @@ def no_broadcasts(with_settings):
 @pytest.fixture
 def many_tasks(with_settings):
     """Keep small data spread over many tasks and files, as large data would be."""
-    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "20000"})
+    with_settings(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "20000"}
+    )

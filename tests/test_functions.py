@@ -95,5 +95,6 @@ def test_only_finite_decimal_numbers_parse(spark, drawn):
 def test_galactic_coordinates_of_known_places(spark):
     centre, vela_pulsar, celestial_pole = (266.40499, -28.93617), (128.83606, -45.17643), (0.0, 90.0)
     places = frame(spark, [centre, vela_pulsar, celestial_pole], "ra double, dec double")
-    found = [(round(lon, 2) % 360, round(lat, 2)) for lon, lat in tuples(places.select(*to_galactic(F.col("ra"), F.col("dec"))))]
+    galactic = places.select(*to_galactic(F.col("ra"), F.col("dec")))
+    found = [(round(lon, 2) % 360, round(lat, 2)) for lon, lat in tuples(galactic)]
     assert found == [(0, 0), (263.55, -2.79), (122.93, 27.13)]

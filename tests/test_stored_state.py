@@ -129,7 +129,8 @@ def test_backfill_resumes_after_a_failure_without_redoing_weeks(spark, photons,
         backfill.Backfill(spark, str(tmp_path)).resume(failing_in(photons, 863), WEEKS, weeks_per_commit=2)
     stopped = backfill.Backfill(spark, str(tmp_path))
     assert stopped.weeks_done == {858, 859}
-    assert_same_rows(stopped.publish_totals().drop("n_weeks", "last_week"), count_by_bin(photons.where("week_no < 860")))
+    so_far = stopped.publish_totals().drop("n_weeks", "last_week")
+    assert_same_rows(so_far, count_by_bin(photons.where("week_no < 860")))
     main(["backfill", "--photons", f"{awkward_dir}/photons.parquet", "--state", str(tmp_path)])
     assert "[860, 863, 864, 865, 870, 871]" in capsys.readouterr().out
     finished = backfill.Backfill(spark, str(tmp_path)).store.read(backfill.TOTALS)
