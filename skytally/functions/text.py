@@ -14,6 +14,9 @@ DECIMAL_CHARACTERS = "0123456789+-.eE"
 SMALLEST_PLAIN = 1e-3
 LARGEST_PLAIN = 1e7
 
+# So many significant digits tell any two doubles apart.
+MOST_DIGITS = 17
+
 
 def parse_decimal(text: Column, padding: str = " ") -> Column:
     """The value of a finite decimal number surrounded by ``padding`` characters; null for anything else."""
@@ -42,15 +45,18 @@ def plain_decimal(value: Column) -> Column:
     """The shortest decimal that reads back to a finite double, with a decimal place and no exponent."""
     magnitude = F.abs(value)
     has_exponent = (magnitude >= LARGEST_PLAIN) | ((magnitude < SMALLEST_PLAIN) & (magnitude > 0))
+    # At those magnitudes Java sometimes prints more digits than needed, so every length is tried.
+    forms = F.lit([f"%.{places}E" for places in range(MOST_DIGITS)])
+    texts = F.transform(forms, lambda form: F.printf(form, magnitude))
+    faithful = F.filter(texts, lambda text: text.cast("double") == magnitude)
+    shortest = F.get(F.transform(faithful, _without_exponent), 0)
     sign = F.when(value < 0, "-").otherwise("")
-    return F.when(has_exponent, F.concat(sign, _without_exponent(magnitude))).otherwise(value.cast("string"))
+    return F.when(has_exponent, F.concat(sign, shortest)).otherwise(value.cast("string"))
 
 
-def _without_exponent(magnitude: Column) -> Column:
-    # Before version 19, Java prints a needless 17th digit for some powers of two.
-    sixteen_digits = F.format_string("%.15E", magnitude)
-    text = F.when(sixteen_digits.cast("double") == magnitude, sixteen_digits).otherwise(magnitude.cast("string"))
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
+def _without_exponent(text: Column) -> Column:
+    """``1.25E+07`` as ``12500000.0``, and ``1.25E-04`` as ``0.000125``."""
+    digits = F.regexp_replace(text, r"\.|E.*", "")
     point = F.substring_index(text, "E", -1).cast("int") + 1
     padded = F.rpad(digits, F.greatest(F.length(digits), point + 1), "0")
     large = F.concat(F.left(padded, point), F.lit("."), F.substr(padded, point + 1))

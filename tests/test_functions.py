@@ -69,7 +69,7 @@ def test_settings_name_their_folder():
 @few_large_examples
 @given(st.lists(st.floats(0, 2**31) | st.floats(1e-300, 1e-3), min_size=200, max_size=200))
 def test_energies_print_as_the_shortest_plain_decimal(spark, drawn):
-    values = [*drawn, 0.0, 100.0, 215.25, 1e-3, 1.2e-5, 1e7, 12345678.9, -2.5e7]
+    values = [*drawn, 0.0, 100.0, 215.25, 1e-3, 1.2e-5, 1e7, 12345678.9, -2.5e7, 2.0**-24, 5e-324]
     texts = evaluate(spark, values, "double", plain_decimal(F.col("value")))
     assert [text for (text,) in texts] == [shortest_plain(value) for value in values]
 
