@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from skytally.plans.run_requests import RequestedTotals
 from skytally.plans.running_totals import RunningTotals
 from skytally.plans.screening import screen_lines, screen_photons
 from skytally.plans.weekly_run import run_weeks
+from skytally.reporting import logger
 from skytally.session import build_session
 from skytally.settings import Settings
 from skytally.sources.event_files import Deliveries
@@ -28,6 +30,7 @@ from skytally.sources.photon_csv import read_numbered_lines
 from skytally.sources.png import png_tiles, write_tiles
 from skytally.sources.tables import SCHEMAS, read_parquet
 from skytally.sources.wide_csv import read_float_counts
+from skytally.storage.folders import FileSystem
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
 from skytally.streaming.distinct import DistinctPhotonStream
@@ -49,9 +52,17 @@ STREAMS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]] = {
 
 def weekly_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn downloaded event files into weekly exports and add them to the running totals."""
-    switches = {"overwrite": args.overwrite, "listing": args.listing, "average": args.average}
-    deliveries = Deliveries.from_folder(spark, args.landing)
-    result = run_weeks(deliveries, args.output, args.totals, args.weeks, _settings(args), **switches)
+    result = run_weeks(
+        Deliveries.from_folder(spark, args.landing),
+        args.output,
+        args.totals,
+        args.weeks,
+        _settings(args),
+        overwrite=args.overwrite,
+        listing=args.listing,
+        average=args.average,
+        by_position=args.by_position,
+    )
     _report(result.skipped_files, "files gave no events")
     print(result.cumulative_export)
 
@@ -59,7 +70,19 @@ def weekly_run(spark: SparkSession, args: argparse.Namespace) -> None:
 def adopt_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start the running totals from wide CSV counts that earlier runs left behind."""
     settings = _settings(args)
-    RunningTotals(spark, args.totals, settings).adopt(read_float_counts(spark, args.csv, settings.bins, args.header))
+    totals = RunningTotals(spark, args.totals, settings)
+    if not FileSystem(spark, args.csv).exists(args.csv):
+        raise SystemExit(f"{args.csv} does not exist")
+    if totals.store.version:
+        raise SystemExit(f"{args.totals} already holds totals for these settings")
+    totals.adopt(read_float_counts(spark, args.csv, settings.bins, args.header))
+
+
+def add_photons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the weeks of a Parquet photon table that the running totals lack, and export the totals."""
+    totals = RunningTotals(spark, args.totals, _settings(args))
+    print("added weeks:", totals.add_new_weeks(read_parquet(spark, args.photons, SCHEMAS["photons"])))
+    print(totals.export(f"{args.output}/cumulative_counts"))
 
 
 def picture(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,6 +96,7 @@ def picture(spark: SparkSession, args: argparse.Namespace) -> None:
         n_bins=args.bins,
         bands=EQUAL_BANDS if args.equal_bands else SOFT_AND_HARD_BANDS,
         magnify=None if args.normalise else args.magnify,
+        radius=args.radius,
         curved=args.curved,
         mark=MarkedCircle(*args.mark) if args.mark else None,
     )
@@ -139,6 +163,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is follow and args.table == "alerts" and not args.markers:
         parser.error("alerts need --markers")
+    logging.basicConfig()
+    logger.setLevel(logging.INFO)
     args.command(build_session(), args)
 
 
@@ -181,19 +207,26 @@ def _parser() -> argparse.ArgumentParser:
     option("--overwrite", action="store_true", help="replace the running totals instead of adding to them")
     option("--no-listing", dest="listing", action="store_false", help="skip the energy listings")
     option("--average", action="store_true", help="also export each cell's average energy")
+    option("--by-position", action="store_true", help="export a row per exact position instead of per cell")
 
     option = add(adopt_totals, settings)
     option("--csv", required=True, help="file or folder with a position and one count per bin in each row")
     option("--header", action="store_true", help="the CSV starts with a header")
     option("--totals", required=True, help="folder of the running totals")
 
+    option = add(add_photons, settings)
+    option("--photons", required=True, help="Parquet table of photons")
+    option("--output", required=True, help="folder for exports")
+    option("--totals", required=True, help="folder of the running totals")
+
     option = add(picture, settings)
     option("--export", required=True, help="the cumulative export that weekly-run printed")
-    option("--output", required=True)
+    option("--output", required=True, help="new folder for the pixel table and the PNG files")
     option("--bins", type=int, default=PICTURE_BIN_COUNT, help="how many of the lowest bins to read")
     option("--equal-bands", action="store_true", help="three equal bands instead of soft in red and hard in green")
     option("--magnify", type=float, default=1, help="factor from counts to channels")
     option("--normalise", action="store_true", help="scale each colour to its brightest cell instead")
+    option("--radius", type=int, default=1, help="how many pixels a cell's square reaches to either side")
     option("--curved", action="store_true", help="narrow right ascension toward the poles")
     option("--mark", type=float, nargs=3, metavar=("RA", "DEC", "RADIUS"), help="draw a white circle, in degrees")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.energy import DEFAULT_BINS, EnergyBins
 from skytally.functions.equal_area import healpix_pixel
-from skytally.functions.grid import CELL, DEGREE_GRID, Grid
+from skytally.functions.grid import CELL, DEGREE_GRID, EXACT_POSITIONS, Grid
 from skytally.functions.quality import is_on_sky, is_usable
 from skytally.functions.sphere import to_galactic
 from skytally.operators.wide import widen
@@ -56,6 +56,15 @@ def wide_counts(photons: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: S
     return widen(count_by_bin(photons, settings, by, keep_unbinned=True), settings.bins, by)
 
 
+def wide_position_counts(
+    photons: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``wide_counts`` with one row per exact position (``ra_deg``, ``dec_deg``), so that cells repeat."""
+    counts = count_by_bin(photons, Settings(EXACT_POSITIONS, settings.bins), by, keep_unbinned=True)
+    positions = counts.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"})
+    return widen(positions.withColumns(settings.grid.cell()), settings.bins, by, then=["dec_deg", "ra_deg"])
+
+
 def add_up(*tables: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add tables of the same columns: one row per key, with every other column summed."""
     rows = reduce(DataFrame.unionByName, tables)

@@ -105,7 +105,7 @@ def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then:
         return F.concat(F.when(piece["bin_no"] == previous, SEPARATOR).otherwise(to_next_bin), piece["text"])
 
     line = F.concat(F.array_join(F.transform("pieces", with_leading_separator), ""), F.lit("," * bins.count))
-    fields = cells.sortWithinPartitions(order).withColumn("fields", F.split(line, ","))
+    fields = cells.sortWithinPartitions(order).withColumn("fields", F.split(line, ",", bins.count + 1))
     return fields.selectExpr(*by, *CELL, *(f"get(fields, {k}) AS {name}" for k, name in enumerate(bins.columns)))
 
 

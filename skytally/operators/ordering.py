@@ -17,15 +17,20 @@ def in_sky_order(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.orderBy(*by, *SKY_ORDER)
 
 
+def rows_per_period(table: DataFrame, period: Column | str = "week_no") -> dict[int, int]:
+    """The number of rows in each week or day. The calendar bounds the size of this result, not the data volume."""
+    return dict(table.groupBy(period).count().collect())
+
+
 def calendar_values(table: DataFrame, column: str = "week_no") -> list[int]:
-    """The ascending distinct weeks or days of a table. The calendar bounds their number, not the data volume."""
-    return sorted(table.agg(F.collect_set(column)).first()[0])
+    """The ascending distinct weeks or days of a table."""
+    return sorted(rows_per_period(table, column))
 
 
 def size_and_weeks(table: DataFrame) -> tuple[int, list[int]]:
-    """The number of rows and the ``calendar_values`` of a table, from one job."""
-    n_rows, weeks = table.agg(F.count("*"), F.collect_set("week_no")).first()
-    return n_rows, sorted(weeks)
+    """The number of rows and the ``calendar_values`` of a table, from one scan."""
+    per_week = rows_per_period(table)
+    return sum(per_week.values()), sorted(per_week)
 
 
 def with_total_before(

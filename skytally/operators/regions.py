@@ -6,6 +6,9 @@ joins, so chains of any length are followed exactly, in few passes over a small
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +25,9 @@ def bright_cells(counts: DataFrame, times_mean: int = 2) -> DataFrame:
     """The cells that hold at least ``times_mean`` times the mean count."""
     counts = checkpointed(counts)
     n_cells, n_photons = counts.agg(F.count("*"), F.sum("n_photons")).first()
-    return counts.where(F.col("n_photons") >= -(-times_mean * n_photons // n_cells)) if n_cells else counts
+    if n_cells == 0:
+        return counts
+    return counts.where(F.col("n_photons") >= math.ceil(times_mean * Fraction(n_photons, n_cells)))
 
 
 def regions(counts: DataFrame, grid: Grid = WRAPPED_TENTH_DEGREE_GRID) -> DataFrame:

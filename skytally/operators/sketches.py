@@ -118,9 +118,10 @@ def equal_count_bins(
 ) -> DataFrame:
     """Bins of nearly equal population over the energies that ``span`` covers, with their exact counts."""
     energies = photons.where(is_on_sky() & span.covers()).select("energy_mev")
-    lowest, *cuts = energies.approxQuantile("energy_mev", [k / n_bins for k in range(n_bins)], rank_error) or [None]
-    if lowest is None:
+    starts = energies.approxQuantile("energy_mev", [k / n_bins for k in range(n_bins)], rank_error)
+    if not starts:
         return empty_table(photons.sparkSession, _BINS_SCHEMA)
+    cuts = starts[1:]
     edges = F.lit([0.0, *cuts, float(span.count * span.width)])
     counts = add_up(
         energies.selectExpr(f"{_place_among(cuts)} AS bin_no", "1L AS n_photons"),

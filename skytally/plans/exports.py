@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.grid import CELL, EXACT_POSITIONS
-from skytally.operators.counts import count_by_bin, wide_counts
+from skytally.functions.grid import CELL
+from skytally.operators.counts import wide_counts, wide_position_counts
 from skytally.operators.listings import wide_listing
 from skytally.operators.ordering import numbered_in_sky_order
-from skytally.operators.wide import widen
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.tables import write_csv
 from skytally.sources.wide_csv import export, export_weeks, read_export
@@ -35,10 +32,8 @@ def export_weekly_counts(photons: DataFrame, root: str, settings: Settings = DEF
 
 def export_weekly_position_counts(photons: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each week's counts per exact position, shown under the position's cell, so that cells repeat."""
-    counts = count_by_bin(photons, replace(settings, grid=EXACT_POSITIONS), BY_WEEK, keep_unbinned=True)
-    positions = counts.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"})
-    wide = widen(positions.withColumns(settings.grid.cell()), settings.bins, BY_WEEK, then=["dec_deg", "ra_deg"])
-    return read_export(photons.sparkSession, export_weeks(wide, root, settings), settings, by=BY_WEEK)
+    folder = export_weeks(wide_position_counts(photons, settings, BY_WEEK), root, settings)
+    return read_export(photons.sparkSession, folder, settings, by=BY_WEEK)
 
 
 def export_weekly_listing(photons: DataFrame, root: str, settings: Settings, page_size: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.deliveries import decode_chosen, earliest_per_name, with_status
 from skytally.operators.ordering import size_and_weeks
+from skytally.reporting import warn_of
 from skytally.sources.event_files import DECODED_SCHEMA, LOG_SCHEMA, Deliveries
 from skytally.sources.fits import OK
 from skytally.sources.photon_csv import write_photon_csv
@@ -34,6 +36,7 @@ class EventArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = Store(spark, folder)
+        self.id: str = self.store.notes.get("archive_id", uuid.uuid4().hex)
         self.csv_folder = f"{folder}/photon_csv"
 
     @property
@@ -48,9 +51,10 @@ class EventArchive:
         n_first, their_weeks = size_and_weeks(first)
         if n_first:
             decoded = decode_chosen(deliveries.contents_of(their_weeks), first, n_first)
-            with self.store.commit():
+            with self.store.commit(archive_id=self.id):
                 stored = self.store.append(DECODED, decoded.withColumn("batch_no", F.lit(self.store.version + 1)))
-                self.store.append(TAKEN, with_status(first, stored))
+                taken = self.store.append(TAKEN, with_status(first, stored))
+            warn_of(taken.where(F.col("status") != OK), "status", "skipped event files")
         self._publish_csv()
 
     def events(self, batches: Collection[Batch] | None = None) -> DataFrame:

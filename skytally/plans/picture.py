@@ -13,6 +13,7 @@ from skytally.operators.wide import LARGEST_EXACT_DOUBLE, exact_counts
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.tables import write_table
 from skytally.sources.wide_csv import read_float_counts
+from skytally.storage.folders import FileSystem
 
 
 def draw_export(
@@ -24,6 +25,7 @@ def draw_export(
     n_bins: int = PICTURE_BIN_COUNT,
     bands: Bands = SOFT_AND_HARD_BANDS,
     magnify: float | None = 1,
+    radius: int = 1,
     curved: bool = False,
     mark: MarkedCircle | None = None,
 ) -> DataFrame:
@@ -32,10 +34,12 @@ def draw_export(
     Only the position and the lowest ``n_bins`` columns of the headed CSV ``export`` are parsed. Counts are
     multiplied by ``magnify`` and cut off or, if that is None, scaled to each colour's brightest cell.
     """
+    if not FileSystem(spark, export).exists(export):
+        raise FileNotFoundError(f"no export to draw at {export}")
     pictured = replace(settings, bins=settings.bins.first(n_bins))
     exported = read_float_counts(spark, export, settings.bins, header=True)
     counts = exact_counts(exported, pictured, largest=LARGEST_EXACT_DOUBLE)
     cells = sum_bands(counts, bands, pictured.bins)
-    canvas = Canvas(settings.grid, curved=curved)
+    canvas = Canvas(settings.grid, radius=radius, curved=curved)
     pixels = paint_opaque(normalised(cells) if magnify is None else magnified(cells, magnify), canvas)
     return write_table(pixels if mark is None else outlined(pixels, mark, canvas), settings.folder(root))

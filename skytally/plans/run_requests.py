@@ -13,6 +13,7 @@ from skytally.functions.grid import CELL, MAX_PRECISION, round_exactly
 from skytally.functions.quality import is_usable
 from skytally.operators.joins import join_lookup
 from skytally.operators.ordering import size_and_weeks
+from skytally.reporting import warn_of
 from skytally.settings import SETTING_COLUMNS
 from skytally.sources.tables import SCHEMAS
 from skytally.storage.store import Store, Table
@@ -78,6 +79,7 @@ class RequestedTotals:
             history = self.store.read(REQUESTS).where(F.isnull("refusal")).join(named, named.columns, "left_semi")
             folders = {tuple(settings) for settings in named.collect()}
             self.store.replace(TOTALS, requested_counts(history, photons), folders)
+        warn_of(new.where(F.isnotnull("refusal")), "refusal", "refused requests")
 
     def totals(self) -> DataFrame:
         return self.store.read(TOTALS)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ from skytally.sources.wide_csv import export
 from skytally.storage.store import Store, Table
 
 
+class Receipt(NamedTuple):
+    """Which photons of a week are meant: those up to ``batch`` of an event archive or, without one, all."""
+
+    archive_id: str | None = None
+    batch: int = 0
+
+    def extends(self, held: Receipt | None) -> bool:
+        """Whether this brings photons that ``held`` lacks. Batches of different archives do not compare."""
+        return held is None or (self.archive_id == held.archive_id and self.batch > held.batch)
+
+
+def whole_weeks(weeks: Collection[int]) -> dict[int, Receipt]:
+    return dict.fromkeys(weeks, Receipt())
+
+
 class RunningTotals:
     """The totals for one combination of settings below ``root``. A missing folder means no counts yet.
 
@@ -32,9 +48,9 @@ class RunningTotals:
         self.table = Table("totals", schema, format="csv")
 
     @property
-    def weeks(self) -> dict[int, int]:
-        """The weeks in the totals, each with the last of its batches of photons that was added."""
-        return dict(self.store.notes.get("weeks", []))
+    def weeks(self) -> dict[int, Receipt]:
+        """The weeks in the totals, each with the receipt for the last of its photons that were added."""
+        return {week: Receipt(*receipt) for week, receipt in self.store.notes.get("weeks", [])}
 
     def read(self) -> DataFrame:
         """The current totals, with cells in grid steps."""
@@ -50,13 +66,13 @@ class RunningTotals:
 
     def add_new_weeks(self, photons: DataFrame) -> list[int]:
         """Add the weeks of ``photons`` that the totals do not hold yet, and return them."""
-        new = [week for week in calendar_values(photons) if week not in self.weeks]
+        new = sorted(set(calendar_values(photons)) - set(self.weeks))
         if new:
-            self.add(photons.where(F.col("week_no").isin(new)), dict.fromkeys(new, 1))
+            self.add(photons.where(F.col("week_no").isin(new)), whole_weeks(new))
         return new
 
-    def add(self, photons: DataFrame, weeks: Mapping[int, int]) -> None:
-        """Add photons, and record them as the given batch of each of the given weeks."""
+    def add(self, photons: DataFrame, weeks: Mapping[int, Receipt]) -> None:
+        """Add photons, and keep the receipts for the ``weeks`` that they belong to."""
         if self.store.version == 0:
             self.overwrite(photons, weeks)
             return
@@ -64,7 +80,7 @@ class RunningTotals:
         merged = add_counts(self.read(), as_wide_rows(counts, bins), bins=bins)
         self._replace({**self.weeks, **weeks}, in_sky_order(merged))
 
-    def overwrite(self, photons: DataFrame, weeks: Mapping[int, int]) -> None:
+    def overwrite(self, photons: DataFrame, weeks: Mapping[int, Receipt]) -> None:
         """Like ``add``, but nothing that the totals held before survives."""
         self._replace(weeks, wide_counts(photons, self.settings))
 
@@ -74,6 +90,6 @@ class RunningTotals:
         export(in_sky_order(self.read()), target, self.settings)
         return target
 
-    def _replace(self, weeks: Mapping[int, int], totals: DataFrame) -> None:
+    def _replace(self, weeks: Mapping[int, Receipt], totals: DataFrame) -> None:
         with self.store.commit(weeks=sorted(weeks.items())):
             self.store.replace(self.table, self.settings.grid.in_degrees(totals))

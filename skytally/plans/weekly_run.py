@@ -8,6 +8,8 @@ Below the output folder it keeps::
     weekly_counts/<settings>/week_no=<week>/revision=<n>/
     cumulative_counts/<settings>/version=<n>/
 
+With ``by_position``, the listings and counts go to ``position_listings`` and ``position_counts`` instead.
+
 A week gets a further revision of its exports when late files add to it; the highest one is complete. Every
 step skips what exists, so the run can be repeated, or restarted after a failure at any point.
 """
@@ -21,13 +23,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from skytally.functions.grid import TRUNCATED_DEGREE_GRID
-from skytally.operators.counts import average_energy, wide_counts
+from skytally.functions.grid import EXACT_POSITIONS, TRUNCATED_DEGREE_GRID, Grid
+from skytally.operators.counts import average_energy, wide_counts, wide_position_counts
 from skytally.operators.listings import DEFAULT_PAGE_SIZE, wide_listing
 from skytally.operators.ordering import in_sky_order
 from skytally.plans.exports import BY_WEEK
 from skytally.plans.ingest import Batch, EventArchive
-from skytally.plans.running_totals import RunningTotals
+from skytally.plans.running_totals import Receipt, RunningTotals
 from skytally.session import run_together
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import Deliveries
@@ -51,27 +53,32 @@ def run_weeks(
     overwrite: bool = False,
     listing: bool = True,
     average: bool = False,
+    by_position: bool = False,
     listing_page_size: int | None = DEFAULT_PAGE_SIZE,
 ) -> RunResult:
     """Process the given weeks, or all that were delivered.
 
-    ``overwrite`` replaces the running totals by these weeks instead of adding to them. At precision 0,
-    listings and averages use truncated cells, while counts use rounded ones. A list of more than
-    ``listing_page_size`` energies continues in further rows of its cell, so that no cell is too bright to export.
+    * ``overwrite`` replaces the running totals by these weeks instead of adding to them.
+    * ``listing`` and ``average`` switch those exports on. At precision 0 they use truncated cells, while counts
+      use rounded ones.
+    * ``by_position`` gives the weekly listings and counts a row per exact position instead of per cell.
+    * A list of more than ``listing_page_size`` energies continues in further rows of its cell, so that no cell
+      is too bright to export.
     """
     spark = deliveries.log.sparkSession
     archive = EventArchive(spark, f"{output_folder}/events")
     archive.take_in(deliveries, weeks)
     batches = sorted((week, batch) for week, batch in archive.batches if weeks is None or week in weeks)
 
-    listed = settings if settings.grid.precision else replace(settings, grid=TRUNCATED_DEGREE_GRID)
-    tables = {"weekly_counts": partial(_counts, settings=settings)}
-    if listing:
-        tables["energy_listings"] = partial(_listings, settings=listed, page_size=listing_page_size)
+    tables = {"position_counts": _position_counts} if by_position else {"weekly_counts": _counts}
+    if listing and by_position:
+        tables["position_listings"] = partial(_listings, grid=EXACT_POSITIONS, page_size=listing_page_size)
+    elif listing:
+        tables["energy_listings"] = partial(_listings, grid=_listing_grid(settings), page_size=listing_page_size)
     if average:
-        tables["average_energy"] = partial(_averages, settings=listed)
+        tables["average_energy"] = _averages
     exports = [
-        partial(_export_missing_weeks, archive, batches, settings.folder(f"{output_folder}/{name}"), table_of)
+        partial(_export_missing_weeks, archive, batches, f"{output_folder}/{name}", settings, table_of)
         for name, table_of in tables.items()
     ]
 
@@ -84,30 +91,47 @@ def _counts(photons: DataFrame, settings: Settings) -> DataFrame:
     return with_headings(wide_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
 
 
-def _listings(photons: DataFrame, settings: Settings, page_size: int | None) -> DataFrame:
-    return with_headings(wide_listing(photons, settings, BY_WEEK, page_size), settings, BY_WEEK)
+def _position_counts(photons: DataFrame, settings: Settings) -> DataFrame:
+    return with_headings(wide_position_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
+
+
+def _listing_grid(settings: Settings) -> Grid:
+    return settings.grid if settings.grid.precision else TRUNCATED_DEGREE_GRID
+
+
+def _listings(photons: DataFrame, settings: Settings, grid: Grid, page_size: int | None) -> DataFrame:
+    listed = replace(settings, grid=grid)
+    return with_headings(wide_listing(photons, listed, BY_WEEK, page_size), listed, BY_WEEK)
 
 
 def _averages(photons: DataFrame, settings: Settings) -> DataFrame:
-    return settings.grid.in_degrees(in_sky_order(average_energy(photons, settings.grid, BY_WEEK), BY_WEEK))
+    grid = _listing_grid(settings)
+    return grid.in_degrees(in_sky_order(average_energy(photons, grid, BY_WEEK), BY_WEEK))
 
 
 def _export_missing_weeks(
-    archive: EventArchive, batches: list[Batch], target: str, table_of: Callable[[DataFrame], DataFrame]
+    archive: EventArchive,
+    batches: list[Batch],
+    root: str,
+    settings: Settings,
+    table_of: Callable[[DataFrame, Settings], DataFrame],
 ) -> None:
     """Export, in one job, the weeks that have no revision for their last batch yet."""
-    files, last_batch = FileSystem(archive.store.spark, target), dict(batches)
+    target, last_batch = settings.folder(root), dict(batches)
+    files = FileSystem(archive.store.spark, target)
 
     def revision_folder(week: int) -> str:
         return f"{week_folder(week)}/revision={last_batch[week]}"
 
     if missing := [(week, batch) for week, batch in batches if not files.exists(f"{target}/{revision_folder(week)}")]:
-        write_weeks(table_of(archive.events(missing)), target, revision_folder)
+        write_weeks(table_of(archive.events(missing), settings), target, revision_folder)
 
 
 def _update_totals(totals: RunningTotals, archive: EventArchive, batches: list[Batch], overwrite: bool) -> None:
-    last_added = totals.weeks
+    held = {} if overwrite else totals.weeks
+    pending = [(week, batch) for week, batch in batches if Receipt(archive.id, batch).extends(held.get(week))]
+    receipts = {week: Receipt(archive.id, batch) for week, batch in pending}
     if overwrite:
-        totals.overwrite(archive.events(batches), dict(batches))
-    elif pending := [(week, batch) for week, batch in batches if batch > last_added.get(week, 0)]:
-        totals.add(archive.events(pending), dict(pending))
+        totals.overwrite(archive.events(pending), receipts)
+    elif pending:
+        totals.add(archive.events(pending), receipts)

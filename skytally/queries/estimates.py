@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.grid import TENTH_DEGREE_NAMES, WRAPPED_DEGREE_GRID
@@ -12,11 +10,10 @@ from skytally.models.catalogue import fit_catalogue
 from skytally.operators import sketches
 from skytally.operators.counts import count_by_cell
 from skytally.plans.coverage import CoverageSummaries
-from skytally.sources.tables import read_photons, read_table, write_table
+from skytally.reporting import report_figures
+from skytally.sources.tables import read_photons, read_table
 from skytally.storage.workspace import fresh_folder
 
-logger = logging.getLogger(__name__)
-
 
 def approx_energy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail energies of every one-degree cell.
@@ -86,7 +83,7 @@ def classify_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     variability of their photons, and labels them all.
     """
     classified = marker_kinds.classify(read_photons(spark, data_dir), read_table(spark, data_dir, "sky_markers"))
-    _report(marker_kinds.accuracy(classified), "marker-accuracy")
+    report_figures(marker_kinds.accuracy(classified), "marker-accuracy")
     return classified.drop("source_kind")
 
 
@@ -97,7 +94,7 @@ def diffuse_background_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model, to measure it by.
     """
     predictions = diffuse.predict_counts(count_by_cell(read_photons(spark, data_dir), WRAPPED_DEGREE_GRID))
-    _report(diffuse.held_out_error(predictions), "background-error")
+    report_figures(diffuse.held_out_error(predictions), "background-error")
     return predictions
 
 
@@ -109,8 +106,3 @@ def all_sky_source_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pointing, markers = read_table(spark, data_dir, "pointing_history"), read_table(spark, data_dir, "sky_markers")
     return fit_catalogue(read_photons(spark, data_dir), pointing, markers)
-
-
-def _report(figures: DataFrame, name: str) -> None:
-    folder = fresh_folder(figures.sparkSession, name)
-    logger.info("%s: %s", folder, write_table(figures, folder).first().asDict())

@@ -13,7 +13,7 @@ from skytally.operators.wide import exact_long_counts
 from skytally.plans.backfill import Backfill
 from skytally.plans.exports import export_weekly_counts
 from skytally.plans.run_requests import RequestedTotals
-from skytally.plans.running_totals import RunningTotals
+from skytally.plans.running_totals import RunningTotals, whole_weeks
 from skytally.plans.weekly_run import run_weeks
 from skytally.sources.event_files import read_deliveries
 from skytally.sources.photon_csv import photons_in, read_lines, restore_lines
@@ -56,7 +56,7 @@ def overwrite_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     photons = read_photons(spark, data_dir)
     newest = calendar_values(photons)[-1:]
     photons = photons.where(F.col("week_no").isin(newest))
-    totals.overwrite(photons, dict.fromkeys(newest, 1))
+    totals.overwrite(photons, whole_weeks(newest))
     export_weekly_counts(photons, f"{folder}/weekly_counts")
     totals.export(f"{folder}/cumulative_counts")
     return totals.read()
@@ -72,7 +72,7 @@ def first_totals_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "photon_lines")
     restore_lines(lines, f"{folder}/photon_csv")
     totals = RunningTotals(spark, f"{folder}/totals")
-    totals.add(photons_in(read_lines(spark, f"{folder}/photon_csv")), dict.fromkeys(calendar_values(lines), 1))
+    totals.add(photons_in(read_lines(spark, f"{folder}/photon_csv")), whole_weeks(calendar_values(lines)))
     totals.export(f"{folder}/cumulative_counts")
     return totals.read()
 

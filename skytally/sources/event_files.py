@@ -21,6 +21,9 @@ WEEK_IN_FILE_NAME = r"_w(-?[0-9]{1,10})[_.]"
 # A file larger than this is not read whole but in pieces of this size, each by its own task.
 DEFAULT_PIECE_BYTES = 256 * 2**20
 
+# Spark packs small files into tasks by size, so each task would leave a tiny file in every week that it writes.
+SMALL_FILE_BYTES = 4 * 2**20
+
 
 class Deliveries(NamedTuple):
     """What was delivered. Keeping the bytes apart lets jobs choose among deliveries without moving them."""
@@ -84,13 +87,21 @@ def _list_files(spark: SparkSession, folder: str, pattern: str, delivery_id: Col
 
 
 def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:
-    is_large = F.col("_metadata.file_size") > piece_bytes
-    whole = files.where(~is_large).select("delivery_id", "week_no", F.col("content").alias("file_bytes"))
+    """Small files gathered by week, large ones cut into pieces, and all others left in the task that reads them."""
+    size = F.col("_metadata.file_size")
+    whole = files.where(size <= piece_bytes).withColumn("file_bytes", F.col("content"))
+    small, medium = (
+        whole.where(condition).select("delivery_id", "week_no", "file_bytes")
+        for condition in (size < SMALL_FILE_BYTES, size >= SMALL_FILE_BYTES)
+    )
+    contents = small.hint("rebalance", "week_no").unionByName(medium)
+
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes).cast("long")))
     piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")
-    pieces = files.where(is_large).withColumn("first_byte", starts).select("delivery_id", "week_no", piece)
-    n_pieces = pieces.count()
-    return whole.unionByName(pieces.repartition(n_pieces, "piece"), allowMissingColumns=True) if n_pieces else whole
+    pieces = files.where(size > piece_bytes).withColumn("first_byte", starts).select("delivery_id", "week_no", piece)
+    if n_pieces := pieces.count():
+        return contents.unionByName(pieces.repartition(n_pieces, "piece"), allowMissingColumns=True)
+    return contents
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

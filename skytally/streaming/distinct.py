@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.mission_time import WEEK, period_number
 from skytally.functions.quality import is_usable_and_timed
 from skytally.operators.joins import fits_broadcast
+from skytally.operators.ordering import rows_per_period
 from skytally.sources.tables import MEASURES, MEASURES_SCHEMA
 from skytally.storage.store import Table
 from skytally.streaming.job import StreamJob
@@ -27,7 +28,7 @@ class DistinctPhotonStream(StreamJob):
         # Adding zero turns -0.0 into 0.0.
         photons = batch.where(is_usable_and_timed()).select([(F.col(name) + 0.0).alias(name) for name in MEASURES])
         week = period_number(WEEK).alias("detection_week")
-        per_week = dict(photons.groupBy(week).count().collect())
+        per_week = rows_per_period(photons, week)
         revisited = sorted(self.store.partitions(self.PHOTONS).intersection(per_week))
         stored = self.store.read(self.PHOTONS, revisited)
         if revisited and fits_broadcast(self.store.spark, sum(map(per_week.get, revisited))):

@@ -9,6 +9,7 @@ from skytally.functions.energy import DEFAULT_BINS, EnergyBins
 from skytally.functions.quality import is_on_sky
 from skytally.operators.counts import add_up
 from skytally.operators.deliveries import earliest_per_name, takeovers
+from skytally.reporting import warn_of
 from skytally.sources.event_files import LOG_SCHEMA, Deliveries, decode
 from skytally.sources.fits import OK
 from skytally.sources.tables import SCHEMAS
@@ -36,6 +37,7 @@ class SpectrumStream(StreamJob):
         deliveries = Deliveries.from_table(batch)
         known = self.store.read(self.FILES)
         arrived = self.store.append(self.FILES, deliveries.log.join(self._spectra(deliveries.contents), "delivery_id"))
+        warn_of(arrived.where(F.col("status") != OK), "status", "skipped event files")
         changes = takeovers(known, arrived, earliest_per_name).select("week_no", "sign", F.inline("spectrum"))
         differences = changes.selectExpr("week_no", "bin_no", "sign * n_photons AS n_photons", "sign AS n_files")
         updated = add_up(differences, self.result(), keys=["week_no", "bin_no"])

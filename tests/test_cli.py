@@ -5,10 +5,10 @@ import os
 from skytally.cli import main
 from skytally.queries import totals_sql
 from tests import fits_files
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, csv_rows, run_sql, tuples
 
 
-def test_loaded_csv_can_be_validated_and_backfilled(spark, tmp_path, capsys):
+def test_loaded_csv_can_be_validated_and_counted(spark, tmp_path, capsys):
     file = tmp_path / "csv" / "week_no=865" / "photons.csv"
     file.parent.mkdir(parents=True)
     file.write_text("TIME,RA,DEC,ENERGY\n1,10.5,5,100\n2,10.5,5,5 MeV\n3,11.5,5,15000\n")
@@ -22,6 +22,12 @@ def test_loaded_csv_can_be_validated_and_backfilled(spark, tmp_path, capsys):
     main(["backfill", *photons, "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/totals"])
     assert sorted(tuples(spark.read.parquet(f"{tmp_path}/totals"))) == [(10, 5, 0, 1, 1, 865), (12, 5, 1, 1, 1, 865)]
 
+    folders = ["--totals", f"{tmp_path}/running", "--output", f"{tmp_path}/exports"]
+    main(["add-photons", *photons, *folders, "--max-energy", "20000"])
+    export = capsys.readouterr().out.splitlines()[-1]
+    rows = csv_rows(export, ("RA", "DEC", "0.0-10.0 GeV", "10.0-20.0 GeV"))
+    assert rows == [["10", "5", "1", "0"], ["12", "5", "0", "1"]]
+
 
 def test_a_file_downloaded_again_replaces_its_counts(spark, tmp_path):
     file = tmp_path / "landing" / "photons_w865_v1.fits"

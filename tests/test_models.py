@@ -81,13 +81,15 @@ def test_a_single_label_or_none_is_all_that_can_be_predicted(spark, awkward_dir,
     assert set(tuples(classified.select("predicted_kind"))) == {(label,)}
 
 
-def test_the_background_model_predicts_cells_that_it_has_not_seen(spark, large_dir):
-    cells = estimates.diffuse_background_model(spark, large_dir).toArrow().to_pandas()
+@pytest.mark.parametrize("tables, most_unexplained", [("mission_dir", 0.85), ("large_dir", 0.6)])
+def test_the_background_model_predicts_cells_that_it_has_not_seen(spark, request, tables, most_unexplained):
+    folder = request.getfixturevalue(tables)
+    cells = estimates.diffuse_background_model(spark, folder).toArrow().to_pandas()
     held_out = cells[cells.held_out]
-    assert len(cells) == 360 * 181 and cells.n_photons.sum() == len(usable_photons(large_dir))
+    assert len(cells) == 360 * 181 and cells.n_photons.sum() == len(usable_photons(folder))
     assert (cells.held_out == ((cells.cell_ra + 2 * cells.cell_dec) % 5 == 0)).all() and (cells.predicted >= 0).all()
     actual = np.log1p(held_out.n_photons)
-    assert np.mean((np.log1p(held_out.predicted) - actual) ** 2) <= 0.6 * np.var(actual)
+    assert np.mean((np.log1p(held_out.predicted) - actual) ** 2) <= most_unexplained * np.var(actual)
 
 
 def test_held_out_counts_do_not_reach_the_background_model(spark, awkward_dir):

@@ -102,6 +102,28 @@ def test_a_list_too_long_for_one_row_continues_in_the_next(spark, landing):
     assert weekly(landing, "energy_listings", 865) == ["20,-3,,,2500.0", "30,0,,,", "10,5,100.0,,", "10,5,215.25,,"]
 
 
+def test_exports_by_position_keep_a_row_for_each(spark, landing):
+    (landing / "more_w866_v1.fits").write_bytes(fits_files.event_file([(6.0, 9.75, 5.0, 100.0)] * 2))
+    assert tuples(run(spark, landing, [866], by_position=True).totals) == [(10, 5, 2, 1, 0)]
+    assert weekly(landing, "position_listings", 866) == ["9.75,5.0,100.0;100.0,,", "10.25,5.0,,1500.0,"]
+    assert weekly(landing, "position_counts", 866) == ["10,5,2,0,0", "10,5,0,1,0"]
+
+
+def test_a_week_is_not_added_again_through_another_output_folder(spark, landing, tmp_path):
+    deliveries = Deliveries.from_folder(spark, str(landing))
+    run_weeks(deliveries, f"{tmp_path}/elsewhere", f"{tmp_path}/totals", [866], SETTINGS, listing=False)
+    run(spark, landing, [865], listing=False)
+    assert (10, 5, 1, 1, 0) in tuples(run(spark, landing, listing=False).totals)
+
+
+def test_mistyped_inputs_are_not_taken_for_an_empty_sky(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["adopt-totals", "--csv", f"{tmp_path}/mistyped.csv", "--totals", f"{tmp_path}/totals"])
+    with pytest.raises(FileNotFoundError):
+        main(["picture", "--export", f"{tmp_path}/mistyped", "--output", f"{tmp_path}/picture"])
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_ready_made_analysis_runs_from_the_command_line(spark, awkward_dir, tmp_path):
     main(["query", "band_maxima", "--tables", awkward_dir, "--output", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
