@@ -17,10 +17,11 @@ from skytally.functions.energy import EnergyBins
 from skytally.functions.grid import CELL, SKY_ORDER
 from skytally.functions.quality import is_on_sky
 from skytally.functions.text import parse_decimal, parsed_once, plain_decimals
+from skytally.operators.joins import join_lookup
 from skytally.operators.ordering import with_total_before
 from skytally.operators.wide import lengthen
 from skytally.settings import Settings
-from skytally.storage.workspace import written
+from skytally.storage.workspace import checkpointed, written
 
 SEPARATOR = ";"
 SLICES_PER_OCTAVE = 16
@@ -59,7 +60,7 @@ def energy_pages(
 ) -> DataFrame:
     """Each key's ascending ``energies`` in rows of ``page_size``, numbered ``page_no`` from 0."""
     tallies = written(energies.groupBy(*keys, "energy_mev").agg(F.count("*").alias("n_copies")))
-    placed = with_total_before(tallies, F.col("n_copies"), _slice_number(), ["energy_mev"], keys)
+    placed = _with_place_in_list(tallies, page_size, keys)
     first, end = F.col("total_before"), F.col("total_before") + F.col("n_copies")
     pages_touched = F.sequence(F.floor(first / page_size), F.floor((end - 1) / page_size))
     page_start = F.col("page_no") * page_size
@@ -92,6 +93,20 @@ def wide_listing(
     return _as_wide_text(pages.withColumn("slice_no", F.lit(0)), settings.bins, by, then=["page_no"])
 
 
+def _with_place_in_list(tallies: DataFrame, page_size: int, keys: Sequence[str]) -> DataFrame:
+    """Add ``total_before``, the number of smaller energies in the list. It stays 0 in lists that fit one page."""
+    # Should two lists share a hash, both are merely taken for longer than they are.
+    hashed = tallies.withColumn("list_hash", F.xxhash64(*keys))
+    lengths = hashed.groupBy("list_hash").agg(F.ceil(F.sum("n_copies") / page_size).alias("n_pages"))
+    long_lists = checkpointed(lengths.where(F.col("n_pages") > 1))
+    sized = join_lookup(hashed, long_lists, "list_hash", long_lists.count(), "left")
+    is_long = F.isnotnull("n_pages")
+    # The longer a list, the finer its slices, so that a task still sorts only about a page of it.
+    fine_slice = _slice_number(per_octave=F.col("n_pages"))
+    in_long_lists = with_total_before(sized.where(is_long), F.col("n_copies"), fine_slice, ["energy_mev"], keys)
+    return in_long_lists.unionByName(sized.where(~is_long).withColumn("total_before", F.lit(0)))
+
+
 def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
     """Put each cell's slices end to end as one line of fields, which takes a step per slice and not per bin."""
     order = [*by, *SKY_ORDER, *then]
@@ -109,9 +124,9 @@ def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then:
     return fields.selectExpr(*by, *CELL, *(f"get(fields, {k}) AS {name}" for k, name in enumerate(bins.columns)))
 
 
-def _slice_number() -> Column:
+def _slice_number(per_octave: Column | int = SLICES_PER_OCTAVE) -> Column:
     """Slices of equal width in log energy, which a power-law spectrum fills far more evenly than linear ones."""
-    return F.floor(F.log2(F.greatest("energy_mev", F.lit(1.0))) * SLICES_PER_OCTAVE)
+    return F.floor(F.log2(F.greatest("energy_mev", F.lit(1.0))) * per_octave)
 
 
 def _ascending_energies() -> Column:

@@ -19,7 +19,7 @@ DECODED_SCHEMA = f"delivery_id bigint, week_no int, status string, row_no bigint
 WEEK_IN_FILE_NAME = r"_w(-?[0-9]{1,10})[_.]"
 
 # A file larger than this is not read whole but in pieces of this size, each by its own task.
-DEFAULT_PIECE_BYTES = 256 * 2**20
+DEFAULT_PIECE_BYTES = 128 * 2**20
 
 # Spark packs small files into tasks by size, so each task would leave a tiny file in every week that it writes.
 SMALL_FILE_BYTES = 4 * 2**20
@@ -100,7 +100,7 @@ def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:
     piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")
     pieces = files.where(size > piece_bytes).withColumn("first_byte", starts).select("delivery_id", "week_no", piece)
     if n_pieces := pieces.count():
-        return contents.unionByName(pieces.repartition(n_pieces, "piece"), allowMissingColumns=True)
+        return contents.unionByName(pieces.repartitionByRange(n_pieces, "piece"), allowMissingColumns=True)
     return contents
 
 
