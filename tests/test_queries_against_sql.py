@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +10,7 @@ from skytally import queries
 from tests.helpers import assert_same_rows, run_sql
 
 QUERIES = queries.by_name()
+ROWS_OF_AN_EMPTY_SKY = {"sampled_quick_look": 36 * 18, "diffuse_background_model": 360 * 181}
 
 
 def sql_of(name):
@@ -20,29 +22,59 @@ def columns_of(table):
     return [(field.name, str(getattr(field.type, "value_type", field.type))) for field in table.schema]
 
 
-def check(spark, folder, name):
-    actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(folder, sql_of(name))
+def assert_matches_sql(actual, folder, name):
+    expected = run_sql(folder, sql_of(name))
     assert columns_of(actual) == columns_of(expected)
     assert_same_rows(actual, expected)
-    return actual.num_rows
 
 
+@pytest.fixture(scope="module")
+def folders(mission_dir, awkward_dir, empty_dir):
+    return {"mission": mission_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(spark, folders, request):
+    """The future result of each selected (query, tables). One small query leaves most cores idle, so several run."""
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["mission", "awkward"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert check(spark, data_dir, name) > 0
+def test_query_matches_its_sql(runs, folders, name, tables):
+    actual = runs[name, tables].result()
+    assert_matches_sql(actual, folders[tables], name)
+    assert actual.num_rows > 0
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
+def test_query_runs_on_empty_tables(runs, folders, name, tables):
+    actual = runs[name, tables].result()
     if sql_of(name):
-        check(spark, empty_dir, name)
+        assert_matches_sql(actual, folders[tables], name)
     else:
-        whole_sky_rows = {"sampled_quick_look": 36 * 18, "diffuse_background_model": 360 * 181}
-        assert QUERIES[name](spark, empty_dir).toArrow().num_rows == whole_sky_rows.get(name, 0)
+        assert actual.num_rows == ROWS_OF_AN_EMPTY_SKY.get(name, 0)
 
 
 @pytest.mark.parametrize(
-    "name", ["marker_light_curves", "marker_spectra", "good_time_rates", "replay_run_requests", "adaptive_sky_grid"]
+    "name",
+    [
+        "marker_light_curves",
+        "marker_spectra",
+        "good_time_rates",
+        "replay_run_requests",
+        "adaptive_sky_grid",
+        "paged_energies_by_bin",
+        "equalised_cell_colours",
+    ],
 )
 def test_query_matches_its_sql_when_nothing_can_be_broadcast(spark, awkward_dir, no_broadcasts, name):
-    check(spark, awkward_dir, name)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir).toArrow(), awkward_dir, name)
