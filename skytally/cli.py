@@ -159,6 +159,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's own arguments, name."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command is follow and args.table == "alerts" and not args.markers:

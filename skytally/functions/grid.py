@@ -136,6 +136,7 @@ class Grid:
         ]
 
     def all_cells(self, spark: SparkSession) -> DataFrame:
+        """Every cell of the grid, with or without photons."""
         return spark.range(self.n_cells).select(self.cell_of_id("id"))
 
 

@@ -17,6 +17,7 @@ def is_finite(value: Column) -> Column:
 
 
 def is_on_sky(ra: str = "ra_deg", dec: str = "dec_deg") -> Column:
+    """A right ascension from 0 to 360 and a declination from -90 to 90, ends included."""
     return F.col(ra).between(ZERO, 360.0) & F.col(dec).between(-90.0, 90.0)
 
 

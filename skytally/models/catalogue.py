@@ -29,6 +29,7 @@ def fit_catalogue(
     * ``source_id``, ``ra_deg``, ``dec_deg``, and the ``position_error_deg`` along either axis
     * ``width_deg``: the Gaussian width of its photons, the detector's blur included
     * ``n_photons``: its fitted brightness, and ``significance``: that brightness over its standard error
+    * ``range_photons``: its brightness below 0.3 GeV, up to 1 GeV, up to 10 GeV, and above
     * ``spectral_index`` of the power law that fits its share of the photons
     * ``rate_hz``: its photons in good time per second of exposure
     * ``background_per_sq_deg`` under it, and the ``marker_id`` of the nearest circle that holds it, if any
@@ -49,6 +50,7 @@ def fit_catalogue(
         "width_deg",
         "n_photons",
         "significance",
+        "range_photons",
         DEFAULT_POWER_LAW.best_index(F.try_divide("log_energy", "n_fitted")).alias("spectral_index"),
         per_exposure("n_good").alias("rate_hz"),
         (F.col("background") * math.radians(1) ** 2).alias("background_per_sq_deg"),

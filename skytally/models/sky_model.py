@@ -79,8 +79,8 @@ def to_pixels(photons: DataFrame) -> DataFrame:
 def fit(pixels: DataFrame, seeds: DataFrame, max_iterations: int) -> DataFrame:
     """Fit a source at each seed (``source_id``, ``ra_deg``, ``dec_deg``), and return one row per source.
 
-    A row holds the source's share of the ``PIXEL_SUMS``, its ``width_deg``, the Fisher ``information`` on its
-    log brightness, and the ``background`` under it in photons per steradian.
+    A row holds the source's share of the ``PIXEL_SUMS``, its ``range_photons`` and ``width_deg``, the Fisher
+    ``information`` on its log brightness, and the ``background`` under it in photons per steradian.
     """
     pairs = _pairs(pixels, seeds).persist()
     try:
@@ -205,7 +205,10 @@ def _per_source(model: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in (*PIXEL_SUMS, "information")]
     under_the_peak = F.max_by("background", "n_photons").alias("background")
     components = model.groupBy("source_id", "range_no").agg(*sums, under_the_peak)
-    sources = components.groupBy("source_id").agg(*sums, F.sum("background").alias("background"))
+    per_range = F.array([F.expr(f"sum(if(range_no = {k}, n_photons, 0))") for k in range(N_RANGES)])
+    sources = components.groupBy("source_id").agg(
+        *sums, per_range.alias("range_photons"), F.sum("background").alias("background")
+    )
     width = F.degrees(F.sqrt(_variance(_scatter(), F.col("n_photons"))))
     return sources.withColumns(Vector.named("sum").normalised().columns("centre")).withColumn("width_deg", width)
 

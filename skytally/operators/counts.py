@@ -53,7 +53,7 @@ def count_by_bin(
 
 def wide_counts(photons: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: Sequence[str] = ()) -> DataFrame:
     """Wide counts in sky order. A cell whose photons all lie outside the bins appears with zeros."""
-    return widen(count_by_bin(photons, settings, by, keep_unbinned=True), settings.bins, by)
+    return widen(count_by_bin(photons, settings, by, keep_unbinned=True), settings, by)
 
 
 def wide_position_counts(
@@ -62,7 +62,7 @@ def wide_position_counts(
     """Like ``wide_counts`` with one row per exact position (``ra_deg``, ``dec_deg``), so that cells repeat."""
     counts = count_by_bin(photons, Settings(EXACT_POSITIONS, settings.bins), by, keep_unbinned=True)
     positions = counts.withColumnsRenamed({"cell_ra": "ra_deg", "cell_dec": "dec_deg"})
-    return widen(positions.withColumns(settings.grid.cell()), settings.bins, by, then=["dec_deg", "ra_deg"])
+    return widen(positions.withColumns(settings.grid.cell()), settings, by, then=["dec_deg", "ra_deg"])
 
 
 def add_up(*tables: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,10 +19,12 @@ ARRIVAL_ORDER = ("received_at", "delivery_id")
 
 
 def earliest_per_name(deliveries: DataFrame) -> DataFrame:
+    """Of each ``file_name``, the delivery received first; the smallest id if several were."""
     return _one_per_name(deliveries, F.min)
 
 
 def latest_per_name(deliveries: DataFrame) -> DataFrame:
+    """Of each ``file_name``, the delivery received last; the greatest id if several were."""
     return _one_per_name(deliveries, F.max)
 
 

@@ -8,13 +8,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.grid import SKY_ORDER, Grid
+from skytally.functions.grid import CELL, DEGREE_GRID, SKY_ORDER, CellRule, Grid
 from skytally.storage.workspace import checkpointed
 
+# Up to this precision, even a full band of declination is little work for one task, however the photons lie.
+FINEST_BANDED_PRECISION = 1
+MIN_CELLS_PER_BAND = 8000
 
-def in_sky_order(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def in_sky_order(cells: DataFrame, grid: Grid = DEGREE_GRID, by: Sequence[str] = ()) -> DataFrame:
     """Ascending by ``by``, then declination, then right ascension."""
-    return cells.orderBy(*by, *SKY_ORDER)
+    order = [*by, *SKY_ORDER]
+    return _partitioned_in_order(cells, grid, order).sortWithinPartitions(order).drop("dec_band")
+
+
+def aggregated_in_sky_order(
+    rows: DataFrame, aggregates: Sequence[Column], grid: Grid, by: Sequence[str] = (), then: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``by``, cell and ``then``, in that order.
+
+    A single shuffle serves both the grouping and the order. Nothing is combined before it, so ``rows`` must
+    already be reduced to a few per group.
+    """
+    order = [*by, *SKY_ORDER, *then]
+    groups = _partitioned_in_order(rows, grid, order).groupBy("dec_band", *by, *CELL, *then)
+    return groups.agg(*aggregates).sortWithinPartitions(order).drop("dec_band")
+
+
+def _partitioned_in_order(rows: DataFrame, grid: Grid, order: Sequence[str]) -> DataFrame:
+    """Partitions that ascend along ``order``, with a column ``dec_band`` that groupings must include.
+
+    Spark finds range bounds by sampling, which computes the rows twice. One coarse map needs no sample:
+    equal bands of declination bound every task's share.
+    """
+    is_coarse = grid.precision <= FINEST_BANDED_PRECISION and grid.rule is not CellRule.EXACT
+    if not is_coarse or tuple(order) != SKY_ORDER:
+        return rows.withColumn("dec_band", F.lit(0)).repartitionByRange(*order)
+    n_bands = min(grid.n_cells // MIN_CELLS_PER_BAND, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    band = F.expr(f"int((cell_dec + {grid.pole}) * {n_bands} div {2 * grid.pole + 1})")
+    return rows.withColumn("dec_band", band).repartitionById(n_bands, "dec_band")
 
 
 def rows_per_period(table: DataFrame, period: Column | str = "week_no") -> dict[int, int]:

@@ -58,6 +58,7 @@ class MarkedCircle:
     radius: float = 9
 
     def holds_cell(self, grid: Grid = DEGREE_GRID) -> Column:
+        """Whether a cell lies in the circle or on its rim."""
         across, up = F.col("cell_ra") - float(self.ra * grid.scale), F.col("cell_dec") - float(self.dec * grid.scale)
         return across * across + up * up <= (self.radius * grid.scale) ** 2
 

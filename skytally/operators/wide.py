@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.energy import DEFAULT_BINS, EnergyBins
-from skytally.functions.grid import CELL, SKY_ORDER
+from skytally.functions.grid import CELL
 from skytally.functions.quality import is_on_sky
+from skytally.operators.ordering import aggregated_in_sky_order
 from skytally.settings import DEFAULT_SETTINGS, Settings
 
 LARGEST_CREDIBLE_COUNT = 1e12
-LARGEST_EXACT_DOUBLE = 2.0**53
 
 
 def bin_maps(long: DataFrame, value: str, keys: Sequence[str] = CELL) -> DataFrame:
@@ -41,12 +41,12 @@ def merge_bin_maps(left: DataFrame, right: DataFrame, combine: Callable[[Column,
     return pairs.select(*CELL, F.coalesce(both, "left", "right").alias("by_bin"))
 
 
-def widen(counts: DataFrame, bins: EnergyBins, by: Sequence[str] = (), then: Sequence[str] = ()) -> DataFrame:
+def widen(
+    counts: DataFrame, settings: Settings = DEFAULT_SETTINGS, by: Sequence[str] = (), then: Sequence[str] = ()
+) -> DataFrame:
     """Long counts as a wide table with zeros in empty bins, ordered by ``by``, the sky and ``then``."""
-    order = [*by, *SKY_ORDER, *then]
-    columns = [F.expr(f"sum({_in_bin(k)}) AS {name}") for k, name in enumerate(bins.columns)]
-    # One range shuffle serves both the grouping and the order.
-    return counts.repartitionByRange(*order).groupBy(*by, *CELL, *then).agg(*columns).sortWithinPartitions(order)
+    columns = [F.expr(f"sum({_in_bin(k)}) AS {name}") for k, name in enumerate(settings.bins.columns)]
+    return aggregated_in_sky_order(counts, columns, settings.grid, by, then)
 
 
 def as_wide_rows(counts: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
@@ -54,10 +54,10 @@ def as_wide_rows(counts: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFram
     return counts.selectExpr(*CELL, *(f"{_in_bin(k)} AS {name}" for k, name in enumerate(bins.columns)))
 
 
-def add_counts(*tables: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
-    """Add wide count tables bin by bin, into one row for each cell of any of them."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in bins.columns]
-    return reduce(DataFrame.unionByName, tables).groupBy(*CELL).agg(*sums)
+def add_counts(*tables: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add wide count tables bin by bin, into one row for each cell of any of them, in sky order."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in settings.bins.columns]
+    return aggregated_in_sky_order(reduce(DataFrame.unionByName, tables), sums, settings.grid)
 
 
 def exact_counts(

@@ -28,4 +28,5 @@ class CoverageSummaries:
             self.store.append(SKETCHES, coverage_sketches(photons.where(~F.col("week_no").isin(known)), self.grid))
 
     def estimates(self) -> DataFrame:
+        """Each week's coverage and that so far. No photon is read."""
         return estimated_coverage(self.store.read(SKETCHES))

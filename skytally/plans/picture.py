@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.energy import PICTURE_BIN_COUNT, SOFT_AND_HARD_BANDS, Bands
 from skytally.operators.colours import magnified, normalised, sum_bands
 from skytally.operators.raster import Canvas, MarkedCircle, outlined, paint_opaque
-from skytally.operators.wide import LARGEST_EXACT_DOUBLE, exact_counts
+from skytally.operators.wide import exact_counts
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.tables import write_table
 from skytally.sources.wide_csv import read_float_counts
 from skytally.storage.folders import FileSystem
 
+# Totals may be far larger than any single stored count. The bins of a band still add up within a bigint.
+LARGEST_TOTAL = 1e18
+
 
 def draw_export(
     spark: SparkSession,
@@ -38,7 +41,7 @@ def draw_export(
         raise FileNotFoundError(f"no export to draw at {export}")
     pictured = replace(settings, bins=settings.bins.first(n_bins))
     exported = read_float_counts(spark, export, settings.bins, header=True)
-    counts = exact_counts(exported, pictured, largest=LARGEST_EXACT_DOUBLE)
+    counts = exact_counts(exported, pictured, largest=LARGEST_TOTAL)
     cells = sum_bands(counts, bands, pictured.bins)
     canvas = Canvas(settings.grid, radius=radius, curved=curved)
     pixels = paint_opaque(normalised(cells) if magnify is None else magnified(cells, magnify), canvas)

@@ -36,6 +36,7 @@ class CurrentCounts:
         self.store = Store(spark, settings.folder(root))
 
     def read(self) -> DataFrame:
+        """The current counts per week, cell and bin."""
         return self.store.read(COUNTS)
 
     def apply(self, deliveries: Deliveries) -> list[int]:

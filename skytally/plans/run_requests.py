@@ -82,7 +82,9 @@ class RequestedTotals:
         warn_of(new.where(F.isnotnull("refusal")), "refusal", "refused requests")
 
     def totals(self) -> DataFrame:
+        """The long counts of all settings, with cells in degrees."""
         return self.store.read(TOTALS)
 
     def refused(self) -> DataFrame:
+        """The requests that were not run, each with its ``refusal``."""
         return self.store.read(REQUESTS).where(F.isnotnull("refusal"))

@@ -30,6 +30,7 @@ class Receipt(NamedTuple):
 
 
 def whole_weeks(weeks: Collection[int]) -> dict[int, Receipt]:
+    """Receipts for all photons of the weeks."""
     return dict.fromkeys(weeks, Receipt())
 
 
@@ -62,7 +63,7 @@ class RunningTotals:
     def adopt(self, float_counts: DataFrame) -> None:
         """Start from totals that another tool left behind. A store that has been started ignores them."""
         if self.store.version == 0:
-            self._replace({}, in_sky_order(exact_counts(float_counts, self.settings)))
+            self._replace({}, in_sky_order(exact_counts(float_counts, self.settings), self.settings.grid))
 
     def add_new_weeks(self, photons: DataFrame) -> list[int]:
         """Add the weeks of ``photons`` that the totals do not hold yet, and return them."""
@@ -76,9 +77,8 @@ class RunningTotals:
         if self.store.version == 0:
             self.overwrite(photons, weeks)
             return
-        counts, bins = count_by_bin(photons, self.settings, keep_unbinned=True), self.settings.bins
-        merged = add_counts(self.read(), as_wide_rows(counts, bins), bins=bins)
-        self._replace({**self.weeks, **weeks}, in_sky_order(merged))
+        new = as_wide_rows(count_by_bin(photons, self.settings, keep_unbinned=True), self.settings.bins)
+        self._replace({**self.weeks, **weeks}, add_counts(self.read(), new, settings=self.settings))
 
     def overwrite(self, photons: DataFrame, weeks: Mapping[int, Receipt]) -> None:
         """Like ``add``, but nothing that the totals held before survives."""
@@ -87,7 +87,7 @@ class RunningTotals:
     def export(self, root: str) -> str:
         """Publish the current version as headed CSV below ``root``, and return its folder."""
         target = f"{self.settings.folder(root)}/version={self.store.version}"
-        export(in_sky_order(self.read()), target, self.settings)
+        export(in_sky_order(self.read(), self.settings.grid), target, self.settings)
         return target
 
     def _replace(self, weeks: Mapping[int, Receipt], totals: DataFrame) -> None:

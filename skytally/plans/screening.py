@@ -19,6 +19,8 @@ LINE_KEY = ("file_id", "line_no", "week_no")
 
 
 class Screened(NamedTuple):
+    """Both outcomes, as stored."""
+
     accepted: DataFrame
     rejected: DataFrame
 

@@ -38,6 +38,8 @@ from skytally.storage.folders import FileSystem, week_folder
 
 
 class RunResult(NamedTuple):
+    """The totals after a run, the deliveries that have given no events, and the folder of the totals' export."""
+
     totals: DataFrame
     skipped_files: DataFrame
     cumulative_export: str
@@ -106,7 +108,7 @@ def _listings(photons: DataFrame, settings: Settings, grid: Grid, page_size: int
 
 def _averages(photons: DataFrame, settings: Settings) -> DataFrame:
     grid = _listing_grid(settings)
-    return grid.in_degrees(in_sky_order(average_energy(photons, grid, BY_WEEK), BY_WEEK))
+    return grid.in_degrees(in_sky_order(average_energy(photons, grid, BY_WEEK), grid, BY_WEEK))
 
 
 def _export_missing_weeks(

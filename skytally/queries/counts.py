@@ -42,7 +42,7 @@ def weekly_average_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     It is a first look at where the sky is hard or soft. Energies outside the bins count as well.
     """
     averages = counts.average_energy(read_photons(spark, data_dir), TRUNCATED_DEGREE_GRID, by=["week_no"])
-    return in_sky_order(averages, by=["week_no"])
+    return in_sky_order(averages, TRUNCATED_DEGREE_GRID, by=["week_no"])
 
 
 def average_energy_fine_grid(spark: SparkSession, data_dir: str) -> DataFrame:

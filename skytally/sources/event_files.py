@@ -37,6 +37,7 @@ class Deliveries(NamedTuple):
 
     @classmethod
     def from_table(cls, event_files: DataFrame) -> Deliveries:
+        """Deliveries archived as rows that hold their bytes."""
         return cls(event_files.select(*LOG_COLUMNS), event_files.select("delivery_id", "week_no", "file_bytes"))
 
     @classmethod

@@ -39,6 +39,8 @@ class Share(InputPartition):
 
 
 class FitsEventsReader(DataSourceReader):
+    """Shares out byte ranges of the files, and decodes the rows that begin in each."""
+
     def __init__(self, columns: list[str], options: Mapping[str, str]) -> None:
         self.columns = columns
         self.location = options["path"]
@@ -84,6 +86,8 @@ class FitsEventsReader(DataSourceReader):
 
 
 class FitsEventsSource(DataSource):
+    """One row per event. A schema given to the reader selects among the columns."""
+
     @classmethod
     def name(cls) -> str:
         return "fits_events"

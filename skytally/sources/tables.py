@@ -25,6 +25,7 @@ PARQUET_READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
 
 
 def bin_schema(value_type: str, bins: EnergyBins = DEFAULT_BINS) -> str:
+    """The bin columns of a wide table, as schema text."""
     return ", ".join(f"{name} {value_type}" for name in bins.columns)
 
 

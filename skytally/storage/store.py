@@ -54,6 +54,7 @@ class Store:
         self._folders: dict[str, list[str]] = latest.get("folders", {})
 
     def partitions(self, table: Table) -> set[Partition]:
+        """The partitions of a table that hold rows."""
         return {_partition_of(folder) for folder in self._folders.get(table.name, [])}
 
     def paths(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:

@@ -109,6 +109,8 @@ def test_the_joint_fit_recovers_each_source(catalogue, source):
     assert found.n_photons == pytest.approx(source.n_photons, rel=0.08)
     assert found.width_deg == pytest.approx(source.width, rel=0.1)
     assert found.spectral_index == pytest.approx(source.index, abs=0.1)
+    share_above = (np.array([200, 300, 1000, 10_000, np.inf]) / 200) ** (1 - source.index)
+    assert np.array(found.range_photons) / found.n_photons == pytest.approx(-np.diff(share_above), abs=0.05)
 
 
 def test_the_joint_fit_finds_no_source_under_markers_on_empty_sky(catalogue):
@@ -123,6 +125,6 @@ def test_source_rates_count_good_time_only(catalogue):
 
 def test_the_joint_fit_stays_finite_on_awkward_tables(spark, awkward_dir):
     sources = estimates.all_sky_source_fit(spark, awkward_dir).toPandas()
-    assert np.isfinite(sources.drop(columns=["rate_hz", "marker_id"])).all(axis=None)
+    assert np.isfinite(sources.drop(columns=["range_photons", "rate_hz", "marker_id"])).all(axis=None)
     assert sources.n_photons.sum() <= len(usable_photons(awkward_dir, timed=True))
     assert distances(sources, 128.25, -45.25).min() < 0.05 and distances(sources, 200.0, 89.7).min() < 0.05

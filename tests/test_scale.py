@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skytally import Grid
+from skytally import Grid, Settings
+from skytally.functions.grid import EXACT_POSITIONS
 from skytally.operators.counts import count_by_cell, wide_counts
 from skytally.operators.joins import join_lookup
 from skytally.operators.listings import energy_pages
@@ -49,8 +50,17 @@ def test_cell_summaries_take_one_narrow_scan_and_one_combined_shuffle(spark, awk
 
 
 def test_widening_and_sorting_share_a_shuffle(spark, awkward_dir, plan_of):
-    plan = plan_of(wide_counts(read_photons(spark, awkward_dir), by=["week_no"]))
-    assert shuffles_in(plan) == ["rangepartitioning", "hashpartitioning"]
+    photons = read_photons(spark, awkward_dir)
+    assert shuffles_in(plan_of(wide_counts(photons, by=["week_no"]))) == ["rangepartitioning", "hashpartitioning"]
+    assert shuffles_in(plan_of(wide_counts(photons))) == ["shufflepartitionidpassthrough", "hashpartitioning"]
+
+
+@pytest.mark.parametrize("grid", [Grid(0), Grid(1), Grid(2), EXACT_POSITIONS])
+def test_wide_counts_come_in_sky_order_from_many_tasks(spark, awkward_dir, many_tasks, grid):
+    wide = wide_counts(read_photons(spark, awkward_dir), Settings(grid))
+    rows = tuples(wide.select("cell_dec", "cell_ra", F.spark_partition_id()))
+    assert [row[:2] for row in rows] == sorted({row[:2] for row in rows})
+    assert {task for *_, task in rows} == set(range(8))
 
 
 @pytest.mark.parametrize("query", [markers.marker_spectra, markers.nearest_marker_counts, markers.marker_weekly_rates])
