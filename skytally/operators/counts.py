@@ -106,11 +106,14 @@ def count_at_precisions(photons: DataFrame, precisions: Sequence[int], bins: Ene
 def coverage(photons: DataFrame, precisions: Sequence[int]) -> DataFrame:
     """Per precision and week: the exact number of cells with photons, of new ones, and of all so far."""
     visits = _place_at_precisions(photons, precisions).select("grid_precision", *CELL, "week_no").distinct()
-    first_week = F.min("week_no").over(Window.partitionBy("grid_precision", *CELL))
-    weekly = (
-        visits.withColumn("is_new", F.col("week_no") == first_week)
-        .groupBy("grid_precision", "week_no")
-        .agg(F.count("*").alias("n_cells"), F.count_if("is_new").alias("n_new"))
+    # One aggregation finds both each cell's first week and each week's number of cells.
+    by_cell, by_week = ["grid_precision", *CELL], ["grid_precision", "week_no"]
+    groups = visits.groupingSets([by_cell, by_week], *visits.columns).agg(
+        F.min("week_no").alias("first_week"), F.count("*").alias("n_visits")
+    )
+    is_cell = F.isnotnull("cell_ra")
+    weekly = groups.groupBy("grid_precision", F.col("first_week").alias("week_no")).agg(
+        F.sum(F.when(~is_cell, F.col("n_visits"))).alias("n_cells"), F.count_if(is_cell).alias("n_new")
     )
     so_far = F.sum("n_new").over(Window.partitionBy("grid_precision").orderBy("week_no"))
     nominal = F.pow(100.0, "grid_precision").cast("long") * SQUARE_DEGREE_CELLS
