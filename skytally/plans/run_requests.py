@@ -77,6 +77,7 @@ class RequestedTotals:
             new = self.store.append(REQUESTS, unseen.withColumn("refusal", refusal()))
             named = new.where(F.isnull("refusal")).select(*SETTING_COLUMNS).distinct()
             history = self.store.read(REQUESTS).where(F.isnull("refusal")).join(named, named.columns, "left_semi")
+            # One row for each output folder, however many requests or photons there are.
             folders = {tuple(settings) for settings in named.collect()}
             self.store.replace(TOTALS, requested_counts(history, photons), folders)
         warn_of(new.where(F.isnotnull("refusal")), "refusal", "refused requests")

@@ -1,10 +1,14 @@
-"""The streaming jobs, run over the archived tables in several batches with a stop after each."""
+"""The streaming jobs, run over the archived tables in several batches.
+
+Each returns its stored table as of the last batch. That does not depend on the order of arrival, on the size
+of the batches, or on stops in between. ``skytally follow`` runs the same jobs on a live landing folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.sources.tables import read_table
+from skytally.sources.tables import read_table, table_path
 from skytally.storage.workspace import fresh_folder
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
@@ -74,5 +78,4 @@ def stream_sky_image(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(job: StreamJob, data_dir: str, table: str = "photons") -> DataFrame:
-    spark = job.store.spark
-    return job.replay(read_table(spark, data_dir, table), fresh_folder(spark, "landing"))
+    return job.replay(table_path(data_dir, table))

@@ -51,12 +51,20 @@ SCHEMAS = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**PARQUET_READ_OPTIONS).parquet(path)
+    """A Parquet file or folder with its columns in the declared order, also where folders name some of them."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = spark.read.schema(fields).options(**PARQUET_READ_OPTIONS).parquet(path)
+    return table if table.columns == fields.names else table.selectExpr(fields.names)
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a mission table is kept, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table kept as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """One of the mission tables in ``data_dir``."""
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def read_photons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +74,7 @@ def read_photons(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(table: DataFrame, folder: str, by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table with one folder per value of ``by``, and return it as stored."""
     table.write.partitionBy(*by).parquet(folder)
-    return read_parquet(table.sparkSession, folder, table.schema).selectExpr(table.columns)
+    return read_parquet(table.sparkSession, folder, table.schema)
 
 
 def write_csv(table: DataFrame, folder: str, by: Sequence[str] = ()) -> None:

@@ -7,6 +7,7 @@ The batch number is committed together with the tables, so a batch that Spark re
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from typing import Any
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.ordering import calendar_values
-from skytally.sources.tables import SCHEMAS
+from skytally.sources.tables import SCHEMAS, read_parquet
 from skytally.storage.store import Store
+from skytally.storage.workspace import fresh_folder
 
 
 class StreamJob(ABC):
@@ -56,14 +58,20 @@ class StreamJob(ABC):
         """Process the files that have landed since the last run, then stop."""
         self.start(landing, max_files_per_batch, availableNow=True).awaitTermination()
 
-    def replay(self, archive: DataFrame, landing: str, n_stretches: int = 3) -> DataFrame:
-        """Build the job's tables from archived rows, and return the result.
+    def replay(self, archive: str, n_batches: int = 3) -> DataFrame:
+        """Build the job's tables from an archived Parquet table, in several batches, and return the result.
 
-        The rows land unchanged, a stretch of weeks at a time, and the job catches up after each stretch.
+        An archive of many files is streamed where it lies. Otherwise its rows land unchanged in the shared
+        folder, a stretch of weeks at a time, and the job resumes and stops again after each stretch.
         """
-        weeks = calendar_values(archive)
-        for part in range(n_stretches):
-            if stretch := weeks[part * len(weeks) // n_stretches : (part + 1) * len(weeks) // n_stretches]:
-                archive.where(F.col("week_no").between(stretch[0], stretch[-1])).write.parquet(landing, mode="append")
+        rows = read_parquet(self.store.spark, archive, self.input_schema)
+        n_files = len(rows.inputFiles())
+        if n_files >= n_batches:
+            self.catch_up(archive, math.ceil(n_files / n_batches))
+            return self.result()
+        landing, weeks = fresh_folder(self.store.spark, "landing"), calendar_values(rows)
+        for part in range(n_batches):
+            if stretch := weeks[part * len(weeks) // n_batches : (part + 1) * len(weeks) // n_batches]:
+                rows.where(F.col("week_no").between(stretch[0], stretch[-1])).write.parquet(landing, mode="append")
                 self.catch_up(landing)
         return self.result()

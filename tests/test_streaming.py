@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from skytally.cli import main
 from skytally.queries import counts_sql, streams_sql
+from skytally.sources.photon_store import store_by_week
 from skytally.sources.tables import read_table
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
@@ -68,6 +69,13 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, awkward_dir
     assert_same_rows(restarted.result(), run_sql(awkward_dir, sql))
 
 
+def test_an_archive_kept_by_week_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    store_by_week(read_table(spark, awkward_dir, "photons"), f"{tmp_path}/archive")
+    job = DistinctPhotonStream(spark, f"{tmp_path}/state")
+    assert_same_rows(job.replay(f"{tmp_path}/archive"), run_sql(awkward_dir, streams_sql.STREAM_DISTINCT_PHOTONS))
+    assert job.store.version == 3
+
+
 def test_late_photons_withdraw_an_alert(spark, awkward_dir, landing, tmp_path):
     markers = read_table(spark, awkward_dir, "sky_markers").where("radius_deg = 9")
     job = AlertStream(spark, f"{tmp_path}/state", markers)
