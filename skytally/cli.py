@@ -35,14 +35,14 @@ from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
 from skytally.streaming.distinct import DistinctPhotonStream
 from skytally.streaming.job import StreamJob
-from skytally.streaming.spectra import SpectrumStream
+from skytally.streaming.spectra import DownloadSpectrumStream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 STREAMS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]] = {
     "totals": lambda spark, args: TotalsStream(spark, args.state, _settings(args)),
     "image": lambda spark, args: SkyImageStream(spark, args.state, _settings(args)),
-    "spectra": lambda spark, args: SpectrumStream(spark, args.state, _settings(args).bins),
+    "spectra": lambda spark, args: DownloadSpectrumStream(spark, args.state, _settings(args).bins),
     "bursts": lambda spark, args: BurstStream(spark, args.state, grid=_settings(args).grid),
     "daily-bands": lambda spark, args: DailyBandsStream(spark, args.state),
     "distinct": lambda spark, args: DistinctPhotonStream(spark, args.state),
@@ -142,7 +142,7 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current as Parquet files land in a folder."""
+    """Keep a table current as files land in a folder."""
     job = STREAMS[args.table](spark, args)
     trigger = {"availableNow": True} if args.once else {}
     job.start(args.landing, args.max_files, **trigger).awaitTermination()
@@ -255,7 +255,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(follow, settings, copy_out)
     option("table", choices=STREAMS)
-    option("--landing", required=True)
+    option("--landing", required=True, help="folder of Parquet photon files or, for spectra, of *.fits files")
     option("--state", required=True, help="folder for the table and the stream's progress")
     option("--markers", help="Parquet table of watched circles, for alerts")
     option("--max-files", type=int, help="per batch")

@@ -6,8 +6,9 @@ from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skytally.sources.fits import OK, ROWS_PER_BATCH, UnusableFile, find_event_table
 from skytally.sources.tables import MEASURES, MEASURES_SCHEMA, read_table
@@ -16,6 +17,8 @@ from skytally.sources.task_files import open_file_system, write_files
 LOG_COLUMNS = ("delivery_id", "week_no", "file_name", "received_at")
 LOG_SCHEMA = "delivery_id bigint, week_no int, file_name string, received_at timestamp"
 DECODED_SCHEMA = f"delivery_id bigint, week_no int, status string, row_no bigint, {MEASURES_SCHEMA}"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_PATTERN = "*.fits"
 WEEK_IN_FILE_NAME = r"_w(-?[0-9]{1,10})[_.]"
 
 # A file larger than this is not read whole but in pieces of this size, each by its own task.
@@ -42,20 +45,19 @@ class Deliveries(NamedTuple):
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, pattern: str = "*.fits", piece_bytes: int = DEFAULT_PIECE_BYTES
+        cls, spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, piece_bytes: int = DEFAULT_PIECE_BYTES
     ) -> Deliveries:
         """Downloaded files. A name like ``photons_w865_v1.fits`` gives the week, and the file's time the rest."""
-        files = _list_files(spark, folder, pattern, delivery_id=F.xxhash64("path", "modificationTime"))
-        named = {"file_name": F.substring_index("path", "/", -1), "received_at": F.col("modificationTime")}
-        return cls(files.withColumns(named).select(*LOG_COLUMNS), _contents(files, piece_bytes))
+        files = _downloads(spark.read, folder, pattern)
+        return cls(files.select(*LOG_COLUMNS), _contents(files, piece_bytes))
 
     def restored_to(self, folder: str) -> Deliveries:
         """Write archived deliveries back to files ``<delivery_id>_w<week_no>.fits`` and read them from there."""
         name = F.format_string("%d_w%d.fits", "delivery_id", "week_no").alias("name")
         archived = self.contents.where(F.isnotnull("file_bytes"))
         write_files(archived.select(name, F.col("file_bytes").alias("content")), folder)
-        delivery_id = F.substring_index("_metadata.file_name", "_", 1).cast("long")
-        files = _list_files(self.contents.sparkSession, folder, "*.fits", delivery_id)
+        archived_id = F.substring_index("file_name", "_", 1).cast("long")
+        files = _downloads(self.contents.sparkSession.read, folder, FILE_PATTERN).withColumn("delivery_id", archived_id)
         return Deliveries(self.log, _contents(files, DEFAULT_PIECE_BYTES))
 
     def contents_of(self, weeks: Collection[int]) -> DataFrame:
@@ -67,6 +69,11 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries.from_table(read_table(spark, data_dir, "event_files"))
 
 
+def stream_downloads(reader: DataStreamReader, folder: str, pattern: str = FILE_PATTERN) -> DataFrame:
+    """The files that land in a folder, as a stream of rows like those of ``event_files``. Each is read whole."""
+    return _downloads(reader, folder, pattern).select(*LOG_COLUMNS, F.col("content").alias("file_bytes"))
+
+
 def week_in(file_name: Column) -> Column:
     """The mission week that a file's name gives. A name without one fails the job."""
     week = F.regexp_extract(file_name, WEEK_IN_FILE_NAME, 1).try_cast("int")
@@ -81,10 +88,17 @@ def decode(contents: DataFrame) -> DataFrame:
     return contents.mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
-def _list_files(spark: SparkSession, folder: str, pattern: str, delivery_id: Column) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    # Spark applies a filter on file metadata while it lists the files, before it opens any.
-    return files.withColumns({"delivery_id": delivery_id, "week_no": week_in(F.col("_metadata.file_name"))})
+def _downloads(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.withColumns(
+        {
+            "delivery_id": F.xxhash64("path", "modificationTime"),
+            # Spark applies a filter on file metadata while it lists the files, before it opens any.
+            "week_no": week_in(F.col("_metadata.file_name")),
+            "file_name": F.substring_index("path", "/", -1),
+            "received_at": F.col("modificationTime"),
+        }
+    )
 
 
 def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:

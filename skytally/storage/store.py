@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -90,6 +91,12 @@ class Store:
         kept = set(self._folders_of(table)) - set(self._folders_of(table, partitions))
         self._folders[table.name] = sorted(kept) + self._write(table, rows)
 
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Rewrite the partitions that appending has spread over more than ``max_folders`` folders."""
+        n_folders = Counter(_partition_of(folder) for folder in self._folders_of(table))
+        if crowded := {partition for partition, n in n_folders.items() if n > max_folders}:
+            self.replace(table, self.read(table, crowded), crowded)
+
     def _folders_of(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
         folders = self._folders.get(table.name, [])
         return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]

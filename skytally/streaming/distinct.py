@@ -37,6 +37,7 @@ class DistinctPhotonStream(StreamJob):
         both = photons.withColumn("is_new", F.lit(True)).union(stored.select(*MEASURES, F.lit(False)))
         new = both.groupBy(*MEASURES).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
         self.store.append(self.PHOTONS, new.select(*MEASURES, week))
+        self.store.compact(self.PHOTONS, self.batches_per_compaction)
 
     def result(self) -> DataFrame:
         return self.store.read(self.PHOTONS).select(*MEASURES)

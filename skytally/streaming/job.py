@@ -13,10 +13,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skytally.operators.ordering import calendar_values
-from skytally.sources.tables import SCHEMAS, read_parquet
+from skytally.sources.tables import PARQUET_READ_OPTIONS, SCHEMAS, read_parquet
 from skytally.storage.store import Store
 from skytally.storage.workspace import fresh_folder
 
@@ -26,6 +26,9 @@ class StreamJob(ABC):
 
     input_schema = SCHEMAS["photons"]
 
+    # A table that every batch appends to is compacted after so many, which keeps it quick to list and read.
+    batches_per_compaction = 64
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = Store(spark, folder)
 
@@ -37,6 +40,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last batch."""
 
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The stream of rows in ``input_schema``."""
+        return reader.schema(self.input_schema).options(**PARQUET_READ_OPTIONS).parquet(landing)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless it has been committed before."""
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -50,7 +57,7 @@ class StreamJob(ABC):
         """Start or resume following ``landing``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         self.store = Store(self.store.spark, self.store.root)
         limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
-        arrivals = self.store.spark.readStream.schema(self.input_schema).options(**limit).parquet(landing)
+        arrivals = self.arrivals(self.store.spark.readStream.options(**limit), landing)
         writer = arrivals.writeStream.foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.store.root}/stream")
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skytally.functions.energy import DEFAULT_BINS, EnergyBins
 from skytally.functions.quality import is_on_sky
 from skytally.operators.counts import add_up
 from skytally.operators.deliveries import earliest_per_name, takeovers
 from skytally.reporting import warn_of
-from skytally.sources.event_files import LOG_SCHEMA, Deliveries, decode
+from skytally.sources.event_files import LOG_SCHEMA, Deliveries, decode, stream_downloads
 from skytally.sources.fits import OK
 from skytally.sources.tables import SCHEMAS
 from skytally.storage.store import Table
@@ -42,6 +43,7 @@ class SpectrumStream(StreamJob):
         differences = changes.selectExpr("week_no", "bin_no", "sign * n_photons AS n_photons", "sign AS n_files")
         updated = add_up(differences, self.result(), keys=["week_no", "bin_no"])
         self.store.replace(self.SPECTRA, updated.where(F.col("n_files") > 0))
+        self.store.compact(self.FILES, self.batches_per_compaction)
 
     def result(self) -> DataFrame:
         return self.store.read(self.SPECTRA)
@@ -55,3 +57,10 @@ class SpectrumStream(StreamJob):
         counts = decode(contents).groupBy("delivery_id", "status", bin_no).agg(F.count("*").alias("n_photons"))
         spectrum = F.sort_array(F.collect_list(F.when(F.isnotnull("bin_no"), F.struct("bin_no", "n_photons"))))
         return counts.groupBy("delivery_id").agg(F.max("status").alias("status"), spectrum.alias("spectrum"))
+
+
+class DownloadSpectrumStream(SpectrumStream):
+    """The same spectra from a folder in which the FITS files themselves land."""
+
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return stream_downloads(reader, landing)

@@ -119,6 +119,28 @@ def test_copies_are_caught_without_a_broadcast(spark, landing, tmp_path, no_broa
     assert sorted(tuples(spark.read.parquet(f"{tmp_path}/copy").select("time_met"))) == [(1.0,), (2.0,), (3.0,)]
 
 
+def test_compaction_keeps_every_photon_and_still_catches_its_copies(spark, landing, tmp_path):
+    for times in ([1.0, 700_000.0], [1.0, 2.0], [3.0], [2.0, 700_000.0]):
+        land_photons(landing, times)
+    job = DistinctPhotonStream(spark, f"{tmp_path}/state")
+    job.batches_per_compaction = 1
+    job.catch_up(str(landing), max_files_per_batch=1)
+    assert sorted(tuples(job.result().select("time_met"))) == [(1.0,), (2.0,), (3.0,), (700_000.0,)]
+    assert len(job.store.paths(job.PHOTONS)) == 2
+
+
+def test_spectra_follow_a_folder_of_downloads(spark, landing, tmp_path):
+    # Made-up event files, one of them cut short.
+    event_file = fits_files.event_file([(1.0, 2.0, 3.0, 15_000.0)] * 2)
+    command = ["follow", "spectra", "--landing", str(landing), "--state", f"{tmp_path}/state", "--once"]
+    (landing / "first_w865_v1.fits").write_bytes(event_file)
+    (landing / "cut_w865_v1.fits").write_bytes(event_file[:3000])
+    main(command)
+    (landing / "second_w865_v1.fits").write_bytes(event_file)
+    main([*command, "--output", f"{tmp_path}/copy"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == [(865, 1, 4, 2)]
+
+
 def test_tables_of_another_stream_are_not_added_to(spark, landing, tmp_path):
     job = TotalsStream(spark, f"{tmp_path}/state")
     with job.store.commit(stream_id="a stream whose checkpoint is gone", batch_id=3):
