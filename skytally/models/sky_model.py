@@ -15,6 +15,7 @@ number the sky bounds. Only pixels near a source take part in the iterations; th
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,13 +83,15 @@ def fit(pixels: DataFrame, seeds: DataFrame, max_iterations: int) -> DataFrame:
     A row holds the source's share of the ``PIXEL_SUMS``, its ``range_photons`` and ``width_deg``, the Fisher
     ``information`` on its log brightness, and the ``background`` under it in photons per steradian.
     """
+    refit = [*_background_columns(), *_source_columns()]
     pairs = _pairs(pixels, seeds).persist()
     try:
         model = checkpointed(_first_guess(pairs))
         n_links = model.count()
         for _ in range(max_iterations):
             shares = _share_out(join_lookup(pairs, _parameters(model), "link", n_links))
-            model = checkpointed(_with_sources(_with_background(shares)))
+            # A source that is left without photons has no centre, and drops out.
+            model = checkpointed(reduce(DataFrame.withColumns, refit, shares).where(F.isnotnull("centre_x")))
             if model.where(_is_moving()).count() <= MAX_MOVING_SHARE * n_links:
                 break
     finally:
@@ -163,7 +166,7 @@ def _share_out(modelled: DataFrame) -> DataFrame:
     )
 
 
-def _with_background(shares: DataFrame) -> DataFrame:
+def _background_columns() -> list[dict[str, Column]]:
     """The maximisation step for the background, which gets what the sources leave of each zone."""
     zone = Window.partitionBy("zone")
     left = {f"left_{name}": F.col(f"zone_{name}") - F.sum(name).over(zone) for name in _ZONE_SUMS}
@@ -172,7 +175,7 @@ def _with_background(shares: DataFrame) -> DataFrame:
     across, up = (F.expr(f"if({slope} = 0, 1, 2 * sinh({slope} / 2) / {slope})") for slope in slopes)
     # Half a photon keeps the background from vanishing for good where a source first takes everything.
     level = F.expr("(left_n_photons + 0.5D) / zone_area") / (across * up)
-    return shares.withColumns(left).withColumns(slopes).withColumn("level", level)
+    return [left, slopes, {"level": level}]
 
 
 def _slope_for_mean(mean: Column) -> Column:
@@ -184,16 +187,16 @@ def _slope_for_mean(mean: Column) -> Column:
     return 2 * lean * (1 + 2 / (1 - lean * lean))
 
 
-def _with_sources(shares: DataFrame) -> DataFrame:
+def _source_columns() -> list[dict[str, Column]]:
     """The maximisation step for the sources: one centre each, and a brightness and variance per range."""
     source, component = Window.partitionBy("source_id"), Window.partitionBy("source_id", "range_no")
     pull = Vector(*(F.sum(part).over(source) for part in Vector.named("sum")))
-    centred = shares.withColumns(pull.columns("pull")).withColumns(Vector.named("pull").normalised().columns("centre"))
+    centre = Vector.named("pull").normalised()
     scatter, n_photons = F.sum(_scatter()), F.sum("n_photons")
     typical = F.try_divide(scatter.over(source), n_photons.over(source))
     brightness = n_photons.over(component)
     variance = _variance(scatter.over(component) + WIDTH_PRIOR_PHOTONS * typical, brightness + WIDTH_PRIOR_PHOTONS)
-    return centred.where("centre_x IS NOT NULL").withColumns({"variance": variance, "brightness": brightness})
+    return [pull.columns("pull"), centre.columns("centre"), {"variance": variance, "brightness": brightness}]
 
 
 def _is_moving() -> Column:
