@@ -72,6 +72,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of batches sorted by ``key``, cut anew so that no run of equal keys is parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if last_run := run_starts(batch[key].to_numpy())[-1]:
+            yield pa.concat_batches([*held, batch[:last_run]])
+            held = []
+        held.append(batch[last_run:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Evenly spread 64-bit hashes of integers."""
     hashes = values.astype(np.uint64) + np.uint64(int(GOLDEN) * (seed + 1) % 2**64)

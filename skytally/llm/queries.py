@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from skytally.llm.curriculum import Schedule, count_words, plan_curriculum
 from skytally.llm.licences import scan_licences
+from skytally.llm.line_dedup import dedup_lines
+from skytally.llm.near_duplicates import near_duplicate_classes
 from skytally.llm.quality import judge_quality
+from skytally.llm.sentence_pieces import decode_pieces, encode_pieces
 from skytally.llm.sharding import assign_shards
 from skytally.llm.text_signals import SIGNALS, with_signals
 from skytally.llm.token_records import read_records, write_records
@@ -24,6 +27,7 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 N_SHARDS = 24
 ID_BYTES = 8
@@ -69,6 +73,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.selectExpr("doc_id", *measures, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles and a weighted similarity of 0.8."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the annealing mix takes from each document, and when it first reads the document."""
     docs = written(read_documents(spark, data_dir).select("doc_id", "source", count_words().alias("size")))
@@ -94,5 +103,22 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are like an earlier one, and the numbers of those lines."""
+    return dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return checked_piece_ids(read_documents(spark, data_dir))
+
+
+def checked_piece_ids(docs: DataFrame) -> DataFrame:
+    """The ``ids`` of every row, their number, and whether their ``round_trip`` gives the text, null being empty."""
+    model_file = vocabulary_file(SENTENCE_PIECE_MODEL)
+    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model_file), model_file)
+    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip")
+
+
 def _listed(names: str, alias: str | None = None) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(names)), ",").alias(alias or names)
