@@ -23,15 +23,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def mission_dir():
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def mission_dir(test_data_dir):
     """The mission tables at a size that brute force can still check."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(test_data_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
+def large_dir(test_data_dir):
     """The mission tables with enough photons to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(test_data_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -52,16 +59,19 @@ def data_dir(request):
 @pytest.fixture
 def with_settings(spark):
     """Change session settings for one test."""
-    changed = []
+    before = {}
 
     def change(settings):
-        changed.extend(settings)
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
