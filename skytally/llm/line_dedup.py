@@ -195,7 +195,8 @@ def _fetch_lines(texts: DataFrame, occurrences: DataFrame, nodes: DataFrame) ->
     """The ``sketch`` of each node, and one ``line`` that has its form."""
     n_nodes = nodes.count()
     places = occurrences.select("node", "sketch", "text_hash", "line_no")
-    places = join_lookup(places, nodes, "node", n_nodes, "left_semi").dropDuplicates(["node"])
+    by_node = join_lookup(places, nodes, "node", n_nodes, "left_semi").groupBy("node")
+    places = by_node.agg(F.min(F.struct(places.columns)).alias("first")).select("first.*")
     wanted = places.groupBy("text_hash").agg(F.collect_list(F.struct("node", "sketch", "line_no")).alias("wanted"))
 
     def picked(lines: Column) -> Column:
