@@ -104,5 +104,6 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         labelled = keep(with_labels(signed.select("doc_id", "node"), linked_groups(members, fetch, compare, keep)))
         rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "node")
         classes = keep(labelled.groupBy("label").agg(F.min(rank).alias("first"), F.count("*").alias("class_size")))
-        answers = (F.col("first.doc_id").alias("class_id"), "class_size", (rank == F.col("first")).alias("is_representative"))
+        is_first = (rank == F.col("first")).alias("is_representative")
+        answers = (F.col("first.doc_id").alias("class_id"), "class_size", is_first)
         return written(labelled.join(classes, "label").select("doc_id", *answers, "node"))

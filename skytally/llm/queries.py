@@ -60,8 +60,8 @@ def token_record_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from the record files of the whole corpus."""
     folder = fresh_folder(spark, "token-records")
     write_records(read_documents(spark, data_dir), folder, vocabulary_file(BYTE_PAIR_VOCABULARY), END_OF_DOCUMENT)
-    records = read_records(spark, folder, packed=True)
-    return records.selectExpr("doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32", "record_no")
+    digests = ("length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
+    return read_records(spark, folder, packed=True).selectExpr("doc_id", "start", *digests, "record_no")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

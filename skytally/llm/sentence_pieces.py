@@ -40,7 +40,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     The model must be a byte-pair model with byte fallback that leaves text unnormalised; others are refused.
     """
     model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
-    return docs.withColumn("ids", per_batch(docs.sparkSession, lambda: PieceEncoder(*model.value), "text", "array<int>"))
+    ids = per_batch(docs.sparkSession, lambda: PieceEncoder(*model.value), "text", "array<int>")
+    return docs.withColumn("ids", ids)
 
 
 def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
@@ -50,9 +51,9 @@ def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
     list is an empty text. Control ids stand for nothing, null or foreign ids for the model's unknown piece, and
     bytes that are no UTF-8 for U+FFFD.
     """
-    model = SentencePieceProcessor(model_file=model_file)
+    spark, model = sequences.sparkSession, SentencePieceProcessor(model_file=model_file)
     unknown = model.unk_id()
-    surfaces = sequences.sparkSession.sparkContext.broadcast(pa.array([_surface(model, no) for no in range(len(model))]))
+    surfaces = spark.sparkContext.broadcast(pa.array([_surface(model, no) for no in range(len(model))]))
 
     def decode(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
@@ -60,7 +61,7 @@ def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
         texts = cut(data, bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts.to_pylist()], pa.string())
 
-    return sequences.withColumn("decoded", per_batch(sequences.sparkSession, lambda: decode, "ids", "string"))
+    return sequences.withColumn("decoded", per_batch(spark, lambda: decode, "ids", "string"))
 
 
 def read_vocabulary(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int]]:

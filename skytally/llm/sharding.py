@@ -93,7 +93,7 @@ def _key() -> Column:
 
 
 def _find_cuts(points: DataFrame, n_axes: int) -> list[Node]:
-    """For each node, named by its first ``shard``: the widest ``axis``, and ``cut``, the first key of its upper part."""
+    """For each node, named by its first ``shard``: the widest ``axis``, and the key at which it is ``cut``."""
     extents = [F.array(F.min(F.col("place")[axis]), F.max(F.col("place")[axis])) for axis in range(n_axes)]
     searches, cuts = [], []
     for shard, n_leaves, size, *spans in points.groupBy("shard", "n_leaves").agg(F.sum("size"), *extents).collect():

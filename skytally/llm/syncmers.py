@@ -61,11 +61,11 @@ def matching_anchors(one: Column | str, other: Column | str) -> Column:
     """The ``position`` and ``other_position`` of every anchor that two fingerprints share."""
 
     def neighbours(merged: Column) -> Column:
+        def match(i: Column) -> Column:
+            return F.struct(_position(merged[i - 1]).alias("position"), _position(merged[i]).alias("other_position"))
+
         seconds = F.filter(F.sequence(F.lit(1), F.size(merged) - 1), lambda i: _same_kmer(merged[i - 1], merged[i]))
-        return F.transform(
-            seconds,
-            lambda i: F.struct(_position(merged[i - 1]).alias("position"), _position(merged[i]).alias("other_position")),
-        )
+        return F.transform(seconds, match)
 
     return let(F.sort_array(F.concat(one, F.transform(other, lambda anchor: anchor + OTHER_SIDE))), neighbours)
 
@@ -114,7 +114,8 @@ def _closed_windows(hashes: Column, width: int) -> Column:
         lasts = F.filter(edges, lambda i: (i >= width - 1) & is_least(i, i - (width - 1)))
         return F.concat(firsts, F.transform(lasts, lambda i: i - (width - 1)))
 
-    block_minima = F.transform(F.sequence(F.lit(1), n_hashes, F.lit(half)), lambda i: F.array_min(F.slice(hashes, i, half)))
+    block_starts = F.sequence(F.lit(1), n_hashes, F.lit(half))
+    block_minima = F.transform(block_starts, lambda start: F.array_min(F.slice(hashes, start, half)))
     return let(let(block_minima, low_places), windows)
 
 

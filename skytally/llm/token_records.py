@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import BATCH_BYTES, bounds_of, limit_batches, run_starts
+from skytally.llm.batches import BATCH_BYTES, bounds_of, cut, limit_batches, run_starts
 from skytally.llm.frames import n_partitions
 from skytally.llm.tokenizing import TextEncoder
 from skytally.sources.task_files import open_file_system
@@ -115,10 +115,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
                 entries = batch[first:end]
                 doc_ids, ids = zip(*map(unframe, _fetch(location, entries)))
                 bounds, flat = bounds_of([len(some) for some in ids]).astype(np.int32), np.concatenate(ids, dtype="<u4")
-                if packed:
-                    column = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, (4 * bounds, flat))])
-                else:
-                    column = pa.ListArray.from_arrays(bounds, flat.view("<i4"))
+                column = cut(flat, 4 * bounds) if packed else pa.ListArray.from_arrays(bounds, flat.view("<i4"))
                 places = entries.select(["record_no", "start"])
                 yield places.append_column("doc_id", pa.array(doc_ids, pa.int64())).append_column("ids", column)
 

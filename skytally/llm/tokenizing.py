@@ -59,7 +59,8 @@ class TextEncoder:
         """Chunks that start at a cut are encoded end to end, and parted again by the lengths of their tokens."""
         data, bounds = utf8(chunks)
         starts = bounds[:-1]
-        follows = (np.diff(bounds) > 1) & (data[starts] == ord(" ")) & STARTS_VISIBLE[data.take(starts + 1, mode="clip")]
+        goes_on_visibly = (np.diff(bounds) > 1) & STARTS_VISIBLE[data.take(starts + 1, mode="clip")]
+        follows = (data[starts] == ord(" ")) & goes_on_visibly
         follows[::CHUNKS_PER_CALL] = False
         runs = cut(data, np.append(starts[~follows], len(data))).cast(pa.string())
         ids = np.fromiter(itertools.chain.from_iterable(self._encode(runs)), np.int32)

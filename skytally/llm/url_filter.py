@@ -41,7 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), URL_PARTS, part) for part in (1, 2))
     located = wrapped(pages, host=_lower_case(host), path=path)
-    rules = rules.select(_lower_case(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    rules = rules.select(_lower_case(F.col("host")).alias("host"), "path", "verdict").fillna({"path": ""})
     rules = rules.where(F.col("host").rlike(r"\A[^/]+\z") & F.col("verdict").isin(ALLOW, BLOCK))
 
     places = located.select("host", "path").distinct()

@@ -62,9 +62,8 @@ def test_odd_rows_and_sources_that_run_out(spark):
     assert len(planned) == len(ODD_ROWS) + 1
     assert_mixed([(r.source, r.text, r.size, r.source_size, r.target, r.size * len(r.positions)) for r in planned])
     ordered = training_order(docs, queries.ANNEALING_SCHEDULES)
-    readings = sorted((position, row.text) for row in planned for position in row.positions)
     assert ordered.dtypes == docs.dtypes
-    assert Counter(row.text for row in ordered.collect()) == Counter(text for _, text in readings)
+    assert Counter(row.text for row in ordered.collect()) == Counter(r.text for r in planned for _ in r.positions)
 
 
 def test_the_order_follows_the_schedules_at_every_moment(spark, many_tasks):
@@ -75,7 +74,10 @@ def test_the_order_follows_the_schedules_at_every_moment(spark, many_tasks):
     assert Counter(order) == dict.fromkeys(weights, 800)
 
     times = np.linspace(0, 1, 100_001)
-    demands = {s: np.cumsum(np.interp(times, np.linspace(0, 1, len(w)), w)) * 800 / len(times) for s, w in weights.items()}
+    demands = {
+        source: np.cumsum(np.interp(times, np.linspace(0, 1, len(some)), some)) * 800 / len(times)
+        for source, some in weights.items()
+    }
     for source, demand in demands.items():
         expected = np.interp(np.arange(1, len(order) + 1), sum(demands.values()), demand)
         assert np.abs(np.cumsum([name == source for name in order]) - expected).max() < 1.5

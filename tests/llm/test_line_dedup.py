@@ -97,7 +97,7 @@ def test_the_defaults_find_most_small_changes_and_spare_other_lines(spark):
 
 
 def test_odd_rows(spark):
-    rows = [*ODD_ROWS, (60, "Menu\n\n***\nmenu!\r\n***\nA\n", None), (None, "MENU\nown line", None), (61, "menu\n", None)]
+    rows = [*ODD_ROWS, (60, "Menu\n\n***\nmenu!\r\n***\nA\n"), (None, "MENU\nown line"), (61, "menu\n")]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
     kept = drop_repeated_lines(docs)
     results = kept.collect()

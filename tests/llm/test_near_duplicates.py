@@ -79,7 +79,8 @@ def test_frequent_shingles_are_counted_exactly(spark, monkeypatch):
     owners, hashes = shingles.shingle_hashes(pa.array(texts), 5)
     held = Counter(shingle for _, shingle in set(zip(owners, hashes)))
     assert counted[:2] == (90, len(hashes) / 300) and 0 < len(counted.shingles) < len(held)
-    assert dict(zip(counted.shingles, counted.counts)) == {shingle: n for shingle, n in held.items() if n > counted.rare}
+    frequent = {shingle: n for shingle, n in held.items() if n > counted.rare}
+    assert dict(zip(counted.shingles, counted.counts)) == frequent
 
 
 def test_one_of_each_class_of_odd_rows_stays(spark):

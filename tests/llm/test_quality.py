@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, load
 from tests.llm.corpus import ODD_ROWS, WORD, assert_clashes_survive, documents, prose, with_clashes, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+FRAGMENTS = ["a ", "a a a ", "é#", "\n", "\t", "\u00a0"]
 
 
 def brute_force(text):
@@ -22,11 +23,12 @@ def brute_force(text):
     windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
     times = Counter(windows)
     repeated = {start + place for start, window in enumerate(windows) if times[window] > 1 for place in range(8)}
-    return len(found), sum(map(len, found)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(["a ", "a a a ", "é#", "\n", "\t", "\u00a0"])).map("".join), min_size=1))
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_signals_of_any_batch(texts):
     measured = measure(pa.array(["skipped", *texts], pa.string())[1:]).to_pylist()
     assert [tuple(row[name] for name in COUNTS) for row in measured] == list(map(brute_force, texts))

@@ -9,7 +9,8 @@ from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, assert_no_python,
 def hashes_of_runs(function, length):
     data = "binary(nvl(text, ''))"
     starts = f"if(length({data}) < {length}, array(), sequence(1, length({data}) - {length} + 1))"
-    return F.expr(f"transform(array({data}), data -> transform({starts}, i -> {function}(substr(data, i, {length}))))[0]")
+    hashes = f"transform({starts}, i -> {function}(substr(data, i, {length})))"
+    return F.expr(f"transform(array({data}), data -> {hashes})[0]")
 
 
 @pytest.mark.parametrize(("k", "s"), [(48, 8), (7, 2), (4, 3)])
@@ -53,7 +54,8 @@ def test_a_passage_keeps_its_anchors_wherever_it_is_copied(spark):
     assert near["moved"] > 0.97 and 0.25 < near["half"] < 0.4
     assert {match.other_position - match.position for match in matches["moved"]} == {5}
     assert matches["shortest passage"] and not matches["unrelated"]
-    assert [int(word.split(":")[1]) for word in texts["equal"].split()] == [match.position for match in matches["equal"]]
+    positions = [int(word.split(":")[1]) for word in texts["equal"].split()]
+    assert positions == [match.position for match in matches["equal"]]
 
 
 def test_empty_table(spark):
