@@ -18,9 +18,14 @@ class Settings:
     bins: EnergyBins = DEFAULT_BINS
 
     def folder(self, root: str) -> str:
-        """The folder below ``root`` for these settings, named the way Spark names partitions."""
-        values = (self.grid.precision, self.bins.width, self.bins.maximum)
-        return "/".join([root, *(f"{name}={value}" for name, value in zip(SETTING_COLUMNS, values))])
+        """The folder below ``root`` for these settings, named the way Spark names partitions.
+
+        A grid that does not round plainly has a level ``cell_rule`` before the others.
+        """
+        levels = dict(zip(SETTING_COLUMNS, (self.grid.precision, self.bins.width, self.bins.maximum)))
+        if self.grid != Grid(self.grid.precision):
+            levels = {"cell_rule": self.grid.rule.value + "_wrapped" * self.grid.wrap, **levels}
+        return "/".join([root, *(f"{name}={value}" for name, value in levels.items())])
 
 
 DEFAULT_SETTINGS = Settings()

@@ -59,6 +59,10 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
         return True
 
+    def remove(self, path: str) -> None:
+        """Remove a folder with all it holds. Callers pass only paths that they have themselves made in this run."""
+        self._hadoop.delete(self._path(path), True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new hidden path in ``parent``. Whatever the caller leaves under it is removed afterwards."""
@@ -66,7 +70,7 @@ class FileSystem:
         try:
             yield path
         finally:
-            self._hadoop.delete(self._path(path), True)
+            self.remove(path)
 
 
 def publish_if_absent(spark: SparkSession, target: str, write: Writer) -> bool:

@@ -2,7 +2,7 @@
 
 Rows always go to a new folder. One small commit file then says which folders are current and carries the
 job's notes, such as the weeks it has done. A failed write is never named by a commit, so readers keep
-seeing the version before it. Nothing is overwritten or deleted. A store takes one writer at a time.
+seeing the version before it. Nothing is overwritten. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -48,11 +48,23 @@ class Store:
         self.root = root
         self._files = FileSystem(spark, root)
         self._committing = False
-        commits = self._files.names_in(f"{root}/commits")
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        latest = json.loads(self._files.read_text(self._commit_file(self.version))) if commits else {}
+        # The folder of each write that this object has made, with those of its partitions.
+        self._made: dict[str, set[str]] = {}
+        self.version = 0
+        self.reload()
+
+    def reload(self) -> None:
+        """Move on to the latest version. Versions have no gaps, so it is found without listing them."""
+        step = 1
+        while step:
+            if self._files.exists(self._commit_file(self.version + step)):
+                self.version, step = self.version + step, 2 * step
+            else:
+                step //= 2
+        latest = json.loads(self._files.read_text(self._commit_file(self.version))) if self.version else {}
         self.notes: dict[str, Any] = latest.get("notes", {})
         self._folders: dict[str, list[str]] = latest.get("folders", {})
+        self._previous = self._folders
 
     def partitions(self, table: Table) -> set[Partition]:
         """The partitions of a table that hold rows."""
@@ -74,6 +86,7 @@ class Store:
         try:
             yield
             self._publish({**self.notes, **notes})
+            self._previous = before
         except BaseException:
             self._folders = before
             raise
@@ -97,6 +110,32 @@ class Store:
         if crowded := {partition for partition, n in n_folders.items() if n > max_folders}:
             self.replace(table, self.read(table, crowded), crowded)
 
+    def expire(self, keep_previous: bool = True) -> None:
+        """Remove the folders that this object wrote and the current version no longer uses.
+
+        With ``keep_previous``, the version before it stays readable too, for readers who are still at it. What other
+        runs wrote is never removed; ``superseded`` names it.
+        """
+        used = self._paths_in(self._folders) | self._paths_in(self._previous if keep_previous else {})
+        for write, parts in list(self._made.items()):
+            for path in parts - used if parts & used else [write]:
+                self._files.remove(path)
+            parts &= used
+            if not parts:
+                del self._made[write]
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier or failed writes of which the current version uses nothing."""
+        unused = []
+        for name, folders in self._folders.items():
+            used = {folder.partition("/")[0] for folder in folders}
+            base = f"{self.root}/{name}"
+            unused += [f"{base}/{write}" for write in self._files.names_in(base) if write not in used]
+        return unused
+
+    def _paths_in(self, version: dict[str, list[str]]) -> set[str]:
+        return {f"{self.root}/{name}/{folder}" for name, folders in version.items() for folder in folders}
+
     def _folders_of(self, table: Table, partitions: Collection[Partition] | None = None) -> list[str]:
         folders = self._folders.get(table.name, [])
         return [folder for folder in folders if partitions is None or _partition_of(folder) in partitions]
@@ -118,9 +157,11 @@ class Store:
         if table.partition_by and table.rebalance:
             rows = rows.hint("rebalance", *table.partition_by)
         options = CSV_WRITE_OPTIONS if table.format == "csv" else {}
-        rows.write.partitionBy(*table.partition_by).save(f"{base}/{folders[0]}", table.format, **options)
+        write = f"{base}/{folders[0]}"
+        rows.write.partitionBy(*table.partition_by).save(write, table.format, **options)
         for _ in table.partition_by:
             folders = [f"{folder}/{name}" for folder in folders for name in self._files.names_in(f"{base}/{folder}")]
+        self._made[write] = {f"{base}/{folder}" for folder in folders}
         return folders
 
     def _publish(self, notes: dict[str, Any]) -> None:

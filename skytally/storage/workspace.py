@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_local_folder: str | None = None
+
+
+def offer_local_folder(folder: str) -> None:
+    """Name the folder for local sessions that set none. It stays the caller's, to remove when they have ended."""
+    global _local_folder
+    _local_folder = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without and gets its own."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without. It then uses the folder that was offered, or else one in its warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="skytally-")
+        folder = _local_folder or f"{unquote(spark.conf.get('spark.sql.warehouse.dir'))}/skytally"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
