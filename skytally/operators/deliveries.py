@@ -12,7 +12,7 @@ from skytally.functions.quality import is_finite, is_usable
 from skytally.operators.counts import add_up
 from skytally.operators.joins import join_lookup
 from skytally.operators.ordering import with_total_before
-from skytally.sources.event_files import Deliveries, decode
+from skytally.sources.event_files import MISNAMED, Deliveries, decode
 from skytally.sources.fits import UNREADABLE
 
 ARRIVAL_ORDER = ("received_at", "delivery_id")
@@ -43,9 +43,21 @@ def takeovers(known: DataFrame, arrived: DataFrame, pick: Callable[[DataFrame],
 
 
 def with_status(log: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Logged deliveries with the ``status`` that decoding gave them. One that left no bytes is unreadable."""
+    """Logged deliveries with the ``status`` that decoding gave them. Others are misnamed, or left no bytes to read."""
     statuses = decoded.where(F.isnotnull("status")).select("delivery_id", "status")
-    return log.join(statuses, "delivery_id", "left").fillna({"status": UNREADABLE})
+    undecoded = F.when(F.isnull("week_no"), MISNAMED).otherwise(UNREADABLE)
+    return log.join(statuses, "delivery_id", "left").withColumn("status", F.coalesce("status", undecoded))
+
+
+def in_instalments(log: DataFrame, n_instalments: int) -> DataFrame:
+    """Add ``instalment``, from 0: each week's deliveries in order of arrival, cut into nearly equal parts."""
+    numbered = with_total_before(log, F.lit(1), _hour_received(), ARRIVAL_ORDER, by=["week_no"])
+    sized = numbered.join(log.groupBy("week_no").count(), "week_no")
+    return sized.selectExpr(*log.columns, f"int({n_instalments} * total_before div count) AS instalment")
+
+
+def _hour_received() -> Column:
+    return F.floor(F.unix_seconds("received_at") / HOUR)
 
 
 def decode_chosen(contents: DataFrame, chosen: DataFrame, max_chosen: int) -> DataFrame:
@@ -55,8 +67,7 @@ def decode_chosen(contents: DataFrame, chosen: DataFrame, max_chosen: int) -> Da
 
 def delivery_report(deliveries: Deliveries) -> DataFrame:
     """Per delivery: its place among those of its name, its status, its event counts and its span of time."""
-    hour = F.floor(F.unix_seconds("received_at") / HOUR)
-    numbered = with_total_before(deliveries.log, F.lit(1), hour, ARRIVAL_ORDER, by=["file_name"])
+    numbered = with_total_before(deliveries.log, F.lit(1), _hour_received(), ARRIVAL_ORDER, by=["file_name"])
     time = F.when(is_finite(F.col("time_met")), F.col("time_met"))
     findings = (
         decode(deliveries.contents)

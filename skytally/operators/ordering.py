@@ -60,9 +60,9 @@ def calendar_values(table: DataFrame, column: str = "week_no") -> list[int]:
 
 
 def size_and_weeks(table: DataFrame) -> tuple[int, list[int]]:
-    """The number of rows and the ``calendar_values`` of a table, from one scan."""
+    """The number of rows and the ``calendar_values`` of a table, from one scan. Null is no week."""
     per_week = rows_per_period(table)
-    return sum(per_week.values()), sorted(per_week)
+    return sum(per_week.values()), sorted(per_week.keys() - {None})
 
 
 def with_total_before(

@@ -45,12 +45,19 @@ class EventArchive:
         return self.store.partitions(DECODED)
 
     def take_in(self, deliveries: Deliveries, weeks: Collection[int] | None = None) -> None:
-        """Decode the earliest delivery of each name not yet taken. Even a broken one takes its name."""
+        """Decode the earliest delivery of each name not yet taken. Even a broken one takes its name.
+
+        A file whose name gives no week is reported whichever ``weeks`` are asked for.
+        """
         first = earliest_per_name(deliveries.log).join(self.store.read(TAKEN), "file_name", "left_anti")
-        first = checkpointed(first if weeks is None else first.where(F.col("week_no").isin(list(weeks))))
+        if weeks is not None:
+            first = first.where(F.col("week_no").isin(list(weeks)) | F.isnull("week_no"))
+        first = checkpointed(first)
         n_first, their_weeks = size_and_weeks(first)
         if n_first:
             decoded = decode_chosen(deliveries.contents_of(their_weeks), first, n_first)
+            if deliveries.is_scattered:
+                decoded = decoded.hint("rebalance", "week_no")
             with self.store.commit(archive_id=self.id):
                 stored = self.store.append(DECODED, decoded.withColumn("batch_no", F.lit(self.store.version + 1)))
                 taken = self.store.append(TAKEN, with_status(first, stored))

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.grid import CELL
 from skytally.functions.quality import is_usable
+from skytally.operators.counts import add_up
 from skytally.operators.deliveries import delivery_report, earliest_per_name
 from skytally.operators.ordering import preview
 from skytally.operators.validation import quality_report
+from skytally.operators.wide import lengthen
+from skytally.plans.exports import export_weekly_counts
 from skytally.plans.ingest import EventArchive
 from skytally.plans.redelivery import CurrentCounts
 from skytally.plans.screening import quarantine_lines, screen_lines, screen_photons
 from skytally.sources.event_files import read_deliveries, week_in
 from skytally.sources.fits_source import read_fits_events
+from skytally.sources.photon_csv import photons_in, read_lines, restore_weekly_files
 from skytally.sources.photon_store import fetch_week, store_by_week
 from skytally.sources.tables import read_photons, read_table
 from skytally.storage.workspace import fresh_folder
@@ -41,19 +46,23 @@ def event_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_event_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per week in all readable files, redeliveries included.
+    """Files, bytes and events per week in all readable deliveries, redeliveries and files without events included.
 
     This sizes the landing folder before anything is taken in. It reads through the ``fits_events`` data source,
     which splits large files over tasks.
     """
     folder = fresh_folder(spark, "landing")
-    read_deliveries(spark, data_dir).restored_to(folder)
-    week = week_in(F.substring_index("path", "/", -1))
-    events = read_fits_events(spark, folder)
-    files = events.groupBy("path").agg(F.count("*").alias("n_events"), F.count_if(is_usable()).alias("n_usable"))
-    return files.groupBy(week.alias("week_no")).agg(
-        F.count("*").alias("n_files"), F.sum("n_events").alias("n_events"), F.sum("n_usable").alias("n_usable")
-    )
+    read_deliveries(spark, data_dir).write_to(folder)
+    measures = {
+        "n_files": F.count("n_bytes"),
+        "n_bytes": F.sum("n_bytes"),
+        "n_events": F.count("row_no"),
+        "n_usable": F.count_if(is_usable()),
+    }
+    rows = read_fits_events(spark, folder, mark_files=True)
+    files = rows.groupBy("path").agg(*(measure.alias(name) for name, measure in measures.items()))
+    week = week_in(F.substring_index("path", "/", -1)).alias("week_no")
+    return add_up(files.select(week, *measures), keys=["week_no"])
 
 
 def upsert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +88,18 @@ def load_photon_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_lines(read_table(spark, data_dir, "photon_lines"), fresh_folder(spark, "loaded-lines")).accepted
 
 
+def weekly_counts_from_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's counts per cell and bin from one flat folder of CSV files, which carry their week in their names.
+
+    Older tools left their photons in such folders. Lines that hold no photon and files with other names are passed
+    over. The counts are exported by week in sky order, and returned as they read back.
+    """
+    folder = fresh_folder(spark, "csv-counts")
+    restore_weekly_files(read_table(spark, data_dir, "photon_lines"), f"{folder}/photon_csv")
+    exported = export_weekly_counts(photons_in(read_lines(spark, f"{folder}/photon_csv")), folder)
+    return lengthen(exported, "n_photons", keys=["week_no", *CELL]).where(F.col("n_photons") > 0)
+
+
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that cannot be loaded, each with its reason and its text as it came, for repair.
 

@@ -1,6 +1,6 @@
 """What the queries of ``intake`` return, in DuckDB SQL."""
 
-from skytally.queries.shared_sql import IN_BINS, ON_SKY, count_where, decimal_number
+from skytally.queries.shared_sql import BIN_NO, IN_BINS, ON_SKY, ROUNDED, count_where, decimal_number
 
 _PADDING = "' ' || chr(9) || chr(13)"
 
@@ -21,6 +21,12 @@ LOAD_PHOTON_CSV = f"""
     SELECT file_id, line_no, week_no, time_met, ra_deg, dec_deg, energy_mev FROM {PARSED_LINES} WHERE reason IS NULL
 """
 
+WEEKLY_COUNTS_FROM_CSV_FOLDER = f"""
+    WITH split AS (SELECT * REPLACE (unnest(string_split(line_text, chr(10))) AS line_text) FROM photon_lines)
+    SELECT week_no, {ROUNDED}, {BIN_NO} AS bin_no, count(*) AS n_photons
+    FROM ({LOAD_PHOTON_CSV.replace("photon_lines", "split")}) WHERE bin_no >= 0 GROUP BY ALL
+"""
+
 QUARANTINE_CSV_LINES = f"""
     SELECT file_id, line_no, week_no, reason, line_text FROM {PARSED_LINES} WHERE reason IS NOT NULL
 """

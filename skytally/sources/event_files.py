@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from skytally.sources.fits import OK, ROWS_PER_BATCH, UnusableFile, find_event_table
-from skytally.sources.tables import MEASURES, MEASURES_SCHEMA, read_table
-from skytally.sources.task_files import open_file_system, write_files
+from skytally.sources.tables import MEASURES, MEASURES_SCHEMA, empty_table, read_table
+from skytally.sources.task_files import list_files, open_file_system, write_files
+from skytally.storage.folders import FileSystem
 
 LOG_COLUMNS = ("delivery_id", "week_no", "file_name", "received_at")
 LOG_SCHEMA = "delivery_id bigint, week_no int, file_name string, received_at timestamp"
@@ -21,6 +23,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 FILE_PATTERN = "*.fits"
 WEEK_IN_FILE_NAME = r"_w(-?[0-9]{1,10})[_.]"
 
+# The status of a file whose name gives no week.
+MISNAMED = "misnamed"
+
 # A file larger than this is not read whole but in pieces of this size, each by its own task.
 DEFAULT_PIECE_BYTES = 128 * 2**20
 
@@ -38,6 +43,9 @@ class Deliveries(NamedTuple):
     """``delivery_id``, ``week_no``, and ``file_bytes`` or, for each ``piece`` of a large file, where it lies.
     A delivery without bytes may be absent."""
 
+    is_scattered: bool = False
+    """Whether a task reads small files of many weeks, so that their events should be gathered before a write."""
+
     @classmethod
     def from_table(cls, event_files: DataFrame) -> Deliveries:
         """Deliveries archived as rows that hold their bytes."""
@@ -47,18 +55,25 @@ class Deliveries(NamedTuple):
     def from_folder(
         cls, spark: SparkSession, folder: str, pattern: str = FILE_PATTERN, piece_bytes: int = DEFAULT_PIECE_BYTES
     ) -> Deliveries:
-        """Downloaded files. A name like ``photons_w865_v1.fits`` gives the week, and the file's time the rest."""
+        """Downloaded files. A name like ``photons_w865_v1.fits`` gives the week, and the file's time the rest.
+
+        Empty files are logged too, and so are those whose names give no week, with a null one.
+        """
         files = _downloads(spark.read, folder, pattern)
-        return cls(files.select(*LOG_COLUMNS), _contents(files, piece_bytes))
+        log = files.select(*LOG_COLUMNS).unionByName(_empty_files(spark, folder, pattern))
+        return cls(log, *_contents(files, piece_bytes))
+
+    def write_to(self, folder: str) -> None:
+        """Write archived deliveries back to files ``w<week_no>/<delivery_id>_w<week_no>.fits``, empty if null."""
+        name = F.format_string("w%2$d/%1$d_w%2$d.fits", "delivery_id", "week_no").alias("name")
+        write_files(self.contents.select(name, F.coalesce("file_bytes", F.lit(b"")).alias("content")), folder)
 
     def restored_to(self, folder: str) -> Deliveries:
-        """Write archived deliveries back to files ``<delivery_id>_w<week_no>.fits`` and read them from there."""
-        name = F.format_string("%d_w%d.fits", "delivery_id", "week_no").alias("name")
-        archived = self.contents.where(F.isnotnull("file_bytes"))
-        write_files(archived.select(name, F.col("file_bytes").alias("content")), folder)
+        """The same deliveries, with their bytes read from the files that ``write_to`` makes."""
+        self.write_to(folder)
         archived_id = F.substring_index("file_name", "_", 1).cast("long")
         files = _downloads(self.contents.sparkSession.read, folder, FILE_PATTERN).withColumn("delivery_id", archived_id)
-        return Deliveries(self.log, _contents(files, DEFAULT_PIECE_BYTES))
+        return Deliveries(self.log, *_contents(files, DEFAULT_PIECE_BYTES))
 
     def contents_of(self, weeks: Collection[int]) -> DataFrame:
         """The contents of some weeks. The files or row groups of the others are not opened."""
@@ -75,9 +90,13 @@ def stream_downloads(reader: DataStreamReader, folder: str, pattern: str = FILE_
 
 
 def week_in(file_name: Column) -> Column:
-    """The mission week that a file's name gives. A name without one fails the job."""
-    week = F.regexp_extract(file_name, WEEK_IN_FILE_NAME, 1).try_cast("int")
-    return F.coalesce(week, F.raise_error(F.concat(F.lit("no week in the file name "), file_name)))
+    """The mission week that a file's name gives, or null."""
+    return F.regexp_extract(file_name, WEEK_IN_FILE_NAME, 1).try_cast("int")
+
+
+def no_event() -> dict[str, pa.Array]:
+    """The event columns of the one row that stands for a file itself."""
+    return {"row_no": pa.nulls(1, pa.int64()), **dict.fromkeys(MEASURES, pa.nulls(1, pa.float64()))}
 
 
 def decode(contents: DataFrame) -> DataFrame:
@@ -101,22 +120,30 @@ def _downloads(reader: DataFrameReader | DataStreamReader, folder: str, pattern:
     )
 
 
-def _contents(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Small files gathered by week, large ones cut into pieces, and all others left in the task that reads them."""
-    size = F.col("_metadata.file_size")
-    whole = files.where(size <= piece_bytes).withColumn("file_bytes", F.col("content"))
-    small, medium = (
-        whole.where(condition).select("delivery_id", "week_no", "file_bytes")
-        for condition in (size < SMALL_FILE_BYTES, size >= SMALL_FILE_BYTES)
-    )
-    contents = small.hint("rebalance", "week_no").unionByName(medium)
+def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The log rows of the files without bytes, which Spark's reader passes over."""
+    listed = list_files(FileSystem(spark, folder).qualified(folder))
+    empty = [info for info in listed if not info.size and fnmatchcase(info.base_name, pattern)]
+    if not empty:
+        return empty_table(spark, LOG_SCHEMA)
+    rows = [{"path": info.path, "file_name": info.base_name, "received_at": info.mtime} for info in empty]
+    named = {"delivery_id": F.xxhash64("path", "received_at"), "week_no": week_in(F.col("file_name"))}
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).withColumns(named).select(*LOG_COLUMNS)
 
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes).cast("long")))
-    piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")
-    pieces = files.where(size > piece_bytes).withColumn("first_byte", starts).select("delivery_id", "week_no", piece)
-    if n_pieces := pieces.count():
-        return contents.unionByName(pieces.repartitionByRange(n_pieces, "piece"), allowMissingColumns=True)
-    return contents
+
+def _contents(files: DataFrame, piece_bytes: int) -> tuple[DataFrame, bool]:
+    """Large files cut into pieces and all others left in the task that reads them; and whether they are scattered."""
+    size = F.col("_metadata.file_size")
+    contents = files.where(size <= piece_bytes).select("delivery_id", "week_no", F.col("content").alias("file_bytes"))
+    n_pieces = F.sum(F.when(F.col("length") > piece_bytes, F.ceil(F.col("length") / piece_bytes)))
+    n_pieces, mean_size = files.agg(n_pieces, F.zeroifnull(F.avg("length"))).first()
+    if n_pieces:
+        starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(piece_bytes).cast("long")))
+        piece = F.struct("path", "first_byte", (F.col("first_byte") + piece_bytes).alias("end_byte")).alias("piece")
+        large = files.where(size > piece_bytes).withColumn("first_byte", starts)
+        pieces = large.select("delivery_id", "week_no", piece).repartitionByRange(n_pieces, "piece")
+        contents = contents.unionByName(pieces, allowMissingColumns=True)
+    return contents, mean_size < SMALL_FILE_BYTES
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +170,11 @@ def _decode_content(content: dict[str, pa.Scalar]) -> Iterator[pa.RecordBatch]:
     file, first_byte, end_byte = _open(content)
     with file:
         try:
-            table, status = find_event_table(file), OK
+            table, status = (find_event_table(file), OK) if content["week_no"].is_valid else (None, MISNAMED)
         except UnusableFile as problem:
             table, status = None, problem.status
         if first_byte == 0:
-            no_event = {"row_no": pa.nulls(1, pa.int64()), **dict.fromkeys(MEASURES, pa.nulls(1, pa.float64()))}
-            yield labelled(status, no_event)
+            yield labelled(status, no_event())
         if table is not None:
             for events in table.batches(file, table.rows_starting_in(first_byte, end_byte)):
                 yield labelled(None, events)

@@ -4,7 +4,8 @@
     spark.read.format("fits_events").option("onError", "skip").load(folder)
 
 Rows of a binary table have a fixed width, so a task can seek straight to its share of a file. Planning needs
-only file sizes. Options: ``onError`` is ``skip`` (the default) or ``fail``; ``splitBytes`` is a task's share.
+only file sizes. Options: ``onError`` is ``skip`` (the default) or ``fail``; ``splitBytes`` is a task's share;
+``markFiles`` gives every readable file, even one without events, a further row with only its path and ``n_bytes``.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from skytally.sources.event_files import no_event
 from skytally.sources.fits import NO_EVENTS, UnusableFile, find_event_table
 from skytally.sources.tables import MEASURES_SCHEMA
-from skytally.sources.task_files import open_file_system
+from skytally.sources.task_files import list_files, open_file_system
 from skytally.storage.folders import FileSystem
 
 DEFAULT_SPLIT_BYTES = 128 * 2**20
@@ -46,6 +47,7 @@ class FitsEventsReader(DataSourceReader):
         self.location = options["path"]
         self.split_bytes = int(options.get("splitBytes", DEFAULT_SPLIT_BYTES))
         self.on_error = options.get("onError", "skip")
+        self.mark_files = _marks_files(options)
         if self.on_error not in ("skip", "fail"):
             raise ValueError(f"onError must be 'skip' or 'fail', not {self.on_error!r}")
         if self.split_bytes <= 0:
@@ -53,7 +55,7 @@ class FitsEventsReader(DataSourceReader):
 
     def partitions(self) -> list[Share]:
         shares = [Share()]
-        for info in self._list_files():
+        for info in list_files(self.location):
             for first in range(0, max(info.size, 1), self.split_bytes):
                 end = min(first + self.split_bytes, info.size)
                 if shares[-1].cost >= self.split_bytes:
@@ -73,16 +75,15 @@ class FitsEventsReader(DataSourceReader):
                         raise ValueError(f"{path}: {problem.status}") from problem
                     logging.getLogger(__name__).warning("skipping %s: %s", path, problem.status)
                     continue
+                if self.mark_files and first == 0:
+                    yield self._rows(path, file.size(), no_event())
                 for events in table.batches(file, table.rows_starting_in(first, end)):
-                    paths = pa.repeat(path, len(events["row_no"]))
-                    yield pa.record_batch({"path": paths, **events}).select(self.columns)
+                    yield self._rows(path, None, events)
 
-    def _list_files(self) -> list[fs.FileInfo]:
-        files, path = open_file_system(self.location)
-        top = files.get_file_info(path)
-        found = [top] if top.is_file else files.get_file_info(fs.FileSelector(path, recursive=True))
-        visible = (info for info in found if info.is_file and not info.base_name.startswith(("_", ".")))
-        return sorted(visible, key=lambda info: info.path)
+    def _rows(self, path: str, n_bytes: int | None, events: dict) -> pa.RecordBatch:
+        labels = {"path": pa.scalar(path), "n_bytes": pa.scalar(n_bytes, pa.int64())}
+        repeated = {name: pa.repeat(label, len(events["row_no"])) for name, label in labels.items()}
+        return pa.record_batch({**repeated, **events}).select(self.columns)
 
 
 class FitsEventsSource(DataSource):
@@ -93,16 +94,24 @@ class FitsEventsSource(DataSource):
         return "fits_events"
 
     def schema(self) -> str:
-        return f"path string, row_no bigint, {MEASURES_SCHEMA}"
+        return f"path string, row_no bigint, {MEASURES_SCHEMA}" + ", n_bytes bigint" * _marks_files(self.options)
 
     def reader(self, schema: StructType) -> FitsEventsReader:
         return FitsEventsReader(schema.names, self.options)
 
 
 def read_fits_events(
-    spark: SparkSession, path: str, on_error: str = "skip", split_bytes: int = DEFAULT_SPLIT_BYTES
+    spark: SparkSession,
+    path: str,
+    on_error: str = "skip",
+    split_bytes: int = DEFAULT_SPLIT_BYTES,
+    mark_files: bool = False,
 ) -> DataFrame:
     """Every event of a FITS file, or of all files below a folder, with its file's path and its row number."""
     spark.dataSource.register(FitsEventsSource)
     reader = spark.read.format(FitsEventsSource.name()).options(onError=on_error, splitBytes=split_bytes)
-    return reader.load(FileSystem(spark, path).qualified(path))
+    return reader.load(FileSystem(spark, path).qualified(path), markFiles=mark_files)
+
+
+def _marks_files(options: Mapping[str, str]) -> bool:
+    return options.get("markFiles", "false").lower() == "true"

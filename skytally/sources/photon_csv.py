@@ -1,4 +1,4 @@
-"""Photon CSV: a header ``TIME,RA,DEC,ENERGY`` and one photon per line, in one folder per week.
+"""Photon CSV: a header ``TIME,RA,DEC,ENERGY`` and one photon per line, in a folder or a file per week.
 
 Files are read as lines and split here, because Spark's CSV reader gives meaning to quotes and accepts
 numbers such as ``1d``, and because a rejected line has to be kept exactly as it came.
@@ -6,15 +6,22 @@ numbers such as ``1d``, and because a rejected line has to be kept exactly as it
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.quality import is_on_sky
 from skytally.functions.text import parse_decimal, parsed_once
 from skytally.sources.tables import MEASURE_HEADINGS, MEASURES, write_csv
+from skytally.storage.folders import FileSystem
 
 PADDING = " \t\r"
 
+# How the file of a week is named in a flat folder.
+WEEKLY_FILE = "photon_events_data_{}.txt"
+WEEK_IN_FILE_NAME = r"\Aphoton_events_data_(-?[0-9]+)\.txt\z"
+
 # Lines that are neither photons nor faults: blanks, headers, and the note left in a file without events.
 IGNORED_LINES = ("", ",".join(MEASURE_HEADINGS), "No EVENTS found.")
 
@@ -41,11 +48,28 @@ def restore_lines(lines: DataFrame, folder: str) -> None:
     lines.select("week_no", text.alias("line_text")).write.partitionBy("week_no").text(folder, lineSep="\n")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_text`` and ``week_no`` of every line of the files in ``<folder>/week_no=<week>``."""
+def restore_weekly_files(lines: DataFrame, folder: str) -> None:
+    """Write archived lines back to one file per week, in their order. A file has one writer, so a week is one task."""
+    files = FileSystem(lines.sparkSession, folder)
+    files.make_folder(folder)
+    ordered = lines.repartition("week_no").sortWithinPartitions("week_no", "file_id", "line_no")
+    with files.staging(folder) as staged:
+        ordered.select("week_no", "line_text").write.partitionBy("week_no").option("maxRecordsPerFile", 0).text(staged)
+        for week in files.names_in(staged):
+            (part,) = files.names_in(f"{staged}/{week}")
+            files.move_unless_taken(f"{staged}/{week}/{part}", f"{folder}/{WEEKLY_FILE.format(week.partition('=')[2])}")
+
+
+def read_lines(spark: SparkSession, folder: str, weeks: Collection[int] | None = None) -> DataFrame:
+    """``line_text`` and ``week_no`` of every line in a folder. Files of other ``weeks`` are not opened.
+
+    The week is that of a file's subfolder ``week_no=<week>`` or, in a flat folder, of its name, such as
+    ``photon_events_data_865.txt``. There, files with other names are skipped.
+    """
     lines = spark.read.schema("line_text string").text(folder, lineSep="\n")
-    week = F.col("week_no") if "week_no" in lines.columns else F.raise_error(f"{folder} has no week_no folders")
-    return lines.withColumn("week_no", week.cast("int"))
+    named = F.regexp_extract("_metadata.file_name", WEEK_IN_FILE_NAME, 1)
+    lines = lines.withColumn("week_no", (F.col("week_no") if "week_no" in lines.columns else named).try_cast("int"))
+    return lines.where(F.isnotnull("week_no") if weeks is None else F.col("week_no").isin(list(weeks)))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

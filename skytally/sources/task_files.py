@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -20,8 +21,17 @@ def open_file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
 
 
+def list_files(location: str) -> list[fs.FileInfo]:
+    """A file, or all files below a folder that are not hidden. Unlike Spark's readers, this sees empty ones."""
+    files, path = open_file_system(location)
+    if (top := files.get_file_info(path)).is_file:
+        return [top]
+    below = files.get_file_info(fs.FileSelector(path, recursive=True))
+    return [info for info in below if info.is_file and not re.search("/[._]", info.path[len(path.rstrip("/")) :])]
+
+
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as the file ``name`` in ``folder``. Files that exist stay as they are."""
+    """Write each row's ``content`` as the file ``name`` below ``folder``. Files that exist stay as they are."""
     file_system = FileSystem(files.sparkSession, folder)
     file_system.make_folder(folder)
     location = file_system.qualified(folder)
@@ -38,5 +48,6 @@ def _save(batches: Iterator[pa.RecordBatch], location: str) -> Iterator[pa.Recor
                 partial = f"{folder}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(partial) as stream:
                     stream.write(content.as_buffer())
+                files.create_dir(posixpath.dirname(f"{folder}/{name}"))
                 files.move(partial, f"{folder}/{name}")
         yield batch.select(["name"])
