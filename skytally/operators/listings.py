@@ -58,8 +58,12 @@ def energy_lists(energies: DataFrame, keys: Sequence[str] = (*CELL, "bin_no")) -
 def energy_pages(
     energies: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, keys: Sequence[str] = (*CELL, "bin_no")
 ) -> DataFrame:
-    """Each key's ascending ``energies`` in rows of ``page_size``, numbered ``page_no`` from 0."""
-    tallies = written(energies.groupBy(*keys, "energy_mev").agg(F.count("*").alias("n_copies")))
+    """Each key's ascending ``energies`` in rows of ``page_size``, numbered ``page_no`` from 0.
+
+    Null energies only mark their key as present, and count as one.
+    """
+    n_copies = F.greatest(F.count("energy_mev"), F.lit(1)).alias("n_copies")
+    tallies = written(energies.groupBy(*keys, "energy_mev").agg(n_copies))
     placed = _with_place_in_list(tallies, page_size, keys)
     first, end = F.col("total_before"), F.col("total_before") + F.col("n_copies")
     pages_touched = F.sequence(F.floor(first / page_size), F.floor((end - 1) / page_size))
@@ -76,21 +80,22 @@ def energy_pages(
 def wide_listing(
     photons: DataFrame, settings: Settings, by: Sequence[str] = (), page_size: int | None = None
 ) -> DataFrame:
-    """The text listing in sky order, with one row per cell.
+    """The text listing in sky order, with one row per cell or, given ``page_size``, per cell and ``page_no``.
 
-    Given ``page_size``, a bin with more energies than that continues in further rows of its cell.
+    Page ``p`` holds the ``page_size`` energies of each bin that follow those of the ``p`` pages before it.
     """
     keys = [*by, *CELL, "bin_no"]
     # Photons outside all bins only mark their cell as present.
     in_a_bin = F.when(F.isnotnull("bin_no"), F.col("energy_mev"))
     energies = binned_energies(photons, settings, keep_unbinned=True).withColumn("energy_mev", in_a_bin)
-    listed = energies.where(F.isnotnull("bin_no"))
-    if page_size is None or listed.groupBy(keys).count().where(F.col("count") > page_size).isEmpty():
+    if page_size is None:
         slices = energies.groupBy(*keys, _slice_number().alias("slice_no")).agg(_ascending_energies())
         return _as_wide_text(slices, settings.bins, by)
-    marks = energies.where(F.isnull("bin_no")).select(*keys, F.lit(0).alias("page_no")).distinct()
-    pages = energy_pages(listed, page_size, keys).unionByName(marks, allowMissingColumns=True)
-    return _as_wide_text(pages.withColumn("slice_no", F.lit(0)), settings.bins, by, then=["page_no"])
+    if page_size < 1:
+        raise ValueError(f"a page must hold at least one energy, not {page_size}")
+    pages = energy_pages(energies, page_size, keys)
+    pages = pages.withColumns({"slice_no": F.lit(0), "page_no": F.col("page_no").cast("int")})
+    return _as_wide_text(pages, settings.bins, by, then=["page_no"])
 
 
 def _with_place_in_list(tallies: DataFrame, page_size: int, keys: Sequence[str]) -> DataFrame:
@@ -108,20 +113,19 @@ def _with_place_in_list(tallies: DataFrame, page_size: int, keys: Sequence[str])
 
 
 def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
-    """Put each cell's slices end to end as one line of fields, which takes a step per slice and not per bin."""
+    """Put the slices of each bin end to end. They are stored first, or sampling for the sort would redo them."""
     order = [*by, *SKY_ORDER, *then]
-    texts = slices.select(*order, "bin_no", "slice_no", plain_decimals(F.col("energies"), SEPARATOR).alias("text"))
-    piece = F.when(F.isnotnull("bin_no"), F.struct("bin_no", "slice_no", "text"))
-    cells = texts.repartitionByRange(*order).groupBy(order).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-
-    def with_leading_separator(piece: Column, place: Column) -> Column:
-        previous = F.get("pieces", place - 1)["bin_no"]
-        to_next_bin = F.repeat(F.lit(","), piece["bin_no"] - F.zeroifnull(previous))
-        return F.concat(F.when(piece["bin_no"] == previous, SEPARATOR).otherwise(to_next_bin), piece["text"])
-
-    line = F.concat(F.array_join(F.transform("pieces", with_leading_separator), ""), F.lit("," * bins.count))
-    fields = cells.sortWithinPartitions(order).withColumn("fields", F.split(line, ",", bins.count + 1))
-    return fields.selectExpr(*by, *CELL, *(f"get(fields, {k}) AS {name}" for k, name in enumerate(bins.columns)))
+    text = plain_decimals(F.col("energies"), SEPARATOR).alias("text")
+    texts = written(slices.select(*order, "bin_no", "slice_no", text))
+    pieces = F.sort_array(F.collect_list(F.struct("bin_no", "slice_no", "text"))).alias("pieces")
+    cells = texts.repartitionByRange(*order).groupBy(order).agg(pieces, F.collect_set("bin_no").alias("filled"))
+
+    def text_of(bin_no: Column) -> Column:
+        return F.array_join(F.filter("pieces", lambda piece: piece["bin_no"] == bin_no)["text"], SEPARATOR)
+
+    cells = cells.select(*order, F.map_from_arrays("filled", F.transform("filled", text_of)).alias("by_bin"))
+    columns = (f"coalesce(by_bin[{k}], '') AS {name}" for k, name in enumerate(bins.columns))
+    return cells.sortWithinPartitions(order).selectExpr(*by, *CELL, *then, *columns)
 
 
 def _slice_number(per_octave: Column | int = SLICES_PER_OCTAVE) -> Column:

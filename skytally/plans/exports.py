@@ -1,4 +1,8 @@
-"""Weekly CSV exports straight from photons. Each job returns its export as it reads back."""
+"""Weekly CSV exports straight from photons.
+
+Each kind has its own folder below ``root``, and in it one for each combination of settings. What is there already
+stays as it is. Each job returns its export as it reads back.
+"""
 
 from __future__ import annotations
 
@@ -18,33 +22,40 @@ from skytally.storage.workspace import written
 BY_WEEK = ("week_no",)
 
 
+def layout_folder(page_size: int | None) -> str:
+    """The folder level that tells listings of different layouts apart."""
+    return f"page_size={page_size or 'none'}"
+
+
 def export_counts(photons: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Counts per cell over all weeks."""
-    export(wide_counts(photons, settings), settings.folder(root), settings)
-    return read_export(photons.sparkSession, settings.folder(root), settings)
+    """Counts per cell over all weeks, in ``counts``."""
+    folder = settings.folder(f"{root}/counts")
+    export(wide_counts(photons, settings), folder, settings)
+    return read_export(photons.sparkSession, folder, settings)
 
 
 def export_weekly_counts(photons: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each week's counts per cell."""
-    folder = export_weeks(wide_counts(photons, settings, BY_WEEK), root, settings)
+    """Each week's counts per cell, in ``weekly_counts``."""
+    folder = export_weeks(wide_counts(photons, settings, BY_WEEK), f"{root}/weekly_counts", settings)
     return read_export(photons.sparkSession, folder, settings, by=BY_WEEK)
 
 
 def export_weekly_position_counts(photons: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Each week's counts per exact position, shown under the position's cell, so that cells repeat."""
-    folder = export_weeks(wide_position_counts(photons, settings, BY_WEEK), root, settings)
+    """Each week's counts per exact position, in ``position_counts``. They show the position's cell, so cells repeat."""
+    folder = export_weeks(wide_position_counts(photons, settings, BY_WEEK), f"{root}/position_counts", settings)
     return read_export(photons.sparkSession, folder, settings, by=BY_WEEK)
 
 
 def export_weekly_listing(photons: DataFrame, root: str, settings: Settings, page_size: int | None = None) -> DataFrame:
-    """Each week's energies per cell. With ``page_size``, longer lists continue in further rows of their cell."""
-    folder = export_weeks(wide_listing(photons, settings, BY_WEEK, page_size), root, settings)
-    return read_export(photons.sparkSession, folder, settings, "string", BY_WEEK)
+    """Each week's energies in ``energy_listings``: a row per cell or, with ``page_size``, per numbered page of one."""
+    listing = wide_listing(photons, settings, BY_WEEK, page_size)
+    folder = export_weeks(listing, f"{root}/energy_listings/{layout_folder(page_size)}", settings)
+    return read_export(photons.sparkSession, folder, settings, "string", BY_WEEK, paged=page_size is not None)
 
 
 def export_numbered_cells(photons: DataFrame, root: str, settings: Settings) -> DataFrame:
-    """Every cell with its ``row_no`` in sky order and its ``n_photons`` in any bin, as files in that order."""
-    grid, folder = settings.grid, settings.folder(root)
+    """Every cell with its ``row_no`` in sky order and its ``n_photons`` in any bin, in ``numbered_cells``."""
+    grid, folder = settings.grid, settings.folder(f"{root}/numbered_cells")
     cells = written(grid.place(photons).groupBy(*CELL).agg(F.count_if(settings.bins.covers()).alias("n_photons")))
     ordered = grid.in_degrees(numbered_in_sky_order(cells, grid))
     publish_if_absent(photons.sparkSession, folder, lambda path: write_csv(ordered, path))

@@ -28,6 +28,16 @@ def weekly_energy_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_weekly_listing(read_photons(spark, data_dir), fresh_folder(spark, "listings"), LISTING_SETTINGS)
 
 
+def paged_weekly_listing(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+    """The weekly energy listing with long lists continued in further rows, numbered ``page_no`` from 0.
+
+    No row grows with the data, so this is the layout for cells of any brightness. A bin's pages, joined in order,
+    give its whole list.
+    """
+    folder = fresh_folder(spark, "listings")
+    return export_weekly_listing(read_photons(spark, data_dir), folder, LISTING_SETTINGS, page_size)
+
+
 def weekly_listing_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly energy listing with one row per exact position.
 

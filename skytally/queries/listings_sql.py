@@ -24,6 +24,15 @@ _LISTED = f"""(
 
 WEEKLY_ENERGY_LISTING = f"SELECT week_no, {TRUNCATED}, {_BIN_LISTS} FROM {_AS_TEXT} GROUP BY ALL"
 
+PAGED_WEEKLY_LISTING = f"""
+    SELECT week_no, cell_ra, cell_dec, if(bin_no IS NULL, 0, (place - 1) // 1000)::INT AS page_no, {_BIN_LISTS}
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY week_no, cell_ra, cell_dec, bin_no ORDER BY energy_mev) AS place
+        FROM (SELECT *, {TRUNCATED} FROM {_AS_TEXT})
+    )
+    GROUP BY 1, 2, 3, 4
+"""
+
 WEEKLY_LISTING_BY_POSITION = f"""
     SELECT week_no, ra_deg + 0.0 AS ra_deg, dec_deg + 0.0 AS dec_deg, {_BIN_LISTS} FROM {_AS_TEXT} GROUP BY ALL
 """

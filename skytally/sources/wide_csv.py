@@ -17,12 +17,14 @@ from skytally.sources.tables import bin_schema, read_or_empty, write_csv
 from skytally.storage.folders import publish_if_absent, publish_weeks, week_folder
 
 POSITION_HEADINGS = ("RA", "DEC")
+PAGE_HEADING = "PAGE"
 
 
 def with_headings(wide: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
-    """A wide table with its cells in degrees and its columns named as in an export."""
-    ordered = settings.grid.in_degrees(wide).selectExpr(*CELL, *settings.bins.columns, *by)
-    return ordered.toDF(*POSITION_HEADINGS, *settings.bins.labels, *by)
+    """A wide table with its cells in degrees and its columns named as in an export. A ``page_no`` comes last."""
+    page = {"page_no": PAGE_HEADING} if "page_no" in wide.columns else {}
+    ordered = settings.grid.in_degrees(wide).selectExpr(*CELL, *settings.bins.columns, *page, *by)
+    return ordered.toDF(*POSITION_HEADINGS, *settings.bins.labels, *page.values(), *by)
 
 
 def write_weeks(table: DataFrame, target: str, folder_of: Callable[[int], str] = week_folder) -> None:
@@ -42,17 +44,23 @@ def export_weeks(wide: DataFrame, root: str, settings: Settings) -> str:
 
 
 def read_export(
-    spark: SparkSession, path: str, settings: Settings, value_type: str = "bigint", by: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    settings: Settings,
+    value_type: str = "bigint",
+    by: Sequence[str] = (),
+    paged: bool = False,
 ) -> DataFrame:
     """An export, with its cells in degrees. ``by`` names the folder levels below ``path``, such as ``week_no``."""
     position_type = "int" if settings.grid.whole_degrees else "double"
+    page = {"page_no": PAGE_HEADING} if paged else {}
     fields = [
         *(f"{heading} {position_type}" for heading in POSITION_HEADINGS),
         *(f"`{label}` {value_type}" for label in settings.bins.labels),
-        *(f"{name} int" for name in by),
+        *(f"{name} int" for name in (*page.values(), *by)),
     ]
     wide = spark.read.csv(path, ", ".join(fields), header=True, mode="FAILFAST")
-    wide = wide.toDF(*CELL, *settings.bins.columns, *by).selectExpr(*by, *CELL, *settings.bins.columns)
+    wide = wide.toDF(*CELL, *settings.bins.columns, *page, *by).selectExpr(*by, *CELL, *page, *settings.bins.columns)
     return wide.fillna("") if value_type == "string" else wide
 
 
