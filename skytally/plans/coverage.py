@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.functions.grid import CellRule, Grid
-from skytally.operators.ordering import calendar_values
 from skytally.operators.sketches import coverage_sketches, estimated_coverage
+from skytally.settings import Settings
 from skytally.storage.store import Store, Table
+from skytally.storage.workspace import checkpointed
 
 SKETCHES = Table("sketches", "week_no int, n_photons bigint, sketch binary")
 HUNDREDTH_DEGREE_GRID = Grid(2, CellRule.SCALE_THEN_ROUND)
 
 
 class CoverageSummaries:
-    """The weekly sketches for one grid precision below ``root``."""
+    """The weekly sketches for one grid below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, grid: Grid = HUNDREDTH_DEGREE_GRID) -> None:
         self.grid = grid
-        self.store = Store(spark, f"{root}/grid_precision={grid.precision}")
+        self.store = Store(spark, Settings(grid).folder(root))
 
-    def add_new_weeks(self, photons: DataFrame) -> None:
-        """Sketch the weeks that have no sketch yet. The scan skips the others."""
-        known = calendar_values(self.store.read(SKETCHES))
+    def merge_photons(self, photons: DataFrame) -> None:
+        """Sketch the weeks of ``photons``, which must hold all their photons so far, in place of earlier sketches."""
+        sketches = checkpointed(coverage_sketches(photons, self.grid))
+        others = self.store.read(SKETCHES).join(sketches, "week_no", "left_anti")
         with self.store.commit():
-            self.store.append(SKETCHES, coverage_sketches(photons.where(~F.col("week_no").isin(known)), self.grid))
+            self.store.replace(SKETCHES, sketches.unionByName(others))
 
     def estimates(self) -> DataFrame:
         """Each week's coverage and that so far. No photon is read."""

@@ -2,43 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import posixpath
+from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.grid import CELL
-from skytally.operators.counts import count_by_bin, wide_counts
-from skytally.operators.ordering import calendar_values, in_sky_order
+from skytally.operators.counts import count_by_bin
+from skytally.operators.ordering import in_sky_order
 from skytally.operators.wide import add_counts, as_wide_rows, exact_counts
+from skytally.reporting import logger
+from skytally.session import run_together
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.tables import bin_schema
 from skytally.sources.wide_csv import export
 from skytally.storage.store import Store, Table
+from skytally.storage.workspace import checkpointed
 
+WEEKLY = Table("weekly", "week_no int, cell_ra int, cell_dec int, bin_no int, n_photons bigint", ("week_no",))
 
-class Receipt(NamedTuple):
-    """Which photons of a week are meant: those up to ``batch`` of an event archive or, without one, all."""
 
-    archive_id: str | None = None
-    batch: int = 0
+class Contribution(NamedTuple):
+    """What a week gave the totals: its usable photons, a digest of its counts, and where they were last read."""
 
-    def extends(self, held: Receipt | None) -> bool:
-        """Whether this brings photons that ``held`` lacks. Batches of different archives do not compare."""
-        return held is None or (self.archive_id == held.archive_id and self.batch > held.batch)
+    n_photons: int
+    digest: int
+    origin: str | None = None
 
 
-def whole_weeks(weeks: Collection[int]) -> dict[int, Receipt]:
-    """Receipts for all photons of the weeks."""
-    return dict.fromkeys(weeks, Receipt())
+class ShrunkenWeeks(ValueError):
+    """Weeks came with fewer photons than the totals hold of them, so they are probably incomplete."""
+
+
+def weekly_counts(photons: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The long counts per week that totals are made from, computed once however often they are read."""
+    return checkpointed(count_by_bin(photons, settings, ["week_no"], keep_unbinned=True))
 
 
 class RunningTotals:
     """The totals for one combination of settings below ``root``. A missing folder means no counts yet.
 
-    Every change writes a new version beside the old one and records which weeks it holds, so a failed
-    write leaves the old totals readable and a repeated run adds nothing twice.
+    What each week contributed is stored with them. A week that comes again unchanged adds nothing, and one that
+    has changed takes the place of what it gave before. Every change writes a new version beside the old one, so a
+    failed write leaves the old totals readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> None:
@@ -49,9 +58,9 @@ class RunningTotals:
         self.table = Table("totals", schema, format="csv")
 
     @property
-    def weeks(self) -> dict[int, Receipt]:
-        """The weeks in the totals, each with the receipt for the last of its photons that were added."""
-        return {week: Receipt(*receipt) for week, receipt in self.store.notes.get("weeks", [])}
+    def weeks(self) -> dict[int, Contribution]:
+        """The weeks in the totals."""
+        return {week: Contribution(*given) for week, given in self.store.notes.get("weeks", [])}
 
     def read(self) -> DataFrame:
         """The current totals, with cells in grid steps."""
@@ -60,36 +69,75 @@ class RunningTotals:
             return stored
         return stored.withColumns({name: F.rint(F.col(name) * grid.scale).cast("int") for name in CELL})
 
+    def contributions(self) -> DataFrame:
+        """The ``weekly_counts`` that the totals hold."""
+        return self.store.read(WEEKLY)
+
     def adopt(self, float_counts: DataFrame) -> None:
         """Start from totals that another tool left behind. A store that has been started ignores them."""
         if self.store.version == 0:
-            self._replace({}, in_sky_order(exact_counts(float_counts, self.settings), self.settings.grid))
-
-    def add_new_weeks(self, photons: DataFrame) -> list[int]:
-        """Add the weeks of ``photons`` that the totals do not hold yet, and return them."""
-        new = sorted(set(calendar_values(photons)) - set(self.weeks))
-        if new:
-            self.add(photons.where(F.col("week_no").isin(new)), whole_weeks(new))
-        return new
-
-    def add(self, photons: DataFrame, weeks: Mapping[int, Receipt]) -> None:
-        """Add photons, and keep the receipts for the ``weeks`` that they belong to."""
-        if self.store.version == 0:
-            self.overwrite(photons, weeks)
-            return
-        new = as_wide_rows(count_by_bin(photons, self.settings, keep_unbinned=True), self.settings.bins)
-        self._replace({**self.weeks, **weeks}, add_counts(self.read(), new, settings=self.settings))
-
-    def overwrite(self, photons: DataFrame, weeks: Mapping[int, Receipt]) -> None:
-        """Like ``add``, but nothing that the totals held before survives."""
-        self._replace(weeks, wide_counts(photons, self.settings))
+            with self.store.commit():
+                self._write(in_sky_order(exact_counts(float_counts, self.settings), self.settings.grid))
+
+    def merge_photons(self, photons: DataFrame, allow_fewer: bool = False) -> list[int]:
+        """``merge`` the weeks of ``photons``, which must hold all photons of those weeks so far."""
+        return self.merge(weekly_counts(photons, self.settings), allow_fewer=allow_fewer)
+
+    def merge(
+        self, counts: DataFrame, origins: Mapping[int, str] | None = None, allow_fewer: bool = False
+    ) -> list[int]:
+        """Make the totals hold these ``weekly_counts`` for their weeks, and return the weeks that changed.
+
+        A week with fewer photons than before raises ``ShrunkenWeeks`` unless ``allow_fewer``. A cell that so loses
+        all its photons stays, with zeros. ``origins`` are kept in ``weeks``, to tell later what need not be recounted.
+        """
+        held, given = self.weeks, _contributions_of(counts, origins)
+        changed = sorted(week for week in given if week not in held or held[week][:2] != given[week][:2])
+        replaced = {week: (held[week].n_photons, given[week].n_photons) for week in changed if week in held}
+        if not allow_fewer and (shrunken := {week: n for week, n in replaced.items() if n[1] < n[0]}):
+            raise ShrunkenWeeks(f"weeks would lose photons (held, given): {shrunken}")
+        if changed:
+            withdrawn = self.store.read(WEEKLY, replaced).withColumn("n_photons", -F.col("n_photons"))
+            added = counts.where(F.col("week_no").isin(changed))
+            self._commit(held | given, added, changed, self.read(), self._as_wide(added.unionByName(withdrawn)))
+        elif held | given != held:
+            with self.store.commit(weeks=sorted((held | given).items())):
+                pass
+        if replaced:
+            logger.info("replaced weeks (photons before, after): %s", replaced)
+        return changed
+
+    def overwrite(self, counts: DataFrame, origins: Mapping[int, str] | None = None) -> None:
+        """Like ``merge``, but nothing that the totals held before survives."""
+        self._commit(_contributions_of(counts, origins), counts, None, self._as_wide(counts))
 
     def export(self, root: str) -> str:
-        """Publish the current version as headed CSV below ``root``, and return its folder."""
-        target = f"{self.settings.folder(root)}/version={self.store.version}"
+        """Publish the current totals as headed CSV below ``root``, and return their folder.
+
+        It is named like the stored version, whose name no other version of any store shares.
+        """
+        (stored,) = self.store.paths(self.table) or ["version=none"]
+        target = f"{self.settings.folder(root)}/{posixpath.basename(stored)}"
         export(in_sky_order(self.read(), self.settings.grid), target, self.settings)
         return target
 
-    def _replace(self, weeks: Mapping[int, Receipt], totals: DataFrame) -> None:
+    def _as_wide(self, counts: DataFrame) -> DataFrame:
+        over_weeks = counts.groupBy(*CELL, "bin_no").agg(F.sum("n_photons").alias("n_photons"))
+        return as_wide_rows(over_weeks, self.settings.bins)
+
+    def _commit(
+        self, weeks: Mapping[int, Contribution], counts: DataFrame, replacing: list[int] | None, *parts: DataFrame
+    ) -> None:
+        totals = add_counts(*parts, settings=self.settings)
+        writes = [partial(self.store.replace, WEEKLY, counts, replacing), partial(self._write, totals)]
         with self.store.commit(weeks=sorted(weeks.items())):
-            self.store.replace(self.table, self.settings.grid.in_degrees(totals))
+            run_together(self.store.spark, writes)
+
+    def _write(self, totals: DataFrame) -> None:
+        self.store.replace(self.table, self.settings.grid.in_degrees(totals))
+
+
+def _contributions_of(counts: DataFrame, origins: Mapping[int, str] | None) -> dict[int, Contribution]:
+    digest = F.bit_xor(F.xxhash64(*CELL, F.coalesce("bin_no", F.lit(-1)), "n_photons"))
+    weeks = counts.groupBy("week_no").agg(F.sum("n_photons"), digest).collect()
+    return {week: Contribution(*summary, (origins or {}).get(week)) for week, *summary in weeks}

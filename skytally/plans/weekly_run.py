@@ -2,11 +2,11 @@
 
 Below the output folder it keeps::
 
-    events/photon_csv/week_no=<week>/batch_no=<batch>/        the photons
-    energy_listings/<settings>/week_no=<week>/revision=<n>/   if ``listing``
-    average_energy/<settings>/week_no=<week>/revision=<n>/    if ``average``
+    events/photon_csv/week_no=<week>/batch_no=<batch>/                         the photons
+    energy_listings/page_size=<size>/<settings>/week_no=<week>/revision=<n>/   if ``listing``
+    average_energy/<settings>/week_no=<week>/revision=<n>/                     if ``average``
     weekly_counts/<settings>/week_no=<week>/revision=<n>/
-    cumulative_counts/<settings>/version=<n>/
+    cumulative_counts/<settings>/version=<name>/
 
 With ``by_position``, the listings and counts go to ``position_listings`` and ``position_counts`` instead.
 
@@ -24,12 +24,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skytally.functions.grid import EXACT_POSITIONS, TRUNCATED_DEGREE_GRID, Grid
-from skytally.operators.counts import average_energy, wide_counts, wide_position_counts
+from skytally.operators.counts import average_energy, wide_position_counts
 from skytally.operators.listings import DEFAULT_PAGE_SIZE, wide_listing
 from skytally.operators.ordering import in_sky_order
-from skytally.plans.exports import BY_WEEK
-from skytally.plans.ingest import Batch, EventArchive
-from skytally.plans.running_totals import Receipt, RunningTotals
+from skytally.operators.wide import widen
+from skytally.plans.exports import BY_WEEK, layout_folder
+from skytally.plans.ingest import EventArchive
+from skytally.plans.running_totals import RunningTotals, weekly_counts
 from skytally.session import run_together
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import Deliveries
@@ -48,92 +49,103 @@ class RunResult(NamedTuple):
 def run_weeks(
     deliveries: Deliveries,
     output_folder: str,
-    totals_folder: str,
+    totals: str | RunningTotals,
     weeks: Collection[int] | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     *,
     overwrite: bool = False,
+    allow_fewer: bool = False,
     listing: bool = True,
     average: bool = False,
     by_position: bool = False,
     listing_page_size: int | None = DEFAULT_PAGE_SIZE,
 ) -> RunResult:
-    """Process the given weeks, or all that were delivered.
+    """Process the given weeks, or all that were delivered. ``totals`` are the running totals, or their folder.
 
     * ``overwrite`` replaces the running totals by these weeks instead of adding to them.
+    * ``allow_fewer`` lets a week replace one that the totals hold with more photons.
     * ``listing`` and ``average`` switch those exports on. At precision 0 they use truncated cells, while counts
       use rounded ones.
     * ``by_position`` gives the weekly listings and counts a row per exact position instead of per cell.
-    * A list of more than ``listing_page_size`` energies continues in further rows of its cell, so that no cell
-      is too bright to export.
+    * A listing's row is one numbered page of ``listing_page_size`` energies per bin, so that no cell is too bright
+      to export. With None, it is a whole cell and has no page number.
     """
     spark = deliveries.log.sparkSession
+    totals = RunningTotals(spark, totals, settings) if isinstance(totals, str) else totals
+    if totals.settings != settings:
+        raise ValueError(f"the totals are kept under other settings: {totals.settings}")
     archive = EventArchive(spark, f"{output_folder}/events")
     archive.take_in(deliveries, weeks)
-    batches = sorted((week, batch) for week, batch in archive.batches if weeks is None or week in weeks)
-
-    tables = {"position_counts": _position_counts} if by_position else {"weekly_counts": _counts}
-    if listing and by_position:
-        tables["position_listings"] = partial(_listings, grid=EXACT_POSITIONS, page_size=listing_page_size)
-    elif listing:
-        tables["energy_listings"] = partial(_listings, grid=_listing_grid(settings), page_size=listing_page_size)
+    run = _Run(archive, output_folder, weeks, settings)
+
+    steps = [partial(run.count, totals, overwrite, allow_fewer, export=not by_position)]
+    if by_position:
+        steps.append(partial(run.export, "position_counts", _position_counts))
+    if listing:
+        name, grid = ("position_listings", EXACT_POSITIONS) if by_position else ("energy_listings", _grid_of(settings))
+        listings = partial(_listings, grid=grid, page_size=listing_page_size)
+        steps.append(partial(run.export, f"{name}/{layout_folder(listing_page_size)}", listings))
     if average:
-        tables["average_energy"] = _averages
-    exports = [
-        partial(_export_missing_weeks, archive, batches, f"{output_folder}/{name}", settings, table_of)
-        for name, table_of in tables.items()
-    ]
-
-    totals = RunningTotals(spark, totals_folder, settings)
-    run_together(spark, [*exports, partial(_update_totals, totals, archive, batches, overwrite)])
+        steps.append(partial(run.export, "average_energy", _averages))
+    run_together(spark, steps)
     return RunResult(totals.read(), archive.skipped(), totals.export(f"{output_folder}/cumulative_counts"))
 
 
-def _counts(photons: DataFrame, settings: Settings) -> DataFrame:
-    return with_headings(wide_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
+class _Run:
+    """The steps after intake. Each reads, once, the events of the weeks that it still has to do."""
 
+    def __init__(self, archive: EventArchive, folder: str, weeks: Collection[int] | None, settings: Settings) -> None:
+        self.archive, self.folder, self.settings = archive, folder, settings
+        self.last_batch = {week: batch for week, batch in sorted(archive.batches) if weeks is None or week in weeks}
 
-def _position_counts(photons: DataFrame, settings: Settings) -> DataFrame:
-    return with_headings(wide_position_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
+    def export(self, name: str, table_of: Callable[[DataFrame, Settings], DataFrame]) -> None:
+        if missing := self._unexported(name):
+            self._write(name, table_of(self._events(missing), self.settings))
+
+    def count(self, totals: RunningTotals, overwrite: bool, allow_fewer: bool, export: bool) -> None:
+        """One count serves both the weekly export and the totals."""
+        origins = {week: f"{self.archive.id}/{batch}" for week, batch in self.last_batch.items()}
+        merged = {week for week, held in totals.weeks.items() if held.origin == origins.get(week) and not overwrite}
+        missing = self._unexported("weekly_counts") if export else set()
+        counts = weekly_counts(self._events(origins.keys() - merged | missing), self.settings)
+        update = totals.overwrite if overwrite else partial(totals.merge, allow_fewer=allow_fewer)
+        steps = [partial(update, counts, origins)]
+        if missing:
+            wide = widen(counts.where(counts.week_no.isin(missing)), self.settings, BY_WEEK)
+            steps.append(partial(self._write, "weekly_counts", with_headings(wide, self.settings, BY_WEEK)))
+        run_together(counts.sparkSession, steps)
+
+    def _events(self, weeks: Collection[int]) -> DataFrame:
+        return self.archive.events({(week, batch) for week, batch in self.archive.batches if week in weeks})
+
+    def _unexported(self, name: str) -> set[int]:
+        """The weeks that have no revision for their last batch yet."""
+        files = FileSystem(self.archive.store.spark, self.folder)
+        return {week for week in self.last_batch if not files.exists(f"{self._target(name)}/{self._revision(week)}")}
+
+    def _write(self, name: str, table: DataFrame) -> None:
+        write_weeks(table, self._target(name), self._revision)
+
+    def _target(self, name: str) -> str:
+        return self.settings.folder(f"{self.folder}/{name}")
 
+    def _revision(self, week: int) -> str:
+        return f"{week_folder(week)}/revision={self.last_batch[week]}"
 
-def _listing_grid(settings: Settings) -> Grid:
+
+def _grid_of(settings: Settings) -> Grid:
     return settings.grid if settings.grid.precision else TRUNCATED_DEGREE_GRID
 
 
+def _position_counts(photons: DataFrame, settings: Settings) -> DataFrame:
+    return with_headings(wide_position_counts(photons, settings, BY_WEEK), settings, BY_WEEK)
+
+
 def _listings(photons: DataFrame, settings: Settings, grid: Grid, page_size: int | None) -> DataFrame:
     listed = replace(settings, grid=grid)
     return with_headings(wide_listing(photons, listed, BY_WEEK, page_size), listed, BY_WEEK)
 
 
 def _averages(photons: DataFrame, settings: Settings) -> DataFrame:
-    grid = _listing_grid(settings)
+    grid = _grid_of(settings)
     return grid.in_degrees(in_sky_order(average_energy(photons, grid, BY_WEEK), grid, BY_WEEK))
-
-
-def _export_missing_weeks(
-    archive: EventArchive,
-    batches: list[Batch],
-    root: str,
-    settings: Settings,
-    table_of: Callable[[DataFrame, Settings], DataFrame],
-) -> None:
-    """Export, in one job, the weeks that have no revision for their last batch yet."""
-    target, last_batch = settings.folder(root), dict(batches)
-    files = FileSystem(archive.store.spark, target)
-
-    def revision_folder(week: int) -> str:
-        return f"{week_folder(week)}/revision={last_batch[week]}"
-
-    if missing := [(week, batch) for week, batch in batches if not files.exists(f"{target}/{revision_folder(week)}")]:
-        write_weeks(table_of(archive.events(missing), settings), target, revision_folder)
-
-
-def _update_totals(totals: RunningTotals, archive: EventArchive, batches: list[Batch], overwrite: bool) -> None:
-    held = {} if overwrite else totals.weeks
-    pending = [(week, batch) for week, batch in batches if Receipt(archive.id, batch).extends(held.get(week))]
-    receipts = {week: Receipt(archive.id, batch) for week, batch in pending}
-    if overwrite:
-        totals.overwrite(archive.events(pending), receipts)
-    elif pending:
-        totals.add(archive.events(pending), receipts)

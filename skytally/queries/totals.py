@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from skytally.functions.energy import DEFAULT_BINS
 from skytally.functions.grid import CELL
 from skytally.operators.counts import add_up, count_by_bin, counts_by_origin
+from skytally.operators.deliveries import earliest_per_name, in_instalments
+from skytally.operators.joins import join_lookup
 from skytally.operators.ordering import calendar_values
 from skytally.operators.wide import exact_long_counts
 from skytally.plans.backfill import Backfill
 from skytally.plans.exports import export_weekly_counts
+from skytally.plans.ledger import RunLedger
 from skytally.plans.run_requests import RequestedTotals
-from skytally.plans.running_totals import RunningTotals, whole_weeks
+from skytally.plans.running_totals import RunningTotals, weekly_counts
 from skytally.plans.weekly_run import run_weeks
-from skytally.sources.event_files import read_deliveries
+from skytally.sources.event_files import Deliveries, read_deliveries
 from skytally.sources.photon_csv import photons_in, read_lines, restore_lines
 from skytally.sources.tables import read_photons, read_table, write_table
-from skytally.storage.workspace import fresh_folder
+from skytally.storage.workspace import checkpointed, fresh_folder
 
 
 def weekly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +36,25 @@ def weekly_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_weeks(deliveries, f"{folder}/output", f"{folder}/totals").totals
 
 
+def totals_run_ledger(spark: SparkSession, data_dir: str, n_runs: int = 3) -> DataFrame:
+    """What each of three runs adds to the totals, while every week's files land a third at a time.
+
+    Files come late, so a run must extend weeks that the totals already hold. Per run and week, ``n_files`` and
+    ``n_photons`` count all that has landed, and ``n_added`` what the run added. ``n_exported`` is read back from the
+    run's cumulative export, and must equal its photons of all weeks.
+    """
+    folder = fresh_folder(spark, "ledger")
+    deliveries, ledger = read_deliveries(spark, data_dir), RunLedger(spark, folder)
+    schedule = checkpointed(in_instalments(earliest_per_name(deliveries.log), n_runs))
+    n_files = schedule.count()
+    for run_no in range(n_runs):
+        due = schedule.where(F.col("instalment") == run_no).select("delivery_id")
+        landing = join_lookup(deliveries.contents, due, "delivery_id", n_files, "left_semi")
+        deliveries._replace(contents=landing).write_to(f"{folder}/landing")
+        ledger.run(Deliveries.from_folder(spark, f"{folder}/landing"))
+    return ledger.entries()
+
+
 def merge_into_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals after adding all weeks of photons, with the cumulative export.
 
@@ -41,7 +63,7 @@ def merge_into_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = fresh_folder(spark, "merged-totals")
     totals = _stored_totals(spark, data_dir, folder)
-    totals.add_new_weeks(read_photons(spark, data_dir))
+    totals.merge_photons(read_photons(spark, data_dir))
     totals.export(f"{folder}/cumulative_counts")
     return totals.read()
 
@@ -56,8 +78,8 @@ def overwrite_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     photons = read_photons(spark, data_dir)
     newest = calendar_values(photons)[-1:]
     photons = photons.where(F.col("week_no").isin(newest))
-    totals.overwrite(photons, whole_weeks(newest))
-    export_weekly_counts(photons, f"{folder}/weekly_counts")
+    totals.overwrite(weekly_counts(photons))
+    export_weekly_counts(photons, folder)
     totals.export(f"{folder}/cumulative_counts")
     return totals.read()
 
@@ -69,10 +91,9 @@ def first_totals_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     would lose them.
     """
     folder = fresh_folder(spark, "first-totals")
-    lines = read_table(spark, data_dir, "photon_lines")
-    restore_lines(lines, f"{folder}/photon_csv")
+    restore_lines(read_table(spark, data_dir, "photon_lines"), f"{folder}/photon_csv")
     totals = RunningTotals(spark, f"{folder}/totals")
-    totals.add(photons_in(read_lines(spark, f"{folder}/photon_csv")), whole_weeks(calendar_values(lines)))
+    totals.merge_photons(photons_in(read_lines(spark, f"{folder}/photon_csv")))
     totals.export(f"{folder}/cumulative_counts")
     return totals.read()
 

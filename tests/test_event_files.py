@@ -2,7 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -70,12 +72,35 @@ def test_ingest_takes_the_earliest_delivery_of_each_name(spark, data_dir):
 
 def test_volume_counts_every_readable_delivery(spark, awkward_dir):
     weeks = defaultdict(list)
-    for delivery in (one for deliveries in by_name(awkward_dir) for one in deliveries if one.events):
-        weeks[delivery.week_no].append((1, len(delivery.events), len(delivery.usable())))
+    for row in load(awkward_dir, "event_files").itertuples():
+        if (delivery := Delivery(row.delivery_id, row.week_no, *fits_files.read(row.file_bytes))).status == "ok":
+            weeks[row.week_no].append((1, len(row.file_bytes), len(delivery.events), len(delivery.usable())))
+    assert any(n_events == 0 for files in weeks.values() for _, _, n_events, _ in files)
     expected = [(week, *map(sum, zip(*files))) for week, files in weeks.items()]
     assert_same_rows(intake.delivered_event_volume(spark, awkward_dir), expected)
 
 
+def test_the_ledger_accounts_for_every_run(spark, awkward_dir):
+    weeks = defaultdict(list)
+    for first, *_ in by_name(awkward_dir):
+        weeks[first.week_no].append(len(first.binned()))
+
+    def landed(week, run_no):
+        return [n for place, n in enumerate(weeks[week]) if 3 * place // len(weeks[week]) <= run_no]
+
+    expected = [
+        (run_no, week, len(so_far), sum(so_far), sum(so_far) - sum(landed(week, run_no - 1)), n_exported)
+        for run_no in range(3)
+        for n_exported in [sum(sum(landed(week, run_no)) for week in weeks)]
+        for week in weeks
+        for so_far in [landed(week, run_no)]
+    ]
+    ledger = totals.totals_run_ledger(spark, awkward_dir)
+    assert_same_rows(ledger, expected)
+    root = Path(urlparse(ledger.inputFiles()[0]).path.partition("/ledger/")[0])
+    assert len(list((root / "totals").rglob("totals/version=*"))) == 1
+
+
 def test_counts_follow_the_latest_sound_delivery(spark, data_dir):
     assert_same_rows(intake.upsert_redelivered_files(spark, data_dir), latest_sound_counts(data_dir))
 

@@ -14,7 +14,7 @@ from skytally.operators.counts import count_by_bin, wide_counts
 from skytally.plans import backfill, exports
 from skytally.plans.coverage import CoverageSummaries
 from skytally.plans.run_requests import TOTALS, RequestedTotals
-from skytally.plans.running_totals import RunningTotals
+from skytally.plans.running_totals import RunningTotals, ShrunkenWeeks
 from skytally.plans.screening import screen_lines, screen_photons
 from skytally.queries import totals_sql
 from skytally.settings import DEFAULT_SETTINGS
@@ -25,7 +25,7 @@ from skytally.storage import workspace
 from skytally.storage.folders import publish_if_absent
 from skytally.storage.store import Store, Table
 from tests.awkward_tables import WEEKS
-from tests.helpers import assert_same_rows, csv_rows, files_below, run_sql, tuples
+from tests.helpers import assert_same_rows, csv_rows, files_below, frame, run_sql, tuples
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 HEADER = ("RA", "DEC", *(f"{10.0 * k}-{10.0 * k + 10} GeV" for k in range(40)))
@@ -98,30 +98,82 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_totals_do_not_depend_on_how_weeks_are_grouped_or_repeated(spark, photons, tmp_path, many_tasks):
     totals = RunningTotals(spark, f"{tmp_path}/totals")
-    assert totals.add_new_weeks(photons.where("week_no IN (860, 865)")) == [860, 865]
-    assert totals.add_new_weeks(photons) == [858, 859, 863, 864, 870, 871]
-    assert RunningTotals(spark, f"{tmp_path}/totals").add_new_weeks(photons) == []
+    assert totals.merge_photons(photons.where("week_no IN (860, 865)")) == [860, 865]
+    assert totals.merge_photons(photons) == [858, 859, 863, 864, 871]
+    assert RunningTotals(spark, f"{tmp_path}/totals").merge_photons(photons) == []
     assert_same_rows(totals.read(), wide_counts(photons))
     assert_in_sky_order(*totals.store.paths(totals.table))
     assert_in_sky_order(totals.export(f"{tmp_path}/export"), HEADER)
 
 
+def test_further_rows_of_a_held_week_count_and_missing_ones_are_noticed(spark, photons, tmp_path):
+    totals, part = RunningTotals(spark, str(tmp_path)), photons.where("energy_mev < 1000")
+    totals.merge_photons(part)
+    assert totals.merge_photons(photons) == [*WEEKS, 871]
+    with pytest.raises(ShrunkenWeeks, match="865"):
+        totals.merge_photons(part.where("week_no = 865"))
+    assert_same_rows(totals.read(), wide_counts(photons))
+    assert totals.merge_photons(part, allow_fewer=True) == list(WEEKS)
+    assert_same_rows(totals.read().where("bin_0 + bin_1 > 0"), wide_counts(part).where("bin_0 > 0"))
+
+
+def test_rebuilt_totals_get_an_export_of_their_own(spark, tmp_path):
+    photons = [(865, 1.0, 10.0, 5.0, 100.0), (865, 2.0, 20.0, 5.0, 100.0)]
+    for name, n_cells in (("first", 1), ("rebuilt", 2)):
+        totals = RunningTotals(spark, f"{tmp_path}/{name}")
+        totals.merge_photons(frame(spark, photons[:n_cells]))
+        assert len(csv_rows(totals.export(f"{tmp_path}/export"), HEADER)) == n_cells
+
+
+def test_a_store_expires_only_what_it_wrote_and_no_longer_uses(spark, tmp_path):
+    table = Table("parts", "id bigint, part int", ("part",))
+
+    def replace(store, *parts):
+        with store.commit():
+            store.replace(table, frame(spark, [(store.version, part) for part in parts], table.schema), parts)
+
+    def kept():
+        return sorted(f"{int(path.parent.name[8:16])}/{path.name}" for path in tmp_path.glob("parts/*/part=*"))
+
+    replace(Store(spark, str(tmp_path)), 1)
+    store = Store(spark, str(tmp_path))
+    for parts in ((1, 2), (1,), (1,)):
+        replace(store, *parts)
+    store.expire()
+    assert kept() == ["1/part=1", "2/part=2", "3/part=1", "4/part=1"]
+    store.expire(keep_previous=False)
+    assert kept() == ["1/part=1", "2/part=2", "4/part=1"]
+    reopened = Store(spark, str(tmp_path))
+    assert sorted(tuples(reopened.read(table))) == [(1, 2), (3, 1)]
+    assert reopened.superseded() == list(map(str, tmp_path.glob("parts/version=00000001-*")))
+
+
+def test_other_cell_rules_and_layouts_get_other_folders(spark, tmp_path):
+    photons, root = frame(spark, [(865, 1.0, 10.25, 5.0, 100.0), (865, 2.0, 10.125, 5.0, 200.0)]), str(tmp_path)
+    truncated, exact = (Settings(grid, EnergyBins(1000, 1000)) for grid in (TRUNCATED_DEGREE_GRID, EXACT_POSITIONS))
+    assert tuples(exports.export_weekly_listing(photons, root, truncated)) == [(865, 10, 5, "100.0;200.0")]
+    assert (865, 10.25, 5.0, "100.0") in tuples(exports.export_weekly_listing(photons, root, exact))
+    assert (865, 10, 5, 1, "200.0") in tuples(exports.export_weekly_listing(photons, root, truncated, page_size=1))
+    assert tuples(exports.export_weekly_counts(photons, root, truncated)) == [(865, 10, 5, 2)]
+    assert tuples(exports.export_weekly_position_counts(photons, root, truncated)) == [(865, 10, 5, 1)] * 2
+
+
 def test_a_failed_merge_leaves_the_old_totals(spark, photons, tmp_path):
     totals = RunningTotals(spark, str(tmp_path))
-    totals.add_new_weeks(photons.where("week_no = 858"))
+    totals.merge_photons(photons.where("week_no = 858"))
     before = tuples(totals.read())
     with pytest.raises(SPARK_ERRORS):
-        totals.add_new_weeks(failing_in(photons, 864))
+        totals.merge_photons(failing_in(photons, 864))
     reopened = RunningTotals(spark, str(tmp_path))
     assert (tuples(reopened.read()), list(reopened.weeks)) == (before, [858])
 
 
 def test_damaged_totals_stop_the_job(spark, photons, tmp_path):
     totals = RunningTotals(spark, str(tmp_path))
-    totals.add_new_weeks(photons.where("week_no = 858"))
+    totals.merge_photons(photons.where("week_no = 858"))
     Path(*totals.store.paths(totals.table), "part-damaged.csv").write_text("1,2,made-up damage\n")
     with pytest.raises(SPARK_ERRORS):
-        totals.add_new_weeks(photons)
+        totals.merge_photons(photons)
 
 
 def test_backfill_resumes_after_a_failure_without_redoing_weeks(spark, photons, awkward_dir, tmp_path, capsys):
@@ -151,9 +203,9 @@ def test_later_requests_touch_only_the_totals_they_name(spark, photons, awkward_
 
 def test_coverage_of_a_new_week_needs_no_earlier_photons(spark, photons, tmp_path):
     at_once, in_turn = (CoverageSummaries(spark, f"{tmp_path}/{name}") for name in ("at_once", "in_turn"))
-    at_once.add_new_weeks(photons)
-    in_turn.add_new_weeks(photons.where("week_no < 863"))
-    in_turn.add_new_weeks(photons.where("week_no >= 860"))
+    at_once.merge_photons(photons)
+    in_turn.merge_photons(photons.where("week_no < 863 OR week_no = 863 AND ra_deg < 100"))
+    in_turn.merge_photons(photons.where("week_no >= 860"))
     assert_same_rows(in_turn.estimates(), at_once.estimates())
 
 
@@ -168,7 +220,7 @@ def test_coverage_of_a_new_week_needs_no_earlier_photons(spark, photons, tmp_pat
 )
 def test_weekly_exports_are_in_sky_order_across_files(photons, tmp_path, many_tasks, export, settings):
     export(photons, str(tmp_path), settings)
-    folder = tmp_path / "grid_precision=0" / "bin_width_mev=10000" / "max_energy_mev=400000"
+    (folder,) = tmp_path.rglob("grid_precision=0/bin_width_mev=10000/max_energy_mev=400000")
     assert len(list(folder.glob("*/*.csv"))) > len(list(folder.glob("week_no=*"))) == 7
     for week in WEEKS:
         assert_in_sky_order(folder / f"week_no={week}", HEADER)
@@ -178,13 +230,13 @@ def test_export_headings_follow_the_settings(photons, tmp_path, many_tasks):
     settings = Settings(bins=EnergyBins(30_000))
     exports.export_counts(photons, str(tmp_path), settings)
     header = ("RA", "DEC", *(f"{30.0 * k}-{30.0 * k + 30} GeV" for k in range(14)))
-    assert_in_sky_order(settings.folder(str(tmp_path)), header)
+    assert_in_sky_order(settings.folder(f"{tmp_path}/counts"), header)
 
 
 def test_numbered_cells_are_exported_in_order_without_gaps(photons, tmp_path, many_tasks):
     settings = Settings(Grid(2))
     exports.export_numbered_cells(photons, str(tmp_path), settings)
-    rows = csv_rows(settings.folder(str(tmp_path)), ("row_no", "cell_ra", "cell_dec", "n_photons"))
+    rows = csv_rows(settings.folder(f"{tmp_path}/numbered_cells"), ("row_no", "cell_ra", "cell_dec", "n_photons"))
     assert [int(row[0]) for row in rows] == list(range(len(rows))) and len(rows) > 1000
 
 
