@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from skytally.functions.quality import is_on_sky, is_usable, is_usable_and_timed
 from skytally.functions.sphere import Vector, squared_chord_of
 from skytally.operators.joins import join_lookup, with_zeros
 from skytally.operators.ordering import calendar_values
-from skytally.storage.workspace import checkpointed
+from skytally.storage.workspace import checkpointed, written
 
 # Distances this close count as equal, so that a photon on a rim is inside whatever the rounding.
 TOLERANCE_DEG = 1e-9
@@ -37,10 +38,15 @@ def within(degrees: Column) -> Column:
     return squared_chord_of(degrees + TOLERANCE_DEG)
 
 
-def patch_bound(circles: DataFrame, n_radii: float = 1) -> int:
-    """The most patches that the circles can be listed under, wherever on the sky they are moved."""
-    n_rows = F.least(F.ceil(2 * n_radii * F.col("radius_deg")) + 2, F.lit(180))
-    return 360 * (circles.agg(F.sum(n_rows)).first()[0] or 0)
+def count_patches(circles: DataFrame) -> int:
+    """The length of the list of circles by patch."""
+    return _list_by_patch(circles, F.col("radius_deg")).count()
+
+
+def half_width_in_ra(dec: Column, radius: Column) -> Column:
+    """How far a circle reaches to either side in right ascension, all in degrees. Around a pole, that is 180."""
+    widest = F.degrees(F.asin(F.least(F.sin(F.radians(radius)) / F.cos(F.radians(dec)), F.lit(1.0))))
+    return F.when(F.abs(dec) + radius < 90, widest).otherwise(180.0)
 
 
 def photons_in_circles(
@@ -50,25 +56,27 @@ def photons_in_circles(
 
     The photons must be on the sky. Rows carry the circle's columns but for its position, the photon's unit
     vector as ``photon_x`` to ``photon_z``, and the ``squared_chord`` between the two. With ``how="left"``,
-    photons in no circle stay. ``max_patches`` is a known ``patch_bound``; otherwise the patches are counted.
+    photons in no circle stay. ``max_patches`` is a known ``count_patches``; otherwise the patches are counted.
     """
     listing = _list_by_patch(circles, n_radii * F.col("radius_deg"))
-    patch = _patch_row(F.col("dec_deg")) * 360 + F.floor("ra_deg") % 360
-    located = photons.withColumns({"patch": patch, **Vector.toward().columns("photon")})
+    located = photons.withColumns({"patch": _own_patch(), **Vector.toward().columns("photon")})
     squared_chord = Vector.named("photon").squared_chord(Vector.named("centre"))
     max_rows = listing.count() if max_patches is None else max_patches
     pairs = join_lookup(located, listing, "patch", max_rows, how, where=squared_chord <= F.col("reach"))
     return pairs.withColumn("squared_chord", squared_chord)
 
 
+def _own_patch() -> Column:
+    return _patch_row(F.col("dec_deg")) * 360 + F.floor("ra_deg") % 360
+
+
 def _patch_row(dec: Column) -> Column:
     return F.greatest(F.least(F.floor(dec) + 90, F.lit(179)), F.lit(0))
 
 
 def _list_by_patch(circles: DataFrame, reach_deg: Column) -> DataFrame:
     ra, dec, reach = F.col("ra_deg"), F.col("dec_deg"), reach_deg + _LISTING_SLACK_DEG
-    widest = F.degrees(F.asin(F.least(F.sin(F.radians(reach)) / F.cos(F.radians(dec)), F.lit(1.0))))
-    half_width = F.when(F.abs(dec) + reach < 90, widest).otherwise(180.0)
+    half_width = half_width_in_ra(dec, reach)
     first = F.floor(ra - half_width)
     spans = circles.withColumns(
         {
@@ -100,8 +108,8 @@ def light_curves(photons: DataFrame, markers: DataFrame) -> DataFrame:
     """For every marker and observed day: its photons, the hard ones among them, and their mean energy."""
     hard = F.count_if(F.col("energy_mev") >= HARD_ENERGY_MEV).alias("n_hard")
     daily = checkpointed(daily_counts(photons, markers, [hard, F.avg("energy_mev").alias("average_energy")]))
-    days = ", ".join(map(str, calendar_values(daily, "day_no")))
-    every_day = usable_markers(markers).selectExpr("marker_id", f"explode(CAST(array({days}) AS array<int>)) AS day_no")
+    days = F.lit(np.array(calendar_values(daily, "day_no"), np.int32))
+    every_day = usable_markers(markers).select("marker_id", F.explode(days).alias("day_no"))
     return with_zeros(daily, every_day, ["n_photons", "n_hard"])
 
 
@@ -137,11 +145,14 @@ def spectra_with_background(photons: DataFrame, markers: DataFrame, bins: Energy
 def recentred(photons: DataFrame, markers: DataFrame, n_moves: int = 5) -> DataFrame:
     """Markers after moving ``n_moves`` times to the mean direction of the photons inside them (mean shift).
 
-    Each move is one scan for all markers together. ``n_photons`` is the number behind the last move.
+    No move is longer than the radius, so one scan keeps the photons that can matter, and the moves read only those.
+    ``n_photons`` is the number behind the last move.
     """
-    usable = photons.where(is_usable()).select("ra_deg", "dec_deg")
     circles = usable_markers(markers).selectExpr("marker_id", "ra_deg", "dec_deg", "radius_deg", "0L AS n_photons")
-    max_patches = patch_bound(circles)
+    # The sky has only 64,800 patches, which bounds the broadcast.
+    reachable = F.broadcast(_list_by_patch(circles, n_moves * F.col("radius_deg")).select("patch").distinct())
+    positions = photons.where(is_usable()).select("ra_deg", "dec_deg")
+    nearby = written(positions.join(reachable, _own_patch() == F.col("patch"), "left_semi"))
     pull = Vector.named("pull")
     sums = [F.sum(part).alias(name) for name, part in Vector.named("photon").columns("pull").items()]
     moved = {
@@ -150,7 +161,7 @@ def recentred(photons: DataFrame, markers: DataFrame, n_moves: int = 5) -> DataF
         "n_photons": F.zeroifnull("n_taken"),
     }
     for _ in range(n_moves):
-        pairs = photons_in_circles(usable, circles, max_patches=max_patches)
+        pairs = photons_in_circles(nearby, circles)
         pulls = pairs.groupBy("marker_id").agg(F.count("*").alias("n_taken"), *sums)
         circles = checkpointed(circles.join(pulls, "marker_id", "left").withColumns(moved).select(circles.columns))
     return circles.drop("radius_deg")

@@ -55,7 +55,7 @@ class BurstStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, max_gap: int = 600, min_photons: int = 3, grid: Grid = DEGREE_GRID
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, max_gap=max_gap, min_photons=min_photons, grid=grid)
         self.max_gap, self.min_photons, self.grid = max_gap, min_photons, grid
 
     def update(self, batch: DataFrame) -> None:

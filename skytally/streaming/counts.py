@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.functions.energy import SOFT_AND_HARD_BANDS, Bands
 from skytally.functions.grid import CELL, TILE, tile
 from skytally.functions.mission_time import WEEK, day_number, period_number
 from skytally.functions.quality import is_usable_and_timed
-from skytally.operators.circles import alerts, daily_counts, patch_bound, usable_markers
+from skytally.operators.circles import alerts, count_patches, daily_counts, usable_markers
 from skytally.operators.colours import count_bands, magnified, photons_per_band
 from skytally.operators.counts import add_up, count_by_bin
 from skytally.operators.ordering import calendar_values
@@ -73,7 +74,7 @@ class SkyImageStream(StreamJob):
     def __init__(
         self, spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS, bands: Bands = SOFT_AND_HARD_BANDS
     ) -> None:
-        super().__init__(spark, settings.folder(root))
+        super().__init__(spark, settings.folder(root), bands=bands)
         self.settings, self.bands = settings, bands
 
     def update(self, batch: DataFrame) -> None:
@@ -92,9 +93,10 @@ class AlertStream(StreamJob):
     ALERTS = Table("alerts", f"{DAILY.schema}, n_before bigint")
 
     def __init__(self, spark: SparkSession, folder: str, markers: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.markers = markers
-        self._max_patches = patch_bound(usable_markers(markers))
+        self.markers = usable_markers(markers)
+        circle = F.xxhash64("marker_id", "ra_deg", "dec_deg", "radius_deg")
+        super().__init__(spark, folder, watch_list=self.markers.agg(F.bit_xor(circle)).first()[0])
+        self._max_patches = count_patches(self.markers)
 
     def update(self, batch: DataFrame) -> None:
         counts = daily_counts(batch, self.markers, max_patches=self._max_patches)

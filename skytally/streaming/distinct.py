@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.mission_time import WEEK, period_number
+from skytally.functions.mission_time import day_number
 from skytally.functions.quality import is_usable_and_timed
 from skytally.operators.joins import fits_broadcast
 from skytally.operators.ordering import rows_per_period
@@ -15,28 +15,29 @@ from skytally.streaming.job import StreamJob
 
 
 class DistinctPhotonStream(StreamJob):
-    """An append-only table of distinct photons, kept by the week in which they were detected.
+    """An append-only table of distinct photons, kept by the day on which they were detected.
 
     Copies share their time of detection, whenever they arrive. A batch is therefore compared only with the
-    stored weeks that its own times fall in, and the table itself is the memory of what has passed.
-    When few of its photons do, their times are broadcast, so those weeks are scanned but not shuffled.
+    stored days that its own times fall in, and the table itself is the memory of what has passed.
+    When few of its photons do, their times are broadcast, so those days are scanned but not shuffled.
+    Copies are combined before any shuffle, and what is new is then gathered into few files for each day.
     """
 
-    PHOTONS = Table("photons", f"{MEASURES_SCHEMA}, detection_week int", ("detection_week",), rebalance=False)
+    PHOTONS = Table("photons", f"{MEASURES_SCHEMA}, day_no int", ("day_no",))
 
     def update(self, batch: DataFrame) -> None:
         # Adding zero turns -0.0 into 0.0.
         photons = batch.where(is_usable_and_timed()).select([(F.col(name) + 0.0).alias(name) for name in MEASURES])
-        week = period_number(WEEK).alias("detection_week")
-        per_week = rows_per_period(photons, week)
-        revisited = sorted(self.store.partitions(self.PHOTONS).intersection(per_week))
+        day = day_number().alias("day_no")
+        per_day = rows_per_period(photons, day)
+        revisited = sorted(self.store.partitions(self.PHOTONS).intersection(per_day))
         stored = self.store.read(self.PHOTONS, revisited)
-        if revisited and fits_broadcast(self.store.spark, sum(map(per_week.get, revisited))):
-            times = photons.where(week.isin(revisited)).select("time_met")
+        if revisited and fits_broadcast(self.store.spark, sum(map(per_day.get, revisited))):
+            times = photons.where(day.isin(revisited)).select("time_met")
             stored = stored.join(F.broadcast(times), "time_met", "left_semi")
         both = photons.withColumn("is_new", F.lit(True)).union(stored.select(*MEASURES, F.lit(False)))
         new = both.groupBy(*MEASURES).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
-        self.store.append(self.PHOTONS, new.select(*MEASURES, week))
+        self.store.append(self.PHOTONS, new.select(*MEASURES, day))
         self.store.compact(self.PHOTONS, self.batches_per_compaction)
 
     def result(self) -> DataFrame:

@@ -3,34 +3,54 @@
 A photon counts however late it comes, so no watermark could ever release state from Spark's state store.
 The jobs keep their state in stored tables instead, where a batch reads and rewrites only what it touches.
 The batch number is committed together with the tables, so a batch that Spark replays changes nothing.
+A running job removes the versions that it has superseded, except the last, which a reader may still be at.
 """
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
-from typing import Any
+from collections import defaultdict
+from itertools import product
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from skytally.operators.ordering import calendar_values
+from skytally.operators.ordering import rows_per_period
 from skytally.sources.tables import PARQUET_READ_OPTIONS, SCHEMAS, read_parquet
 from skytally.storage.store import Store
 from skytally.storage.workspace import fresh_folder
 
 
+class BatchLimit(NamedTuple):
+    """How much a batch takes: so many ``files`` if that is given, else so many ``bytes``, but at least one file."""
+
+    bytes: int = 64 * 2**30
+    files: int | None = None
+
+    def options(self) -> dict[str, int]:
+        return {"maxFilesPerTrigger": self.files} if self.files else {"maxBytesPerTrigger": self.bytes}
+
+
+DEFAULT_LIMIT = BatchLimit()
+
+
 class StreamJob(ABC):
-    """A job that follows a landing folder of Parquet files and keeps its tables and progress under ``folder``."""
+    """A job that follows a landing folder of Parquet files and keeps its tables and progress under ``folder``.
+
+    ``terms`` are whatever else decides what the tables mean. A folder that was started with others is refused.
+    """
 
     input_schema = SCHEMAS["photons"]
 
     # A table that every batch appends to is compacted after so many, which keeps it quick to list and read.
     batches_per_compaction = 64
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **terms: object) -> None:
         self.store = Store(spark, folder)
+        self.terms = {name: repr(term) for name, term in terms.items()}
+        self._reload()
 
     @abstractmethod
     def update(self, batch: DataFrame) -> None:
@@ -50,35 +70,42 @@ class StreamJob(ABC):
         if self.store.notes.get("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"the stream checkpoint of {self.store.root} was lost, so input would count twice")
         if batch_id > self.store.notes.get("batch_id", -1):
-            with self.store.commit(stream_id=stream_id, batch_id=batch_id):
+            with self.store.commit(stream_id=stream_id, batch_id=batch_id, terms=self.terms):
                 self.update(batch)
+            self.store.expire()
 
-    def start(self, landing: str, max_files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
+    def start(self, landing: str, limit: BatchLimit = DEFAULT_LIMIT, **trigger: Any) -> StreamingQuery:
         """Start or resume following ``landing``. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        self.store = Store(self.store.spark, self.store.root)
-        limit = {} if max_files_per_batch is None else {"maxFilesPerTrigger": max_files_per_batch}
-        arrivals = self.arrivals(self.store.spark.readStream.options(**limit), landing)
+        self._reload()
+        arrivals = self.arrivals(self.store.spark.readStream.options(**limit.options()), landing)
         writer = arrivals.writeStream.foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.store.root}/stream")
 
-    def catch_up(self, landing: str, max_files_per_batch: int | None = None) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        self.start(landing, max_files_per_batch, availableNow=True).awaitTermination()
+    def catch_up(self, landing: str, limit: BatchLimit = DEFAULT_LIMIT) -> None:
+        """Process the files that have landed since the last run, then stop. An archive can be read so where it lies."""
+        self.start(landing, limit, availableNow=True).awaitTermination()
 
-    def replay(self, archive: str, n_batches: int = 3) -> DataFrame:
-        """Build the job's tables from an archived Parquet table, in several batches, and return the result.
+    def replay(self, archive: str, n_landings: int = 3, limit: BatchLimit = DEFAULT_LIMIT) -> DataFrame:
+        """Rehearse the stream on an archived Parquet table, and return the result.
 
-        An archive of many files is streamed where it lies. Otherwise its rows land unchanged in the shared
-        folder, a stretch of weeks at a time, and the job resumes and stops again after each stretch.
+        However the archive is laid out, its rows land unchanged in the shared folder in ``n_landings`` parts of
+        about equal size, earlier weeks first. The job resumes after each part, and stops again.
         """
         rows = read_parquet(self.store.spark, archive, self.input_schema)
-        n_files = len(rows.inputFiles())
-        if n_files >= n_batches:
-            self.catch_up(archive, math.ceil(n_files / n_batches))
-            return self.result()
-        landing, weeks = fresh_folder(self.store.spark, "landing"), calendar_values(rows)
-        for part in range(n_batches):
-            if stretch := weeks[part * len(weeks) // n_batches : (part + 1) * len(weeks) // n_batches]:
-                rows.where(F.col("week_no").between(stretch[0], stretch[-1])).write.parquet(landing, mode="append")
-                self.catch_up(landing)
+        landing, per_week = fresh_folder(self.store.spark, "landing"), rows_per_period(rows)
+        # The rows of a week are dealt into as many hands as there are parts, so that even a single week is parted.
+        hand = F.col("week_no").cast("long") * n_landings + F.col("_metadata.row_index") % n_landings
+        parts, n_before, n_rows = defaultdict(list), 0, sum(per_week.values())
+        for week, no in product(sorted(per_week), range(n_landings)):
+            parts[n_before // n_rows].append(week * n_landings + no)
+            n_before += per_week[week]
+        for hands in parts.values():
+            weeks = rows.where(F.col("week_no").between(hands[0] // n_landings, hands[-1] // n_landings))
+            weeks.where(hand.between(hands[0], hands[-1])).write.parquet(landing, mode="append")
+            self.catch_up(landing, limit)
         return self.result()
+
+    def _reload(self) -> None:
+        self.store.reload()
+        if (stored := self.store.notes.get("terms", self.terms)) != self.terms:
+            raise ValueError(f"{self.store.root} holds a stream with other settings: {stored}, not {self.terms}")

@@ -31,7 +31,7 @@ class SpectrumStream(StreamJob):
     SPECTRA = Table("spectra", "week_no int, bin_no int, n_photons bigint, n_files bigint")
 
     def __init__(self, spark: SparkSession, folder: str, bins: EnergyBins = DEFAULT_BINS) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, bins=bins)
         self.bins = bins
 
     def update(self, batch: DataFrame) -> None:
