@@ -6,7 +6,6 @@ joins on its own hour and matches one span at most, so it is never repeated and
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.grid import TILE, TILE_DEGREES, TILES_AROUND, TILES_UP, all_tiles, tile
 from skytally.functions.mission_time import HOUR, day_number, period_number, week_number
-from skytally.functions.quality import is_finite, is_mission_time, is_on_sky, is_usable_and_timed
+from skytally.functions.quality import is_finite, is_mission_time, is_on_sky, is_usable, is_usable_and_timed
 from skytally.functions.sphere import Vector
 from skytally.operators.circles import photons_in_circles, usable_markers
 from skytally.operators.counts import add_up
@@ -26,6 +25,7 @@ from skytally.storage.workspace import checkpointed
 GOOD_QUALITY = 1
 MIN_EXPOSURE_S = 1.0
 _INTERVALS_PER_PRODUCT = 128
+_MARKERS_PER_BLOCK = 64
 
 
 def good_intervals(pointing: DataFrame) -> DataFrame:
@@ -61,11 +61,15 @@ def disjoint_spans(intervals: DataFrame) -> DataFrame:
     return trimmed.where(F.col("start_met") < F.col("stop_met"))
 
 
-def with_good_time(photons: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The usable, timed photons, with ``is_good`` telling whether any of the intervals holds them."""
+def with_good_time(photons: DataFrame, intervals: DataFrame, keep_untimed: bool = False) -> DataFrame:
+    """The usable, timed photons, with ``is_good`` telling whether any of the intervals holds them.
+
+    With ``keep_untimed``, usable photons without a time stay too, and are not good.
+    """
     hours = F.sequence(period_number(HOUR, "start_met"), period_number(HOUR, "stop_met"))
     spans = checkpointed(disjoint_spans(intervals).withColumn("hour", F.explode(hours)))
-    timed = photons.where(is_usable_and_timed()).withColumn("hour", period_number(HOUR))
+    timed = photons.where(is_usable() if keep_untimed else is_usable_and_timed())
+    timed = timed.withColumn("hour", F.when(is_mission_time(), period_number(HOUR)))
     during = (F.col("start_met") <= F.col("time_met")) & (F.col("time_met") < F.col("stop_met"))
     matched = join_lookup(timed, spans, "hour", spans.count(), "left", where=during)
     return matched.select(*photons.columns, F.isnotnull("start_met").alias("is_good"))
@@ -87,13 +91,51 @@ def daily_rates(photons: DataFrame, pointing: DataFrame) -> DataFrame:
 def tile_exposure(intervals: DataFrame) -> DataFrame:
     """``exposure_s`` of every ten-degree tile: live time weighted by the cosine of the angle off the axis."""
     unexposed = all_tiles(intervals.sparkSession).withColumn("exposure_s", F.lit(0.0))
-    return add_up(_partial_exposure(intervals, F.lit(0)).drop("period"), unexposed, keys=TILE)
+    partial = intervals.select(_weighted_axis()).mapInArrow(_sum_exposure, unexposed.schema.simpleString())
+    return add_up(partial, unexposed, keys=TILE)
+
+
+def marker_exposure(circles: DataFrame, intervals: DataFrame, period: Column) -> DataFrame:
+    """``exposure_s`` at each marker's own position, for every ``period`` in which an interval starts."""
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [
+                (np.repeat(ids, len(periods)), np.tile(periods, len(ids)), seconds.ravel())
+                for ids, periods, seconds in exposures_in(batch)
+            ]
+            yield pa.record_batch(list(map(np.concatenate, zip(*parts))), ["marker_id", "period", "exposure_s"])
+
+    blocks = facing_blocks(*in_blocks(circles), intervals, period)
+    partial = blocks.mapInArrow(add_rows, "marker_id bigint, period int, exposure_s double")
+    return add_up(partial, keys=["marker_id", "period"])
+
 
+def in_blocks(circles: DataFrame) -> tuple[DataFrame, int]:
+    """The circles, each with a ``block`` that it shares with a few dozen others, and the number of blocks."""
+    n_blocks = circles.count() // _MARKERS_PER_BLOCK + 1
+    return circles.withColumn("block", F.pmod(F.hash("marker_id"), n_blocks)), n_blocks
 
-def weekly_tile_exposure(intervals: DataFrame) -> DataFrame:
-    """The ``tile_exposure`` of each ``week_no`` in which an interval starts."""
-    partial = _partial_exposure(intervals, week_number("start_met"))
-    return add_up(partial.withColumnRenamed("period", "week_no"), keys=["week_no", *TILE])
+
+def facing_blocks(blocked: DataFrame, n_blocks: int, intervals: DataFrame, period: Column) -> DataFrame:
+    """One row for each ``block`` of ``markers`` and each day of the log, with the detector's ``axes`` on that day.
+
+    Every interval sees half the sky, so exposure is a matrix product, and these are its tiles.
+    """
+    direction = (part.alias(name) for name, part in zip(Vector._fields, Vector.toward()))
+    markers = blocked.groupBy("block").agg(F.collect_list(F.struct("marker_id", *direction)).alias("markers"))
+    axes = F.sort_array(F.collect_list(F.struct(period.alias("period"), *_weighted_axis()))).alias("axes")
+    days = intervals.groupBy(day_number("start_met")).agg(axes)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+    return markers.join(days.select("axes", every_block), "block")
+
+
+def exposures_in(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row of ``facing_blocks``: its marker ids, its distinct periods, and the seconds for both."""
+    for markers, axes in zip(tiles["markers"].drop_null(), tiles["axes"].drop_null()):
+        (ids, *directions), (periods, *weighted) = (map(np.asarray, rows.values.flatten()) for rows in (markers, axes))
+        distinct, starts = np.unique(periods, return_index=True)
+        yield ids, distinct, np.add.reduceat(np.maximum(np.column_stack(directions) @ weighted, 0), starts, axis=1)
 
 
 def per_exposure(count: str) -> Column:
@@ -114,40 +156,31 @@ def tile_rates(photons: DataFrame, pointing: DataFrame) -> DataFrame:
 
 
 def weekly_marker_rates(photons: DataFrame, markers: DataFrame, pointing: DataFrame) -> DataFrame:
-    """Per marker and week of detection: ``n_good``, ``exposure_s`` and ``rate_hz``, as in ``tile_rates``.
-
-    Exposure changes slowly across the sky, so a marker takes that of the tile which holds its centre.
-    """
+    """Per marker and week of detection: ``n_good``, ``exposure_s`` at its centre, and ``rate_hz``."""
     intervals, circles = checkpointed(pointed_intervals(pointing)), usable_markers(markers)
     good = with_good_time(photons, intervals).where("is_good").withColumn("week_no", week_number())
-    exposed = circles.withColumns(tile()).join(weekly_tile_exposure(intervals), list(TILE))
+    exposed = marker_exposure(circles, intervals, week_number("start_met"))
     weeks = add_up(
         photons_in_circles(good, circles).selectExpr("marker_id", "week_no", "1L AS n_good", "0D AS exposure_s"),
-        exposed.selectExpr("marker_id", "week_no", "0L AS n_good", "exposure_s"),
+        exposed.selectExpr("marker_id", "period AS week_no", "0L AS n_good", "exposure_s"),
         keys=["marker_id", "week_no"],
     )
     return weeks.withColumn("rate_hz", per_exposure("n_good"))
 
 
-def _partial_exposure(intervals: DataFrame, period: Column) -> DataFrame:
+def _weighted_axis() -> list[Column]:
     axis = Vector.toward("axis_ra_deg", "axis_dec_deg")
-    weighted = [(part * F.col("livetime_s")).alias(name) for name, part in zip(Vector._fields, axis)]
-    axes = intervals.select(period.alias("period"), *weighted)
-    return axes.mapInArrow(_sum_exposure, "period int, tile_ra int, tile_dec int, exposure_s double")
+    return [(part * F.col("livetime_s")).alias(name) for name, part in zip(Vector._fields, axis)]
 
 
 def _sum_exposure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's exposure per period and tile. Every interval sees half the sky, so this is a matrix product."""
+    """One task's exposure per tile."""
     tile_dec, tile_ra = np.mgrid[-TILES_UP // 2 : TILES_UP // 2, :TILES_AROUND].reshape(2, -1).astype(np.int32)
     ra, dec = np.radians((tile_ra + 0.5) * TILE_DEGREES), np.radians((tile_dec + 0.5) * TILE_DEGREES)
     centres = np.array([np.cos(dec) * np.cos(ra), np.cos(dec) * np.sin(ra), np.sin(dec)])
-    exposures: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(len(ra)))
+    exposure = np.zeros(len(ra))
     for batch in batches:
-        periods, *parts = (column.to_numpy() for column in batch.columns)
-        for period in np.unique(periods):
-            axes = np.column_stack([part[periods == period] for part in parts])
-            for first in range(0, len(axes), _INTERVALS_PER_PRODUCT):
-                exposures[period] += np.maximum(axes[first : first + _INTERVALS_PER_PRODUCT] @ centres, 0).sum(axis=0)
-    for period, exposure in exposures.items():
-        periods = np.full(len(ra), period, np.int32)
-        yield pa.record_batch({"period": periods, "tile_ra": tile_ra, "tile_dec": tile_dec, "exposure_s": exposure})
+        axes = np.column_stack(batch.columns)
+        for first in range(0, len(axes), _INTERVALS_PER_PRODUCT):
+            exposure += np.maximum(axes[first : first + _INTERVALS_PER_PRODUCT] @ centres, 0).sum(axis=0)
+    yield pa.record_batch({"tile_ra": tile_ra, "tile_dec": tile_dec, "exposure_s": exposure})

@@ -9,6 +9,7 @@ from skytally.models import diffuse, marker_kinds, power_law, spectral_classes
 from skytally.models.catalogue import fit_catalogue
 from skytally.operators import sketches
 from skytally.operators.counts import count_by_cell
+from skytally.operators.pairs import pair_correlation
 from skytally.plans.coverage import CoverageSummaries
 from skytally.reporting import report_figures
 from skytally.sources.tables import read_photons, read_table
@@ -29,7 +30,7 @@ def approx_sky_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike with ``sky_coverage``, a new week needs no photons of earlier ones. The standard error is under 1%.
     """
     summaries = CoverageSummaries(spark, fresh_folder(spark, "coverage"))
-    summaries.add_new_weeks(read_photons(spark, data_dir))
+    summaries.merge_photons(read_photons(spark, data_dir))
     return summaries.estimates()
 
 
@@ -42,6 +43,15 @@ def approx_hot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_cells(read_photons(spark, data_dir)).withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
+def photon_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more close pairs the soft and the hard photons have than an even sky, from 6 to 300 arcminutes.
+
+    Point sources raise the ``excess`` at small angles, and the galactic band at large ones. ``n_pairs`` lies between
+    the exact numbers of pairs within nine and eleven tenths of the angle.
+    """
+    return pair_correlation(read_photons(spark, data_dir))
+
+
 def sampled_quick_look(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ten-degree map from a repeatable 5% sample.
 

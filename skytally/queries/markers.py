@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.models.change_points import steady_blocks
 from skytally.models.mixture import fit_central_sources
+from skytally.models.periods import strongest_periods
 from skytally.operators import circles
 from skytally.operators.exposure import weekly_marker_rates
 from skytally.operators.nearest import nearest_counts
+from skytally.plans.extracts import export_event_lists
+from skytally.sources.photon_store import store_by_position
 from skytally.sources.tables import read_photons, read_table
+from skytally.storage.workspace import fresh_folder
 
 
 def marker_light_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +33,26 @@ def marker_weekly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_marker_rates(*_photons_and_markers(spark, data_dir), read_table(spark, data_dir, "pointing_history"))
 
 
+def marker_period_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest period in every circle's brightness, from twenty minutes to about seven months.
+
+    The counts that the detector's pointing alone would give are taken off first, so that its orbit is not found in
+    every source. Circles with fewer than ten photons in good time, or without exposure, have no row.
+    """
+    return strongest_periods(*_photons_and_markers(spark, data_dir), read_table(spark, data_dir, "pointing_history"))
+
+
+def marker_photon_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every circle's photons in good time as a numbered event list, exported as CSV for the tools of an observer.
+
+    The photons are first stored by position, so that a further circle can be fetched without reading them all.
+    """
+    folder = fresh_folder(spark, "extracts")
+    photons, markers = _photons_and_markers(spark, data_dir)
+    stored = store_by_position(photons, f"{folder}/photons")
+    return export_event_lists(stored, markers, read_table(spark, data_dir, "pointing_history"), f"{folder}/lists")
+
+
 def marker_spectra(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spectrum inside every circle, with the background expected from the ring around it.
 

@@ -1,10 +1,10 @@
 """What the queries of ``markers`` return, in DuckDB SQL."""
 
 from skytally.queries.shared_sql import (
+    GOOD_INTERVALS,
     IS_GOOD,
     MARKERS,
     POINTED_INTERVALS,
-    TILED,
     TIMED,
     USABLE,
     count_where,
@@ -15,6 +15,7 @@ from skytally.queries.shared_sql import (
 _X = "cos(radians(p.dec_deg)) * cos(radians(p.ra_deg))"
 _Y = "cos(radians(p.dec_deg)) * sin(radians(p.ra_deg))"
 _Z = "sin(radians(p.dec_deg))"
+_FACED = f"livetime_s * greatest(0, cos(radians({distance('good', 'm')})))"
 
 
 def _move(step: int) -> str:
@@ -52,18 +53,22 @@ MARKER_WEEKLY_RATES = f"""
         SELECT marker_id, floor((time_met - 233712000) / 604800)::INT AS week_no, count(*) AS n
         FROM {near(TIMED)} WHERE {IS_GOOD} GROUP BY 1, 2
     ), exposed AS (
-        SELECT marker_id, weekly.week_no, seconds
-        FROM (SELECT marker_id, {TILED} FROM {MARKERS}), LATERAL (
-            SELECT floor((start_met - 233712000) / 604800)::INT AS week_no,
-                sum(livetime_s * greatest(0, cos(radians({distance("good", "middle")})))) AS seconds
-            FROM good, (SELECT 10 * tile_ra + 5 AS ra_deg, 10 * tile_dec + 5 AS dec_deg) middle GROUP BY 1
-        ) weekly
+        SELECT marker_id, floor((start_met - 233712000) / 604800)::INT AS week_no, sum({_FACED}) AS seconds
+        FROM {MARKERS} m, good GROUP BY 1, 2
     )
     SELECT marker_id, week_no, coalesce(n, 0) AS n_good, coalesce(seconds, 0) AS exposure_s,
         CASE WHEN exposure_s >= 1 THEN n_good / exposure_s END AS rate_hz
     FROM detected FULL JOIN exposed USING (marker_id, week_no)
 """
 
+MARKER_PHOTON_EXTRACTS = f"""
+    WITH good AS {GOOD_INTERVALS}
+    SELECT marker_id,
+        row_number() OVER (PARTITION BY marker_id ORDER BY time_met, ra_deg, dec_deg, energy_mev) AS event_no,
+        time_met, ra_deg, dec_deg, energy_mev
+    FROM {near(TIMED)} WHERE {IS_GOOD}
+"""
+
 MARKER_SPECTRA = f"""
     SELECT marker_id, bin_no, {count_where("d <= radius_deg + 1e-9")} AS n_inside, count(d) - n_inside AS n_ring,
         n_ring * (1 - cos(r)) / (cos(r) - cos(2 * r)) AS background

@@ -1,12 +1,21 @@
-"""Photons kept in one Parquet folder per mission week."""
+"""Photons kept so that one week, or one circle on the sky, can be fetched without reading the rest."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skytally.sources.tables import MEASURES_SCHEMA, read_or_empty, write_table
+from skytally.functions.quality import is_usable
+from skytally.functions.sphere import Vector
+from skytally.operators.circles import half_width_in_ra, within
+from skytally.sources.tables import MEASURES_SCHEMA, SCHEMAS, read_or_empty, read_parquet, write_table
 from skytally.storage.folders import week_folder
 
+BAND_DEG = 10
+
+# A circle's bounds are taken a little wide, so that rounding loses no photon.
+_SLACK_DEG = 1e-6
+
 
 def store_by_week(photons: DataFrame, folder: str) -> DataFrame:
     """Write a new table addressed by ``week_no`` and return it as stored.
@@ -19,3 +28,25 @@ def store_by_week(photons: DataFrame, folder: str) -> DataFrame:
 def fetch_week(spark: SparkSession, folder: str, week: int) -> DataFrame:
     """The four measures of one week's photons. Other weeks are not even listed, and an absent week is empty."""
     return read_or_empty(spark, f"{folder}/{week_folder(week)}", MEASURES_SCHEMA)
+
+
+def store_by_position(photons: DataFrame, folder: str) -> DataFrame:
+    """Write the usable photons in a folder per band of declination, by right ascension, and return them as stored.
+
+    Time is part of the order, so that even the photons of one position are written by many tasks.
+    """
+    order = ("dec_band", "ra_deg", "time_met")
+    banded = photons.where(is_usable()).withColumn("dec_band", F.floor(F.col("dec_deg") / BAND_DEG).cast("int"))
+    ordered = banded.repartitionByRange(*order).sortWithinPartitions(*order)
+    return write_table(ordered, folder, by=["dec_band"]).drop("dec_band")
+
+
+def fetch_circle(spark: SparkSession, folder: str, ra: float, dec: float, radius: float) -> DataFrame:
+    """The photons of ``store_by_position`` in a circle, given in degrees. Only row groups that it crosses are read."""
+    ra, dec, reach = float(ra), float(dec), radius + _SLACK_DEG
+    half_width = half_width_in_ra(F.lit(dec), F.lit(reach))
+    west, here, east = (F.col("ra_deg").between(at - half_width, at + half_width) for at in (ra - 360, ra, ra + 360))
+    in_bands = F.col("dec_band").between(int((dec - reach) // BAND_DEG), int((dec + reach) // BAND_DEG))
+    is_inside = Vector.toward().squared_chord(Vector.toward(F.lit(ra), F.lit(dec))) <= within(F.lit(float(radius)))
+    stored = read_parquet(spark, folder, f"{SCHEMAS['photons']}, dec_band int")
+    return stored.where(in_bands & (west | here | east) & is_inside).drop("dec_band")

@@ -10,7 +10,11 @@ from skytally import queries
 from tests.helpers import assert_same_rows, run_sql
 
 QUERIES = queries.by_name()
-ROWS_OF_AN_EMPTY_SKY = {"sampled_quick_look": 36 * 18, "diffuse_background_model": 360 * 181}
+ROWS_OF_AN_EMPTY_SKY = {
+    "sampled_quick_look": 36 * 18,
+    "diffuse_background_model": 360 * 181,
+    "photon_pair_correlation": 12,
+}
 
 
 def sql_of(name):

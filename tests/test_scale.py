@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from skytally import Grid, Settings
 from skytally.functions.grid import EXACT_POSITIONS
+from skytally.operators import joins
+from skytally.operators.circles import recentred
 from skytally.operators.counts import count_by_cell, wide_counts
 from skytally.operators.joins import join_lookup
 from skytally.operators.listings import energy_pages
 from skytally.operators.ordering import numbered_in_sky_order
 from skytally.queries import counts, estimates, markers, pictures
 from skytally.session import run_together
-from skytally.sources.tables import read_photons
+from skytally.sources.event_files import decode, read_deliveries
+from skytally.sources.tables import SCHEMAS, read_photons
+from skytally.streaming.counts import AlertStream
 from tests.helpers import assert_same_rows, frame, tuples
 
 
@@ -70,6 +74,19 @@ def test_photons_meet_markers_by_key_in_one_scan(spark, awkward_dir, plan_of, qu
     assert len(re.findall(r"ReadSchema: \S+energy_mev", plan)) == 1
 
 
+def test_file_bytes_are_decoded_where_they_are_read(spark, awkward_dir, tmp_path, plan_of):
+    deliveries = read_deliveries(spark, awkward_dir).restored_to(str(tmp_path))
+    assert deliveries.is_scattered and not shuffles_in(plan_of(decode(deliveries.contents)))
+
+
+def test_thousands_of_small_markers_are_broadcast(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "_salted", lambda *_: pytest.fail("the photons were shuffled"))
+    many = frame(spark, [(no, None, no / 14, no % 160 - 80.0, 0.5, None) for no in range(5000)], SCHEMAS["sky_markers"])
+    photons, job = read_photons(spark, awkward_dir), AlertStream(spark, str(tmp_path), many)
+    job.process(photons, 0)
+    assert recentred(photons, many, n_moves=2).count() == 5000
+
+
 def test_the_nearest_marker_search_is_not_repeated_in_the_join(spark, awkward_dir, plan_of):
     assert not re.search(r"Join.*lambdafunction", plan_of(markers.nearest_marker_counts(spark, awkward_dir)))
 
