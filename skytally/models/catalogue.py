@@ -1,4 +1,4 @@
-"""A source catalogue: where to look for sources, and what to report on those that ``sky_model`` confirms."""
+"""A source catalogue: what to report on the sources that ``sky_model`` confirms."""
 
 from __future__ import annotations
 
@@ -7,46 +7,45 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.grid import CELL, TILE, WRAPPED_DEGREE_GRID, tile
 from skytally.functions.sphere import Vector
 from skytally.models import sky_model
 from skytally.models.power_law import DEFAULT_POWER_LAW
+from skytally.models.seeds import first_guess
 from skytally.operators.circles import photons_in_circles, usable_markers
-from skytally.operators.counts import add_up
-from skytally.operators.exposure import per_exposure, pointed_intervals, tile_exposure, with_good_time
-from skytally.operators.sky_maps import significant_peaks
+from skytally.operators.exposure import marker_exposure, per_exposure, pointed_intervals, with_good_time
+from skytally.reporting import logger
 from skytally.storage.workspace import checkpointed, written
 
-# Seeds closer than this stand for one source.
-SEED_SEPARATION_DEG = 0.6
-
 
 def fit_catalogue(
-    photons: DataFrame, pointing: DataFrame, markers: DataFrame, max_iterations: int = 12, min_significance: float = 3.0
+    photons: DataFrame, pointing: DataFrame, markers: DataFrame, max_iterations: int = 100, min_significance: float = 3
 ) -> DataFrame:
-    """One row per significant source, from one joint fit of all sources and the diffuse background.
+    """One row per significant source, from one joint fit of all sources and the background to all usable photons.
 
     * ``source_id``, ``ra_deg``, ``dec_deg``, and the ``position_error_deg`` along either axis
     * ``width_deg``: the Gaussian width of its photons, the detector's blur included
     * ``n_photons``: its fitted brightness, and ``significance``: that brightness over its standard error
     * ``range_photons``: its brightness below 0.3 GeV, up to 1 GeV, up to 10 GeV, and above
     * ``spectral_index`` of the power law that fits its share of the photons
-    * ``rate_hz``: its photons in good time per second of exposure
+    * ``rate_hz``: its photons in good time per second of exposure at its position
     * ``background_per_sq_deg`` under it, and the ``marker_id`` of the nearest circle that holds it, if any
+    * ``is_settled``: false if it was still changing after ``max_iterations``, which is also logged
     """
-    intervals = checkpointed(pointed_intervals(pointing))
-    pixels = written(sky_model.to_pixels(with_good_time(photons, intervals)))
-    seeds = checkpointed(_seeds(pixels, usable_markers(markers)))
-    fitted = sky_model.fit(pixels, seeds, max_iterations).withColumn("significance", F.sqrt("information"))
+    intervals, circles = checkpointed(pointed_intervals(pointing)), usable_markers(markers)
+    pixels = written(sky_model.to_pixels(with_good_time(photons, intervals, keep_untimed=True)))
+    fitted = sky_model.fit(pixels, first_guess(pixels, circles), max_iterations, min_significance)
     direction = Vector.named("sum")
-    placed = fitted.withColumns({"ra_deg": direction.longitude(), "dec_deg": direction.latitude()})
-    sources = checkpointed(placed.where(F.col("significance") >= min_significance))
-    exposed = sources.withColumns(tile()).join(tile_exposure(intervals), list(TILE))
-    return exposed.join(_holding_marker(sources, markers), "source_id", "left").select(
+    sources = fitted.withColumns({"ra_deg": direction.longitude(), "dec_deg": direction.latitude()})
+    if n_moving := sources.where("NOT is_settled").count():
+        logger.warning("%d sources had not settled after %d iterations", n_moving, max_iterations)
+
+    exposure = marker_exposure(sources.withColumnRenamed("source_id", "marker_id"), intervals, F.lit(0))
+    exposed = sources.join(exposure.withColumnRenamed("marker_id", "source_id"), "source_id", "left")
+    return exposed.join(_holding_marker(sources, circles), "source_id", "left").select(
         "source_id",
         "ra_deg",
         "dec_deg",
-        (F.col("width_deg") / F.col("significance")).alias("position_error_deg"),
+        F.try_divide("width_deg", "significance").alias("position_error_deg"),
         "width_deg",
         "n_photons",
         "significance",
@@ -55,27 +54,10 @@ def fit_catalogue(
         per_exposure("n_good").alias("rate_hz"),
         (F.col("background") * math.radians(1) ** 2).alias("background_per_sq_deg"),
         "marker_id",
+        "is_settled",
     )
 
 
-def _seeds(pixels: DataFrame, markers: DataFrame) -> DataFrame:
-    """Places to start from: the peaks of the count map, and markers away from those. One per degree cell at most."""
-    grid, direction = WRAPPED_DEGREE_GRID, Vector.named("sum")
-    cells = add_up(pixels.withColumns(grid.cell()).select(*CELL, "n_photons", *direction), keys=CELL)
-    peaks = cells.join(significant_peaks(cells.select(*CELL, "n_photons"), grid), list(CELL), "left_semi")
-    marked = markers.withColumns({**grid.cell(), **Vector.toward().columns("sum"), "n_photons": F.lit(0)})
-    candidates = add_up(peaks, marked.select(peaks.columns), keys=CELL).select(
-        grid.cell_id().alias("source_id"),
-        direction.longitude().alias("ra_deg"),
-        direction.latitude().alias("dec_deg"),
-        F.struct("n_photons", grid.cell_id()).alias("rank"),
-    )
-    candidates = checkpointed(candidates)
-    rivals = candidates.selectExpr("ra_deg", "dec_deg", "rank AS rival_rank", f"{SEED_SEPARATION_DEG}D AS radius_deg")
-    outshone = photons_in_circles(candidates, rivals).where(F.col("rival_rank") > F.col("rank")).select("source_id")
-    return candidates.join(outshone, "source_id", "left_anti").select("source_id", "ra_deg", "dec_deg")
-
-
-def _holding_marker(sources: DataFrame, markers: DataFrame) -> DataFrame:
-    held = photons_in_circles(sources.select("source_id", "ra_deg", "dec_deg"), usable_markers(markers))
+def _holding_marker(sources: DataFrame, circles: DataFrame) -> DataFrame:
+    held = photons_in_circles(sources.select("source_id", "ra_deg", "dec_deg"), circles)
     return held.groupBy("source_id").agg(F.min(F.struct("squared_chord", "marker_id"))["marker_id"].alias("marker_id"))

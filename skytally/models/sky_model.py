@@ -2,62 +2,84 @@
 
 The model is a Poisson intensity in each of a few energy ranges.
 
-* A source is a round Gaussian with one position, and its own ``brightness`` and ``variance`` in each range.
-* The background is fitted per ``zone``, a small tile in one range. It has a ``level`` and rises exponentially
-  along both axes of the tile, so the flanks of the galactic band are not mistaken for sources.
-
-Each iteration shares every photon among the background and the sources near it, then refits them all to their
-shares, so blended sources split their photons instead of each counting them. Both kinds of component are
-determined by sums, which is why the photons are read only once: into pixels of a twentieth of a degree, whose
-number the sky bounds. Only pixels near a source take part in the iterations; the rest enter as zone totals.
+* A source is a round Gaussian with one position, and its own brightness and variance in each range.
+* The background is fitted per zone, a small tile in one range. It has a level and rises exponentially along both
+  axes of the tile, so the flanks of the galactic band are not mistaken for sources.
+
+Both kinds of component are determined by sums, which is why the photons are read only once: into pixels of a
+twentieth of a degree, whose number the sky bounds. In each iteration, Spark shares every pixel among the background
+and the sources that reach it and adds up the shares, and the components are refitted to those sums. A source's
+reach follows its centre and width from one iteration to the next, and has no limit.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.grid import tile
-from skytally.functions.sphere import Vector, squared_chord_of
+from skytally.functions.sphere import Vector
+from skytally.models.patch_index import PatchIndex
 from skytally.models.power_law import DEFAULT_POWER_LAW
-from skytally.operators.circles import photons_in_circles
 from skytally.operators.counts import add_up
-from skytally.operators.joins import join_lookup
-from skytally.storage.workspace import checkpointed
 
 RANGE_EDGES_MEV = (300.0, 1000.0, 10_000.0)
 N_RANGES = len(RANGE_EDGES_MEV) + 1
 PIXELS_PER_DEGREE = 20
 ZONE_DEG = 3
-N_ZONES = (360 // ZONE_DEG) * (180 // ZONE_DEG) * N_RANGES
+ZONE_MAP = (180 // ZONE_DEG, 360 // ZONE_DEG, N_RANGES)
+N_ZONES = math.prod(ZONE_MAP)
 
-# A source takes photons from this far around its seed.
-SOURCE_REACH_DEG = 1.5
+# A Gaussian has four in a million of its photons beyond five widths.
+REACH_WIDTHS = 5
 
-# Gaussian widths: the least that the pixels resolve, the first guess, and the most that fits the reach.
+# The least width that the pixels resolve.
 MIN_WIDTH_DEG = 0.02
-START_WIDTH_DEG = 0.25
-MAX_WIDTH_DEG = 0.5
 
 # Sparse data lean on a default, as if they had this many more photons that agree with it: a range on the
 # width of its whole source, and a zone on a flat background.
 WIDTH_PRIOR_PHOTONS = 5
 SLOPE_PRIOR_PHOTONS = 50
 
-# A brightness has settled once it moves by no more than a share of itself or of its Poisson error. Close pairs
-# keep trading photons long after that, so the fit ends while a few are still moving.
-SETTLED_SHARE = 0.02
-SETTLED_ERRORS = 0.5
-MAX_MOVING_SHARE = 0.005
+# Two Gaussians closer than this many of the narrower's widths make one peak, and the fit cannot tell them apart.
+BLENDED_WIDTHS = 1.5
 
-PIXEL_SUMS = ("n_photons", "n_good", "n_fitted", "log_energy", "sum_x", "sum_y", "sum_z")
-_ZONE_SUMS = ("n_photons", "sum_across", "sum_up")
+# A fading source is given up once its brightness is below this many standard errors.
+FADED_SIGNIFICANCE = 1.5
 
-# A link is one source in one zone. The model has a row per link, so that one join brings it to the pixels.
-_LINK = ("zone", "link", "source_id", "range_no", "zone_area", *(f"zone_{name}" for name in _ZONE_SUMS))
+# A source has settled once its brightness and width move by no more than a share of themselves or of their error.
+SETTLED_SHARE = 0.002
+SETTLED_ERRORS = 0.2
+
+# Faint sources start near zero, and get this long to become significant.
+WARM_UP_ITERATIONS = 5
+
+PIXEL_SUMS = ("n_photons", "sum_across", "sum_up", "sum_x", "sum_y", "sum_z", "n_good", "n_fitted", "log_energy")
+_SHARED_SUMS = (*PIXEL_SUMS, "with_itself", "with_background", "background")
+_ZONE_SUMS, _DIRECTION = slice(0, 3), slice(3, 6)
+
+
+class Sources(NamedTuple):
+    """One row per source: its id, its unit vector, and its photons and variance in each range."""
+
+    ids: np.ndarray
+    centres: np.ndarray
+    brightness: np.ndarray
+    variance: np.ndarray
+
+    @property
+    def widths(self) -> np.ndarray:
+        """The Gaussian width of all of a source's photons, in radians."""
+        return np.sqrt(_ratio((self.brightness * self.variance).sum(axis=1), self.brightness.sum(axis=1)))
+
+    def chosen(self, which: np.ndarray) -> Sources:
+        return Sources(*(values[which] for values in self))
 
 
 def to_pixels(photons: DataFrame) -> DataFrame:
@@ -74,153 +96,141 @@ def to_pixels(photons: DataFrame) -> DataFrame:
         F.zeroifnull(DEFAULT_POWER_LAW.log_energy()).alias("log_energy"),
         *(part.alias(name) for name, part in Vector.toward().columns("sum").items()),
     )
-    return add_up(singles, keys=["ra_deg", "dec_deg", "range_no"])
-
-
-def fit(pixels: DataFrame, seeds: DataFrame, max_iterations: int) -> DataFrame:
-    """Fit a source at each seed (``source_id``, ``ra_deg``, ``dec_deg``), and return one row per source.
-
-    A row holds the source's share of the ``PIXEL_SUMS``, its ``range_photons`` and ``width_deg``, the Fisher
-    ``information`` on its log brightness, and the ``background`` under it in photons per steradian.
-    """
-    refit = [*_background_columns(), *_source_columns()]
-    pairs = _pairs(pixels, seeds).persist()
-    try:
-        model = checkpointed(_first_guess(pairs))
-        n_links = model.count()
-        for _ in range(max_iterations):
-            shares = _share_out(join_lookup(pairs, _parameters(model), "link", n_links))
-            # A source that is left without photons has no centre, and drops out.
-            model = checkpointed(reduce(DataFrame.withColumns, refit, shares).where(F.isnotnull("centre_x")))
-            if model.where(_is_moving()).count() <= MAX_MOVING_SHARE * n_links:
-                break
-    finally:
-        pairs.unpersist()
-    return _per_source(model)
-
-
-def _pairs(pixels: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Pixels beside each source that reaches them, laid out so that no iteration has to shuffle or sort them."""
     tile_ra, tile_dec = tile(ZONE_DEG).values()
     bottom, top = (F.sin(F.radians(edge * ZONE_DEG)) for edge in (tile_dec, tile_dec + 1))
-    zoned = pixels.withColumns(
-        {
-            "zone": ((tile_dec + 90 // ZONE_DEG) * (360 // ZONE_DEG) + tile_ra) * N_RANGES + F.col("range_no"),
-            "zone_area": math.radians(ZONE_DEG) * (top - bottom),
-            # Equal-area coordinates in the zone, from -0.5 to 0.5.
-            "across": F.col("ra_deg") / ZONE_DEG - tile_ra - 0.5,
-            "up": (F.sin(F.radians("dec_deg")) - bottom) / (top - bottom) - 0.5,
-        }
-    ).selectExpr("*", "n_photons * across AS sum_across", "n_photons * up AS sum_up")
-    zoned = zoned.withColumns({f"zone_{name}": F.sum(name).over(Window.partitionBy("zone")) for name in _ZONE_SUMS})
-    pairs = photons_in_circles(zoned, seeds.withColumn("radius_deg", F.lit(SOURCE_REACH_DEG)))
-    described = {
-        "link": F.col("source_id") * N_ZONES + F.col("zone"),
-        "is_inner": F.col("squared_chord") <= squared_chord_of(F.lit(SOURCE_REACH_DEG / 2)),
-        **Vector.named("centre").columns("seed"),
+    in_zone = {
+        "zone": ((tile_dec + ZONE_MAP[0] // 2) * ZONE_MAP[1] + tile_ra) * N_RANGES + F.col("range_no"),
+        # Equal-area coordinates in the zone, from -0.5 to 0.5.
+        "sum_across": F.col("n_photons") * (F.col("ra_deg") / ZONE_DEG - tile_ra - 0.5),
+        "sum_up": F.col("n_photons") * ((F.sin(F.radians("dec_deg")) - bottom) / (top - bottom) - 0.5),
     }
-    kept = [*_LINK, "across", "up", "sum_across", "sum_up", *PIXEL_SUMS, "is_inner", *Vector.named("seed")]
-    return pairs.withColumns(described).select(kept).sortWithinPartitions("zone", "across", "up")
+    return add_up(singles, keys=["ra_deg", "dec_deg", "range_no"]).withColumns(in_zone)
 
 
-def _first_guess(pairs: DataFrame) -> DataFrame:
-    """Each source starts on its seed, as bright as the inner half of its reach is above the ring around that.
+def fit(pixels: DataFrame, sources: Sources, max_iterations: int, min_significance: float) -> DataFrame:
+    """Fit the sources from a first guess until the significant ones have settled, and return a row for each of those.
 
-    A source that is not there so starts near zero. From a bright start, it would take many iterations to fade.
+    A row holds the source's share of the ``PIXEL_SUMS``, its ``range_photons``, ``width_deg`` and ``significance``,
+    the ``background`` under it in photons per steradian, and whether it ``is_settled``.
     """
-    component = Window.partitionBy("source_id", "range_no")
-    ring_per_circle = 3
-    ring_area = ring_per_circle * math.pi * math.radians(SOURCE_REACH_DEG / 2) ** 2
-    inner = F.sum(F.expr("sum(if(is_inner, n_photons, 0))")).over(component)
-    ring = F.sum(F.expr("sum(if(is_inner, 0, n_photons))")).over(component)
-    links = pairs.withColumns(Vector.named("seed").columns("centre"))
-    return links.groupBy("zone", "link", "source_id", "range_no", *Vector.named("centre")).agg(
-        F.lit(math.radians(START_WIDTH_DEG) ** 2).alias("variance"),
-        F.greatest(inner - ring / ring_per_circle, F.sqrt(inner + 1)).alias("brightness"),
-        ((ring + 0.5) / ring_area).alias("level"),
-        F.lit(0.0).alias("slope_across"),
-        F.lit(0.0).alias("slope_up"),
-    )
+    if max_iterations < 1:
+        raise ValueError("a fit needs at least one iteration")
+    pixels = pixels.select("zone", *(F.col(name).cast("double") for name in PIXEL_SUMS))
+    zones, *sums = add_up(pixels.select("zone", *PIXEL_SUMS[_ZONE_SUMS]), keys=["zone"]).toArrow().columns
+    zone_sums = _add_by(zones.to_numpy(), np.column_stack(sums), N_ZONES)
+    background, stays = _first_background(zone_sums), np.ones(len(sources.ids), bool)
+    for step in range(max_iterations):
+        before = sources.chosen(stays)
+        source, zone, shares = _share_out(pixels, before, background)
+        in_ranges = _add_by(source * N_RANGES + zone % N_RANGES, shares, before.brightness.size)
+        in_ranges = in_ranges.reshape(-1, N_RANGES, len(_SHARED_SUMS))
+        sources = _refit_sources(before.ids, in_ranges)
+        left = zone_sums - _add_by(zone, shares[:, _ZONE_SUMS], N_ZONES)
+        background = _refit_background(left)
+
+        significance = _significance(source, shares, left[zone, 0], len(sources.ids))
+        growth = _ratio(sources.brightness.sum(axis=1), before.brightness.sum(axis=1)) - 1
+        moved = np.maximum(np.abs(growth), np.abs(_ratio(sources.widths, before.widths) - 1))
+        is_settled = (moved <= SETTLED_SHARE) | (moved * significance <= SETTLED_ERRORS)
+        dimmer, brighter = _blended(sources)
+        stays = (significance >= FADED_SIGNIFICANCE) | (growth > 0)
+        stays[dimmer] = is_settled[brighter] = False
+        is_found = stays & (significance >= min_significance)
+        if is_settled[is_found].all() and step >= WARM_UP_ITERATIONS:
+            break
+
+    columns = {
+        "source_id": sources.ids,
+        **dict(zip(PIXEL_SUMS, in_ranges.sum(axis=1).T)),
+        "range_photons": pa.array(list(sources.brightness), pa.list_(pa.float64())),
+        "width_deg": np.degrees(sources.widths),
+        "significance": significance,
+        "background": _ratio(in_ranges[..., -1], sources.brightness).sum(axis=1),
+        "is_settled": is_settled,
+    }
+    return pixels.sparkSession.createDataFrame(pa.table(columns).filter(is_found))
+
+
+def _share_out(pixels: DataFrame, sources: Sources, background: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The expectation step: the numbers of a source and a zone, and the ``_SHARED_SUMS`` that it takes there."""
+    index = PatchIndex(sources.centres, REACH_WIDTHS * np.sqrt(sources.variance.max(axis=1)))
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            zones, sums = batch["zone"].to_numpy(), np.column_stack(batch.columns[1:])
+            pixel, source = index.near(sums[:, _DIRECTION])
+            zone, sums = zones[pixel], sums[pixel]
+            n_photons, variance = sums[:, 0], sources.variance[source, zone % N_RANGES]
+            falloff = np.exp(_scatter(sums, sources.centres[source]) / (-2 * variance * n_photons))
+            intensity = sources.brightness[source, zone % N_RANGES] / (2 * math.pi * variance) * falloff
+            diffuse = np.exp(np.vecdot(background[zone], sums[:, _ZONE_SUMS]) / n_photons)
+            total = np.bincount(pixel, intensity)[pixel] + diffuse
+            weighed = np.column_stack([intensity / total, diffuse / total, diffuse]) * n_photons[:, None]
+            taken = np.column_stack([sums, weighed]) * (intensity / total)[:, None]
+            links, link = np.unique(source * N_ZONES + zone, return_inverse=True)
+            yield pa.record_batch([links, *_add_by(link, taken, len(links)).T], ["link", *_SHARED_SUMS])
+
+    schema = ", ".join(["link bigint", *(f"{name} double" for name in _SHARED_SUMS)])
+    links, *shares = add_up(pixels.mapInArrow(share, schema), keys=["link"]).toArrow().columns
+    return *np.divmod(links.to_numpy(), N_ZONES), np.column_stack(shares)
+
+
+def _refit_sources(ids: np.ndarray, in_ranges: np.ndarray) -> Sources:
+    """The maximisation step for the sources: one centre each, and a brightness and variance per range."""
+    brightness, pull = in_ranges[..., 0], in_ranges[..., _DIRECTION].sum(axis=1)
+    centres = _ratio(pull, np.linalg.norm(pull, axis=1, keepdims=True))
+    scatter = _scatter(in_ranges, centres[:, None])
+    typical = _ratio(scatter.sum(axis=1, keepdims=True), brightness.sum(axis=1, keepdims=True))
+    variance = (scatter + WIDTH_PRIOR_PHOTONS * typical) / (2 * (brightness + WIDTH_PRIOR_PHOTONS))
+    return Sources(ids, centres, brightness, np.maximum(variance, math.radians(MIN_WIDTH_DEG) ** 2))
 
 
-def _parameters(model: DataFrame) -> DataFrame:
-    return model.select("link", *Vector.named("centre"), "variance", "brightness", "level", "slope_across", "slope_up")
+def _refit_background(left: np.ndarray) -> np.ndarray:
+    """The maximisation step for the zones: the log level and two slopes that fit what the sources have left.
 
+    The slope that gives a mean is the inverse Langevin function, here in the approximation of Cohen (1991).
+    """
+    lean = np.clip(2 * left[:, 1:] / (left[:, :1] + SLOPE_PRIOR_PHOTONS), -0.6, 0.6)
+    slopes = 2 * lean * (1 + 2 / (1 - lean * lean))
+    gain = np.where(slopes == 0, 1, _ratio(2 * np.sinh(np.abs(slopes) / 2), np.abs(slopes))).prod(axis=1)
+    row_areas = math.radians(ZONE_DEG) * np.diff(np.sin(np.radians(np.arange(-90, 91, ZONE_DEG))))
+    # Half a photon keeps the background from vanishing for good where a source first takes everything.
+    level = (np.maximum(left[:, 0], 0) + 0.5) / np.repeat(row_areas, N_ZONES // len(row_areas)) / gain
+    return np.column_stack([np.log(level), slopes])
 
-def _share_out(modelled: DataFrame) -> DataFrame:
-    """The expectation step: each link's share of the sums of its pixels."""
-    falloff = F.exp(_scatter() / F.expr("-2 * variance * n_photons"))
-    lit = modelled.withColumns(
-        {
-            "intensity": F.expr("brightness / (2 * pi() * variance)") * falloff,
-            "background": F.expr("level * exp(slope_across * across + slope_up * up)"),
-        }
-    )
-    all_sources = F.sum("intensity").over(Window.partitionBy("zone", "across", "up"))
-    shared = lit.withColumn("share", F.col("intensity") / (all_sources + F.col("background")))
-    return shared.groupBy(*_LINK).agg(
-        *(F.expr(f"sum(share * {name}) AS {name}") for name in (*PIXEL_SUMS, "sum_across", "sum_up")),
-        F.expr("sum(share * share * n_photons) AS information"),
-        F.expr("max_by(background, intensity) AS background"),
-        F.expr("max(brightness) AS brightness_before"),
-    )
 
+def _first_background(zone_sums: np.ndarray) -> np.ndarray:
+    """Flat zones no brighter than the median of those around. Else a wide source would start out as background."""
+    levels = _refit_background(zone_sums * [1, 0, 0])[:, 0].reshape(ZONE_MAP)
+    around = [np.roll(levels, (up, across), (0, 1)) for up in range(-2, 3) for across in range(-2, 3)]
+    return np.minimum(levels, np.median(around, axis=0)).reshape(-1, 1) * [1, 0, 0]
 
-def _background_columns() -> list[dict[str, Column]]:
-    """The maximisation step for the background, which gets what the sources leave of each zone."""
-    zone = Window.partitionBy("zone")
-    left = {f"left_{name}": F.col(f"zone_{name}") - F.sum(name).over(zone) for name in _ZONE_SUMS}
-    n_weighed = F.col("left_n_photons") + SLOPE_PRIOR_PHOTONS
-    slopes = {f"slope_{axis}": _slope_for_mean(F.col(f"left_sum_{axis}") / n_weighed) for axis in ("across", "up")}
-    across, up = (F.expr(f"if({slope} = 0, 1, 2 * sinh({slope} / 2) / {slope})") for slope in slopes)
-    # Half a photon keeps the background from vanishing for good where a source first takes everything.
-    level = F.expr("(left_n_photons + 0.5D) / zone_area") / (across * up)
-    return [left, slopes, {"level": level}]
 
+def _significance(source: np.ndarray, shares: np.ndarray, n_diffuse: np.ndarray, n_sources: int) -> np.ndarray:
+    """Brightness over its standard error, from the Fisher information that the zones' free levels leave of it."""
+    with_itself, with_background = shares[:, -3], shares[:, -2]
+    information = with_itself - with_background**2 / np.maximum(n_diffuse - with_background, 1)
+    return np.sqrt(np.maximum(np.bincount(source, information, n_sources), 0))
 
-def _slope_for_mean(mean: Column) -> Column:
-    """The exponential slope over [-0.5, 0.5] that has this mean, up to about 5.
 
-    This is the inverse Langevin function in the approximation of Cohen (1991).
-    """
-    lean = F.least(F.greatest(2 * mean, F.lit(-0.6)), F.lit(0.6))
-    return 2 * lean * (1 + 2 / (1 - lean * lean))
+def _blended(sources: Sources) -> tuple[np.ndarray, np.ndarray]:
+    """The dimmer and the brighter one of each pair of sources that cannot be told apart."""
+    limits, rank = BLENDED_WIDTHS * sources.widths, sources.brightness.sum(axis=1).argsort().argsort()
+    one, other = PatchIndex(sources.centres, limits).near(sources.centres)
+    gaps = np.linalg.norm(sources.centres[one] - sources.centres[other], axis=1)
+    is_blended = (rank[one] < rank[other]) & (gaps < np.minimum(limits[one], limits[other]))
+    return one[is_blended], other[is_blended]
 
 
-def _source_columns() -> list[dict[str, Column]]:
-    """The maximisation step for the sources: one centre each, and a brightness and variance per range."""
-    source, component = Window.partitionBy("source_id"), Window.partitionBy("source_id", "range_no")
-    pull = Vector(*(F.sum(part).over(source) for part in Vector.named("sum")))
-    centre = Vector.named("pull").normalised()
-    scatter, n_photons = F.sum(_scatter()), F.sum("n_photons")
-    typical = F.try_divide(scatter.over(source), n_photons.over(source))
-    brightness = n_photons.over(component)
-    variance = _variance(scatter.over(component) + WIDTH_PRIOR_PHOTONS * typical, brightness + WIDTH_PRIOR_PHOTONS)
-    return [pull.columns("pull"), centre.columns("centre"), {"variance": variance, "brightness": brightness}]
-
-
-def _is_moving() -> Column:
-    allowed = f"greatest({SETTLED_SHARE} * brightness, {SETTLED_ERRORS} * sqrt(brightness + 1))"
-    return F.expr(f"abs(brightness - brightness_before) > {allowed}")
-
-
-def _per_source(model: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in (*PIXEL_SUMS, "information")]
-    under_the_peak = F.max_by("background", "n_photons").alias("background")
-    components = model.groupBy("source_id", "range_no").agg(*sums, under_the_peak)
-    per_range = F.array([F.expr(f"sum(if(range_no = {k}, n_photons, 0))") for k in range(N_RANGES)])
-    sources = components.groupBy("source_id").agg(
-        *sums, per_range.alias("range_photons"), F.sum("background").alias("background")
-    )
-    width = F.degrees(F.sqrt(_variance(_scatter(), F.col("n_photons"))))
-    return sources.withColumns(Vector.named("sum").normalised().columns("centre")).withColumn("width_deg", width)
+def _scatter(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The summed squared chords from a centre to some photons, which follows from their summed directions."""
+    return 2 * (sums[..., 0] - np.vecdot(sums[..., _DIRECTION], centres))
 
 
-def _scatter() -> Column:
-    """The summed squared chords from a centre to some photons, which follows from their summed directions."""
-    return F.expr("2 * (n_photons - (sum_x * centre_x + sum_y * centre_y + sum_z * centre_z))")
+def _add_by(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, n_groups) for column in rows.T]).astype(float)
 
 
-def _variance(scatter: Column, n_photons: Column) -> Column:
-    lowest, highest = (F.lit(math.radians(width) ** 2) for width in (MIN_WIDTH_DEG, MAX_WIDTH_DEG))
-    return F.least(F.greatest(F.try_divide(scatter, 2 * n_photons), lowest), highest)
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    """0 where there is nothing to divide by."""
+    return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)

@@ -20,23 +20,39 @@ STEADY = Source(40.3, 20.2, 3000, 0.15, 1.6)
 BLENDED = (Source(100.0, -30.0, 2000, 0.2, 2.2), Source(100.0, -29.2, 1000, 0.2, 1.5))
 ACROSS_RA_ZERO = Source(359.95, 50.0, 800, 0.1, 2.0)
 ON_THE_SLOPE = Source(204.4, 4.0, 1200, 0.15, 1.8)
-SOURCES = (STEADY, *BLENDED, ACROSS_RA_ZERO, ON_THE_SLOPE)
+WIDE = Source(70.5, -10.3, 20_000, 1.0, 2.0)
+CLOSE = (Source(100.0, 0.0, 3000, 0.05, 2.0), Source(100.4, 0.3, 3000, 0.05, 1.7))
+CLOSE_AND_UNMARKED = (Source(10.1, -60.1, 2000, 0.05, 2.0), Source(10.1, -59.7, 1000, 0.05, 1.7))
+UNTIMED = Source(280.0, 40.0, 1500, 0.1, 2.0)
+SOURCES = (STEADY, *BLENDED, ACROSS_RA_ZERO, ON_THE_SLOPE, WIDE, *CLOSE, *CLOSE_AND_UNMARKED, UNTIMED)
 
-# Markers are placed a little off. The last two lie on no source, one of them on the slope of the bright patch.
+# As wide as the background zones that it lies on, which leaves it less certain than the others.
+VERY_WIDE = Source(320.0, 61.0, 20_000, 1.5, 1.7)
+
+# Markers are placed a little off. Numbers 4 and 5 lie on no source, one of them on the slope of the bright patch.
 MARKERS = [(1, 40.2, 20.3), (2, 100.1, -30.1), (3, 99.9, -29.1), (4, 300.0, -10.0), (5, 199.4, 1.4)]
+MARKERS += [(6, 70.6, -10.2), (7, 100.0, 0.0), (8, 100.45, 0.35)]
+
+
+def _moved(ra, dec, across, up):
+    """The positions at some offsets in the plane that touches the sky at one, all in degrees."""
+    dec, across, up = np.radians(dec), np.radians(across), np.radians(up)
+    outward, z = np.cos(dec) - up * np.sin(dec), np.sin(dec) + up * np.cos(dec)
+    return ra + np.degrees(np.arctan2(across, outward)), np.degrees(np.arctan2(z, np.hypot(across, outward)))
 
 
 def photons():
     rng = np.random.default_rng(9)
     parts = []
 
-    def emit(ra, dec, index):
+    def emit(ra, dec, index, start=week_start(860)):
         energy = 200 * rng.random(len(ra)) ** (1 / (1 - index))
-        parts.append(np.column_stack([week_start(860) + rng.uniform(0, 2000, len(ra)), ra % 360, dec, energy]))
+        parts.append(np.column_stack([start + rng.uniform(0, 2000, len(ra)), ra % 360, dec, energy]))
 
-    for source in SOURCES:
+    for source in (*SOURCES, VERY_WIDE):
         across, up = rng.normal(0, source.width, (2, source.n_photons))
-        emit(source.ra + across / np.cos(np.radians(source.dec)), source.dec + up, source.index)
+        start = NAN if source is UNTIMED else week_start(860)
+        emit(*_moved(source.ra, source.dec, across, up), source.index, start)
     emit(rng.uniform(0, 360, 20_000), np.degrees(np.arcsin(rng.uniform(-1, 1, 20_000))), 2.4)
     emit(rng.normal(202, 12, 120_000), rng.laplace(0, 4, 120_000), 2.4)
     odd_rows = [(None, 40.3, 20.2, 500.0), (1.0, NAN, 0.0, 500.0), (1.0, -999.0, 0.0, 500.0), (1.0, 5.0, 5.0, None)]

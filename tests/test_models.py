@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.grid import WRAPPED_DEGREE_GRID
 from skytally.models import diffuse, marker_kinds
+from skytally.models.catalogue import fit_catalogue
 from skytally.operators.counts import count_by_cell
 from skytally.queries import estimates
 from skytally.sources.tables import read_photons, read_table
@@ -14,8 +15,13 @@ from tests.helpers import assert_same_rows, distances, tuples, usable_markers, u
 
 
 @pytest.fixture(scope="module")
-def catalogue(spark, tmp_path_factory):
-    return estimates.all_sky_source_fit(spark, model_sky.write(tmp_path_factory.mktemp("sky"))).toPandas()
+def sky_dir(tmp_path_factory):
+    return model_sky.write(tmp_path_factory.mktemp("sky"))
+
+
+@pytest.fixture(scope="module")
+def catalogue(spark, sky_dir):
+    return estimates.all_sky_source_fit(spark, sky_dir).toPandas()
 
 
 def log_likelihoods(energies, indexes):
@@ -113,9 +119,23 @@ def test_the_joint_fit_recovers_each_source(catalogue, source):
     assert np.array(found.range_photons) / found.n_photons == pytest.approx(-np.diff(share_above), abs=0.05)
 
 
+def test_no_width_is_too_great_for_the_joint_fit(catalogue):
+    source = model_sky.VERY_WIDE
+    gaps = distances(catalogue, source.ra, source.dec)
+    found = catalogue.iloc[gaps.argmin()]
+    assert gaps.min() < 5 * found.position_error_deg
+    assert (found.n_photons, found.width_deg) == pytest.approx((source.n_photons, source.width), rel=0.1)
+
+
 def test_the_joint_fit_finds_no_source_under_markers_on_empty_sky(catalogue):
-    assert sorted(catalogue.marker_id.dropna()) == [1, 2, 3]
-    assert (catalogue.significance >= 5).sum() == len(model_sky.SOURCES)
+    assert sorted(catalogue.marker_id.dropna()) == [1, 2, 3, 6, 7, 8]
+    assert (catalogue.significance >= 5).sum() == len([*model_sky.SOURCES, model_sky.VERY_WIDE])
+
+
+def test_a_fit_that_has_not_settled_says_so(spark, sky_dir, catalogue, caplog):
+    tables = (read_table(spark, sky_dir, name) for name in ("photons", "pointing_history", "sky_markers"))
+    assert not fit_catalogue(*tables, max_iterations=1).toPandas().is_settled.all()
+    assert "had not settled" in caplog.text and catalogue.is_settled.all()
 
 
 def test_source_rates_count_good_time_only(catalogue):
@@ -126,5 +146,5 @@ def test_source_rates_count_good_time_only(catalogue):
 def test_the_joint_fit_stays_finite_on_awkward_tables(spark, awkward_dir):
     sources = estimates.all_sky_source_fit(spark, awkward_dir).toPandas()
     assert np.isfinite(sources.drop(columns=["range_photons", "rate_hz", "marker_id"])).all(axis=None)
-    assert sources.n_photons.sum() <= len(usable_photons(awkward_dir, timed=True))
+    assert sources.n_photons.sum() <= len(usable_photons(awkward_dir))
     assert distances(sources, 128.25, -45.25).min() < 0.05 and distances(sources, 200.0, 89.7).min() < 0.05
