@@ -5,18 +5,21 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import queries
-from skytally.functions.energy import DEFAULT_BINS, EQUAL_BANDS, PICTURE_BIN_COUNT, SOFT_AND_HARD_BANDS, EnergyBins
+from skytally.functions.energy import DEFAULT_BINS, PICTURE_BIN_COUNT, EnergyBins
 from skytally.functions.grid import Grid
+from skytally.operators.listings import DEFAULT_PAGE_SIZE
 from skytally.operators.ordering import calendar_values
-from skytally.operators.raster import Canvas, MarkedCircle
+from skytally.operators.raster import MarkedCircle
 from skytally.operators.validation import quality_report
 from skytally.plans.backfill import Backfill
-from skytally.plans.picture import draw_export
+from skytally.plans.exports import export_weekly_counts
+from skytally.plans.picture import Style, draw_export
 from skytally.plans.redelivery import CurrentCounts
 from skytally.plans.run_requests import RequestedTotals
 from skytally.plans.running_totals import RunningTotals
@@ -24,17 +27,17 @@ from skytally.plans.screening import screen_lines, screen_photons
 from skytally.plans.weekly_run import run_weeks
 from skytally.reporting import logger
 from skytally.session import build_session
-from skytally.settings import Settings
+from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import Deliveries
-from skytally.sources.photon_csv import read_numbered_lines
-from skytally.sources.png import png_tiles, write_tiles
+from skytally.sources.photon_csv import photons_in, read_lines, read_numbered_lines, read_photon_csv
 from skytally.sources.tables import SCHEMAS, read_parquet
 from skytally.sources.wide_csv import read_float_counts
 from skytally.storage.folders import FileSystem
+from skytally.storage.workspace import offer_local_folder
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
 from skytally.streaming.distinct import DistinctPhotonStream
-from skytally.streaming.job import StreamJob
+from skytally.streaming.job import DEFAULT_LIMIT, BatchLimit, StreamJob
 from skytally.streaming.spectra import DownloadSpectrumStream
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -49,6 +52,13 @@ STREAMS: dict[str, Callable[[SparkSession, argparse.Namespace], StreamJob]] = {
     "alerts": lambda spark, args: AlertStream(spark, args.state, spark.read.parquet(args.markers)),
 }
 
+# The settings that each stream follows. The others have fixed cells and bins, or none.
+STREAM_SETTINGS = {"totals": ("grid", "bins"), "image": ("grid", "bins"), "spectra": ("bins",), "bursts": ("grid",)}
+SETTING_OPTIONS = {"grid": "--precision", "bins": "--bin-width or --max-energy"}
+
+CSV_FOLDER = "folder of files like photon_events_data_865.txt, or with a subfolder week_no=<week> for each week"
+ALLOW_FEWER = "let a week replace one that the totals hold with more photons"
+
 
 def weekly_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn downloaded event files into weekly exports and add them to the running totals."""
@@ -59,7 +69,9 @@ def weekly_run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.weeks,
         _settings(args),
         overwrite=args.overwrite,
+        allow_fewer=args.allow_fewer,
         listing=args.listing,
+        listing_page_size=args.page_size or None,
         average=args.average,
         by_position=args.by_position,
     )
@@ -79,30 +91,35 @@ def adopt_totals(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def add_photons(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the weeks of a Parquet photon table that the running totals lack, and export the totals."""
+    """Bring the running totals in line with the weeks of a photon table, and export them."""
     totals = RunningTotals(spark, args.totals, _settings(args))
-    print("added weeks:", totals.add_new_weeks(read_parquet(spark, args.photons, SCHEMAS["photons"])))
+    photons = read_photon_csv(spark, args.csv) if args.csv else read_parquet(spark, args.photons, SCHEMAS["photons"])
+    print("changed weeks:", totals.merge_photons(photons, args.allow_fewer))
     print(totals.export(f"{args.output}/cumulative_counts"))
 
 
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of the running totals that the current version no longer needs."""
+    for folder in RunningTotals(spark, args.totals, _settings(args)).store.superseded():
+        print(folder)
+
+
 def picture(spark: SparkSession, args: argparse.Namespace) -> None:
     """Draw a cumulative export as a pixel table and as PNG files."""
-    settings = _settings(args)
-    pixels = draw_export(
-        spark,
-        args.export,
-        f"{args.output}/pixels",
-        settings,
+    style = Style(
         n_bins=args.bins,
-        bands=EQUAL_BANDS if args.equal_bands else SOFT_AND_HARD_BANDS,
+        equal_bands=args.equal_bands,
         magnify=None if args.normalise else args.magnify,
-        radius=args.radius,
+        radius=args.radius[0] if len(args.radius) == 1 else tuple(args.radius),
         curved=args.curved,
         mark=MarkedCircle(*args.mark) if args.mark else None,
     )
-    canvas, folder = Canvas(settings.grid), settings.folder(f"{args.output}/png")
-    write_tiles(png_tiles(pixels, canvas.width, canvas.height), folder)
-    print(folder)
+    print(draw_export(spark, args.export, args.output, _settings(args), style).save_png())
+
+
+def count_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export each week's counts from a folder of photon CSV files."""
+    export_weekly_counts(photons_in(read_lines(spark, args.csv, args.weeks)), args.output, _settings(args))
 
 
 def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,7 +162,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files land in a folder."""
     job = STREAMS[args.table](spark, args)
     trigger = {"availableNow": True} if args.once else {}
-    job.start(args.landing, args.max_files, **trigger).awaitTermination()
+    job.start(args.landing, BatchLimit(args.max_bytes, args.max_files), **trigger).awaitTermination()
     _copy_out(job.result(), args)
 
 
@@ -162,11 +179,26 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, or else the process's own arguments, name."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is follow and args.table == "alerts" and not args.markers:
-        parser.error("alerts need --markers")
+    if complaint := _complaint_about(args):
+        parser.error(complaint)
     logging.basicConfig()
     logger.setLevel(logging.INFO)
-    args.command(build_session(), args)
+    with tempfile.TemporaryDirectory(prefix="skytally-") as scratch:
+        offer_local_folder(scratch)
+        args.command(build_session(), args)
+
+
+def _complaint_about(args: argparse.Namespace) -> str | None:
+    if args.command is add_photons and bool(args.photons) == bool(args.csv):
+        return "give either --photons or --csv"
+    if args.command is follow:
+        for name, options in SETTING_OPTIONS.items():
+            is_set = getattr(_settings(args), name) != getattr(DEFAULT_SETTINGS, name)
+            if is_set and name not in STREAM_SETTINGS.get(args.table, ()):
+                return f"{options} has no meaning for {args.table}"
+        if args.table == "alerts" and not args.markers:
+            return "alerts need --markers"
+    return None
 
 
 def _report(faults: DataFrame, what_happened: str) -> None:
@@ -206,6 +238,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--totals", required=True, help="folder of the running totals")
     option("--weeks", type=int, nargs="+", help="by default, all that were delivered")
     option("--overwrite", action="store_true", help="replace the running totals instead of adding to them")
+    option("--allow-fewer", action="store_true", help=ALLOW_FEWER)
+    option("--page-size", type=int, default=DEFAULT_PAGE_SIZE, help="energies per bin in a row, or 0 for whole lists")
     option("--no-listing", dest="listing", action="store_false", help="skip the energy listings")
     option("--average", action="store_true", help="also export each cell's average energy")
     option("--by-position", action="store_true", help="export a row per exact position instead of per cell")
@@ -216,23 +250,33 @@ def _parser() -> argparse.ArgumentParser:
     option("--totals", required=True, help="folder of the running totals")
 
     option = add(add_photons, settings)
-    option("--photons", required=True, help="Parquet table of photons")
+    option("--photons", help="Parquet table with all photons so far of its weeks")
+    option("--csv", help="instead, the photon CSV that weekly-run publishes")
+    option("--allow-fewer", action="store_true", help=ALLOW_FEWER)
     option("--output", required=True, help="folder for exports")
     option("--totals", required=True, help="folder of the running totals")
 
+    option = add(superseded, settings)
+    option("--totals", required=True, help="folder of the running totals")
+
     option = add(picture, settings)
     option("--export", required=True, help="the cumulative export that weekly-run printed")
-    option("--output", required=True, help="new folder for the pixel table and the PNG files")
+    option("--output", required=True, help="folder for the pixel tables and PNG files of all styles")
     option("--bins", type=int, default=PICTURE_BIN_COUNT, help="how many of the lowest bins to read")
     option("--equal-bands", action="store_true", help="three equal bands instead of soft in red and hard in green")
     option("--magnify", type=float, default=1, help="factor from counts to channels")
     option("--normalise", action="store_true", help="scale each colour to its brightest cell instead")
-    option("--radius", type=int, default=1, help="how many pixels a cell's square reaches to either side")
+    option("--radius", type=int, nargs="+", default=[1], help="how far a cell's square reaches: once, or per colour")
     option("--curved", action="store_true", help="narrow right ascension toward the poles")
     option("--mark", type=float, nargs=3, metavar=("RA", "DEC", "RADIUS"), help="draw a white circle, in degrees")
 
+    option = add(count_csv, settings)
+    option("--csv", required=True, help=CSV_FOLDER)
+    option("--output", required=True, help="folder for exports")
+    option("--weeks", type=int, nargs="+", help="by default, all that have files")
+
     option = add(load_csv)
-    option("--csv", required=True, help="folder with the files of each week in a subfolder week_no=<week>")
+    option("--csv", required=True, help=CSV_FOLDER)
     option("--output", required=True, help="new folder for outcome=accepted and outcome=rejected")
 
     option = add(validate)
@@ -258,7 +302,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--landing", required=True, help="folder of Parquet photon files or, for spectra, of *.fits files")
     option("--state", required=True, help="folder for the table and the stream's progress")
     option("--markers", help="Parquet table of watched circles, for alerts")
-    option("--max-files", type=int, help="per batch")
+    option("--max-bytes", type=int, default=DEFAULT_LIMIT.bytes, help="per batch")
+    option("--max-files", type=int, help="per batch, instead")
     option("--once", action="store_true", help="stop after the files that have landed")
 
     analyses = "\n".join(f"  {name:28}{inspect.getdoc(run).splitlines()[0]}" for name, run in queries.by_name().items())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,22 @@ class Canvas:
     """An image with one pixel per grid step.
 
     A cell lands ``offset`` pixels beyond its position and paints a square that reaches ``radius`` pixels from
-    there. ``curved`` narrows right ascension by the cosine of the declination.
+    there; red, green and blue may each have their own. ``curved`` narrows right ascension by the cosine of the
+    declination.
     """
 
     grid: Grid = DEGREE_GRID
     offset: int = 3
-    radius: int = 1
+    radius: int | tuple[int, int, int] = 1
     curved: bool = False
 
     def __post_init__(self) -> None:
-        if self.radius < 1:
-            raise ValueError(f"a cell must paint at least one pixel around it, not {self.radius}")
+        if len(self.radii) != len(COLOURS) or min(self.radii) < 1:
+            raise ValueError(f"give one radius or three, each of at least one pixel, not {self.radius}")
+
+    @property
+    def radii(self) -> tuple[int, ...]:
+        return (self.radius,) * len(COLOURS) if isinstance(self.radius, int) else self.radius
 
     @property
     def width(self) -> int:
@@ -69,58 +75,68 @@ DEFAULT_MARK = MarkedCircle()
 
 def paint(cells: DataFrame, canvas: Canvas = DEFAULT_CANVAS, by: Sequence[str] = ()) -> DataFrame:
     """``x``, ``y`` and the channels of each painted pixel. Where squares overlap, the last cell in sky order wins."""
-    return _top_coat(_strokes(cells, canvas, by), by)
+    return _top_coat(_strokes(cells, canvas, by), canvas, by)
 
 
 def paint_opaque(cells: DataFrame, canvas: Canvas = DEFAULT_CANVAS) -> DataFrame:
     """Like ``paint``, on black: every pixel of the canvas, with ``alpha``."""
     black = cells.sparkSession.range(canvas.width * canvas.height).selectExpr(
-        f"int(id % {canvas.width}) AS x", f"int(id div {canvas.width}) AS y", "-1L AS coat", "0 AS rgb"
+        f"int(id % {canvas.width}) AS x", f"int(id div {canvas.width}) AS y"
     )
-    return _top_coat(_strokes(cells, canvas).unionByName(black)).withColumn("alpha", F.lit(FULL_CHANNEL))
+    black = black.selectExpr("*", "0 AS reach", "-1L AS coat", "0 AS rgb")
+    return _top_coat(_strokes(cells, canvas).unionByName(black), canvas).withColumn("alpha", F.lit(FULL_CHANNEL))
 
 
 def _strokes(cells: DataFrame, canvas: Canvas, by: Sequence[str] = ()) -> DataFrame:
-    reach = range(-canvas.radius, canvas.radius)
-    square = ", ".join(f"({dx} AS dx, {dy} AS dy)" for dx in reach for dy in reach)
+    steps = product(range(-max(canvas.radii), max(canvas.radii)), repeat=2)
+    square = ", ".join(f"({dx} AS dx, {dy} AS dy, {max(-dx, dx + 1, -dy, dy + 1)} AS reach)" for dx, dy in steps)
     # With the channels packed into one number, choosing a pixel's winner stays a hash aggregation.
     rgb = F.expr("shiftleft(red, 16) | shiftleft(green, 8) | blue")
     placed = cells.withColumns({**canvas.landing_pixel(), "coat": canvas.grid.cell_id(), "rgb": rgb})
     strokes = placed.selectExpr("*", f"inline(array({square}))").selectExpr(
-        *by, "px + dx AS x", "py + dy AS y", "coat", "rgb"
+        *by, "px + dx AS x", "py + dy AS y", "reach", "coat", "rgb"
     )
     return strokes.where(F.col("x").between(0, canvas.width - 1) & F.col("y").between(0, canvas.height - 1))
 
 
-def _top_coat(strokes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    pixels = strokes.groupBy(*by, "x", "y").agg(F.max_by("rgb", "coat").alias("rgb"))
-    return pixels.selectExpr(
-        *by, "x", "y", "shiftright(rgb, 16) AS red", "shiftright(rgb, 8) & 255 AS green", "rgb & 255 AS blue"
+def _top_coat(strokes: DataFrame, canvas: Canvas, by: Sequence[str] = ()) -> DataFrame:
+    """Channels of the same radius have the same winner, which is chosen once."""
+    winners = (F.expr(f"max_by(rgb, if(reach <= {r}, coat, NULL)) AS within_{r}") for r in set(canvas.radii))
+    channels = (
+        f"shiftright(nvl(within_{radius}, 0), {shift}) & 255 AS {colour}"
+        for colour, radius, shift in zip(COLOURS, canvas.radii, (16, 8, 0))
     )
+    return strokes.groupBy(*by, "x", "y").agg(*winners).selectExpr(*by, "x", "y", *channels)
 
 
 def outlined(pixels: DataFrame, circle: MarkedCircle = DEFAULT_MARK, canvas: Canvas = DEFAULT_CANVAS) -> DataFrame:
-    """An opaque image with the rim of ``circle`` drawn in white, one pixel wide."""
+    """An opaque image with the rim of ``circle`` drawn in white.
+
+    For a radius of ``r`` pixels, the rim is those whose squared distance is above ``r² - r`` and at most
+    ``r² + r/2``: a closed line, one pixel wide.
+    """
     scale = canvas.grid.scale
     centre = {"cell_ra": F.lit(round(circle.ra * scale)), "cell_dec": F.lit(round(circle.dec * scale))}
-    distance = F.hypot(F.col("x") - F.col("px"), F.col("y") - F.col("py"))
-    on_rim = F.abs(distance - circle.radius * scale) < 0.5
+    radius = circle.radius * scale
+    beyond = (F.col("x") - F.col("px")) ** 2 + (F.col("y") - F.col("py")) ** 2 - radius**2
+    on_rim = (beyond > -radius) & (beyond <= radius / 2)
     white_rim = {colour: F.when(on_rim, FULL_CHANNEL).otherwise(F.col(colour)) for colour in COLOURS}
     return pixels.withColumns(centre).withColumns(canvas.landing_pixel()).withColumns(white_rim).select(pixels.columns)
 
 
 def clipped_cells(cells: DataFrame, canvas: Canvas = DEFAULT_CANVAS) -> DataFrame:
     """The cells whose square lies partly or wholly off the canvas, with the ``n_pixels`` that remain."""
+    radius = max(canvas.radii)
 
     def visible(pixel: str, extent: int) -> Column:
-        first = F.greatest(F.col(pixel) - canvas.radius, F.lit(0))
-        end = F.least(F.col(pixel) + canvas.radius, F.lit(extent))
+        first = F.greatest(F.col(pixel) - radius, F.lit(0))
+        end = F.least(F.col(pixel) + radius, F.lit(extent))
         return F.greatest(end - first, F.lit(0))
 
     n_pixels = visible("px", canvas.width) * visible("py", canvas.height)
     placed = cells.withColumns(canvas.landing_pixel()).withColumn("n_pixels", n_pixels)
     measures = [name for name in cells.columns if name not in CELL]
-    return placed.where(n_pixels < (2 * canvas.radius) ** 2).select(*CELL, "px", "py", "n_pixels", *measures)
+    return placed.where(n_pixels < (2 * radius) ** 2).select(*CELL, "px", "py", "n_pixels", *measures)
 
 
 def circle_totals(

@@ -1,16 +1,18 @@
-"""The picture job: from a cumulative counts export to the pixels of a sky image."""
+"""The picture job: from a cumulative counts export to a sky image, as a pixel table and as PNG files."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.energy import PICTURE_BIN_COUNT, SOFT_AND_HARD_BANDS, Bands
+from skytally.functions.energy import COLOURS, PICTURE_BIN_COUNT, SOFT_AND_HARD_BANDS, Bands
 from skytally.operators.colours import magnified, normalised, sum_bands
 from skytally.operators.raster import Canvas, MarkedCircle, outlined, paint_opaque
 from skytally.operators.wide import exact_counts
 from skytally.settings import DEFAULT_SETTINGS, Settings
+from skytally.sources.png import png_tiles, write_tiles
 from skytally.sources.tables import write_table
 from skytally.sources.wide_csv import read_float_counts
 from skytally.storage.folders import FileSystem
@@ -19,30 +21,62 @@ from skytally.storage.folders import FileSystem
 LARGEST_TOTAL = 1e18
 
 
-def draw_export(
-    spark: SparkSession,
-    export: str,
-    root: str,
-    settings: Settings = DEFAULT_SETTINGS,
-    *,
-    n_bins: int = PICTURE_BIN_COUNT,
-    bands: Bands = SOFT_AND_HARD_BANDS,
-    magnify: float | None = 1,
-    radius: int = 1,
-    curved: bool = False,
-    mark: MarkedCircle | None = None,
-) -> DataFrame:
-    """Write every RGBA pixel to the settings' folder below ``root``, and return them as stored.
-
-    Only the position and the lowest ``n_bins`` columns of the headed CSV ``export`` are parsed. Counts are
-    multiplied by ``magnify`` and cut off or, if that is None, scaled to each colour's brightest cell.
+@dataclass(frozen=True)
+class Style:
+    """How counts become a picture.
+
+    Only the lowest ``n_bins`` are read. With ``equal_bands``, each colour adds up a third of them; otherwise red is
+    the first and green the next six. Counts are multiplied by ``magnify`` and cut off or, if that is None, scaled to
+    each colour's brightest cell. ``radius`` and ``curved`` are those of a ``Canvas``, and ``mark`` is drawn in white.
     """
+
+    n_bins: int = PICTURE_BIN_COUNT
+    equal_bands: bool = False
+    magnify: float | None = 1
+    radius: int | tuple[int, int, int] = 1
+    curved: bool = False
+    mark: MarkedCircle | None = None
+
+    @property
+    def name(self) -> str:
+        """A folder name that no other style has."""
+        parts = [f"bins_{self.n_bins}", "equal" if self.equal_bands else "soft_hard"]
+        parts += ["normalised" if self.magnify is None else f"times_{float(self.magnify)}"]
+        parts += ["radii_{}_{}_{}".format(*Canvas(radius=self.radius).radii), *["curved"] * self.curved]
+        if self.mark:
+            parts.append("mark_{}_{}_{}".format(*map(float, astuple(self.mark))))
+        return "style=" + "-".join(parts)
+
+
+DEFAULT_STYLE = Style()
+
+
+class Picture(NamedTuple):
+    """The stored RGBA ``pixels`` of a picture, and the folder of its settings and style."""
+
+    pixels: DataFrame
+    canvas: Canvas
+    folder: str
+
+    def save_png(self) -> str:
+        """Write the pixels as PNG tiles beside their table, and return that folder. One degree a pixel is one tile."""
+        write_tiles(png_tiles(self.pixels, self.canvas.width, self.canvas.height), f"{self.folder}/png")
+        return f"{self.folder}/png"
+
+
+def draw_export(
+    spark: SparkSession, export: str, root: str, settings: Settings = DEFAULT_SETTINGS, style: Style = DEFAULT_STYLE
+) -> Picture:
+    """Draw a headed CSV ``export`` below ``root``. Only its positions and the bins that are drawn are parsed."""
     if not FileSystem(spark, export).exists(export):
         raise FileNotFoundError(f"no export to draw at {export}")
-    pictured = replace(settings, bins=settings.bins.first(n_bins))
+    pictured = replace(settings, bins=settings.bins.first(style.n_bins))
+    bands = Bands.of_size(pictured.bins.count // len(COLOURS)) if style.equal_bands else SOFT_AND_HARD_BANDS
     exported = read_float_counts(spark, export, settings.bins, header=True)
-    counts = exact_counts(exported, pictured, largest=LARGEST_TOTAL)
-    cells = sum_bands(counts, bands, pictured.bins)
-    canvas = Canvas(settings.grid, radius=radius, curved=curved)
-    pixels = paint_opaque(normalised(cells) if magnify is None else magnified(cells, magnify), canvas)
-    return write_table(pixels if mark is None else outlined(pixels, mark, canvas), settings.folder(root))
+    cells = sum_bands(exact_counts(exported, pictured, largest=LARGEST_TOTAL), bands, pictured.bins)
+    canvas = Canvas(settings.grid, radius=style.radius, curved=style.curved)
+    pixels = paint_opaque(normalised(cells) if style.magnify is None else magnified(cells, style.magnify), canvas)
+    if style.mark:
+        pixels = outlined(pixels, style.mark, canvas)
+    folder = f"{settings.folder(root)}/{style.name}"
+    return Picture(write_table(pixels, f"{folder}/pixels"), canvas, folder)

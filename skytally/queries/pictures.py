@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytally.functions.energy import COLOURS, SOFT_AND_HARD_BANDS
 from skytally.functions.grid import CELL, TENTH_DEGREE_GRID, TENTH_DEGREE_NAMES
 from skytally.operators import colours, raster
-from skytally.operators.counts import count_by_cell
+from skytally.operators.counts import count_by_cell, wide_counts
 from skytally.operators.ordering import every_nth, in_sky_order
 from skytally.operators.variability import cumulative_by_week
 from skytally.operators.wide import exact_counts
-from skytally.plans.picture import draw_export
+from skytally.plans.picture import Picture, Style, draw_export
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.png import png_tiles
 from skytally.sources.tables import read_photons, read_table, write_table
@@ -28,10 +32,35 @@ def sky_image_from_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Red is the lowest bin and green the next six, both cut off at 255. Each cell paints two by two pixels, three
     pixels in from its position, and later cells in sky order paint over earlier ones.
     """
-    folder = fresh_folder(spark, "sky-image")
-    totals = exact_counts(read_table(spark, data_dir, "stored_totals"))
-    export(in_sky_order(totals), f"{folder}/cumulative_counts", DEFAULT_SETTINGS)
-    return draw_export(spark, f"{folder}/cumulative_counts", f"{folder}/pixels")
+    return _draw_stored_totals(spark, data_dir, Style()).pixels
+
+
+def sky_image_marked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pixels of ``sky_image_from_totals`` with a white circle around the brightest source, also saved as PNG.
+
+    The circle has a radius of nine pixels around (128, -45). Only its rim is drawn, so the source stays visible.
+    """
+    picture = _draw_stored_totals(spark, data_dir, Style(mark=raster.DEFAULT_MARK))
+    picture.save_png()
+    return picture.pixels
+
+
+def sky_image_bands_and_radii(
+    spark: SparkSession, data_dir: str, bin_counts: Sequence[int] = (9, 18, 40), radii: tuple[int, int, int] = (1, 2, 3)
+) -> DataFrame:
+    """Three pictures from the lowest 9, 18 and 40 bins, each in three equal bands and saved under its own settings.
+
+    Harder photons are rarer, so green is painted wider than red, and blue wider still.
+    """
+    folder = fresh_folder(spark, "sky-images")
+    export(wide_counts(read_photons(spark, data_dir)), f"{folder}/cumulative_counts", DEFAULT_SETTINGS)
+
+    def drawn(n_bins: int) -> DataFrame:
+        style = Style(n_bins, equal_bands=True, radius=radii)
+        pixels = draw_export(spark, f"{folder}/cumulative_counts", folder, style=style).pixels
+        return pixels.select(F.lit(n_bins).alias("n_bins"), "x", "y", *COLOURS)
+
+    return reduce(DataFrame.unionByName, map(drawn, bin_counts))
 
 
 def sky_image_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +172,13 @@ def every_nth_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.select("row_no", *CELL, "px", "py", "red", "green").withColumnsRenamed(TENTH_DEGREE_NAMES)
 
 
+def _draw_stored_totals(spark: SparkSession, data_dir: str, style: Style) -> Picture:
+    folder = fresh_folder(spark, "sky-image")
+    totals = exact_counts(read_table(spark, data_dir, "stored_totals"))
+    export(in_sky_order(totals), f"{folder}/cumulative_counts", DEFAULT_SETTINGS)
+    return draw_export(spark, f"{folder}/cumulative_counts", folder, style=style)
+
+
 def _fine_pixels(spark: SparkSession, data_dir: str, magnify: int) -> DataFrame:
     cells = colours.count_bands(read_photons(spark, data_dir), settings=FINE_SETTINGS)
     return raster.paint(colours.magnified(cells, magnify), FINE_CANVAS)

@@ -31,6 +31,28 @@ SKY_IMAGE_FROM_TOTALS = f"""
     FROM (SELECT (range % 360)::INT AS x, (range // 360)::INT AS y FROM range(64800)) LEFT JOIN cells USING (x, y)
 """
 
+SKY_IMAGE_MARKED = f"""
+    SELECT x, y, {_per_colour("if((x - 131) ** 2 + (y - 48) ** 2 BETWEEN 73 AND 85, 255, {c})")}, alpha
+    FROM ({SKY_IMAGE_FROM_TOTALS}) cells
+"""
+
+SKY_IMAGE_BANDS_AND_RADII = f"""
+    WITH pictures AS (SELECT unnest([9, 18, 40]) AS n_bins), channels AS (
+        SELECT n_bins, radius, cell_ra, cell_dec,
+            least({count_where("bin_no // (n_bins // 3) = radius - 1")}, 255)::INT AS level
+        FROM {PLACED}, pictures, (SELECT unnest([1, 2, 3]) AS radius) GROUP BY 1, 2, 3, 4
+    ), coats AS (
+        SELECT n_bins, radius, cell_ra + 3 + dx AS x, cell_dec + 93 + dy AS y,
+            arg_max(level, 1000 * cell_dec + cell_ra) AS level
+        FROM channels, range(-3, 3) across(dx), range(-3, 3) up(dy)
+        WHERE dx >= -radius AND dx < radius AND dy >= -radius AND dy < radius GROUP BY ALL
+    )
+    SELECT n_bins, x, y, coalesce(max(level) FILTER (radius = 1), 0) AS red,
+        coalesce(max(level) FILTER (radius = 2), 0) AS green, coalesce(max(level) FILTER (radius = 3), 0) AS blue
+    FROM (SELECT n_bins, (range % 360)::INT AS x, (range // 360)::INT AS y FROM pictures, range(64800))
+    LEFT JOIN coats USING (n_bins, x, y) GROUP BY ALL
+"""
+
 SKY_IMAGE_NORMALISED = painted(
     f"SELECT cell_ra, cell_dec, {_per_colour('255 * {c} // greatest(1, max({c}) OVER ())')} FROM ({_BANDS}) cells"
 )

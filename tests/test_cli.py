@@ -4,6 +4,7 @@ import os
 
 from skytally.cli import main
 from skytally.queries import totals_sql
+from skytally.sources.photon_csv import read_lines
 from tests import fits_files
 from tests.helpers import assert_same_rows, csv_rows, run_sql, tuples
 
@@ -29,6 +30,22 @@ def test_loaded_csv_can_be_validated_and_counted(spark, tmp_path, capsys):
     assert rows == [["10", "5", "1", "0"], ["12", "5", "0", "1"]]
 
 
+def test_a_flat_folder_of_weekly_csv_is_counted_week_by_week(spark, tmp_path):
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "photon_events_data_865.txt").write_text("TIME,RA,DEC,ENERGY\n1,10.5,5,100\nx,9.75,5,15000\r\n2,1,-7,5\n")
+    (folder / "photon_events_data_866.txt").write_text("No EVENTS found.\n")
+    (folder / "photon_events_data_867.txt").write_text("3,30,0,100\n")
+    (folder / "photon_events_data_865.txt.old").write_text("4,40,0,100\n")
+    main(["count-csv", "--csv", str(folder), "--output", f"{tmp_path}/out", "--max-energy", "20000"])
+    exports = {path.name: list(map(",".join, csv_rows(path)[1:])) for path in tmp_path.rglob("week_no=*")}
+    assert exports == {"week_no=865": ["1,-7,1,0", "10,5,1,1"], "week_no=867": ["30,0,1,0"]}
+
+    one_week = read_lines(spark, str(folder), weeks=[867])
+    (folder / "photon_events_data_865.txt").unlink()
+    assert tuples(one_week) == [("3,30,0,100", 867)]
+
+
 def test_a_file_downloaded_again_replaces_its_counts(spark, tmp_path):
     file = tmp_path / "landing" / "photons_w865_v1.fits"
     file.parent.mkdir()

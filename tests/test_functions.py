@@ -51,7 +51,8 @@ def test_bins_are_half_open_and_the_last_one_is_kept_whole(spark):
 
 @pytest.mark.parametrize("bins", [EnergyBins(), EnergyBins(30_000), EnergyBins(250, 1000)])
 def test_labels_are_the_same_as_headings_and_as_rows(spark, bins):
-    assert [label for (label,) in tuples(bins.table(spark).select("bin_label"))] == bins.labels
+    labels = spark.range(1).select(bins.every_number()).select(bins.label())
+    assert [label for (label,) in tuples(labels)] == bins.labels
     assert bins.labels[0] == f"0.0-{bins.width / 1000} GeV"
 
 

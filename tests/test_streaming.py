@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skytally import Grid
 from skytally.cli import main
 from skytally.queries import counts_sql, streams_sql
 from skytally.sources.photon_store import store_by_week
@@ -11,6 +12,7 @@ from skytally.sources.tables import read_table
 from skytally.streaming.bursts import BurstStream
 from skytally.streaming.counts import AlertStream, DailyBandsStream, SkyImageStream, TotalsStream
 from skytally.streaming.distinct import DistinctPhotonStream
+from skytally.streaming.job import BatchLimit
 from skytally.streaming.spectra import SpectrumStream
 from tests import awkward_tables, fits_files
 from tests.helpers import assert_same_rows, run_sql, tuples
@@ -69,13 +71,47 @@ def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, awkward_dir
     assert_same_rows(restarted.result(), run_sql(awkward_dir, sql))
 
 
-def test_an_archive_kept_by_week_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+def test_an_archive_of_many_files_is_replayed_with_restarts(spark, awkward_dir, tmp_path):
     store_by_week(read_table(spark, awkward_dir, "photons"), f"{tmp_path}/archive")
     job = DistinctPhotonStream(spark, f"{tmp_path}/state")
     assert_same_rows(job.replay(f"{tmp_path}/archive"), run_sql(awkward_dir, streams_sql.STREAM_DISTINCT_PHOTONS))
     assert job.store.version == 3
 
 
+def test_one_file_of_one_week_is_replayed_with_restarts_and_old_versions_go(spark, landing, tmp_path, monkeypatch):
+    land_photons(landing, [1.0] * 7)
+    job, starts = TotalsStream(spark, f"{tmp_path}/state"), []
+    start = job.start
+    monkeypatch.setattr(job, "start", lambda *args, **more: starts.append(job.store.version) or start(*args, **more))
+    assert tuples(job.replay(f"{landing}/part-0.parquet")) == [(131, -45, 0, 7)]
+    assert starts == [0, 1, 2]
+    assert sorted(path.name[:16] for path in tmp_path.rglob("version=*")) == ["version=00000002", "version=00000003"]
+
+
+def test_the_caller_sets_the_bytes_of_a_batch(spark, landing, tmp_path):
+    for _ in range(4):
+        land_photons(landing, [1.0])
+    job = TotalsStream(spark, f"{tmp_path}/state")
+    job.catch_up(str(landing), BatchLimit(bytes=2 * (landing / "part-0.parquet").stat().st_size))
+    assert (job.store.version, tuples(job.result())) == (2, [(131, -45, 0, 4)])
+
+
+def test_state_that_was_kept_under_other_settings_is_refused(spark, landing, tmp_path):
+    land_photons(landing, [1.0])
+    BurstStream(spark, f"{tmp_path}/state").catch_up(str(landing))
+    with pytest.raises(ValueError, match="other settings"):
+        BurstStream(spark, f"{tmp_path}/state", grid=Grid(1))
+    with pytest.raises(SystemExit):
+        main(["follow", "distinct", "--landing", str(landing), "--state", f"{tmp_path}/other", "--precision", "1"])
+
+
+def test_distinct_photons_are_written_in_one_file_a_day(spark, landing, tmp_path, many_tasks):
+    land_photons(landing, [100.0 * no for no in range(2000)])
+    job = DistinctPhotonStream(spark, f"{tmp_path}/state")
+    job.catch_up(str(landing))
+    assert len(job.result().inputFiles()) == 3
+
+
 def test_late_photons_withdraw_an_alert(spark, awkward_dir, landing, tmp_path):
     markers = read_table(spark, awkward_dir, "sky_markers").where("radius_deg = 9")
     job = AlertStream(spark, f"{tmp_path}/state", markers)
@@ -124,21 +160,26 @@ def test_compaction_keeps_every_photon_and_still_catches_its_copies(spark, landi
         land_photons(landing, times)
     job = DistinctPhotonStream(spark, f"{tmp_path}/state")
     job.batches_per_compaction = 1
-    job.catch_up(str(landing), max_files_per_batch=1)
+    job.catch_up(str(landing), BatchLimit(files=1))
     assert sorted(tuples(job.result().select("time_met"))) == [(1.0,), (2.0,), (3.0,), (700_000.0,)]
     assert len(job.store.paths(job.PHOTONS)) == 2
 
 
 def test_spectra_follow_a_folder_of_downloads(spark, landing, tmp_path):
-    # Made-up event files, one of them cut short.
+    # Made-up event files, one of them cut short and one without a week in its name.
     event_file = fits_files.event_file([(1.0, 2.0, 3.0, 15_000.0)] * 2)
     command = ["follow", "spectra", "--landing", str(landing), "--state", f"{tmp_path}/state", "--once"]
     (landing / "first_w865_v1.fits").write_bytes(event_file)
     (landing / "cut_w865_v1.fits").write_bytes(event_file[:3000])
+    (landing / "index.fits").write_bytes(event_file)
     main(command)
+    with pytest.raises(ValueError, match="other settings"):
+        main([*command, "--bin-width", "1000"])
     (landing / "second_w865_v1.fits").write_bytes(event_file)
     main([*command, "--output", f"{tmp_path}/copy"])
     assert tuples(spark.read.parquet(f"{tmp_path}/copy")) == [(865, 1, 4, 2)]
+    skipped = SpectrumStream(spark, f"{tmp_path}/state").skipped().select("file_name", "status")
+    assert dict(tuples(skipped)) == {"cut_w865_v1.fits": "unreadable", "index.fits": "misnamed"}
 
 
 def test_tables_of_another_stream_are_not_added_to(spark, landing, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from skytally import EnergyBins, Grid, Settings
 from skytally.cli import main
+from skytally.plans.ingest import EventArchive
 from skytally.plans.running_totals import RunningTotals
 from skytally.plans.weekly_run import run_weeks
 from skytally.sources.event_files import Deliveries
@@ -40,6 +41,10 @@ def weekly(landing, export, week, revision=1, header=HEADER):
     return [",".join(row) for row in csv_rows(folder, header)]
 
 
+def listed(landing, week, revision=1, export="energy_listings", page_size=1_000_000):
+    return weekly(landing, f"{export}/page_size={page_size}", week, revision, (*HEADER, "PAGE"))
+
+
 def test_from_downloaded_files_to_a_picture(spark, landing, tmp_path, capsys):
     (tmp_path / "old.csv").write_text("10.0,5.0,300.0,0.0,0.0\n")
     totals = ["--totals", f"{tmp_path}/totals", *OPTIONS]
@@ -47,7 +52,7 @@ def test_from_downloaded_files_to_a_picture(spark, landing, tmp_path, capsys):
     main(["weekly-run", "--landing", str(landing), "--output", f"{tmp_path}/out", "--average", *totals])
     *report, export = capsys.readouterr().out.splitlines()
     assert "broken_w865_v1.fits" in "".join(report)
-    assert weekly(landing, "energy_listings", 865) == ["20,-3,,,2500.0", "30,0,,,", "10,5,100.0;215.25,,"]
+    assert listed(landing, 865) == ["20,-3,,,2500.0,0", "30,0,,,,0", "10,5,100.0;215.25,,,0"]
     assert weekly(landing, "weekly_counts", 865) == ["20,-3,0,0,1", "30,0,0,0,0", "10,5,1,0,0", "11,5,1,0,0"]
     averages = weekly(landing, "average_energy", 865, header=("cell_ra", "cell_dec", "n_photons", "average_energy"))
     assert averages == ["20,-3,1,2500.0", "30,0,1,9000.0", "10,5,2,157.625"]
@@ -60,6 +65,7 @@ def test_from_downloaded_files_to_a_picture(spark, landing, tmp_path, capsys):
     assert image.shape == (360, 180, 4) and np.all(image[..., 3] == 255)
     assert image[12:16, 98, :3].tolist() == [[255, 100, 0], [100, 0, 0], [100, 0, 0], [0, 0, 0]]
     assert image[[131, 140, 141], 48, :3].tolist() == [[0, 0, 0], [255, 255, 255], [0, 0, 0]]
+    assert (image == 255).all(axis=2).sum() == 52
 
 
 def test_a_repeated_run_changes_nothing_and_a_late_file_adds_once(spark, landing):
@@ -71,16 +77,16 @@ def test_a_repeated_run_changes_nothing_and_a_late_file_adds_once(spark, landing
     (landing / "late_w865_v1.fits").write_bytes(fits_files.event_file([(6.0, 20.0, -3.0, 2999.0)]))
     totals = run(spark, landing).totals
     assert sorted(tuples(totals)) == [(10, 5, 1, 1, 0), (11, 5, 1, 0, 0), (20, -3, 0, 0, 2), (30, 0, 0, 0, 0)]
-    assert weekly(landing, "energy_listings", 865, revision=2)[0] == "20,-3,,,2500.0;2999.0"
+    assert listed(landing, 865, revision=2)[0] == "20,-3,,,2500.0;2999.0,0"
     assert before.items() <= files_below(landing.parent).items()
 
 
 def test_a_run_that_fails_before_the_totals_is_completed_by_the_next(spark, landing, monkeypatch):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("made-up failure")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(RunningTotals, "add", fail)
+        patch.setattr(RunningTotals, "merge", fail)
         run(spark, landing, listing=False)
     totals = run(spark, landing, listing=False).totals
     assert sorted(tuples(totals)) == [(10, 5, 1, 1, 0), (11, 5, 1, 0, 0), (20, -3, 0, 0, 1), (30, 0, 0, 0, 0)]
@@ -97,15 +103,18 @@ def test_overwrite_replaces_only_the_totals_of_its_own_settings(spark, landing):
     assert positions == [["20.0", "-3.0"], ["30.0", "0.0"], ["10.2", "5.0"], ["10.5", "5.2"], ["10.8", "5.2"]]
 
 
-def test_a_list_too_long_for_one_row_continues_in_the_next(spark, landing):
+def test_only_the_page_size_decides_the_layout_of_a_listing(spark, landing):
     run(spark, landing, [865], listing_page_size=1)
-    assert weekly(landing, "energy_listings", 865) == ["20,-3,,,2500.0", "30,0,,,", "10,5,100.0,,", "10,5,215.25,,"]
+    assert listed(landing, 865, page_size=1) == ["20,-3,,,2500.0,0", "30,0,,,,0", "10,5,100.0,,,0", "10,5,215.25,,,1"]
+    run(spark, landing, [865], listing_page_size=None)
+    whole = weekly(landing, "energy_listings/page_size=none", 865)
+    assert whole == ["20,-3,,,2500.0", "30,0,,,", "10,5,100.0;215.25,,"]
 
 
 def test_exports_by_position_keep_a_row_for_each(spark, landing):
     (landing / "more_w866_v1.fits").write_bytes(fits_files.event_file([(6.0, 9.75, 5.0, 100.0)] * 2))
     assert tuples(run(spark, landing, [866], by_position=True).totals) == [(10, 5, 2, 1, 0)]
-    assert weekly(landing, "position_listings", 866) == ["9.75,5.0,100.0;100.0,,", "10.25,5.0,,1500.0,"]
+    assert listed(landing, 866, export="position_listings") == ["9.75,5.0,100.0;100.0,,,0", "10.25,5.0,,1500.0,,0"]
     assert weekly(landing, "position_counts", 866) == ["10,5,2,0,0", "10,5,0,1,0"]
 
 
@@ -116,6 +125,45 @@ def test_a_week_is_not_added_again_through_another_output_folder(spark, landing,
     assert (10, 5, 1, 1, 0) in tuples(run(spark, landing, listing=False).totals)
 
 
+def test_a_late_file_reaches_the_totals_through_another_output_folder(spark, landing, tmp_path):
+    run(spark, landing, [866], listing=False)
+    (landing / "late_w866_v1.fits").write_bytes(fits_files.event_file(WEEK_866))
+    deliveries = Deliveries.from_folder(spark, str(landing))
+    result = run_weeks(deliveries, f"{tmp_path}/elsewhere", f"{tmp_path}/totals", [866], SETTINGS, listing=False)
+    assert tuples(result.totals) == [(10, 5, 0, 2, 0)]
+    assert csv_rows(result.cumulative_export, HEADER) == [["10", "5", "0", "2", "0"]]
+
+
+def test_stray_and_empty_files_are_reported_and_events_are_read_twice(spark, landing, monkeypatch):
+    (landing / "index.fits").write_bytes(b"<html>index</html>")
+    (landing / "empty_w866_v1.fits").touch()
+    (landing / "notes.txt").touch()
+    EventArchive(spark, f"{landing.parent}/out/events").take_in(Deliveries.from_folder(spark, str(landing)), [866])
+
+    n_read, events = spark.sparkContext.accumulator(0), EventArchive.events
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(EventArchive, "events", lambda *args: (rows := events(*args)).mapInArrow(counted, rows.schema))
+    result = run(spark, landing, [866])
+    skipped = dict(tuples(result.skipped_files.select("file_name", "status")))
+    assert skipped == {"index.fits": "misnamed", "empty_w866_v1.fits": "unreadable"}
+    assert tuples(result.totals) == [(10, 5, 0, 1, 0)] and n_read.value == 2 * len(WEEK_866)
+
+
+def test_equal_bands_follow_the_bins_and_each_colour_has_its_radius(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text("a header\n10,5" + ",1" * 40)
+    folders = ["--export", f"{tmp_path}/export.csv", "--output", f"{tmp_path}/pictures"]
+    for n_bins, n in ((9, 3), (30, 10)):
+        main(["picture", *folders, "--bins", str(n_bins), "--equal-bands", "--radius", "1", "2", "3"])
+        image = read_png(Path(capsys.readouterr().out.strip(), "tile_0_0.png").read_bytes())
+        assert image[13:17, 98, :3].tolist() == [[n, n, n], [0, n, n], [0, 0, n], [0, 0, 0]]
+        assert np.count_nonzero(image[..., :3], axis=(0, 1)).tolist() == [4, 16, 36]
+
+
 def test_mistyped_inputs_are_not_taken_for_an_empty_sky(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["adopt-totals", "--csv", f"{tmp_path}/mistyped.csv", "--totals", f"{tmp_path}/totals"])
