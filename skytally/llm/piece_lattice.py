@@ -20,11 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytally.llm.batches import bounds_of, ranges
+from skytally.llm.batches import bounds_of, ranges, run_starts, utf8
+
+LATTICE_BYTES = 1 << 19
+REMEMBERED_PAIRS = 300_000
 
 # Edges this far into a word are too few to be worth an array operation for each position.
 SHARED_POSITIONS = 48
-REMEMBERED_PAIRS = 300_000
 
 # The number of the empty piece, which stands at the start of a word and for a character that no piece holds.
 NO_PIECE = 0
@@ -60,7 +62,11 @@ class PieceLattice:
         self._is_stable = functools.lru_cache(REMEMBERED_PAIRS)(self._survives_merging)
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word."""
+        """The ids of each word. A lattice takes about a hundred times the bytes of its words, so few share one."""
+        starts = run_starts(utf8(words)[1][:-1] // LATTICE_BYTES)
+        return pa.concat_arrays([self._encode(words[a:b]) for a, b in itertools.pairwise([*starts, len(words)])])
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
         words, depth = words.cast(pa.string()), int(self._lengths.max())
         sizes = pc.utf8_length(words).to_numpy() + 1
         bounds = bounds_of(sizes)

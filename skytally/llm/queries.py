@@ -10,7 +10,7 @@ from skytally.llm.licences import scan_licences
 from skytally.llm.line_dedup import dedup_lines
 from skytally.llm.near_duplicates import near_duplicate_classes
 from skytally.llm.quality import judge_quality
-from skytally.llm.sentence_pieces import decode_pieces, encode_pieces
+from skytally.llm.sentence_pieces import encode_pieces
 from skytally.llm.sharding import assign_shards
 from skytally.llm.text_signals import SIGNALS, with_signals
 from skytally.llm.token_records import read_records, write_records
@@ -115,8 +115,7 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_piece_ids(docs: DataFrame) -> DataFrame:
     """The ``ids`` of every row, their number, and whether their ``round_trip`` gives the text, null being empty."""
-    model_file = vocabulary_file(SENTENCE_PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(docs.select("doc_id", "text"), model_file), model_file)
+    decoded = encode_pieces(docs.select("doc_id", "text"), vocabulary_file(SENTENCE_PIECE_MODEL), and_decode=True)
     return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip")
 
 

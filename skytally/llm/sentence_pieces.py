@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from skytally.llm.batches import ChunkEncoder, bounds_of, cut, per_batch, utf8
+from skytally.llm.batches import BatchFunction, ChunkEncoder, bounds_of, cut, per_batch, utf8
+from skytally.llm.frames import with_fields
 from skytally.llm.piece_lattice import PieceLattice
 
 SPACE_MARK = "▁"
@@ -34,14 +35,36 @@ class PieceEncoder:
         return self._by_words(data, bounds, np.flatnonzero(is_space[1:] > is_space[:-1]) + 1)
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+class PieceDecoder:
+    """Decodes batches of id lists, given the bytes that each id stands for."""
+
+    def __init__(self, surfaces: pa.Array, unknown_id: int) -> None:
+        self._surfaces, self._unknown = surfaces, unknown_id
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        data, bounds = utf8(self._surfaces.take(np.where((ids < 0) | (ids >= len(self._surfaces)), self._unknown, ids)))
+        texts = cut(data, bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts.to_pylist()], pa.string())
+
+
+def encode_pieces(docs: DataFrame, model_file: str, and_decode: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text``. A null or empty text has none, and ids and repeats do not matter.
 
     The model must be a byte-pair model with byte fallback that leaves text unnormalised; others are refused.
+    ``and_decode`` also adds the column of ``decode_pieces``, without the second Python process per task.
     """
-    model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
-    ids = per_batch(docs.sparkSession, lambda: PieceEncoder(*model.value), "text", "array<int>")
-    return docs.withColumn("ids", ids)
+    spark = docs.sparkSession
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(model_file))
+    if not and_decode:
+        return docs.withColumn("ids", per_batch(spark, lambda: PieceEncoder(*vocabulary.value), "text", "array<int>"))
+    surfaces = spark.sparkContext.broadcast(read_surfaces(model_file))
+
+    def start() -> BatchFunction:
+        encode, decode = PieceEncoder(*vocabulary.value), PieceDecoder(*surfaces.value)
+        return lambda texts: pa.StructArray.from_arrays([ids := encode(texts), decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, per_batch(spark, start, "text", "ids array<int>, decoded string"))
 
 
 def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
@@ -51,17 +74,15 @@ def decode_pieces(sequences: DataFrame, model_file: str) -> DataFrame:
     list is an empty text. Control ids stand for nothing, null or foreign ids for the model's unknown piece, and
     bytes that are no UTF-8 for U+FFFD.
     """
-    spark, model = sequences.sparkSession, SentencePieceProcessor(model_file=model_file)
-    unknown = model.unk_id()
-    surfaces = spark.sparkContext.broadcast(pa.array([_surface(model, no) for no in range(len(model))]))
+    spark = sequences.sparkSession
+    surfaces = spark.sparkContext.broadcast(read_surfaces(model_file))
+    return sequences.withColumn("decoded", per_batch(spark, lambda: PieceDecoder(*surfaces.value), "ids", "string"))
 
-    def decode(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, bounds = utf8(surfaces.value.take(np.where((ids < 0) | (ids >= len(surfaces.value)), unknown, ids)))
-        texts = cut(data, bounds[bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
-        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts.to_pylist()], pa.string())
 
-    return sequences.withColumn("decoded", per_batch(spark, lambda: decode, "ids", "string"))
+def read_surfaces(model_file: str) -> tuple[pa.Array, int]:
+    """The bytes that each id stands for, and the id of the unknown piece."""
+    model = SentencePieceProcessor(model_file=model_file)
+    return pa.array([_surface(model, no) for no in range(len(model))]), model.unk_id()
 
 
 def read_vocabulary(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int]]:
