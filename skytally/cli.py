@@ -29,7 +29,8 @@ from skytally.reporting import logger
 from skytally.session import build_session
 from skytally.settings import DEFAULT_SETTINGS, Settings
 from skytally.sources.event_files import Deliveries
-from skytally.sources.photon_csv import photons_in, read_lines, read_numbered_lines, read_photon_csv
+from skytally.sources.photon_csv import photons_in, read_lines, read_numbered_lines, read_photon_csv, write_photon_csv
+from skytally.sources.photon_store import fetch_circle, store_by_position
 from skytally.sources.tables import SCHEMAS, read_parquet
 from skytally.sources.wide_csv import read_float_counts
 from skytally.storage.folders import FileSystem
@@ -134,6 +135,16 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     quality_report(photons).orderBy("week_no").show(len(calendar_values(photons)))
 
 
+def index_photons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the usable photons of a Parquet table by their position on the sky."""
+    store_by_position(read_parquet(spark, args.photons, SCHEMAS["photons"]), args.store)
+
+
+def circle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export one circle's photons as CSV by week, reading only its part of the store."""
+    write_photon_csv(fetch_circle(spark, args.store, *args.at), args.output)
+
+
 def redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring weekly counts in line with event files that are new, or were downloaded again since the last run."""
     counts = CurrentCounts(spark, args.state, _settings(args))
@@ -284,6 +295,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="new folder for outcome=accepted and outcome=rejected")
     option("--strict", action="store_true", help="fail on an unusable photon")
 
+    option = add(index_photons)
+    option("--photons", required=True, help="Parquet table of photons")
+    option("--store", required=True, help="new folder for the photons by position")
+
+    option = add(circle)
+    option("--store", required=True, help="the folder that index-photons wrote")
+    option("--at", required=True, type=float, nargs=3, metavar=("RA", "DEC", "RADIUS"), help="in degrees")
+    option("--output", required=True, help="new folder for the CSV files")
+
     option = add(redeliver, settings, copy_out)
     option("--landing", required=True, help="folder of *.fits files with names like photons_w865_v1.fits")
     option("--state", required=True, help="folder for the counts and what each file added to them")

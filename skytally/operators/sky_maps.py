@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,22 +97,24 @@ def tile_backgrounds(photons: DataFrame, n_deviations: int = 3) -> DataFrame:
     tile_of_cell = [F.floor(F.col(name) / TILE_DEGREES).cast("int").alias(name) for name in TILE]
     present = cells.select(*tile_of_cell, "count").unionByName(all_tiles(photons.sparkSession), True)
 
-    @F.pandas_udf("n_kept int, background double, n_clipped_photons bigint, n_rounds int")
-    def clip(tiles: pd.Series) -> pd.DataFrame:
-        results = [_clip(counts.tolist(), TILE_DEGREES**2, n_deviations) for counts in tiles]
-        return pd.DataFrame(results, columns=["n_kept", "background", "n_clipped_photons", "n_rounds"])
+    @F.arrow_udf("n_kept int, background double, n_clipped_photons bigint, n_rounds int")
+    def clip(tiles: pa.Array) -> pa.Array:
+        padded = pc.list_slice(tiles, 0, TILE_DEGREES**2, return_fixed_size_list=True).flatten().fill_null(0)
+        return _clip(padded.to_numpy().reshape(len(tiles), -1), n_deviations)
 
     return present.groupBy(*TILE).agg(clip(F.collect_list("count")).alias("clipped")).select(*TILE, "clipped.*")
 
 
-def _clip(counts: list[int], n_cells: int, n_deviations: int) -> tuple[int, float, int, int]:
-    """Sigma clipping in whole numbers, all scaled by the number of cells, so that a count on the limit stays."""
-    kept, n_passes = counts + [0] * (n_cells - len(counts)), 0
+def _clip(counts: np.ndarray, n_deviations: int) -> pa.StructArray:
+    """Sigma clipping of all rows at once, in exact whole numbers, so that a count on the limit stays."""
+    exact, kept, n_passes = counts.T.astype(object), np.ones(counts.T.shape, bool), np.zeros(len(counts), np.int32)
     while True:
-        n, total = len(kept), sum(kept)
-        variance = max(n * n, n * sum(count * count for count in kept) - total * total)
-        limit = total + math.isqrt(n_deviations**2 * variance)
-        kept = [count for count in kept if n * count <= limit]
-        if len(kept) == n:
-            return n, total / n, sum(counts) - total, n_passes
-        n_passes += 1
+        n, total = kept.sum(axis=0), (exact * kept).sum(axis=0)
+        variance = np.maximum(n * n, n * (exact**2 * kept).sum(axis=0) - total**2)
+        too_bright = kept & (np.maximum(n * exact - total, 0) ** 2 > n_deviations**2 * variance)
+        if not too_bright.any():
+            break
+        kept &= ~too_bright
+        n_passes += too_bright.any(axis=0)
+    columns = [n.astype(np.int32), (total / n).astype(float), (counts.T * ~kept).sum(axis=0), n_passes]
+    return pa.StructArray.from_arrays(columns, ["n_kept", "background", "n_clipped_photons", "n_rounds"])

@@ -5,7 +5,7 @@ import os
 from skytally.cli import main
 from skytally.queries import totals_sql
 from skytally.sources.photon_csv import read_lines
-from tests import fits_files
+from tests import awkward_tables, fits_files
 from tests.helpers import assert_same_rows, csv_rows, run_sql, tuples
 
 
@@ -46,6 +46,17 @@ def test_a_flat_folder_of_weekly_csv_is_counted_week_by_week(spark, tmp_path):
     assert tuples(one_week) == [("3,30,0,100", 867)]
 
 
+def test_a_fetched_circle_can_be_added_to_totals(spark, tmp_path, capsys):
+    awkward_tables.write_table(tmp_path, "photons", [(865, 1.0, 359.75, 5.0, 100.0), (865, 2.0, 3.0, 5.0, 100.0)])
+    main(["index-photons", "--photons", f"{tmp_path}/photons.parquet", "--store", f"{tmp_path}/store"])
+    main(["circle", "--store", f"{tmp_path}/store", "--at", "0.5", "5", "1", "--output", f"{tmp_path}/csv"])
+    totals = ["--totals", f"{tmp_path}/totals", "--max-energy", "10000"]
+    main(["add-photons", "--csv", f"{tmp_path}/csv", "--output", f"{tmp_path}/out", *totals])
+    assert csv_rows(capsys.readouterr().out.splitlines()[-1])[-1] == ["360", "5", "1"]
+    main(["superseded", *totals])
+    assert not capsys.readouterr().out
+
+
 def test_a_file_downloaded_again_replaces_its_counts(spark, tmp_path):
     file = tmp_path / "landing" / "photons_w865_v1.fits"
     file.parent.mkdir()
