@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -72,11 +73,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
 
 
+def slices(strings: pa.Array, n_bytes: int = BATCH_BYTES) -> list[pa.Array]:
+    """Consecutive parts that pass ``n_bytes`` by no more than their last string."""
+    starts = run_starts(utf8(strings)[1][:-1] // n_bytes)
+    return [strings[start:end] for start, end in itertools.pairwise([*starts, len(strings)])]
+
+
 def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of batches sorted by ``key``, cut anew so that no run of equal keys is parted."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        if last_run := run_starts(batch[key].to_numpy())[-1]:
+        last_run = run_starts(batch[key].to_numpy())[-1]
+        if last_run or (held and held[-1][key][-1] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_run]])
             held = []
         held.append(batch[last_run:])

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from skytally.llm.batches import bounds_of, ranges, run_starts, utf8
+from skytally.llm.batches import bounds_of, ranges, slices
 
 LATTICE_BYTES = 1 << 19
 REMEMBERED_PAIRS = 300_000
@@ -63,8 +63,7 @@ class PieceLattice:
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. A lattice takes about a hundred times the bytes of its words, so few share one."""
-        starts = run_starts(utf8(words)[1][:-1] // LATTICE_BYTES)
-        return pa.concat_arrays([self._encode(words[a:b]) for a, b in itertools.pairwise([*starts, len(words)])])
+        return pa.concat_arrays([self._encode(part) for part in slices(words, LATTICE_BYTES)])
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         words, depth = words.cast(pa.string()), int(self._lengths.max())

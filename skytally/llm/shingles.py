@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import GOLDEN, Words, limit_batches, mixed, string_hashes
+from skytally.llm.batches import GOLDEN, Words, limit_batches, mixed, slices, string_hashes
 from skytally.llm.frames import Keep
 
 MAX_FREQUENT_SHINGLES = 1 << 18
@@ -65,16 +65,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 
 def weighted_shingles(texts: pa.Array, width: int, frequencies: Frequencies) -> list[Weighted]:
     """The shingles and weights of each text."""
-    owners, hashes = shingle_hashes(texts, width)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    for start, end in itertools.pairwise(bounds.tolist()):
-        hashes[start:end].sort()
-    is_first = np.append(True, hashes[1:] != hashes[:-1])
-    is_first[bounds[:-1]] = True
-    firsts = np.flatnonzero(is_first)
-    weights = (1 + np.log(np.diff(firsts, append=len(hashes)))) * frequencies.idf(hashes[firsts])
-    cuts = np.searchsorted(firsts, bounds[1:-1])
-    return list(zip(np.split(hashes[firsts], cuts), np.split(weights, cuts)))
+    return [weighted for part in slices(texts) for weighted in _weighted(part, width, frequencies)]
 
 
 def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies:
@@ -108,6 +99,19 @@ def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies
     return Frequencies(docs.count(), rare, shingles.view(np.uint64)[order], counts[order])
 
 
+def _weighted(texts: pa.Array, width: int, frequencies: Frequencies) -> list[Weighted]:
+    owners, hashes = shingle_hashes(texts, width)
+    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+    for start, end in itertools.pairwise(bounds.tolist()):
+        hashes[start:end].sort()
+    is_first = np.append(True, hashes[1:] != hashes[:-1])
+    is_first[bounds[:-1]] = True
+    firsts = np.flatnonzero(is_first)
+    weights = (1 + np.log(np.diff(firsts, append=len(hashes)))) * frequencies.idf(hashes[firsts])
+    cuts = np.searchsorted(firsts, bounds[1:-1])
+    return list(zip(np.split(hashes[firsts], cuts), np.split(weights, cuts)))
+
+
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).view(np.int64)
 
