@@ -27,7 +27,7 @@ RESTRICTIONS = {
     RESERVED: 1.0,
 }
 
-TOKEN = re.compile(r"[()]|[0-9A-Za-z]+(?:[-.:][0-9A-Za-z]+)*\+?")
+TOKEN = re.compile(r"[ \t]*([()]|[0-9A-Za-z]+(?:[-.:][0-9A-Za-z]+)*\+?)")
 VERSION = re.compile(r"(-\d.*|v\d.*|\+)$")
 
 
@@ -43,8 +43,15 @@ class Terms(NamedTuple):
         return self.text if self.precedence >= precedence else f"({self.text})"
 
 
-def tokenize(expression: str) -> list[str]:
-    return TOKEN.findall(expression)
+def read_tokens(text: str, start: int = 0) -> tuple[list[str], int]:
+    """The tokens of the expression at ``start``, and its end. That is where its line ends, or where prose goes on."""
+    tokens: list[str] = []
+    while token := TOKEN.match(text, start):
+        if tokens and tokens[-1].upper() not in ("(", *PRECEDENCE) and token[1].upper() not in (")", *PRECEDENCE):
+            break
+        tokens.append(token[1])
+        start = token.end()
+    return tokens, start
 
 
 def is_exception(identifier: str) -> bool:

@@ -66,7 +66,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 FOLDED = bytes.maketrans(
     string.ascii_uppercase.encode() + SEPARATORS, string.ascii_lowercase.encode() + b" " * len(SEPARATORS)
 )
-AFTER_TAG = re.compile(r"[ \t]*:?([ \t()+.:\w-]*)", re.ASCII)
+AFTER_TAG = re.compile(r"[ \t:=\"']*")
 CONJUNCTION = re.compile(r"(?:(?:version|v?\d+|license) )*(and|or|with)(?: (?:at your option|under|the|a|an))*")
 
 
@@ -136,9 +136,9 @@ def _statements(text: str, notices: list[Notice]) -> list[list[str]]:
         if notice.start < read_to:
             continue
         if notice.label == TAG:
-            tagged = AFTER_TAG.match(text, notice.end)
-            statements.append(expressions.tokenize(tagged[1]))
-            read_to, in_prose = tagged.end(), False
+            tokens, read_to = expressions.read_tokens(text, AFTER_TAG.match(text, notice.end).end())
+            statements.append(tokens)
+            in_prose = False
             continue
         joint = in_prose and CONJUNCTION.fullmatch(_folded(text[read_to : notice.start]).strip())
         if joint and (joint[1] != "with" or expressions.is_exception(notice.label)):

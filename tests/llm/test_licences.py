@@ -3,7 +3,7 @@ import re
 import pytest
 
 from skytally.llm import queries
-from skytally.llm.licence_expressions import evaluate, tokenize
+from skytally.llm.licence_expressions import evaluate, read_tokens
 from skytally.llm.licences import PHRASES, scan_licences
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, stored_documents, with_clashes
@@ -19,6 +19,8 @@ NOTICES = {
     "All rights reserved. See the BSD license.": ("bsd", 0.2),
     "/* SPDX-License-Identifier: (MIT or GPL-2.0+) */\nMozilla Public License": ("(MIT OR GPL-2.0+) AND mpl", 0.4),
     "<!-- SPDX-License-Identifier: CC-BY-SA-4.0 -->": ("CC-BY-SA-4.0", 0.6),
+    "SPDX-License-Identifier: ISC Copyright 2020, in part under the Apache License": ("ISC AND apache", 0.2),
+    '{"SPDX-License-Identifier": "GPL-3.0-only"}': ("GPL-3.0-only", 0.6),
     "SPDX-License-Identifier: MIT AND\nApache-2.0": ("unknown", 0.9),
 }
 
@@ -45,7 +47,7 @@ def brute_force(text, phrases):
     ],
 )
 def test_expressions_follow_precedence_and_brackets(expression, canonical, restriction):
-    assert evaluate(tokenize(expression))[:2] == (canonical, restriction)
+    assert evaluate(read_tokens(expression)[0])[:2] == (canonical, restriction)
 
 
 @pytest.mark.parametrize(
@@ -53,7 +55,7 @@ def test_expressions_follow_precedence_and_brackets(expression, canonical, restr
 )
 def test_malformed_expressions_are_refused(expression):
     with pytest.raises(ValueError):
-        evaluate(tokenize(expression))
+        evaluate(re.findall(r"\w+|\S", expression))
 
 
 def test_notices_and_odd_rows(spark):
