@@ -95,7 +95,7 @@ class RunningTotals:
         changed = sorted(week for week in given if week not in held or held[week][:2] != given[week][:2])
         replaced = {week: (held[week].n_photons, given[week].n_photons) for week in changed if week in held}
         if not allow_fewer and (shrunken := {week: n for week, n in replaced.items() if n[1] < n[0]}):
-            raise ShrunkenWeeks(f"weeks would lose photons (held, given): {shrunken}")
+            raise ShrunkenWeeks(f"weeks would lose photons (held, given): {shrunken}; allow fewer to go on")
         if changed:
             withdrawn = self.store.read(WEEKLY, replaced).withColumn("n_photons", -F.col("n_photons"))
             added = counts.where(F.col("week_no").isin(changed))
