@@ -117,15 +117,16 @@ def _as_wide_text(slices: DataFrame, bins: EnergyBins, by: Sequence[str], then:
     order = [*by, *SKY_ORDER, *then]
     text = plain_decimals(F.col("energies"), SEPARATOR).alias("text")
     texts = written(slices.select(*order, "bin_no", "slice_no", text))
-    pieces = F.sort_array(F.collect_list(F.struct("bin_no", "slice_no", "text"))).alias("pieces")
-    cells = texts.repartitionByRange(*order).groupBy(order).agg(pieces, F.collect_set("bin_no").alias("filled"))
+    pieces = F.sort_array(F.collect_list(F.when(F.isnotnull("bin_no"), F.struct("bin_no", "slice_no", "text"))))
+    cells = texts.repartitionByRange(*order).groupBy(order).agg(pieces.alias("pieces")).sortWithinPartitions(order)
 
     def text_of(bin_no: Column) -> Column:
         return F.array_join(F.filter("pieces", lambda piece: piece["bin_no"] == bin_no)["text"], SEPARATOR)
 
-    cells = cells.select(*order, F.map_from_arrays("filled", F.transform("filled", text_of)).alias("by_bin"))
+    filled = F.array_distinct("pieces.bin_no")
+    cells = cells.select(*order, F.map_from_arrays(filled, F.transform(filled, text_of)).alias("by_bin"))
     columns = (f"coalesce(by_bin[{k}], '') AS {name}" for k, name in enumerate(bins.columns))
-    return cells.sortWithinPartitions(order).selectExpr(*by, *CELL, *then, *columns)
+    return cells.selectExpr(*by, *CELL, *then, *columns)
 
 
 def _slice_number(per_octave: Column | int = SLICES_PER_OCTAVE) -> Column:
