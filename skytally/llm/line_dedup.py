@@ -4,7 +4,9 @@ Lines are split at line feeds and compared in their normal form, without case, p
 forms, known by a 64-bit hash, are one node. Each gets a SimHash signature of several blocks and a 64-bit sketch.
 Two forms are linked if they agree in a block, their sketches are close, and their edit similarity reaches the
 threshold. By the pigeonhole principle, signatures that differ in fewer bits than there are blocks always agree in
-one; those further apart often do. Of all that links connect, only the first occurrence stays.
+one. In a short line one edit moves many bits, so each block also leaves out one part of the line's words: lines
+that differ only within that part agree in that block. Lines further apart often agree in one by chance. Of all
+that links connect, only the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ class SimHashSettings:
     threshold: float = 0.8
     n_blocks: int = 10
     block_bits: int = 25
-    max_sketch_distance: int = 14
+    max_sketch_distance: int = 20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.block_bits < 32 and 0 < self.n_blocks):
@@ -125,7 +127,6 @@ def _removals(texts: DataFrame, settings: SimHashSettings, keep: Keep) -> DataFr
 
 
 def _sign_lines(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) -> Iterator[pa.RecordBatch]:
-    n_bits = SKETCH_BITS + settings.n_blocks * settings.block_bits
     for batch in batches:
         split = pc.split_pattern(batch["text"].fill_null(""), "\n")
         lines, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
@@ -136,7 +137,7 @@ def _sign_lines(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) ->
             if not len(filled):
                 continue
             forms = forms.take(filled)
-            bits = simhashes(forms, n_bits, digit_share=1 - settings.threshold)
+            bits = simhashes(forms, SKETCH_BITS, 1 - settings.threshold, settings.n_blocks, settings.block_bits)
             sketches = np.packbits(bits[:, :SKETCH_BITS]).view(np.int64)
             blocks = bits[:, SKETCH_BITS:].reshape(-1, settings.block_bits) @ (1 << np.arange(settings.block_bits))
             block_bounds = np.arange(len(forms) + 1, dtype=np.int32) * settings.n_blocks

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,6 +15,7 @@ GRAM_BYTES = 6
 GRAM_HASH_BITS = 36
 WIDE_CHARACTER_LEAD = 0xE0
 MAX_BYTE_COUNT = 255
+WORD_COUNT_BITS = 4
 LOW_BITS = np.uint64(0x0101010101010101)
 
 ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -20,6 +23,15 @@ OTHER_SEPARATORS = r"[^\pL\pN\pM\x00-\x7F]+"
 SPACED = bytes.maketrans(ASCII_SEPARATORS, b" " * len(ASCII_SEPARATORS))
 
 
+class _Features(NamedTuple):
+    """The ``hashes`` of each line's distinct grams, the lines' ``bounds``, and each gram's first and last place."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+
+
 def normal_forms(lines: pa.Array) -> pa.Array:
     """Each line's runs of letters and digits in lower case, with one space after each. A line may have none."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(lines), OTHER_SEPARATORS, " ")
@@ -30,20 +42,44 @@ def normal_forms(lines: pa.Array) -> pa.Array:
     return cut(data[~is_extra], bounds - np.searchsorted(np.flatnonzero(is_extra), bounds))
 
 
-def simhashes(forms: pa.Array, n_bits: int, digit_share: float) -> np.ndarray:
-    """A row of ``n_bits`` for each normal form: the majority, bit by bit, of the hashes of its distinct features.
+def simhashes(forms: pa.Array, n_bits: int, tolerance: float, n_blocks: int = 0, block_bits: int = 0) -> np.ndarray:
+    """A row of bits for each normal form: the majority, bit by bit, of the hashes of its distinct features.
+
+    The first ``n_bits`` are of the whole line. Then come the blocks. A line is covered by as many parts as there
+    are blocks, and each block leaves out one of them, so an edit within that part does not change it. A part
+    longer than the share ``tolerance`` of its line is not left out, or unlike lines would crowd into one bucket.
 
-    No form may be empty. Where digits are at most ``digit_share`` of a line they all count as one, so that lines
-    which differ only in a date or a number get the same signature.
+    No form may be empty. Where digits are at most that share of a line they all count as one, so that lines which
+    differ only in a date or a number get the same signature.
     """
-    features, bounds = _features(forms, digit_share)
+    data, bounds = utf8(forms)
+    grams = _grams(data, bounds, tolerance)
+    features = _features(data, bounds, grams)
+    sizes = np.diff(features.bounds)
+    bits = [_majorities(features.hashes, features.bounds, n_bits, seed=0)]
+    for no, (starts, ends) in enumerate(_short_parts(data, bounds, n_blocks, tolerance)):
+        is_before = features.firsts <= np.repeat(starts - GRAM_BYTES, sizes)
+        is_seen = is_before | (features.lasts >= np.repeat(ends, sizes))
+        seen_bounds = features.bounds - np.searchsorted(np.flatnonzero(~is_seen), features.bounds)
+        # Grams that reach into the part are left out with it, so the bytes just before it become a feature.
+        has_lead = starts > bounds[:-1]
+        leads = _gram_hashes(grams, np.maximum(starts - GRAM_BYTES, bounds[:-1])[has_lead], starts[has_lead])
+        seen = np.insert(features.hashes[is_seen], seen_bounds[1:][has_lead], ~leads)
+        bits.append(_majorities(seen, seen_bounds + bounds_of(has_lead), block_bits, seed=n_bits + no * block_bits))
+    return np.concatenate(bits, axis=1)
+
+
+def _majorities(features: np.ndarray, bounds: np.ndarray, n_bits: int, seed: int) -> np.ndarray:
+    """Each line's vote on ``n_bits``. An even number of features could tie, so the first then counts twice."""
     sizes = np.diff(bounds)
+    tied = bounds[:-1][sizes % 2 == 0]
+    features, sizes = np.insert(features, tied, features[tied]), sizes | 1
     # Eight counts share a 64-bit word, so a line is summed in stretches that cannot overflow a byte.
     n_stretches = -(-sizes // MAX_BYTE_COUNT)
-    stretches = ranges(bounds[:-1], n_stretches, MAX_BYTE_COUNT)
+    stretches = ranges(bounds_of(sizes)[:-1], n_stretches, MAX_BYTE_COUNT)
     sums = np.empty((len(stretches), -(-n_bits // 8)), np.uint64)
     for word in range(0, sums.shape[1], 8):
-        hashes = mixed(features, seed=word)
+        hashes = mixed(features, seed + word)
         for column in range(word, min(word + 8, sums.shape[1])):
             sums[:, column] = np.add.reduceat(hashes & LOW_BITS, stretches)
             hashes >>= np.uint64(1)
@@ -55,31 +91,54 @@ def simhashes(forms: pa.Array, n_bits: int, digit_share: float) -> np.ndarray:
     return ones > (sizes // 2).astype(np.int32)[:, None]
 
 
-def _features(forms: pa.Array, digit_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct six-byte grams of every line, and the lines' bounds among them.
+def _short_parts(data: np.ndarray, bounds: np.ndarray, n_parts: int, share: float) -> np.ndarray:
+    """For each part, where it starts and ends in every line. One that is too long is empty, at the line's start.
 
-    A gram starts at every word and every wide character, and after every six bytes of a longer word. An edit thus
-    changes few of them, and a short common word counts only together with what follows it. An even number of
-    grams could tie, so the one with the least hash then counts twice.
+    The parts are evenly spaced runs of words that cover the line. The number of words outside a part is rounded
+    down, so a long line usually keeps the same words outside it when one is added or dropped within it.
     """
-    data, bounds = utf8(forms)
+    word_bounds = np.append(0, np.flatnonzero(data == SPACE) + 1).astype(np.int32)
+    first_words = np.searchsorted(word_bounds, bounds)
+    n_gaps = max(n_parts - 1, 1)
+    n_outside = np.diff(first_words) * n_gaps // (n_gaps + 1)
+    n_outside -= n_outside % (1 << np.maximum(np.frexp(n_outside)[1] - WORD_COUNT_BITS, 0))
+    n_before = np.arange(n_parts)[:, None] * n_outside // n_gaps
+    starts, ends = word_bounds[first_words[:-1] + n_before], word_bounds[first_words[1:] - n_outside + n_before]
+    is_short = ends - starts - 1 <= share * (np.diff(bounds) - 1) + 1e-9
+    return np.where(is_short[:, None], np.stack([starts, ends], axis=1), bounds[:-1])
+
+
+def _grams(data: np.ndarray, bounds: np.ndarray, digit_share: float) -> np.ndarray:
+    """The eight bytes from every place on, as a number. In a line with few digits, all of them are 0."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     digits = np.flatnonzero(data - np.uint8(ord("0")) < 10)
     n_digits = np.diff(np.searchsorted(digits, bounds))
     padded[digits[np.repeat(n_digits <= digit_share * np.diff(bounds), n_digits)]] = ord("0")
+    return np.ndarray(len(data), ">u8", padded, strides=(1,))
+
+
+def _gram_hashes(grams: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    n_unused_bits = 64 - 8 * np.minimum(limits - starts, GRAM_BYTES)
+    return (grams[starts] >> n_unused_bits.astype(np.uint64)) * GOLDEN >> np.uint64(64 - GRAM_HASH_BITS)
+
 
+def _features(data: np.ndarray, bounds: np.ndarray, grams: np.ndarray) -> _Features:
+    """The distinct six-byte grams of every line, by ascending hash.
+
+    A gram starts at every word and every wide character, and after every six bytes of a longer word. An edit thus
+    changes few of them, and a short common word counts only together with what follows it.
+    """
     is_anchor = data >= WIDE_CHARACTER_LEAD
     is_anchor[1:] |= data[:-1] == SPACE
     is_anchor[0] = True
     anchors = np.flatnonzero(is_anchor)
     starts = ranges(anchors, (np.diff(anchors, append=len(data)) + GRAM_BYTES - 2) // GRAM_BYTES, GRAM_BYTES)
-    owners = np.repeat(np.arange(len(forms)), np.diff(np.searchsorted(starts, bounds)))
-    n_unused_bits = 64 - 8 * np.minimum(bounds[1:][owners] - starts, GRAM_BYTES)
-    grams = np.ndarray(len(data), ">u8", padded, strides=(1,))[starts] >> n_unused_bits.view(np.uint64)
-
-    hash_bits = np.uint64(GRAM_HASH_BITS)
-    keys = np.sort(owners.view(np.uint64) << hash_bits | grams * GOLDEN >> np.uint64(64 - GRAM_HASH_BITS))
-    keys = keys[run_starts(keys)]
-    sizes = np.bincount((keys >> hash_bits).view(np.int64))
-    tied = bounds_of(sizes)[:-1][sizes % 2 == 0]
-    return np.insert(keys, tied, keys[tied]) & np.uint64(2**GRAM_HASH_BITS - 1), bounds_of(sizes | 1)
+    gram_bounds = np.searchsorted(starts, bounds)
+    owners = np.repeat(np.arange(len(bounds) - 1), np.diff(gram_bounds))
+    hashes = _gram_hashes(grams, starts, bounds[1:][owners])
+
+    keys = owners.view(np.uint64) << np.uint64(GRAM_HASH_BITS) | hashes
+    order = np.argsort(keys)
+    runs, places = run_starts(keys[order]), starts[order].astype(np.int32)
+    firsts, lasts = np.minimum.reduceat(places, runs), np.maximum.reduceat(places, runs)
+    return _Features(hashes[order[runs]], np.searchsorted(runs, gram_bounds), firsts, lasts)

@@ -1,7 +1,10 @@
+import random
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +14,16 @@ from skytally.llm.line_dedup import CROWD_SETTING, DEFAULT_SIMHASH, SimHashSetti
 from skytally.llm.linking import TILE_NODES_SETTING
 from skytally.llm.simhash import normal_forms, simhashes
 from tests.helpers import assert_same_rows, tuples
-from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, groups_of, prose, reworded, with_clashes
+from tests.llm.corpus import (
+    ODD_ROWS,
+    assert_clashes_survive,
+    documents,
+    groups_of,
+    prose,
+    reworded,
+    with_clashes,
+    words,
+)
 
 
 def table_distance(a, b):
@@ -31,6 +43,11 @@ def line(seed, n_words=40):
     return prose(seed, n_words, n_words)
 
 
+def blocks_of(lines):
+    bits = simhashes(normal_forms(pa.array(lines)), 64, 0.2, 10, 25)
+    return bits[:, 64:].reshape(len(lines), 10, 25) @ (1 << np.arange(25))
+
+
 @settings(deadline=None)
 @given(st.text("abé ", max_size=150), st.lists(st.tuples(st.integers(0, 150), st.text("abé", max_size=9)), max_size=6))
 def test_edit_similarity_is_exact(text, edits):
@@ -48,21 +65,36 @@ def test_forms_and_signatures_do_not_depend_on_the_neighbouring_lines(lines):
     forms = normal_forms(pa.array(lines)).to_pylist()
     assert [form.decode() for form in forms] == [normal_form(line) and f"{normal_form(line)} " for line in lines]
     if filled := list(filter(None, forms)):
-        alone = [simhashes(pa.array([form]), 70, 0.2)[0] for form in filled]
-        assert (simhashes(pa.array(filled), 70, 0.2) == alone).all()
+        alone = [simhashes(pa.array([form]), 70, 0.2, 10, 25)[0] for form in filled]
+        assert (simhashes(pa.array(filled), 70, 0.2, 10, 25) == alone).all()
 
 
 def test_unrelated_lines_differ_in_half_of_their_bits():
     for n_words in (2, 30, 700):
-        bits = simhashes(normal_forms(pa.array([line(seed, n_words) for seed in range(100)])), 320, 0.2)
-        assert 0.47 < bits.mean() < 0.53 and 0.4 < (bits[1:] != bits[:-1]).mean() < 0.53
+        forms = normal_forms(pa.array([line(seed, n_words) for seed in range(100)]))
+        for bits in np.hsplit(simhashes(forms, 320, 0.2, 10, 32), 2):
+            assert 0.47 < bits.mean() < 0.53 and 0.4 < (bits[1:] != bits[:-1]).mean() < 0.53
+
+
+@pytest.mark.parametrize("n_words", [8, 10, 17, 26, 75, 400])
+def test_a_line_shares_a_block_with_itself_whichever_word_is_replaced(n_words):
+    some = words(n_words, n_words)
+    edited = [" ".join([*some[:place], "yy", *some[place + 1 :]]) for place in range(n_words)]
+    assert (blocks_of(edited) == blocks_of([" ".join(some)])).any(axis=1).all()
+
+
+@pytest.mark.parametrize("template", ["the key is now {0}{0}{0}", "{0:.4} to the city"])
+def test_leaving_out_a_part_does_not_crowd_unlike_lines_into_a_bucket(template):
+    fillers = {"".join(random.Random(seed).choices(string.ascii_lowercase, k=9)) for seed in range(2000)}
+    for block in blocks_of([template.format(filler) for filler in sorted(fillers)]).T:
+        assert np.unique(block, return_counts=True)[1].max() < len(fillers) / 20
 
 
 def test_removals_are_those_of_comparing_every_pair(spark, with_settings, no_broadcasts):
     with_settings({CROWD_SETTING: "25", TILE_NODES_SETTING: "10"})
     chosen = SimHashSettings(n_blocks=6, block_bits=8, max_sketch_distance=20)
     lines = [reworded(line(no % 5), no, no % 16) for no in range(120)] + [reworded(line(0), no, 1) for no in range(60)]
-    bits = simhashes(normal_forms(pa.array(lines)), 64 + 6 * 8, 0.2)
+    bits = simhashes(normal_forms(pa.array(lines)), 64, 0.2, 6, 8)
 
     def are_linked(a, b):
         differ = bits[a] != bits[b]
@@ -85,8 +117,9 @@ def test_the_defaults_find_most_small_changes_and_spare_other_lines(spark):
     changes = {
         "case and punctuation": (1.0, lambda text: text.upper().replace(" ", " - ")),
         "date": (1.0, lambda text: text.replace("2020-01-01", "1999-12-31")),
-        "typo": (0.85, lambda text: f"{text[:100]}y{text[101:]}"),
-        "word": (0.7, lambda text: reworded(text, text, 1)),
+        "typo": (0.99, lambda text: f"{text[:100]}y{text[101:]}"),
+        "word": (0.99, lambda text: reworded(text, text, 1)),
+        "added word": (0.85, lambda text: text[:200] + text[200:].replace(" ", " indeed ", 1)),
     }
     docs = [originals, *([change(text) for text in originals] for _, change in changes.values())]
     docs.append([" ".join(reversed(text.split())) for text in originals])
@@ -96,6 +129,14 @@ def test_the_defaults_find_most_small_changes_and_spare_other_lines(spark):
     assert all(n >= share * len(originals) for n, (share, _) in zip(changed, changes.values())), changed
 
 
+def test_the_defaults_find_a_replaced_word_in_short_lines(spark):
+    originals = [line(no, 8 + no % 12) for no in range(300)]
+    texts = ["\n".join(originals), "\n".join(reworded(text, text, 1) for text in originals)]
+    cleaned = dedup_lines(documents(spark, enumerate(texts))).select("doc_id", F.size("removed_lines"))
+    (_, from_originals), (_, from_edited) = sorted(tuples(cleaned))
+    assert from_originals == 0 and from_edited >= 0.9 * len(originals)
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (60, "Menu\n\n***\nmenu!\r\n***\nA\n"), (None, "MENU\nown line"), (61, "menu\n")]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
