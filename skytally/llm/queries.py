@@ -113,10 +113,15 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked_piece_ids(read_documents(spark, data_dir))
 
 
-def checked_piece_ids(docs: DataFrame) -> DataFrame:
-    """The ``ids`` of every row, their number, and whether their ``round_trip`` gives the text, null being empty."""
-    decoded = encode_pieces(docs.select("doc_id", "text"), vocabulary_file(SENTENCE_PIECE_MODEL), and_decode=True)
-    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip")
+def checked_piece_ids(docs: DataFrame, *carried: str) -> DataFrame:
+    """The ``ids`` of every row, their number, and whether their ``round_trip`` gives the text, null being empty.
+
+    The ``carried`` columns follow unchanged.
+    """
+    texts = docs.select("doc_id", "text", *carried)
+    decoded = encode_pieces(texts, vocabulary_file(SENTENCE_PIECE_MODEL), and_decode=True)
+    checks = ("bigint(size(ids)) AS n_tokens", "decoded = nvl(text, '') AS round_trip")
+    return decoded.selectExpr("doc_id", "ids", *checks, *carried)
 
 
 def _listed(names: str, alias: str | None = None) -> Column:
