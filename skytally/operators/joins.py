@@ -43,10 +43,10 @@ def join_lookup(
 
 def _salted(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of that key's salts, and repeat the key's lookup rows for every salt."""
-    sizes = checkpointed(facts.groupBy(key).agg(F.count("*").alias("n_rows")))
-    total = sizes.agg(F.sum("n_rows")).first()[0] or 0
     task_rows = int(facts.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    # No more than MAX_HOT_KEYS keys can each hold over that fraction of the rows, which bounds the broadcast.
+    sizes = checkpointed(facts.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > task_rows))
+    total = sizes.agg(F.sum("n_rows")).first()[0] or 0
+    # No more than MAX_HOT_KEYS keys can each hold over that fraction of these rows, which bounds the broadcast.
     task_rows = max(task_rows, total / MAX_HOT_KEYS)
     hot = sizes.where(F.col("n_rows") > task_rows).select(key, F.ceil(F.col("n_rows") / task_rows).alias("n_salts"))
     n_salts = F.coalesce("n_salts", F.lit(1))

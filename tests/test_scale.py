@@ -112,6 +112,14 @@ def test_copies_of_a_hot_key_are_spread_over_tasks(spark, no_broadcasts, many_ta
     assert sum(sizes) == 3200 and max(sizes) <= 3200 / 3
 
 
+def test_only_the_sizes_of_hot_keys_are_stored(spark, no_broadcasts, monkeypatch):
+    stored = []
+    monkeypatch.setattr(joins, "checkpointed", lambda sizes: stored.extend(tuples(sizes)) or sizes)
+    facts = spark.range(1000).selectExpr("greatest(id, 299) AS key")
+    assert join_lookup(facts, spark.range(301).toDF("key"), "key", 301).count() == 301
+    assert stored == [(299, 300)]
+
+
 def test_equal_energies_continue_over_pages(spark):
     energies = frame(spark, [(0, 5.0)] * 7 + [(0, 4.0), (0, 900.0)], "cell int, energy_mev double")
     pages = sorted(tuples(energy_pages(energies, 4, keys=["cell"])))
