@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -22,24 +22,28 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 BatchFunction = Callable[[pa.Array], pa.Array]
+TaskFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep batches small unless the session has its own limit. Their working arrays are many times their size."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+def map_batches(table: DataFrame, function: TaskFunction, schema: str) -> DataFrame:
+    """The rows of ``schema`` that ``function`` makes from the batches of each task."""
+    _limit_batches(table.sparkSession)
+    return table.mapInArrow(lambda batches: _then_release(function(batches)), schema)
 
 
 def per_batch(spark: SparkSession, start: Callable[[], BatchFunction], column: Column | str, result: str) -> Column:
     """Map ``column`` to the type ``result``, by the function that ``start`` makes once in every task."""
-    limit_batches(spark)
+    _limit_batches(spark)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or start()
             yield function(batch)
 
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(results(batches))
+
     return F.arrow_udf(apply, result)(column)
 
 
@@ -171,3 +175,15 @@ class ChunkEncoder:
         self._chunks, self._ids = chunks.dictionary[:REMEMBERED_CHUNKS], ids[:REMEMBERED_CHUNKS]
         in_order = ids.take(chunks.indices[n_known:])
         return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(edges, bounds)), in_order.values)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep batches small unless the session has its own limit. Their working arrays are many times their size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """A Python worker outlives its task, and would keep what Arrow has freed while later stages sort and join."""
+    yield from results
+    pa.default_memory_pool().release_unused()

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import limit_batches, run_starts, string_hashes, whole_runs
+from skytally.llm.batches import map_batches, run_starts, string_hashes, whole_runs
 from skytally.llm.edit_distance import are_similar
 from skytally.llm.frames import Keep, let, scratch_tables, unwrapped, wrapped
 from skytally.llm.linking import Comparison, linked_groups, with_labels
@@ -109,8 +109,7 @@ def _cleaned(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 def _removals(texts: DataFrame, settings: SimHashSettings, keep: Keep) -> DataFrame:
     """The ``identity`` of each document that loses lines, and its ``removed_lines``."""
-    limit_batches(texts.sparkSession)
-    occurrences = keep(texts.mapInArrow(lambda batches: _sign_lines(batches, settings), OCCURRENCE_SCHEMA))
+    occurrences = keep(map_batches(texts, lambda batches: _sign_lines(batches, settings), OCCURRENCE_SCHEMA))
     members = keep(_bucket_members(occurrences, settings, keep))
     groups = linked_groups(
         members,
@@ -170,7 +169,7 @@ def _bucket_members(occurrences: DataFrame, settings: SimHashSettings, keep: Kee
     cell = F.when(F.col("is_crowded"), F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
     gathered = members.repartition(cell).withColumn("cell", cell).sortWithinPartitions("cell")
     max_distance = settings.max_sketch_distance
-    return gathered.mapInArrow(lambda batches: _with_partners(batches, max_distance), "bucket bigint, node bigint")
+    return map_batches(gathered, lambda batches: _with_partners(batches, max_distance), "bucket bigint, node bigint")
 
 
 def _with_partners(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

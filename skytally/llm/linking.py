@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import limit_batches, run_starts, whole_runs
+from skytally.llm.batches import map_batches, run_starts, whole_runs
 from skytally.llm.frames import Keep, n_partitions
 from skytally.operators.graphs import connected_components
 
@@ -49,7 +49,6 @@ def linked_groups(
     ``members`` has distinct pairs of ``bucket`` and ``node``. ``fetch`` adds to a stored table of nodes the columns
     that ``compare`` needs, and is asked only for those that share a bucket.
     """
-    limit_batches(members.sparkSession)
     tile = int(members.sparkSession.conf.get(TILE_NODES_SETTING, str(DEFAULT_TILE_NODES)))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n_members"))
     shared = keep(members.join(keep(buckets.where("n_members > 1")), "bucket"))
@@ -57,7 +56,7 @@ def linked_groups(
 
     def groups_from(jobs: DataFrame) -> DataFrame:
         loaded = jobs.join(contents, "node").repartition(n_partitions(jobs), "job").sortWithinPartitions("job", "side")
-        return components(keep(loaded.mapInArrow(lambda rows: _run_jobs(rows, compare), "a bigint, b bigint")), keep)
+        return components(keep(map_batches(loaded, lambda rows: _run_jobs(rows, compare), "a bigint, b bigint")), keep)
 
     followers = shared.where("node != head")
     first = groups_from(_jobs_with_heads(followers, tile))
@@ -77,7 +76,7 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
     Each task reduces a bounded number of links to stars. Joins then settle only the nodes that several tasks saw.
     """
     n_tasks = links.count() // int(links.sparkSession.conf.get(TASK_LINKS_SETTING, str(DEFAULT_TASK_LINKS))) + 1
-    stars = keep(links.repartition(n_tasks).mapInArrow(_stars, "node bigint, label bigint"))
+    stars = keep(map_batches(links.repartition(n_tasks), _stars, "node bigint, label bigint"))
     if n_tasks == 1:
         return stars
     return keep(connected_components(stars.toDF("a", "b")).toDF("node", "label"))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.llm.batches import map_batches
 from skytally.llm.frames import scratch_tables, unwrapped, wrapped
 from skytally.llm.linking import Comparison, linked_groups, with_labels
 from skytally.llm.shingles import Frequencies, Weighted, document_frequencies, weighted_shingles
@@ -99,7 +100,7 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
             weighted, numbers = weigh(batch["text"])
             return _Similarity([weighted[number] for number in numbers], settings.threshold)
 
-        signed = keep(rows.mapInArrow(sign, "doc_id bigint, node bigint, buckets array<bigint>"))
+        signed = keep(map_batches(rows, sign, "doc_id bigint, node bigint, buckets array<bigint>"))
         members = signed.select("node", "buckets").distinct().select("node", F.explode("buckets").alias("bucket"))
         labelled = keep(with_labels(signed.select("doc_id", "node"), linked_groups(members, fetch, compare, keep)))
         rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "node")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import GOLDEN, Words, limit_batches, mixed, slices, string_hashes
+from skytally.llm.batches import GOLDEN, Words, map_batches, mixed, slices, string_hashes
 from skytally.llm.frames import Keep
 
 MAX_FREQUENT_SHINGLES = 1 << 18
@@ -74,10 +74,9 @@ def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies
     The first scan counts shingles by a few bits of their hashes. Only a cell above ``rare`` can hold a frequent
     shingle, and the second scan counts the shingles of those cells.
     """
-    limit_batches(docs.sparkSession)
     texts, schema = docs.select("text"), "row_no int, counts array<bigint>"
-    partial = texts.mapInArrow(lambda batches: _count_cells(batches, width), schema)
-    cells = keep(partial.repartition("row_no").mapInArrow(_add_rows, schema))
+    partial = map_batches(texts, lambda batches: _count_cells(batches, width), schema)
+    cells = keep(map_batches(partial.repartition("row_no"), _add_rows, schema))
     cells = cells.select("row_no", F.posexplode("counts").alias("place", "n"))
     rare = max((cells.agg(F.sum("n")).first()[0] or 0) / MAX_FREQUENT_SHINGLES, 2)
     is_full = np.zeros(1 << CELL_BITS, bool)
@@ -93,7 +92,8 @@ def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies
             counts = held.group_by("shingle", use_threads=False).aggregate([("owner", "count_distinct")])
             yield from counts.rename_columns(["shingle", "n"]).to_batches()
 
-    counted = texts.mapInArrow(count_shingles, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    by_batch = map_batches(texts, count_shingles, "shingle bigint, n bigint")
+    counted = by_batch.groupBy("shingle").agg(F.sum("n").alias("n"))
     shingles, counts = (column.to_numpy() for column in counted.where(F.col("n") > rare).toArrow().columns)
     order = np.argsort(shingles.view(np.uint64))
     return Frequencies(docs.count(), rare, shingles.view(np.uint64)[order], counts[order])

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import BATCH_BYTES, bounds_of, cut, limit_batches, run_starts
+from skytally.llm.batches import BATCH_BYTES, bounds_of, cut, map_batches, run_starts
 from skytally.llm.frames import n_partitions
 from skytally.llm.tokenizing import TextEncoder
 from skytally.sources.task_files import open_file_system
@@ -68,10 +68,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
             index = _write_file(location, name, itertools.chain([first], records), file_bytes)
             yield pa.record_batch({"name": [name], "n_records": [len(index)], "n_tokens": [index["n_tokens"].sum()]})
 
-    limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    manifest = ordered.mapInArrow(write, "name string, n_records bigint, n_tokens bigint")
+    manifest = map_batches(ordered, write, "name string, n_records bigint, n_tokens bigint")
     earlier_files = Window.orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
     starts = {f"first_{unit}": F.zeroifnull(F.sum(f"n_{unit}s").over(earlier_files)) for unit in ("record", "token")}
     manifest.withColumns(starts).write.parquet(f"{folder}/manifest")
