@@ -56,9 +56,10 @@ def near_duplicate_classes(docs: DataFrame, settings: MinHashSettings = DEFAULT_
 def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = DEFAULT_MINHASH) -> DataFrame:
     """The unchanged representative of each class of ``near_duplicate_classes``, once even if its row is repeated."""
     chosen = _classes(docs, settings).where("is_representative").select(F.struct("doc_id", "node").alias("identity"))
-    rows = wrapped(docs, identity=F.struct(*_identity())).join(chosen, "identity", "left_semi")
+    # Only if both keys have the very same type, nullability included, can the join reuse the window's shuffle.
+    rows = wrapped(docs, identity=F.struct(*_identity()).cast(chosen.schema["identity"].dataType))
     copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return unwrapped(rows.withColumn("copy_no", copy_no).where("copy_no = 1"))
+    return unwrapped(rows.withColumn("copy_no", copy_no).where("copy_no = 1").join(chosen.distinct(), "identity"))
 
 
 class _Similarity(Comparison):

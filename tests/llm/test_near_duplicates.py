@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     assert_clashes_survive,
     documents,
     groups_of,
+    plan_of,
     prose,
     reworded,
     with_clashes,
@@ -93,5 +95,14 @@ def test_one_of_each_class_of_odd_rows_stays(spark):
     assert_same_rows([(row.doc_id,) for row in rows], [(doc_id,) for doc_id in staying])
 
 
+def test_copies_of_a_row_are_dropped_before_the_texts_are_shuffled(spark, with_settings):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1))] * 300 + [(2, prose(1)), (3, prose(3))]))
+    plan = plan_of(kept)
+    assert re.search(r"Exchange hashpartitioning\(identity.*\n.*WindowGroupLimit.*Partial", plan)
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert_same_rows(kept.select("doc_id"), [(1,), (3,)])
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
