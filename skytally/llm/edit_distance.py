@@ -9,7 +9,13 @@ SHORT_CHARS = 32
 def are_similar(a: str, b: str, threshold: float) -> bool:
     """Whether one minus the distance over the longer length reaches ``threshold``."""
     allowed = int((1 - threshold) * max(len(a), len(b)) + 1e-9)
-    return abs(len(a) - len(b)) <= allowed and (_upper_bound(a, b) <= allowed or edit_distance(a, b) <= allowed)
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    # Cutting equally much off the end of each never raises the distance, so unlike lines are told by their beginnings.
+    n_cut = max(min(len(a), len(b)) - 3 * allowed // 2, 0)
+    if not _is_within(a[: len(a) - n_cut], b[: len(b) - n_cut], allowed):
+        return False
+    return _is_within(a, b, allowed)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -28,6 +34,10 @@ def edit_distance(a: str, b: str) -> int:
     return len(b) + rises.bit_count() - falls.bit_count()
 
 
+def _is_within(a: str, b: str, n_edits: int) -> bool:
+    return _upper_bound(a, b) <= n_edits or edit_distance(a, b) <= n_edits
+
+
 def _upper_bound(a: str, b: str) -> int:
     """The cost of aligning at shared passages. For long lines with a few edits it is found in near linear time."""
     if a == b:

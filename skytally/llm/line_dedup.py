@@ -1,18 +1,20 @@
 """Removing lines that repeat across a corpus, also with small changes.
 
 Lines are split at line feeds and compared in their normal form, without case, punctuation or extra spaces. Equal
-forms, known by a 64-bit hash, are one node. Each gets a SimHash signature of several blocks and a 64-bit sketch.
-Two forms are linked if they agree in a block, their sketches are close, and their edit similarity reaches the
-threshold. By the pigeonhole principle, signatures that differ in fewer bits than there are blocks always agree in
-one. In a short line one edit moves many bits, so each block also leaves out one part of the line's words: lines
-that differ only within that part agree in that block. Lines further apart often agree in one by chance. Of all
-that links connect, only the first occurrence stays.
+forms, known by a 64-bit hash, are one node. Two forms are linked if they are candidates and their edit similarity
+reaches the threshold. Of all that links connect, only the first occurrence stays. Two searches give candidates:
+
+* Forms that agree in a block of their SimHash signatures, and whose 64-bit sketches are close. Each block leaves
+  out one part of the line's words, so lines that differ only within that part agree in it.
+* Forms that share a passage, and whose wide sketches of overlapping grams are close. This finds added and dropped
+  words and edits all over a line. It is complete up to 32 characters; longer lines are keyed by sampled passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import map_batches, run_starts, string_hashes, whole_runs
+from skytally.llm.batches import cut, map_batches, run_starts, string_hashes, utf8, whole_runs
 from skytally.llm.edit_distance import are_similar
 from skytally.llm.frames import Keep, let, scratch_tables, unwrapped, wrapped
-from skytally.llm.linking import Comparison, linked_groups, with_labels
+from skytally.llm.linking import Comparison, components, linked_groups, with_labels
+from skytally.llm.passages import SKETCH_BITS as WIDE_SKETCH_BITS
+from skytally.llm.passages import Passages, allowed_edits, longest_like, sketch_radii
 from skytally.llm.simhash import normal_forms, simhashes
 from skytally.operators.joins import join_lookup
 from skytally.storage.workspace import written
@@ -33,7 +37,13 @@ LINES_AT_ONCE = 1024
 CROWD_SETTING = "spark.skytally.lines.maxBucketLines"
 DEFAULT_CROWD = 20_000
 SAMPLED_PER_CROWD = 20
-OCCURRENCE_SCHEMA = "doc_id bigint, text_hash bigint, line_no int, node bigint, sketch bigint, blocks array<int>"
+KEYS_PER_PASS = 3_000_000
+MAX_PASSES = 16
+CHARACTER_CELLS = 64
+OCCURRENCE_SCHEMA = (
+    "doc_id bigint, text_hash bigint, line_no int, node bigint, sketch bigint, blocks array<int>, "
+    "n_chars int, wide_sketch binary, passages array<bigint>"
+)
 
 
 @dataclass(frozen=True)
@@ -88,6 +98,28 @@ class _LineSimilarity(Comparison):
         return are_similar(self._forms[row], self._forms[other], self._settings.threshold)
 
 
+class _PassageSimilarity(_LineSimilarity):
+    def __init__(self, batch: pa.RecordBatch, settings: SimHashSettings) -> None:
+        super().__init__(batch, settings)
+        self._sketches = _wide_sketches(batch)
+        self._n_chars = np.array([len(form) for form in self._forms], np.int64)
+        chars = np.frombuffer("".join(self._forms).encode("utf-32-le"), np.uint32)
+        cells = np.repeat(np.arange(len(batch)) * CHARACTER_CELLS, self._n_chars) + chars % CHARACTER_CELLS
+        self._counts = np.bincount(cells, minlength=len(batch) * CHARACTER_CELLS).reshape(-1, CHARACTER_CELLS)
+
+    def screen(self, row: int, others: np.ndarray) -> np.ndarray:
+        longer = np.maximum(self._n_chars[others], self._n_chars[row])
+        is_close = np.bitwise_count(self._sketches[others] ^ self._sketches[row]).sum(axis=1) <= sketch_radii(longer)
+        others, longer = others[is_close], longer[is_close]
+        # Each character of the longer line that the other lacks takes an edit.
+        n_lacking = longer - np.minimum(self._counts[others], self._counts[row]).sum(axis=1)
+        return others[n_lacking <= allowed_edits(longer, self._settings.threshold)]
+
+
+def _wide_sketches(batch: pa.RecordBatch) -> np.ndarray:
+    return utf8(batch["wide_sketch"])[0].copy().view(np.uint64).reshape(-1, WIDE_SKETCH_BITS // 64)
+
+
 def _identity() -> tuple[Column, Column]:
     return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
 
@@ -110,13 +142,18 @@ def _cleaned(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 def _removals(texts: DataFrame, settings: SimHashSettings, keep: Keep) -> DataFrame:
     """The ``identity`` of each document that loses lines, and its ``removed_lines``."""
     occurrences = keep(map_batches(texts, lambda batches: _sign_lines(batches, settings), OCCURRENCE_SCHEMA))
-    members = keep(_bucket_members(occurrences, settings, keep))
-    groups = linked_groups(
-        members,
-        lambda nodes: _fetch_lines(texts, occurrences, nodes),
-        lambda batch: _LineSimilarity(batch, settings),
-        keep,
-    )
+
+    def links(members: DataFrame, similarity: type[_LineSimilarity]) -> DataFrame:
+        return linked_groups(
+            members,
+            lambda nodes: _fetch_lines(texts, occurrences, nodes),
+            lambda batch: similarity(batch, settings),
+            keep,
+        ).toDF("a", "b")
+
+    by_block = links(keep(_bucket_members(occurrences, settings, keep)), _LineSimilarity)
+    by_passage = links(_passage_members(occurrences, settings.threshold, keep), _PassageSimilarity)
+    groups = components(by_block.union(by_passage), keep)
     place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "line_no")
     labelled = with_labels(occurrences, groups).select("label", "doc_id", "text_hash", "line_no")
     repeated = labelled.groupBy("label").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -140,12 +177,17 @@ def _sign_lines(batches: Iterator[pa.RecordBatch], settings: SimHashSettings) ->
             sketches = np.packbits(bits[:, :SKETCH_BITS]).view(np.int64)
             blocks = bits[:, SKETCH_BITS:].reshape(-1, settings.block_bits) @ (1 << np.arange(settings.block_bits))
             block_bounds = np.arange(len(forms) + 1, dtype=np.int32) * settings.n_blocks
+            passages = Passages(forms)
+            wide = passages.sketches(settings.threshold)
             signed = {
                 **{name: batch[name].take(owners[start + filled]) for name in ("doc_id", "text_hash")},
                 "line_no": line_nos[start + filled],
                 "node": string_hashes(forms).view(np.int64),
                 "sketch": sketches,
                 "blocks": pa.ListArray.from_arrays(block_bounds, blocks.astype(np.int32)),
+                "n_chars": passages.n_chars,
+                "wide_sketch": cut(wide.ravel(), np.arange(len(forms) + 1) * wide.shape[1]),
+                "passages": passages.keys(settings.threshold),
             }
             yield pa.record_batch(signed)
 
@@ -161,9 +203,7 @@ def _bucket_members(occurrences: DataFrame, settings: SimHashSettings, keep: Kee
         blocks = lines.select("node", "sketch", "blocks").distinct().select("*", F.posexplode("blocks"))
         return blocks.selectExpr("shiftleft(bigint(pos), 32) + col AS bucket", "node", "sketch")
 
-    share = min(SAMPLED_PER_CROWD / int(occurrences.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD))), 1)
-    sampled = in_buckets(occurrences.where(F.col("node") <= int(share * 2**64) - 2**63 - 1))
-    crowded = keep(sampled.groupBy("bucket").count().where(F.col("count") >= SAMPLED_PER_CROWD))
+    crowded = keep(_crowded(in_buckets(_sampled(occurrences))))
     members = join_lookup(in_buckets(occurrences), crowded, "bucket", crowded.count(), "left")
     members = members.select("bucket", "node", "sketch", F.isnotnull("count").alias("is_crowded"))
     cell = F.when(F.col("is_crowded"), F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
@@ -172,6 +212,15 @@ def _bucket_members(occurrences: DataFrame, settings: SimHashSettings, keep: Kee
     return map_batches(gathered, lambda batches: _with_partners(batches, max_distance), "bucket bigint, node bigint")
 
 
+def _sampled(occurrences: DataFrame) -> DataFrame:
+    share = min(SAMPLED_PER_CROWD / int(occurrences.sparkSession.conf.get(CROWD_SETTING, str(DEFAULT_CROWD))), 1)
+    return occurrences.where(F.col("node") <= int(share * 2**64) - 2**63 - 1)
+
+
+def _crowded(sampled: DataFrame) -> DataFrame:
+    return sampled.groupBy("bucket").count().where(F.col("count") >= SAMPLED_PER_CROWD)
+
+
 def _with_partners(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Each row looks round its cell, one step at a time, until it has met a close sketch or all of them."""
     for batch in whole_runs(batches, "cell"):
@@ -191,13 +240,68 @@ def _with_partners(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iter
         yield batch.select(["bucket", "node"]).filter(passes)
 
 
+def _passage_members(occurrences: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The join on passages, with crowded buckets spread out as in the join on blocks.
+
+    A line has many keys, so the buckets are taken in passes, and only the shuffle of one pass is on disk at a time.
+    """
+    sampled = _sampled(occurrences).select("node", F.explode("passages").alias("bucket")).distinct()
+    crowded = keep(_crowded(sampled))
+    n_crowded, n_keys = crowded.count(), occurrences.agg(F.sum(F.size("passages"))).first()[0] or 0
+    n_passes = min(n_keys // KEYS_PER_PASS + 1, MAX_PASSES)
+
+    def in_pass(no: int) -> DataFrame:
+        keys = F.filter("passages", lambda key: key % n_passes == no).alias("keys")
+        lines = occurrences.select("node", "n_chars", "wide_sketch", keys).distinct()
+        members = join_lookup(lines.withColumn("bucket", F.explode("keys")), crowded, "bucket", n_crowded, "left")
+        members = members.select("bucket", "node", "n_chars", "wide_sketch", F.isnotnull("count").alias("is_crowded"))
+        cell = F.when(F.col("is_crowded"), F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
+        gathered = members.repartition(cell).withColumn("cell", cell).sortWithinPartitions("cell", "n_chars")
+        return keep(map_batches(gathered, lambda rows: _close_sets(rows, threshold), "bucket bigint, node bigint"))
+
+    return keep(reduce(lambda one, other: one.union(other), map(in_pass, range(n_passes))).distinct())
+
+
+def _close_sets(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Part each cell, which is sorted by length, into the sets of lines that close sketches connect.
+
+    A set is named after its nodes, so lines that share many passages make one bucket.
+    """
+    for batch in whole_runs(batches, "cell"):
+        if not len(batch):
+            continue
+        words, nodes, n_chars = _wide_sketches(batch).T.copy(), batch["node"].to_numpy(), batch["n_chars"].to_numpy()
+        starts, radii = run_starts(batch["cell"].to_numpy()), sketch_radii(n_chars)
+        cells = np.repeat(starts << 32, np.diff(starts, append=len(batch)))
+        longest = np.minimum(longest_like(n_chars, threshold), n_chars.max())
+        ends = np.searchsorted(cells + n_chars, cells + longest, "right")
+        rows, roots, step = np.arange(len(batch)), np.arange(len(batch)), 1
+        while len(rows := rows[rows + step < ends[rows]]):
+            met, distances = rows + step, np.zeros(len(rows), np.uint16)
+            for word in words:
+                distances += np.bitwise_count(word[rows] ^ word[met])
+            close = rows[distances <= radii[met]]
+            while len(close := close[roots[close] != roots[close + step]]):
+                pairs = roots[np.stack([close, close + step])]
+                np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+                while ((above := roots[roots]) != roots).any():
+                    roots = above
+            step += 1
+        names = np.zeros(len(batch), np.int64)
+        np.add.at(names, roots, nodes)
+        is_crowded = batch["is_crowded"].to_numpy(zero_copy_only=False)
+        members = {"bucket": np.where(is_crowded, batch["bucket"].to_numpy(), names[roots]), "node": nodes}
+        yield pa.record_batch(members).filter(is_crowded | (np.bincount(roots)[roots] > 1))
+
+
 def _fetch_lines(texts: DataFrame, occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``sketch`` of each node, and one ``line`` that has its form."""
+    """The sketches of each node, and one ``line`` that has its form."""
     n_nodes = nodes.count()
-    places = occurrences.select("node", "sketch", "text_hash", "line_no")
+    places = occurrences.select("node", "sketch", "wide_sketch", "text_hash", "line_no")
     by_node = join_lookup(places, nodes, "node", n_nodes, "left_semi").groupBy("node")
     places = by_node.agg(F.min(F.struct(places.columns)).alias("first")).select("first.*")
-    wanted = places.groupBy("text_hash").agg(F.collect_list(F.struct("node", "sketch", "line_no")).alias("wanted"))
+    request = F.struct("node", "sketch", "wide_sketch", "line_no")
+    wanted = places.groupBy("text_hash").agg(F.collect_list(request).alias("wanted"))
 
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda place: place.withField("line", lines[place["line_no"]]))

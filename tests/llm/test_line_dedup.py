@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from skytally.llm import line_dedup
 from skytally.llm.edit_distance import are_similar, edit_distance
 from skytally.llm.line_dedup import CROWD_SETTING, DEFAULT_SIMHASH, SimHashSettings, dedup_lines, drop_repeated_lines
 from skytally.llm.linking import TILE_NODES_SETTING
@@ -94,12 +95,9 @@ def test_removals_are_those_of_comparing_every_pair(spark, with_settings, no_bro
     with_settings({CROWD_SETTING: "25", TILE_NODES_SETTING: "10"})
     chosen = SimHashSettings(n_blocks=6, block_bits=8, max_sketch_distance=20)
     lines = [reworded(line(no % 5), no, no % 16) for no in range(120)] + [reworded(line(0), no, 1) for no in range(60)]
-    bits = simhashes(normal_forms(pa.array(lines)), 64, 0.2, 6, 8)
 
     def are_linked(a, b):
-        differ = bits[a] != bits[b]
-        is_candidate = differ[:64].sum() <= 20 and not differ[64:].reshape(6, 8).any(axis=1).all()
-        return is_candidate and are_similar(normal_form(lines[a]), normal_form(lines[b]), 0.8)
+        return are_similar(normal_form(lines[a]), normal_form(lines[b]), 0.8)
 
     firsts = set(map(min, groups_of(range(len(lines)), are_linked)))
     numbers = np.arange(len(lines)).reshape(-1, 4).tolist()
@@ -137,6 +135,38 @@ def test_the_defaults_find_a_replaced_word_in_short_lines(spark):
     assert from_originals == 0 and from_edited >= 0.9 * len(originals)
 
 
+def with_added_word(text, rng):
+    some = text.split(" ")
+    some.insert(rng.randrange(len(some) + 1), rng.choice(["also", "then", "so"]))
+    return " ".join(some)
+
+
+def with_typos(text, rng, n_typos):
+    for place in sorted(rng.sample(range(len(text)), n_typos), reverse=True):
+        text = text[:place] + rng.choice(["", "y", f"y{text[place]}"]) + text[place + 1 :]
+    return text
+
+
+@pytest.mark.parametrize("crowd", ["20000", "20"])
+def test_the_defaults_remove_what_plain_edit_similarity_does(spark, with_settings, monkeypatch, crowd):
+    with_settings({CROWD_SETTING: crowd})
+    monkeypatch.setattr(line_dedup, "KEYS_PER_PASS", 10_000, raising=False)
+    # The lines and their misspellings are made up for the test.
+    rng, lines = random.Random(0), []
+    for n_chars in (30, 50, 100, 200, 600):
+        for no in range(15):
+            text = line(f"{n_chars} {no}", 150)[:n_chars]
+            lines += [text, with_added_word(text, rng), reworded(text, no, 2), with_typos(text, rng, n_chars // 15)]
+    for n_chars in range(5, 27):
+        text = line(n_chars)[:n_chars]
+        lines += [text, with_typos(text, rng, n_chars // 5)]
+    lines += [with_added_word(reworded(line("common"), no, 2), rng) for no in range(30)]
+    forms = list(map(normal_form, lines))
+    firsts = set(map(min, groups_of(range(len(lines)), lambda a, b: are_similar(forms[a], forms[b], 0.8))))
+    kept = drop_repeated_lines(documents(spark, enumerate(lines)))
+    assert {row.doc_id for row in kept.collect()} == firsts
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (60, "Menu\n\n***\nmenu!\r\n***\nA\n"), (None, "MENU\nown line"), (61, "menu\n")]
     docs = with_clashes(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
