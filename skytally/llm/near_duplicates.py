@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skytally.llm.batches import map_batches
 from skytally.llm.frames import scratch_tables, unwrapped, wrapped
 from skytally.llm.linking import Comparison, linked_groups, with_labels
-from skytally.llm.shingles import Frequencies, Weighted, document_frequencies, weighted_shingles
+from skytally.llm.shingles import Frequencies, Weighted, document_frequencies, infrequent_counts, weighted_shingles
 from skytally.llm.weighted_minhash import WeightedSampler, band_keys, weighted_jaccard
 from skytally.operators.joins import join_lookup
 from skytally.storage.workspace import written
@@ -80,30 +80,35 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     with scratch_tables(docs.sparkSession) as keep:
         counted = document_frequencies(rows, settings.shingle_words, keep)
         frequencies = docs.sparkSession.sparkContext.broadcast(tuple(counted))
+        counts = keep(infrequent_counts(rows, settings.shingle_words, counted))
 
-        def weigh(texts: pa.Array) -> tuple[list[Weighted], np.ndarray]:
+        def with_counts(texts: DataFrame) -> DataFrame:
+            return texts.select("node", "text").dropDuplicates(["node"]).join(counts.hint("merge"), "node", "left")
+
+        def weigh(batch: pa.RecordBatch) -> tuple[list[Weighted], np.ndarray]:
             """The weighted shingles of the distinct texts, and which of them each text is."""
-            distinct = texts.fill_null("").dictionary_encode()
-            weighted = weighted_shingles(distinct.dictionary, settings.shingle_words, Frequencies(*frequencies.value))
-            return weighted, distinct.indices.to_numpy()
+            _, firsts, numbers = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
+            distinct = batch.take(firsts)
+            exact = Frequencies(*frequencies.value).completed(distinct)
+            return weighted_shingles(distinct["text"].fill_null(""), settings.shingle_words, exact), numbers
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sample = WeightedSampler(settings.n_bands * settings.band_samples)
             for batch in batches:
-                weighted, numbers = weigh(batch["text"])
+                weighted, numbers = weigh(batch)
                 keys = band_keys(np.stack([sample(*text) for text in weighted]), settings.n_bands)
-                yield batch.select(["doc_id", "node"]).append_column("buckets", pa.array(list(keys[numbers])))
+                yield batch.select(["node"]).append_column("buckets", pa.array(list(keys[numbers])))
 
         def fetch(nodes: DataFrame) -> DataFrame:
-            return join_lookup(rows.select("node", "text"), nodes, "node", nodes.count(), "left_semi").distinct()
+            return with_counts(join_lookup(rows.select("node", "text"), nodes, "node", nodes.count(), "left_semi"))
 
         def compare(batch: pa.RecordBatch) -> Comparison:
-            weighted, numbers = weigh(batch["text"])
+            weighted, numbers = weigh(batch)
             return _Similarity([weighted[number] for number in numbers], settings.threshold)
 
-        signed = keep(map_batches(rows, sign, "doc_id bigint, node bigint, buckets array<bigint>"))
-        members = signed.select("node", "buckets").distinct().select("node", F.explode("buckets").alias("bucket"))
-        labelled = keep(with_labels(signed.select("doc_id", "node"), linked_groups(members, fetch, compare, keep)))
+        signed = keep(map_batches(with_counts(rows), sign, "node bigint, buckets array<bigint>"))
+        members = signed.select("node", F.explode("buckets").alias("bucket"))
+        labelled = keep(with_labels(rows.select("doc_id", "node"), linked_groups(members, fetch, compare, keep)))
         rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "node")
         classes = keep(labelled.groupBy("label").agg(F.min(rank).alias("first"), F.count("*").alias("class_size")))
         is_first = (rank == F.col("first")).alias("is_representative")

@@ -1,11 +1,11 @@
 """Word shingles with TF-IDF weights.
 
 A shingle that a text holds ``tf`` times and ``df`` of ``n`` documents hold weighs
-``(1 + ln tf) * sqrt(1 + ln(n / max(df, rare)))``. Boilerplate thus counts for less. The root keeps that discount
+``(1 + ln tf) * sqrt(1 + ln(n / max(df, 2)))``. Boilerplate thus counts for less. The root keeps that discount
 mild, because the shingles of a much copied document are frequent too, and its copies must still be found.
 
-``rare`` is a fixed share of the corpus's shingles, and at least 2. All shingles up to it have the full weight, so
-only those above it need their counts, and there cannot be more of them than a broadcast holds.
+Every ``df`` is exact. The counts above ``rare``, a fixed share of the corpus's shingles, are few enough for a
+broadcast. The others are joined to the texts that hold them, so ``rare`` decides the work, never a weight.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import GOLDEN, Words, map_batches, mixed, slices, string_hashes
-from skytally.llm.frames import Keep
+from skytally.llm.batches import GOLDEN, Words, map_batches, mixed, run_starts, slices, string_hashes, whole_runs
+from skytally.llm.frames import Keep, n_partitions
 
 MAX_FREQUENT_SHINGLES = 1 << 18
+FULL_WEIGHT_DOCUMENTS = 2
+SHINGLES_PER_PART = 1 << 18
 CELL_BITS = 21
 CELLS_PER_ROW = 1 << 11
 
@@ -33,13 +35,19 @@ Weighted = tuple[np.ndarray, np.ndarray]
 
 
 class Frequencies(NamedTuple):
-    """The ascending ``shingles`` that more than ``rare`` documents hold, and the ``counts`` of those documents."""
+    """The ``shingles`` that more than ``rare`` documents hold, and the ``counts`` of those documents."""
 
     n_documents: int
     rare: float
     shingles: np.ndarray
     counts: np.ndarray
 
+    def completed(self, batch: pa.RecordBatch) -> Frequencies:
+        """All the counts that the texts of a batch need, given their columns from ``infrequent_counts``."""
+        shingles = np.append(self.shingles, batch["shingles"].flatten().to_numpy().view(np.uint64))
+        counts = np.append(self.counts, batch["counts"].flatten().to_numpy())
+        return Frequencies(self.n_documents, FULL_WEIGHT_DOCUMENTS, shingles, counts)
+
     def idf(self, shingles: np.ndarray) -> np.ndarray:
         found = pc.index_in(pa.array(shingles), pa.array(self.shingles)).fill_null(-1).to_numpy()
         return np.sqrt(1 + np.log(max(self.n_documents, self.rare) / np.append(self.counts, self.rare)))[found]
@@ -78,7 +86,7 @@ def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies
     partial = map_batches(texts, lambda batches: _count_cells(batches, width), schema)
     cells = keep(map_batches(partial.repartition("row_no"), _add_rows, schema))
     cells = cells.select("row_no", F.posexplode("counts").alias("place", "n"))
-    rare = max((cells.agg(F.sum("n")).first()[0] or 0) / MAX_FREQUENT_SHINGLES, 2)
+    rare = max((cells.agg(F.sum("n")).first()[0] or 0) / MAX_FREQUENT_SHINGLES, FULL_WEIGHT_DOCUMENTS)
     is_full = np.zeros(1 << CELL_BITS, bool)
     full = cells.where(F.col("n") > rare).select(F.col("row_no") * CELLS_PER_ROW + F.col("place"))
     is_full[full.toArrow()[0].to_numpy()] = True
@@ -99,7 +107,50 @@ def document_frequencies(docs: DataFrame, width: int, keep: Keep) -> Frequencies
     return Frequencies(docs.count(), rare, shingles.view(np.uint64)[order], counts[order])
 
 
-def _weighted(texts: pa.Array, width: int, frequencies: Frequencies) -> list[Weighted]:
+def infrequent_counts(docs: DataFrame, width: int, frequent: Frequencies) -> DataFrame:
+    """For each ``node``, its ``shingles`` that are neither frequent nor of full weight, and their ``counts``.
+
+    Shingles travel in arrays, one for each part of the hashes. Without the frequent ones, the parts are even.
+    """
+    n_parts = max(int(frequent.rare * MAX_FREQUENT_SHINGLES / SHINGLES_PER_PART), n_partitions(docs))
+    known = docs.sparkSession.sparkContext.broadcast(frequent.shingles)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, hashes, _ = _distinct_shingles(batch["text"], width)
+            wanted = ~pc.is_in(pa.array(hashes), pa.array(known.value)).to_numpy(zero_copy_only=False)
+            nodes, hashes = batch["node"].to_numpy()[owners[wanted]], hashes[wanted].view(np.int64)
+            yield _listed_by("part", hashes % n_parts, shingles=hashes, nodes=nodes)
+
+    dealt = map_batches(docs.select("node", "text"), deal, "part bigint, shingles array<bigint>, nodes array<bigint>")
+    gathered = dealt.repartition("part").sortWithinPartitions("part")
+    counted = map_batches(gathered, _count_parts, "node bigint, shingles array<bigint>, counts array<bigint>")
+    by_node = counted.groupBy("node").agg(F.collect_list(F.struct("shingles", "counts")).alias("parts"))
+    return by_node.select("node", *(F.flatten(f"parts.{name}").alias(name) for name in ("shingles", "counts")))
+
+
+def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_runs(batches, "part"):
+        shingles, nodes = (batch[name].flatten().to_numpy() for name in ("shingles", "nodes"))
+        _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        held = pa.table({"node": nodes, "shingle": shingles, "n": counts[numbers]})
+        held = held.filter(counts[numbers] > FULL_WEIGHT_DOCUMENTS)
+        distinct = held.group_by(held.column_names, use_threads=False).aggregate([])
+        nodes, shingles, counts = (column.to_numpy() for column in distinct.columns)
+        yield _listed_by("node", nodes, shingles=shingles, counts=counts)
+
+
+def _listed_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each distinct key, with its values of every column in an array."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    bounds = np.append(starts, len(keys)).astype(np.int32)
+    lists = {column: pa.ListArray.from_arrays(bounds, values[order]) for column, values in columns.items()}
+    return pa.record_batch({name: keys[order[starts]], **lists})
+
+
+def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending text numbers, the ascending distinct shingles of each text, and how often it holds them."""
     owners, hashes = shingle_hashes(texts, width)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     for start, end in itertools.pairwise(bounds.tolist()):
@@ -107,9 +158,14 @@ def _weighted(texts: pa.Array, width: int, frequencies: Frequencies) -> list[Wei
     is_first = np.append(True, hashes[1:] != hashes[:-1])
     is_first[bounds[:-1]] = True
     firsts = np.flatnonzero(is_first)
-    weights = (1 + np.log(np.diff(firsts, append=len(hashes)))) * frequencies.idf(hashes[firsts])
-    cuts = np.searchsorted(firsts, bounds[1:-1])
-    return list(zip(np.split(hashes[firsts], cuts), np.split(weights, cuts)))
+    return owners[firsts], hashes[firsts], np.diff(firsts, append=len(hashes))
+
+
+def _weighted(texts: pa.Array, width: int, frequencies: Frequencies) -> list[Weighted]:
+    owners, hashes, n_times = _distinct_shingles(texts, width)
+    weights = (1 + np.log(n_times)) * frequencies.idf(hashes)
+    cuts = np.searchsorted(owners, np.arange(1, len(texts)))
+    return list(zip(np.split(hashes, cuts), np.split(weights, cuts)))
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:

@@ -73,6 +73,18 @@ def test_classes_are_those_of_comparing_every_pair(spark, with_settings, no_broa
     assert len(texts) - 1 in classes[2]
 
 
+@pytest.mark.parametrize("n_broadcast", [1, 600])
+def test_classes_do_not_depend_on_how_many_counts_are_broadcast(spark, monkeypatch, n_broadcast):
+    monkeypatch.setattr(shingles, "MAX_FREQUENT_SHINGLES", n_broadcast)
+    texts = [f"{prose('template', 500)} {prose(f'own {no}', 55)}" for no in range(20)]
+    texts += [reworded(texts[0], 0, 1), *[prose("copied")] * 40, *(prose(no, 30) for no in range(20))]
+    classes = defaultdict(set)
+    for row in near_duplicate_classes(documents(spark, enumerate(texts))).collect():
+        classes[row.class_id].add(row.doc_id)
+    assert set(map(frozenset, classes.values())) == brute_force_classes(texts)
+    assert classes[0] == {0, 20}
+
+
 def test_frequent_shingles_are_counted_exactly(spark, monkeypatch):
     monkeypatch.setattr(shingles, "MAX_FREQUENT_SHINGLES", 300)
     texts = [f"{prose(no % 7, 12)} {prose(no % 7, 12)} {prose(f'x{no % 30}', 12)} {prose(-no, 9)}" for no in range(90)]
