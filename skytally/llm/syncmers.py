@@ -18,6 +18,8 @@ from skytally.llm.frames import let
 
 KMER_BYTES = 48
 INNER_BYTES = 8
+SHORTER_RUNS = ((24, 8), (12, 4), (6, 3), (3, 2), (1, 0))
+SURE_PASSAGE_BYTES = 2 * KMER_BYTES - INNER_BYTES - 1
 KMERS_AT_ONCE = 8192
 POSITION_BITS = 32
 OTHER_SIDE = 1 << 31
@@ -35,7 +37,25 @@ def fingerprint(text: Column | str, k: int = KMER_BYTES, s: int = INNER_BYTES) -
     """
     if not 0 < s < k:
         raise ValueError("the inner runs must be shorter than the k-mers, and not empty")
+    return _fingerprint(text, k, s)
 
+
+def fingerprint_for(text: Column | str, passage_bytes: Column) -> Column:
+    """The anchors of a text, from the longest k-mers that are sure to find a shared passage of ``passage_bytes``.
+
+    From ``SURE_PASSAGE_BYTES`` on this is the usual fingerprint. Texts that are compared need the same value.
+    """
+
+    def runs(k: int, s: int) -> Column:
+        return F.struct(F.lit(k).alias("k"), F.lit(s).alias("s"))
+
+    chosen = F.when(passage_bytes >= SURE_PASSAGE_BYTES, runs(KMER_BYTES, INNER_BYTES))
+    for k, s in SHORTER_RUNS[:-1]:
+        chosen = chosen.when(passage_bytes >= 2 * k - s - 1, runs(k, s))
+    return let(chosen.otherwise(runs(*SHORTER_RUNS[-1])), lambda sizes: _fingerprint(text, sizes["k"], sizes["s"]))
+
+
+def _fingerprint(text: Column | str, k: Column | int, s: Column | int) -> Column:
     def anchors(data: Column) -> Column:
         def from_offset(offset: Column) -> Column:
             return let(F.substring(data, offset + 1, KMERS_AT_ONCE + k - 1), lambda part: _anchors(part, offset, k, s))
@@ -83,20 +103,20 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return let(let(F.sort_array(moves), n_aligned), lambda n: n / (F.size(one) + F.size(other) - n))
 
 
-def _anchors(data: Column, offset: Column, k: int, s: int) -> Column:
+def _anchors(data: Column, offset: Column, k: Column | int, s: Column | int) -> Column:
     """The syncmers of a stretch of at least ``k`` bytes, which starts at ``offset`` in its text."""
     inner = F.transform(F.sequence(F.lit(1), F.length(data) - s + 1), lambda i: F.hash(F.substring(data, i, s)))
     starts = let(inner, lambda hashes: _closed_windows(hashes, k - s + 1))
     return F.transform(starts, lambda start: _anchor(F.substring(data, start + 1, k), offset + start))
 
 
-def _closed_windows(hashes: Column, width: int) -> Column:
+def _closed_windows(hashes: Column, width: Column | int) -> Column:
     """The starts of the windows of ``width`` hashes that have their least one at an edge.
 
     With the hashes in blocks of half a window, a window holds all of the block beside its edge's own. So an edge
     cannot be above the minima of both neighbouring blocks, and one comparison rules out most places.
     """
-    half, n_hashes = width // 2, F.size(hashes)
+    half, n_hashes = F.shiftright(F.lit(width), 1), F.size(hashes)
 
     def low_places(minima: Column) -> Column:
         def in_block(_: Column, no: Column) -> Column:
