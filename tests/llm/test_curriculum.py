@@ -55,6 +55,16 @@ def test_documents_meet_their_targets_however_the_work_is_divided(spark, mission
     assert_same_rows(queries.curriculum_mix(spark, mission_dir), list(rows.values()))
 
 
+def test_the_mix_numbers_its_readings_in_training_order(spark, tmp_path, many_tasks):
+    docs = documents(spark, [(no, "word " * (no % 7), "abc"[no % 3]) for no in [*range(90), 1, 1]])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mix = queries.curriculum_mix(spark, str(tmp_path)).collect()
+    readings = sorted((int(no), row.doc_id) for row in mix for no in row.reading_nos.split(",") if no)
+    assert len(mix) == 92
+    ordered = training_order(docs, queries.ANNEALING_SCHEDULES).collect()
+    assert readings == list(enumerate(row.doc_id for row in ordered))
+
+
 def test_odd_rows_and_sources_that_run_out(spark):
     docs = with_clashes(documents(spark, [*ODD_ROWS, (99, " ", "wordless")]))
     planned = plan_curriculum(docs, queries.ANNEALING_SCHEDULES).collect()
