@@ -49,6 +49,15 @@ def widen(
     return aggregated_in_sky_order(counts, columns, settings.grid, by, then)
 
 
+def widen_sparse(counts: DataFrame, order: Sequence[str], n_tasks: int, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
+    """Like ``widen`` for very many rows with a bin or two each, given once for each ``order`` and bin.
+
+    They are grouped and sorted as bin maps, and widened only as they leave the sort, so no task holds their zeros.
+    """
+    maps = bin_maps(counts.repartitionByRange(n_tasks, *order), "n_photons", order).sortWithinPartitions(*order)
+    return maps.selectExpr(*order, *(f"nvl(by_bin[{k}], 0L) AS {name}" for k, name in enumerate(bins.columns)))
+
+
 def as_wide_rows(counts: DataFrame, bins: EnergyBins = DEFAULT_BINS) -> DataFrame:
     """Each long count as a wide row of its own, ready for ``add_counts``."""
     return counts.selectExpr(*CELL, *(f"{_in_bin(k)} AS {name}" for k, name in enumerate(bins.columns)))

@@ -1,6 +1,7 @@
 """What lets the jobs grow: few shuffles, narrow scans, checked broadcasts, and hot keys spread over tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from skytally import Grid, Settings
 from skytally.functions.grid import EXACT_POSITIONS
 from skytally.operators import joins
 from skytally.operators.circles import recentred
-from skytally.operators.counts import count_by_cell, wide_counts
+from skytally.operators.counts import count_by_cell, wide_counts, wide_position_counts
 from skytally.operators.joins import join_lookup
 from skytally.operators.listings import energy_pages
 from skytally.operators.ordering import numbered_in_sky_order
@@ -134,3 +135,13 @@ def test_steps_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(OSError, match="made-up failure"):
         run_together(spark, [fail, lambda: done.append(spark.range(3).count())])
     assert done == [3]
+
+
+def test_positions_are_sorted_narrow_in_tasks_of_bounded_size(spark, with_settings, plan_of):
+    with_settings({"spark.skytally.counts.positionsPerTask": "100"})
+    photons = frame(spark, [(840, 0.0, 128 + no / 10_000, -45.0, 10_000.0 * (no % 3)) for no in range(3000)])
+    wide = wide_position_counts(photons, by=["week_no"])
+    assert "bin_39" not in plan_of(wide).partition("Sort [")[2]
+    rows = tuples(wide.select(F.spark_partition_id(), "ra_deg", "bin_1"))
+    assert [row[1:] for row in rows] == [(128 + no / 10_000, int(no % 3 == 1)) for no in range(3000)]
+    assert max(Counter(row[0] for row in rows).values()) <= 200
