@@ -23,13 +23,21 @@ class PatchIndex:
 
     def near(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a direction and a circle, for each circle that is listed under the direction's patch."""
-        ra, dec = _angles(directions)
-        patches = _row(dec) * N_COLUMNS + np.floor(ra).astype(int) % N_COLUMNS
+        return self.under(patches_of(directions))
+
+    def under(self, patches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A place in ``patches`` and the number of a circle, for each circle that is listed under that patch."""
         first, end = np.searchsorted(self._patches, [patches, patches + 1])
         owners, places = _spread(end - first)
         return owners, self._circles[first[owners] + places]
 
 
+def patches_of(directions: np.ndarray) -> np.ndarray:
+    """The number of the one-degree patch that each direction points at."""
+    ra, dec = _angles(directions)
+    return _row(dec) * N_COLUMNS + np.floor(ra).astype(int) % N_COLUMNS
+
+
 def _angles(vectors: np.ndarray) -> np.ndarray:
     x, y, z = vectors.T
     return np.degrees([np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])

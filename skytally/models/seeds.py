@@ -28,6 +28,9 @@ MAX_LEAN = 0.5
 # The circle from which a seed starts if it stands out in none.
 USUAL_CIRCLE = 3
 
+# A map is dealt to the tasks in squares of this many cells a side.
+SQUARE_CELLS = 64
+
 
 def first_guess(pixels: DataFrame, markers: DataFrame) -> Sources:
     """A source at every marker, and at every peak of the one-degree and of the tenth-degree map.
@@ -58,7 +61,9 @@ def _peaks(pixels: DataFrame, grid: Grid) -> DataFrame:
     """The mean position of the photons in each peak cell."""
     direction = Vector.named("sum")
     cells = add_up(pixels.withColumns(grid.cell()).select(*CELL, "n_photons", *direction), keys=CELL)
-    peaks = cells.join(significant_peaks(cells.select(*CELL, "n_photons"), grid, ring=2), list(CELL), "left_semi")
+    # With neighbours in one task, what they send each other is added up before it is shuffled.
+    counts = cells.select(*CELL, "n_photons").repartition(*(F.floor(F.col(name) / SQUARE_CELLS) for name in CELL))
+    peaks = cells.join(significant_peaks(counts, grid, ring=2), list(CELL), "left_semi")
     return peaks.select(direction.longitude().alias("ra_deg"), direction.latitude().alias("dec_deg"))
 
 

@@ -10,6 +10,8 @@ Both kinds of component are determined by sums, which is why the photons are rea
 twentieth of a degree, whose number the sky bounds. In each iteration, Spark shares every pixel among the background
 and the sources that reach it and adds up the shares, and the components are refitted to those sums. A source's
 reach follows its centre and width from one iteration to the next, and has no limit.
+
+The iterations read a zone's pixels, 3,600 at most, as one matrix, so sharing them out takes a few matrix products.
 """
 
 from __future__ import annotations
@@ -25,9 +27,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.grid import tile
 from skytally.functions.sphere import Vector
-from skytally.models.patch_index import PatchIndex
+from skytally.models.patch_index import PatchIndex, patches_of
 from skytally.models.power_law import DEFAULT_POWER_LAW
 from skytally.operators.counts import add_up
+from skytally.storage.workspace import written
 
 RANGE_EDGES_MEV = (300.0, 1000.0, 10_000.0)
 N_RANGES = len(RANGE_EDGES_MEV) + 1
@@ -35,6 +38,7 @@ PIXELS_PER_DEGREE = 20
 ZONE_DEG = 3
 ZONE_MAP = (180 // ZONE_DEG, 360 // ZONE_DEG, N_RANGES)
 N_ZONES = math.prod(ZONE_MAP)
+PIXELS_PER_TASK = 400_000
 
 # A Gaussian has four in a million of its photons beyond five widths.
 REACH_WIDTHS = 5
@@ -119,9 +123,10 @@ def fit(pixels: DataFrame, sources: Sources, max_iterations: int, min_significan
     zones, *sums = add_up(pixels.select("zone", *PIXEL_SUMS[_ZONE_SUMS]), keys=["zone"]).toArrow().columns
     zone_sums = _add_by(zones.to_numpy(), np.column_stack(sums), N_ZONES)
     background, stays = _first_background(zone_sums), np.ones(len(sources.ids), bool)
+    matrices = written(_zone_matrices(pixels))
     for step in range(max_iterations):
         before = sources.chosen(stays)
-        source, zone, shares = _share_out(pixels, before, background)
+        source, zone, shares = _share_out(matrices, before, background)
         in_ranges = _add_by(source * N_RANGES + zone % N_RANGES, shares, before.brightness.size)
         in_ranges = in_ranges.reshape(-1, N_RANGES, len(_SHARED_SUMS))
         sources = _refit_sources(before.ids, in_ranges)
@@ -151,28 +156,63 @@ def fit(pixels: DataFrame, sources: Sources, max_iterations: int, min_significan
     return pixels.sparkSession.createDataFrame(pa.table(columns).filter(is_found))
 
 
-def _share_out(pixels: DataFrame, sources: Sources, background: np.ndarray) -> tuple[np.ndarray, ...]:
+def _zone_matrices(pixels: DataFrame) -> DataFrame:
+    """One row per ``zone``: its ``patches``, the ``n_pixels`` of each, and their ``sums`` as the bytes of a matrix."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        zones, *columns = map(np.asarray, pa.concat_batches(held).columns)
+        patches = patches_of(np.column_stack(columns[_DIRECTION]))
+        order = np.lexsort((patches, zones))
+        distinct, starts = np.unique(zones[order], return_index=True)
+        sums = np.split(np.stack([column[order] for column in columns]), starts[1:], axis=1)
+        listed, n_pixels = zip(*(np.unique(some, return_counts=True) for some in np.split(patches[order], starts[1:])))
+        matrices = [matrix.tobytes() for matrix in sums]
+        yield pa.record_batch({"zone": distinct.astype(int), "patches": listed, "n_pixels": n_pixels, "sums": matrices})
+
+    n_tasks = max(pixels.count() // PIXELS_PER_TASK + 1, pixels.sparkSession.sparkContext.defaultParallelism)
+    schema = "zone bigint, patches array<bigint>, n_pixels array<bigint>, sums binary"
+    return pixels.repartition(n_tasks, "zone").mapInArrow(pack, schema)
+
+
+def _share_out(matrices: DataFrame, sources: Sources, background: np.ndarray) -> tuple[np.ndarray, ...]:
     """The expectation step: the numbers of a source and a zone, and the ``_SHARED_SUMS`` that it takes there."""
     index = PatchIndex(sources.centres, REACH_WIDTHS * np.sqrt(sources.variance.max(axis=1)))
 
-    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_zone(zone: int, sums: np.ndarray, source: np.ndarray, reaches: np.ndarray) -> np.ndarray:
+        n_photons, variance = sums[0], sources.variance[source, zone % N_RANGES, None]
+        exponent = (sources.centres[source] @ sums[_DIRECTION] - n_photons) / (variance * n_photons)
+        share = np.exp(exponent, out=np.zeros_like(exponent), where=reaches)
+        share *= sources.brightness[source, zone % N_RANGES, None] / (2 * math.pi * variance)
+        diffuse = np.exp(background[zone] @ sums[_ZONE_SUMS] / n_photons)
+        total = share.sum(axis=0) + diffuse
+        share /= total
+        under = diffuse * n_photons
+        return np.vstack([sums @ share.T, share**2 @ n_photons, share @ (under / total), share @ under])
+
+    def share_zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            zones, sums = batch["zone"].to_numpy(), np.column_stack(batch.columns[1:])
-            pixel, source = index.near(sums[:, _DIRECTION])
-            zone, sums = zones[pixel], sums[pixel]
-            n_photons, variance = sums[:, 0], sources.variance[source, zone % N_RANGES]
-            falloff = np.exp(_scatter(sums, sources.centres[source]) / (-2 * variance * n_photons))
-            intensity = sources.brightness[source, zone % N_RANGES] / (2 * math.pi * variance) * falloff
-            diffuse = np.exp(np.vecdot(background[zone], sums[:, _ZONE_SUMS]) / n_photons)
-            total = np.bincount(pixel, intensity)[pixel] + diffuse
-            weighed = np.column_stack([intensity / total, diffuse / total, diffuse]) * n_photons[:, None]
-            taken = np.column_stack([sums, weighed]) * (intensity / total)[:, None]
-            links, link = np.unique(source * N_ZONES + zone, return_inverse=True)
-            yield pa.record_batch([links, *_add_by(link, taken, len(links)).T], ["link", *_SHARED_SUMS])
-
-    schema = ", ".join(["link bigint", *(f"{name} double" for name in _SHARED_SUMS)])
-    links, *shares = add_up(pixels.mapInArrow(share, schema), keys=["link"]).toArrow().columns
-    return *np.divmod(links.to_numpy(), N_ZONES), np.column_stack(shares)
+            zones, n_pixels = batch["zone"].to_numpy(), batch["n_pixels"].flatten().to_numpy()
+            patch_bounds = np.append(0, np.cumsum(batch["patches"].value_lengths()))
+            patch, listed = index.under(batch["patches"].flatten().to_numpy())
+            if not len(patch):
+                continue
+            row = np.searchsorted(patch_bounds, patch, "right") - 1
+            links, link = np.unique(row * len(sources.ids) + listed, return_inverse=True)
+            reaches = np.zeros((len(links), np.diff(patch_bounds).max()), bool)
+            reaches[link, patch - patch_bounds[row]] = True
+            rows, source = np.divmod(links, len(sources.ids))
+            link_bounds, taken = np.searchsorted(rows, np.arange(len(batch) + 1)), []
+            for no in np.unique(rows).tolist():
+                own, sizes = slice(*link_bounds[no : no + 2]), n_pixels[patch_bounds[no] : patch_bounds[no + 1]]
+                sums = np.frombuffer(batch["sums"][no].as_buffer()).reshape(len(PIXEL_SUMS), -1)
+                taken.append(in_zone(zones[no], sums, source[own], reaches[own, : len(sizes)].repeat(sizes, axis=1)))
+            yield pa.record_batch([source, zones[rows], *np.hstack(taken)], ["source", "zone", *_SHARED_SUMS])
+
+    schema = ", ".join(["source bigint, zone bigint", *(f"{name} double" for name in _SHARED_SUMS)])
+    source, zone, *shares = matrices.mapInArrow(share_zones, schema).toArrow().columns
+    return source.to_numpy(), zone.to_numpy(), np.column_stack(shares)
 
 
 def _refit_sources(ids: np.ndarray, in_ranges: np.ndarray) -> Sources:
