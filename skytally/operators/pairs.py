@@ -1,14 +1,18 @@
 """Counting the pairs of photons within an angle, without ever pairing photons.
 
 For each angle, photons are counted in cells that are a fifteenth of it across. No photon is more than a twentieth of
-the angle from its cell's middle, so two cells stand for all their pairs to within a tenth of the angle. Cells then
-meet only those of the same and of neighbouring blocks. A block has at most a few hundred cells, however bright it is.
+the angle from its cell's middle, so two cells stand for all their pairs to within a tenth of the angle. Cells lie in
+rows of equal declination, and those of one row that are near a cell are consecutive. Running totals along the rows
+thus give a cell's partners in two lookups a row, however full the sky is. The sky is dealt to the tasks in blocks,
+each with a margin, and a block has at most some 70,000 cells, however bright it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +24,11 @@ from skytally.storage.workspace import written
 
 ANGLES_ARCMIN = (6, 12, 30, 60, 120, 300)
 CELLS_PER_ANGLE = 15
-BLOCK_WIDTH_ANGLES = 2
+BLOCK_SIDE_ANGLES = 16
 SCALE = ("band", "angle_arcmin")
-BLOCK = (*SCALE, "zone", "block")
+
+# Partners are looked for a little too far, so that rounding loses none. The chord decides on the outermost.
+_SLACK_DEG = 1e-6
 
 
 def pair_correlation(photons: DataFrame, angles_arcmin: Sequence[int] = ANGLES_ARCMIN) -> DataFrame:
@@ -63,30 +69,91 @@ def _cells(photons: DataFrame) -> DataFrame:
 
 
 def _pairs_between(cells: DataFrame) -> DataFrame:
-    """The pairs of photons in different cells. A cell looks for the later ones, in its own zone and the next."""
-    ra, zone = F.col("ra_deg"), F.floor(F.col("dec_deg") / _angle())
-    n_blocks = _n_around(F.col("zone") * _angle(), _angle(), BLOCK_WIDTH_ANGLES * _angle())
+    """The pairs of photons in different cells. A cell visits every block in which an earlier one can be near it."""
+    ra, dec, side = F.col("ra_deg"), F.col("dec_deg"), BLOCK_SIDE_ANGLES * _angle()
+    margin = _angle() + _SLACK_DEG
 
     def block_at(degrees: Column) -> Column:
         return F.floor(degrees * F.col("n_blocks") / 360)
 
-    def gathered(placed: DataFrame, side: str) -> DataFrame:
-        """Directions are worked out after the shuffle, which they would more than double."""
-        in_blocks = placed.repartition(*BLOCK).withColumns(Vector.toward().columns(side))
-        renamed = (F.col(name).alias(f"{side}_{name}") for name in ("ra_deg", "dec_deg", "n"))
-        return in_blocks.select(*BLOCK, *Vector.named(side), *renamed)
-
-    reach = half_width_in_ra(F.col("dec_deg"), _angle())
     first, last = block_at(ra - F.col("reach")), block_at(ra + F.col("reach"))
-    homes = cells.withColumn("zone", zone).withColumn("n_blocks", n_blocks).withColumn("block", block_at(ra))
     visits = (
-        cells.withColumn("zone", F.explode(F.array(zone, zone + 1)))
-        .withColumns({"n_blocks": n_blocks, "reach": reach})
+        cells.withColumn("zone", F.explode(F.sequence(F.floor((dec - margin) / side), F.floor(dec / side))))
+        .withColumns({"n_blocks": _n_around(F.col("zone") * side, side, side), "reach": half_width_in_ra(dec, margin)})
         .withColumn("block", F.explode(F.sequence(first, F.least(last, first + F.col("n_blocks") - 1))))
         .withColumn("block", F.pmod("block", "n_blocks"))
+        .withColumn("is_home", (F.col("zone") == F.floor(dec / side)) & (F.col("block") == block_at(ra)))
     )
-    others = gathered(homes, "other").withColumn("rim", squared_chord_of(_angle())).hint("merge")
-    is_later = F.expr("own_dec_deg < other_dec_deg OR own_dec_deg = other_dec_deg AND own_ra_deg < other_ra_deg")
-    is_near = Vector.named("own").squared_chord(Vector.named("other")) <= F.col("rim")
-    pairs = gathered(visits, "own").join(others, list(BLOCK)).where(is_later & is_near)
-    return pairs.groupBy(*SCALE).agg(F.sum(F.col("own_n") * F.col("other_n")).alias("n_pairs"))
+    # Band, angle, zone and block travel as one number, which Spark sorts without reading the rows.
+    scale = F.col("angle_arcmin").cast("long") * 2 + (F.col("band") == "hard").cast("long")
+    number = F.shiftleft(scale, 32) + F.shiftleft(F.pmod("zone", F.lit(1 << 16)), 16) + F.col("block")
+    blocks = visits.select(number.alias("block"), "ra_deg", "dec_deg", "n", "is_home").repartition("block")
+    named = {"band": F.expr("if(getbit(block, 32) = 1, 'hard', 'soft')"), "angle_arcmin": F.expr("int(block >> 33)")}
+    # Directions are worked out after the shuffle, which they would more than double.
+    geometry = {**Vector.toward().columns("own"), "angle": _angle(), "rim": squared_chord_of(_angle())}
+    located = blocks.sortWithinPartitions("block").withColumns(named).withColumns(geometry).drop(*SCALE)
+    partners = located.mapInArrow(_count_partners, "block bigint, n bigint, n_later bigint").withColumns(named)
+    return partners.groupBy(*SCALE).agg(F.sum(F.col("n") * F.col("n_later")).alias("n_pairs"))
+
+
+def _count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last block of a batch may go on in the next, so it is held back."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        last = np.searchsorted(blocks, blocks[-1])
+        if last or (held and held[-1]["block"][-1] != batch["block"][0]):
+            yield _with_later_photons(pa.concat_batches([*held, batch[:last]]))
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield _with_later_photons(pa.concat_batches(held))
+
+
+def _with_later_photons(cells: pa.RecordBatch) -> pa.RecordBatch:
+    """For whole blocks: each home cell's ``n``, and ``n_later`` in the near cells that follow it in sky order."""
+    cells = cells.sort_by([(name, "ascending") for name in ("block", "dec_deg", "ra_deg")])
+    names = ("block", "ra_deg", "dec_deg", "n", "angle", "rim", "own_x", "own_y", "own_z")
+    blocks, ra, dec, n, angle, rim, *axes = (cells[name].to_numpy() for name in names)
+    is_first = np.append(True, (np.diff(blocks) != 0) | (np.diff(dec) != 0))
+    rows, bounds = np.cumsum(is_first) - 1, np.append(np.flatnonzero(is_first), len(cells))
+    places, totals = rows * 360 + ra, np.append(0, np.cumsum(n))
+    margin, cosines = angle + _SLACK_DEG, np.cos(np.radians(dec))
+    n_later = np.zeros(len(cells), np.int64)
+
+    def photons_near(own: np.ndarray, row: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row's cells are numbered from right ascension 0, and on for another turn to either side."""
+        start, end = bounds[row], bounds[row + 1]
+        edges = np.stack([ra[own] - reach, ra[own] + reach])
+        turns = np.floor(edges / 360).astype(np.int64)
+        low, high = np.searchsorted(places, (row - turns) * 360 + edges) - start + turns * (end - start)
+        filled = np.flatnonzero(low < high)
+        own, start, end, low, high = (values[filled] for values in (own, start, end, low, high))
+
+        def is_far(no: np.ndarray) -> np.ndarray:
+            other = start + no % (end - start)
+            return sum((axis[own] - axis[other]) ** 2 for axis in axes) > rim[own]
+
+        def later_before(no: np.ndarray) -> np.ndarray:
+            (n_turns, rest), first = np.divmod(no, end - start), np.maximum(start, own + 1)
+            return n_turns * (totals[end] - totals[first]) + totals[np.maximum(start + rest, first)]
+
+        high = np.minimum(high, low + end - start)
+        low += is_far(low)
+        return own, later_before(np.maximum(high - is_far(high - 1), low)) - later_before(low)
+
+    homes, firsts = np.flatnonzero(cells["is_home"].to_numpy(zero_copy_only=False)), bounds[:-1]
+    # The row on a pole is half as tall as the others, so one more row can be within the angle.
+    for step in range(min(CELLS_PER_ANGLE + 2, len(firsts))):
+        lower, upper = firsts[: len(firsts) - step], firsts[step:]
+        room = _haversine(np.minimum(margin[lower], 180)) - _haversine(dec[upper] - dec[lower])
+        reaches = 2 * np.degrees(np.arcsin(np.sqrt(np.clip(room / (cosines[lower] * cosines[upper]), 0, 1))))
+        is_in_reach = np.append((blocks[lower] == blocks[upper]) & (room >= 0), False)
+        homes = homes[is_in_reach[rows[homes]]]
+        own, n_near = photons_near(homes, rows[homes] + step, reaches[rows[homes]] + _SLACK_DEG)
+        n_later[own] += n_near
+    return pa.record_batch({"block": blocks, "n": n, "n_later": n_later}).filter(n_later > 0)
+
+
+def _haversine(degrees: np.ndarray) -> np.ndarray:
+    return np.sin(np.radians(degrees) / 2) ** 2
