@@ -50,3 +50,16 @@ def test_variants_of_a_line_meet_in_few_buckets_and_none_is_lost(spark, monkeypa
         is_close = np.bitwise_count(sketches[a] ^ sketches[b]).sum() <= sketch_radii(passages.n_chars[[a, b]].max())
         if is_close and keys[a] & keys[b] and not buckets[a] & buckets[b]:
             assert not are_similar(texts[a], texts[b], 0.8)
+
+
+def test_keys_are_stored_in_four_bytes_and_shuffled_in_one_row_per_task():
+    lines = [prose(no % 50, 40, 40) for no in range(200)]
+    docs = pa.record_batch({"doc_id": range(200), "text_hash": range(200), "text": lines})
+    (signed,) = line_dedup._sign_lines([docs], line_dedup.DEFAULT_SIMHASH)
+    columns = [signed[name] for name in passage_join.KEY_COLUMNS]
+    n_keys = len(Passages(normal_forms(pa.array(lines))).keys(0.8).flatten())
+    assert sum(column.flatten().nbytes for column in columns) == 4 * n_keys
+
+    keyed = signed.append_column("keys", columns[0])
+    with_copies, without = passage_join._dealt([keyed, keyed[:50]], np.empty(0, int), 3)
+    assert with_copies["task"].to_pylist() == [0, 1, 2] and with_copies.nbytes == without.nbytes
